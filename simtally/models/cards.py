@@ -1,0 +1,108 @@
+"""Predictions about single EU cards. Each result carries the true answer where it is known."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from simtally.functions.ids import is_identified
+from simtally.functions.text import category_or_unknown
+from simtally.history.lifecycle import dates_per_card
+from simtally.models.prefixes import likeliest_label, probability_of, with_evidence
+from simtally.operators.enrichment import with_segment
+from simtally.operators.frames import union_all
+from simtally.operators.joins import plan_spread
+from simtally.settings import EU, UNKNOWN
+from simtally.sources.files import materialize
+from simtally.sources.tables import Source, Tables
+
+# The overall reactivation rate weighs as much as this many cards of a group.
+_PRIOR_CARDS = 30
+
+
+def _cards_to_predict(tables: Tables, label: Column) -> DataFrame:
+    """The EU feed's cards with the evidence about them. ``label`` aggregates a card's master rows."""
+    master = with_segment(tables.master(EU), tables.settings.segment_label)
+    reported = tables.feed(EU).select("sim_no", F.lit(True).alias("in_feed"))
+    return with_evidence(
+        union_all([master, reported])
+        .where(is_identified("sim_no"))
+        .groupBy("sim_no")
+        .agg(label.alias("label"), (F.count("in_feed") > 0).alias("is_target"))
+    )
+
+
+def country_imputation(spark: SparkSession, source: Source) -> DataFrame:
+    """Guess each EU feed card's country from its number, for those that the comparison drops.
+
+    ``known_country`` is the master's answer, if it names exactly one real country for the card.
+    """
+    country = category_or_unknown("country")
+    named = F.when(~country.isin("", UNKNOWN), country)
+    undisputed = F.when(F.min(named) == F.max(named), F.min(named))
+    return (
+        _cards_to_predict(Tables.open(spark, source), undisputed)
+        .withColumn("guess", likeliest_label())
+        .select(
+            "sim_no",
+            F.col("label").alias("known_country"),
+            F.col("guess.label").alias("predicted_country"),
+            F.coalesce("guess.probability", F.lit(0.0)).alias("confidence"),
+        )
+    )
+
+
+def vcas_scoring(spark: SparkSession, source: Source) -> DataFrame:
+    """How likely each EU feed card is VCAS, judged by its number alone.
+
+    The report counts a card without a sales group as non-VCAS. This shows where that is doubtful.
+    """
+    any_vcas = F.bool_or(F.when(F.col("group_name").isNotNull(), F.col("is_vcas")))
+    return _cards_to_predict(Tables.open(spark, source), any_vcas).select(
+        "sim_no",
+        F.col("label").alias("known_vcas"),
+        probability_of(F.lit(True), prior=0.5).alias("vcas_probability"),
+    )
+
+
+def reactivation_propensity(spark: SparkSession, source: Source, days: int = 180) -> DataFrame:
+    """How likely each recently activated EU card is to be activated again within ``days``.
+
+    The estimate is the rate of the card's sales group, pulled towards the overall rate if the
+    group is small. It is learned from cards at least twice ``days`` old and given for all younger
+    ones. ``reactivated`` is what happened, or null if it is too early to tell.
+    """
+    tables = Tables.open(spark, source)
+    groups = (
+        with_segment(tables.master(EU), tables.settings.segment_label)
+        .groupBy("market", "sim_no")
+        .agg(F.min("group_label").alias("group_label"))
+    )
+    first, second = F.get("dates", 0), F.get("dates", 1)
+    cards = materialize(
+        dates_per_card(tables.history(EU))
+        .join(groups, ["market", "sim_no"], "left")
+        .select(
+            "sim_no",
+            "group_label",
+            first.alias("first_date"),
+            F.array_max("dates").alias("last_date"),
+            F.coalesce(F.datediff(second, first) <= days, F.lit(False)).alias("reactivated"),
+        )
+    )
+    aged = cards.withColumn(
+        "age", F.datediff(F.lit(cards.agg(F.max("last_date")).first()[0]), "first_date")
+    )
+    training, young = aged.where(F.col("age") >= 2 * days), aged.where(F.col("age") < 2 * days)
+
+    returns, size = F.count_if("reactivated"), F.count("*")
+    overall = training.agg((returns + 0.5) / (size + 1)).first()[0]
+    rates = training.groupBy("group_label").agg(
+        ((returns + overall * _PRIOR_CARDS) / (size + _PRIOR_CARDS)).alias("rate")
+    )
+    return plan_spread(["group_label"], young).join(young, rates, "left").select(
+        "sim_no",
+        "first_date",
+        F.when(F.col("age") >= days, F.col("reactivated")).alias("reactivated"),
+        F.coalesce("rate", F.lit(overall)).alias("probability"),
+    )

@@ -40,9 +40,11 @@ def pair_with_master(tables: Tables, rows: DataFrame) -> DataFrame:
     return with_segment(pairs, tables.settings.segment_label)
 
 
-def count_with_master(tables: Tables, rows: DataFrame, counts: tuple[str, ...]) -> DataFrame:
+def count_with_master(
+    tables: Tables, rows: DataFrame, counts: tuple[str, ...], selective: bool = True
+) -> DataFrame:
     """:func:`pair_with_master` for summaries: ``counts`` say how many pairs a row stands for."""
-    pairs = pair_counts_with(rows, tables.master(EU).select(*_MASTER_COLUMNS), counts)
+    pairs = pair_counts_with(rows, tables.master(EU).select(*_MASTER_COLUMNS), counts, selective)
     return with_segment(pairs, tables.settings.segment_label)
 
 

@@ -19,23 +19,18 @@ _MARKER = "_BATCH_"
 
 
 class BatchTable:
-    """A table of committed batches.
-
-    With ``keep``, only that many folders are ever used: a new batch takes the place of the oldest.
-    """
+    """A table of committed batches."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        keep: int | None = None,
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keep = keep
         self.partition_by = partition_by
 
     def batches(self) -> dict[int, str]:
@@ -48,17 +43,19 @@ class BatchTable:
         """The number of the newest committed batch, or -1."""
         return max(self.batches(), default=-1)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Commit ``rows`` as a batch, unless that batch is already committed."""
+    def write(self, rows: DataFrame, batch_id: int, needed_from: int = 0) -> None:
+        """Commit ``rows`` as a batch, unless that batch is already committed.
+
+        If it can, it takes over the folder of a stopped write or of a batch before ``needed_from``.
+        """
         committed = self.batches()
         if batch_id in committed:
             # A stateful stream saves its state only when the batch is computed.
             rows.write.format("noop").mode("overwrite").save()
             return
-        part = f"part={batch_id}"
-        if self.keep:
-            unused = {f"part={slot}" for slot in range(self.keep)} - set(committed.values())
-            part = min(unused) if unused else committed[min(committed)]
+        folders = {path.split("/")[-1] for path in find_files(self.spark, self.folder, "part=*")}
+        in_use = {part for number, part in committed.items() if number >= needed_from}
+        part = min(folders - in_use, default=f"part={batch_id}")
         replace_table(rows.to(self.schema), f"{self.folder}/{part}", *self.partition_by)
         write_text(self.spark, f"{self.folder}/{part}/{_MARKER}{batch_id}", "")
 
@@ -79,7 +76,7 @@ class SnapshotTable:
     """A table that each batch replaces. Readers keep the old version until the new one is whole."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
-        self._versions = BatchTable(spark, folder, schema, keep=2)
+        self._versions = BatchTable(spark, folder, schema)
 
     def last_batch(self) -> int:
         """The batch that wrote the current version, or -1."""
@@ -87,7 +84,7 @@ class SnapshotTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the current version. They may be derived from the version before."""
-        self._versions.write(rows, batch_id)
+        self._versions.write(rows, batch_id, needed_from=self.last_batch())
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The current version, or that of ``batch_id`` if it is one of the last two."""
@@ -109,17 +106,19 @@ class MergedTable:
         folder: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        compact_every: int,
+        compact_every: int = 16,
     ):
         self._merge = merge
         self._compact_every = compact_every
         self._base = SnapshotTable(spark, f"{folder}/base", schema)
-        self._changes = BatchTable(spark, f"{folder}/changes", schema, keep=2 * compact_every)
+        self._changes = BatchTable(spark, f"{folder}/changes", schema)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table, unless it is already in."""
-        self._changes.write(self._merge(rows), batch_id)
-        if batch_id - self._base.last_batch() >= self._compact_every:
+        compacted = self._base.last_batch()
+        # Folded batches stay for one more cycle, for the sake of reads that are under way.
+        self._changes.write(self._merge(rows), batch_id, compacted + 1 - self._compact_every)
+        if batch_id - compacted >= self._compact_every:
             self._base.write(self.read(), batch_id)
 
     def read(self) -> DataFrame:

@@ -74,13 +74,20 @@ class Tables:
         load: Returns the stored table of a name such as ``eu_feed``. It is called once per table,
             and only for the tables that a job uses.
         settings: Accepted headings, the segment and the fixed cross-tab's columns.
+        facts: The stored activation facts, if they have been built. Analyses then read them
+            instead of joining histories and masters again.
     """
 
     def __init__(
-        self, spark: SparkSession, load: Callable[[str], DataFrame], settings: Settings = Settings()
+        self,
+        spark: SparkSession,
+        load: Callable[[str], DataFrame],
+        settings: Settings = Settings(),
+        facts: DataFrame | None = None,
     ):
         self.spark = spark
         self.settings = settings
+        self.facts = facts
         self._load = load
         self._opened: dict[str, DataFrame] = {}
 
@@ -99,7 +106,7 @@ class Tables:
         def load(name: str) -> DataFrame:
             return frames[name] if name in frames else self.raw(name)
 
-        return Tables(self.spark, load, self.settings)
+        return Tables(self.spark, load, self.settings, self.facts)
 
     def raw(self, name: str) -> DataFrame:
         """A table with its values as stored, under canonical column names."""
