@@ -21,8 +21,12 @@ from simtally.sources.tables import (
 from simtally.sources.workbooks import ingesting, sheet_layouts, workbook_files
 
 
-def with_workbook_folder(tables: Tables, folder: Folder, id_pattern: str | None = None) -> Tables:
-    """The same tables, with the workbooks taken from the ``.xlsx`` files of a folder."""
+def with_workbook_folder(
+    tables: Tables, folder: Folder | None, id_pattern: str | None = None
+) -> Tables:
+    """The same tables, with the workbooks taken from the ``.xlsx`` files of a folder, if given."""
+    if folder is None:
+        return tables
     return tables.replacing({WORKBOOKS: workbook_files(tables.spark.read, folder, id_pattern)})
 
 
@@ -39,13 +43,20 @@ def conform_columns(spark: SparkSession, source: Source) -> DataFrame:
     return sheet_layouts(tables.raw(WORKBOOKS), tables.settings)
 
 
-def workbook_ingest(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:
+def workbook_ingest(
+    spark: SparkSession,
+    source: Source,
+    output: Folder | None = None,
+    workbook_folder: Folder | None = None,
+) -> DataFrame:
     """Load the workbooks into one raw feed table, each row traceable to file, sheet and row.
 
+    The files are those in ``workbook_folder``, or else the rows of the table ``feed_workbooks``.
     Writes ``feed_rows`` and, with a reason for each, ``rejected_files``. A bad file never stops
     the job. Returns the stored rows.
     """
-    tables, folder = Tables.open(spark, source), output_folder(spark, output, "ingest")
+    tables = with_workbook_folder(Tables.open(spark, source), workbook_folder)
+    folder = output_folder(spark, output, "ingest")
     with ingesting(tables.raw(WORKBOOKS), tables.settings) as ingested:
         rows = replace_table(ingested.rows, f"{folder}/feed_rows", "sheet")
         rejected = ingested.files.where(~F.col("accepted")).drop("accepted")

@@ -38,14 +38,17 @@ def mtd_report_publish(
 
 
 def mtd_report_from_workbooks(
-    spark: SparkSession, source: Source, output: Folder | None = None
+    spark: SparkSession,
+    source: Source,
+    output: Folder | None = None,
+    workbook_folder: Folder | None = None,
 ) -> DataFrame:
     """The whole job: from uploaded workbooks, masters and histories to the published report.
 
     The feed rows and the list of rejected files are kept in ``<output>/ingest``.
     """
     tables, folder = Tables.open(spark, source), output_folder(spark, output, "reports")
-    feed_rows = workbook_ingest(spark, tables, f"{folder}/ingest")
+    feed_rows = workbook_ingest(spark, tables, f"{folder}/ingest", workbook_folder)
     return mtd_report_publish(spark, with_ingested_feeds(tables, feed_rows), folder)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simtally.functions.dates import month_start
@@ -73,6 +73,27 @@ def repeated_feed_sims(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def late_row_restatement(spark: SparkSession, source: Source) -> DataFrame:
+    """How each day's EU count grew as late rows came in, and so when a figure can be trusted."""
+    day, added = Window.partitionBy("activation_date"), F.sum("added_rows")
+    known = added.over(day.orderBy("received_date"))
+    return (
+        Tables.open(spark, source)
+        .feed(EU)
+        .where(F.col("activation_date").isNotNull())
+        .groupBy("activation_date", F.col("received_at").cast("date").alias("received_date"))
+        .agg(F.count("*").alias("added_rows"))
+        .select(
+            "activation_date",
+            "received_date",
+            F.datediff("received_date", "activation_date").alias("days_late"),
+            "added_rows",
+            known.alias("known_rows"),
+            (known / added.over(day)).alias("known_share"),
+        )
+    )
+
+
 def check_digit_audit(spark: SparkSession, source: Source) -> DataFrame:
     """USA and THA feed rows by how they matched and whether their id passes the Luhn check.
 
