@@ -11,6 +11,7 @@ from simtally.settings import UNKNOWN
 # space that spreadsheets produce. The last such character is U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE_CLASS = r"\t-\r\x1c-\x1f\x85\p{Z}"
+_SEPARATOR = f"[{WHITE_SPACE_CLASS}_-]"
 
 
 def trim_space(text: Column | str) -> Column:
@@ -20,7 +21,17 @@ def trim_space(text: Column | str) -> Column:
 
 def canonical_label(text: Column | str) -> Column:
     """Upper-case and drop white space, hyphens and underscores: ``web - shop`` is ``WEBSHOP``."""
-    return F.regexp_replace(F.upper(text), f"[{WHITE_SPACE_CLASS}_-]+", "")
+    return F.regexp_replace(F.upper(text), f"[^A-Z](?<={_SEPARATOR})", "")
+
+
+def has_label(text: Column | str, label: str) -> Column:
+    """Whether the text is a spelling of ``label``; false for null.
+
+    Matching gives up at the first wrong letter, which is far cheaper than rewriting every text.
+    """
+    letters = (rf"\x{{{ord(char):x}}}" for char in canonical_name(label))
+    spelling = f"{_SEPARATOR}*+".join([r"\A", *letters, r"\z"])
+    return F.upper(text).rlike(spelling).eqNullSafe(True)
 
 
 def canonical_name(name: str) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simtally.functions.dates import month_start
-from simtally.functions.ids import is_identified
 from simtally.functions.measures import total
 from simtally.history.lifecycle import card_activations, dates_per_card
+from simtally.operators.enrichment import identified
 from simtally.operators.frames import union_all, with_blank_row
 from simtally.settings import MARKETS
 from simtally.sources.files import Folder, output_folder, replace_table
@@ -42,6 +42,11 @@ def _sketch(
     )
 
 
+def _hashed_activations(tables: Tables) -> DataFrame:
+    """The activations of all markets with each id as a 64-bit hash, which is cheaper to sketch."""
+    return card_activations(tables.history(*MARKETS)).withColumn("sim_no", F.xxhash64("sim_no"))
+
+
 def roll_up_sketches(monthly: DataFrame) -> DataFrame:
     """Distinct cards per month, per market and overall, from stored monthly sketches alone."""
     return (
@@ -65,7 +70,7 @@ def approx_distinct_sims(
     One HyperLogLog sketch per market and month is kept in ``<output>/monthly_sketches``. Any set
     of months or markets can later be combined from them without reading the histories again.
     """
-    history = card_activations(Tables.open(spark, source).history(*MARKETS))
+    history = _hashed_activations(Tables.open(spark, source))
     monthly = _sketch(
         history.withColumn("month_start", month_start("activation_date")),
         ["market", "month_start"],
@@ -85,7 +90,7 @@ def approx_rolling_sims(spark: SparkSession, source: Source, days: int = 90) ->
     """
     day_no = F.unix_date("activation_date")
     daily = (
-        card_activations(Tables.open(spark, source).history(*MARKETS))
+        _hashed_activations(Tables.open(spark, source))
         .groupBy("market", "activation_date")
         .agg(F.hll_sketch_agg("sim_no", _SKETCH_BITS).alias("sketch"), F.count("*").alias("rows"))
         .withColumn("carried", F.explode(F.lit([False, True])))
@@ -133,7 +138,8 @@ def approx_reactivation_gaps(
         .select("market", F.explode(gaps).alias("gap_days"))
         .groupBy("market", "gap_days")
         .count()
-        .withColumns({"gap_count": count.over(market), "rank": count.over(market.orderBy("gap_days"))})
+        .withColumn("gap_count", count.over(market))
+        .withColumn("rank", count.over(market.orderBy("gap_days")))
         .withColumn("percentile_no", F.explode(F.lit(list(percentiles))))
         .where(F.col("rank") * 100 >= F.col("gap_count") * F.col("percentile_no"))
         .groupBy("market", "percentile_no", "gap_count")
@@ -173,7 +179,7 @@ def approx_master_coverage(spark: SparkSession, source: Source) -> DataFrame:
         for side, rows in sides.items()
     )
     sketches = _sketch(
-        ids.where(is_identified("sim_no")),
+        identified(ids),
         ["source"],
         F.theta_sketch_agg("sim_no", _SKETCH_BITS),
         lambda sketch: F.theta_union_agg(sketch, _SKETCH_BITS),
@@ -193,4 +199,5 @@ def approx_master_coverage(spark: SparkSession, source: Source) -> DataFrame:
             size(F.theta_intersection(history, master)).alias("approx_shared_sims"),
         )
 
-    return sketches.select(F.inline(F.array(*(overlap(*pair) for pair in product(MARKETS, MARKETS)))))
+    nine = [overlap(*pair) for pair in product(MARKETS, MARKETS)]
+    return sketches.select(F.inline(F.array(nine)))

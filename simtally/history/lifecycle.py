@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,25 +11,31 @@ from simtally.functions.dates import month_start
 from simtally.functions.ids import card_digits, drop_last_char, is_identified
 from simtally.functions.measures import total
 from simtally.functions.text import category_or_unknown
-from simtally.operators.enrichment import CARD, last_loaded
+from simtally.operators.enrichment import CARD, identified, last_loaded
+from simtally.operators.frames import computed_once
 from simtally.operators.runs import consecutive_runs
-from simtally.settings import EU, MARKETS
+from simtally.settings import EU, MARKETS, SECONDARY_MARKETS
 from simtally.sources.tables import Source, Tables
 
+# Serials have up to 19 digits. Less this much they fit a long, which is far faster than a decimal.
+_SERIAL_SHIFT = 10**18
+
 
 def card_activations(history: DataFrame) -> DataFrame:
     """The history rows that have both a date and an id that names a card."""
-    return history.where(F.col("activation_date").isNotNull() & is_identified("sim_no"))
+    return identified(history.where(F.col("activation_date").isNotNull()))
 
 
-def dates_per_card(history: DataFrame, day: Column | str = "activation_date") -> DataFrame:
+def dates_per_card(
+    history: DataFrame, day: Column | str = "activation_date", card: Sequence[str] = CARD
+) -> DataFrame:
     """Each card's distinct ``dates`` in order.
 
     The calendar bounds the array, however many rows the card has, and repeats are dropped before
     the shuffle.
     """
     dates = F.sort_array(F.collect_set(day))
-    return card_activations(history).groupBy(*CARD).agg(dates.alias("dates"))
+    return card_activations(history).groupBy(*card).agg(dates.alias("dates"))
 
 
 def new_vs_repeat_activations(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,8 +65,10 @@ def reactivation_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     cohort = ("market", "cohort_month")
     return (
         dates_per_card(history, month_start("activation_date"))
-        .select("market", F.get("dates", 0).alias("cohort_month"), F.explode("dates").alias("month"))
-        .groupBy(*cohort, F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .withColumn("cohort_month", F.get("dates", 0))
+        .withColumn("month", F.explode("dates"))
+        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy(*cohort, "months_since")
         .agg(F.count("*").alias("active_sims"))
         .withColumn("cohort_size", F.max("active_sims").over(Window.partitionBy(*cohort)))
         .withColumn("active_share", F.col("active_sims") / F.col("cohort_size"))
@@ -71,20 +81,28 @@ def unactivated_stock(spark: SparkSession, source: Source) -> DataFrame:
     An EU card counts in every country it is listed for. A USA or THA card counts in its latest
     one, and is also activated by a history id that adds a check digit to it.
     """
-    tables, primary, sim_no = Tables.open(spark, source), F.col("market") == EU, F.col("sim_no")
-    countries = F.when(primary, F.collect_set("country")).otherwise(F.array(last_loaded().country))
-    listed = (
-        tables.master(*MARKETS)
-        .where(is_identified(sim_no))
-        .withColumn("country", category_or_unknown("country"))
+    tables, sim_no = Tables.open(spark, source), F.col("sim_no")
+    primary = (
+        identified(tables.master(EU))
+        .select(*CARD, category_or_unknown("country").alias("country"))
+        .distinct()
+    )
+    secondary = (
+        identified(tables.master(*SECONDARY_MARKETS))
         .groupBy(*CARD)
-        .agg(countries.alias("countries"))
+        .agg(category_or_unknown(last_loaded()["country"]).alias("country"))
     )
-    forms = F.when(primary, F.array(sim_no)).otherwise(F.array(sim_no, drop_last_char(sim_no)))
-    activated = tables.history(*MARKETS).select("market", F.explode(forms).alias("sim_no")).distinct()
+    both_forms = tables.history(*SECONDARY_MARKETS).withColumn(
+        "sim_no", F.explode(F.array(sim_no, drop_last_char(sim_no)))
+    )
+
+    def checked(listed: DataFrame, history: DataFrame, on: list[str]) -> DataFrame:
+        activated = history.select(on).distinct().withColumn("activated", F.lit(True))
+        return listed.join(activated, on, "left")
+
     return (
-        listed.join(activated.withColumn("activated", F.lit(True)), list(CARD), "left")
-        .withColumn("country", F.explode("countries"))
+        checked(primary, tables.history(EU), ["sim_no"])
+        .unionByName(checked(secondary, both_forms, list(CARD)))
         .groupBy("market", "country")
         .agg(
             F.count("*").alias("listed_sims"),
@@ -99,17 +117,22 @@ def bulk_activation_runs(spark: SparkSession, source: Source, min_length: int =
 
     A card's serial is its number without the check digit.
     """
-    serial = drop_last_char(card_digits(F.col("sim_no"))).cast("decimal(19)")
+    keys, digits = ["market", "activation_date"], F.col("digits")
+    history = Tables.open(spark, source).history(*MARKETS)
+    tens = F.left(digits, F.length(digits) - 2).cast("long")
+    serial = (tens - _SERIAL_SHIFT // 10) * 10 + F.substring(digits, -2, 1).cast("long")
     serials = (
-        Tables.open(spark, source)
-        .history(*MARKETS)
-        .select("market", "activation_date", serial.alias("serial"))
-        .dropna()
+        computed_once(history, "digits", card_digits(F.col("sim_no")))
+        .where(digits.isNotNull() & F.col("activation_date").isNotNull())
+        .select(*keys, serial.alias("serial"))
     )
-    return consecutive_runs(serials, ["market", "activation_date"], "serial", min_length).select(
-        "market",
-        "activation_date",
-        F.col("first").cast("string").alias("first_serial"),
-        F.col("last").cast("string").alias("last_serial"),
+
+    def as_text(shifted: str) -> Column:
+        return (F.col(shifted).cast("decimal(20)") + _SERIAL_SHIFT).cast("string")
+
+    return consecutive_runs(serials, keys, "serial", min_length).select(
+        *keys,
+        as_text("first").alias("first_serial"),
+        as_text("last").alias("last_serial"),
         F.col("length").alias("run_length"),
     )

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.functions.ids import is_identified
-from simtally.functions.text import category_or_unknown
+from simtally.functions.text import trim_space
 from simtally.history.lifecycle import dates_per_card
 from simtally.models.prefixes import likeliest_label, probability_of, with_evidence
-from simtally.operators.enrichment import with_segment
+from simtally.operators.enrichment import identified, with_segment
 from simtally.operators.frames import union_all
 from simtally.operators.joins import plan_spread
 from simtally.settings import EU, UNKNOWN
@@ -20,16 +19,18 @@ from simtally.sources.tables import Source, Tables
 _PRIOR_CARDS = 30
 
 
-def _cards_to_predict(tables: Tables, label: Column) -> DataFrame:
-    """The EU feed's cards with the evidence about them. ``label`` aggregates a card's master rows."""
+def _cards_to_predict(tables: Tables, answer: Column, label: Column) -> DataFrame:
+    """The EU feed's cards with the evidence about them.
+
+    ``answer`` is what one master row says, and ``label`` aggregates the answers of a card.
+    """
     master = with_segment(tables.master(EU), tables.settings.segment_label)
-    reported = tables.feed(EU).select("sim_no", F.lit(True).alias("in_feed"))
-    return with_evidence(
-        union_all([master, reported])
-        .where(is_identified("sim_no"))
-        .groupBy("sim_no")
-        .agg(label.alias("label"), (F.count("in_feed") > 0).alias("is_target"))
-    )
+    rows = union_all([
+        master.select("sim_no", answer.alias("answer")),
+        tables.feed(EU).select("sim_no", F.lit(True).alias("in_feed")),
+    ])
+    is_target = (F.count("in_feed") > 0).alias("is_target")
+    return with_evidence(identified(rows).groupBy("sim_no").agg(label.alias("label"), is_target))
 
 
 def country_imputation(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,11 +38,10 @@ def country_imputation(spark: SparkSession, source: Source) -> DataFrame:
 
     ``known_country`` is the master's answer, if it names exactly one real country for the card.
     """
-    country = category_or_unknown("country")
-    named = F.when(~country.isin("", UNKNOWN), country)
+    named = F.when(~F.col("answer").isin("", UNKNOWN), F.col("answer"))
     undisputed = F.when(F.min(named) == F.max(named), F.min(named))
     return (
-        _cards_to_predict(Tables.open(spark, source), undisputed)
+        _cards_to_predict(Tables.open(spark, source), trim_space("country"), undisputed)
         .withColumn("guess", likeliest_label())
         .select(
             "sim_no",
@@ -57,8 +57,8 @@ def vcas_scoring(spark: SparkSession, source: Source) -> DataFrame:
 
     The report counts a card without a sales group as non-VCAS. This shows where that is doubtful.
     """
-    any_vcas = F.bool_or(F.when(F.col("group_name").isNotNull(), F.col("is_vcas")))
-    return _cards_to_predict(Tables.open(spark, source), any_vcas).select(
+    answer = F.when(F.col("group_name").isNotNull(), F.col("is_vcas"))
+    return _cards_to_predict(Tables.open(spark, source), answer, F.bool_or("answer")).select(
         "sim_no",
         F.col("label").alias("known_vcas"),
         probability_of(F.lit(True), prior=0.5).alias("vcas_probability"),
@@ -75,13 +75,13 @@ def reactivation_propensity(spark: SparkSession, source: Source, days: int = 180
     tables = Tables.open(spark, source)
     groups = (
         with_segment(tables.master(EU), tables.settings.segment_label)
-        .groupBy("market", "sim_no")
+        .groupBy("sim_no")
         .agg(F.min("group_label").alias("group_label"))
     )
     first, second = F.get("dates", 0), F.get("dates", 1)
     cards = materialize(
-        dates_per_card(tables.history(EU))
-        .join(groups, ["market", "sim_no"], "left")
+        dates_per_card(tables.history(EU), card=["sim_no"])
+        .join(groups, "sim_no", "left")
         .select(
             "sim_no",
             "group_label",

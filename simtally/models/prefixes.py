@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from simtally.operators.joins import plan_spread
 from simtally.sources.files import materialize
 
-_PREFIX_LENGTHS = (0, 7, 8, 9, 16, 17)
+_PREFIX_LENGTHS = (0, 7, 8, 9, 16)
 # What a shorter beginning says weighs as much as this many cards under the next longer one.
 _PRIOR_CARDS = 2.0
 # Labels that rank below this under a beginning count as unseen there.

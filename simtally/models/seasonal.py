@@ -1,4 +1,8 @@
-"""The arithmetic on one country's daily counts. Spark runs it once per series; see ``volumes``."""
+"""The arithmetic on one country's daily counts. Spark runs it per series; see ``volumes``.
+
+The model is a Poisson regression on trend, yearly season and weekday. A ridge penalty keeps a thin
+series close to its mean.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +11,19 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-_YEAR = 365.25
 LOOKBACK_DAYS = 730
+_YEAR = 365.25
 _HALF_LIFE_DAYS = 270
-_FIT_STEPS = 6
-# A day further from the fit than this many standard deviations loses weight.
+# A day further from its usual level than this many standard deviations is an outlier.
 _OUTLIER_LIMIT = 2.5
-# Ridge penalties on level, yearly trend, the season's sine and cosine, and the seven weekdays.
-_PENALTY = np.diag([1e-6, 15, 15, 15, *[15] * 7])
-
-# A level is the median of this many weeks, so a promotion of up to a quarter of them is ignored.
-_SHIFT_WEEKS = 12
-_SHIFT_DAYS = 7 * _SHIFT_WEEKS
-_MIN_SHIFT_SCORE = 6.0
+# Levels are all but free. Trend, season and weekday effects are expected to be about 25%.
+_LEVEL_PENALTY, _SHAPE_PENALTY = 1e-3, 15.0
+# Steps enter the model on weaker evidence, and closer together, than it takes to report them.
+_MIN_STEP_SCORE = 3.5
+_STEP_SPACING = 14
+# A new level must hold for twelve weeks, with evidence of five standard deviations.
+_SHIFT_DAYS = 84
+_MIN_SHIFT_SCORE = 5.0
 
 
 class Shift(NamedTuple):
@@ -30,6 +34,11 @@ class Shift(NamedTuple):
     level_after: float
     score: float
 
+    @property
+    def jump(self) -> float:
+        """The logarithm of the ratio of the levels."""
+        return np.log(self.level_after / self.level_before)
+
 
 def on_calendar(days: np.ndarray, counts: np.ndarray, first: int, last: int) -> np.ndarray:
     """The counts of every day from ``first`` to ``last``, 0 where there are none."""
@@ -37,65 +46,132 @@ def on_calendar(days: np.ndarray, counts: np.ndarray, first: int, last: int) ->
     return np.bincount(days[inside] - first, counts[inside], minlength=last - first + 1)
 
 
-def _features(days: np.ndarray) -> np.ndarray:
+def _features(days: np.ndarray, *steps: int) -> np.ndarray:
+    """The level, one column per change of level, and then trend, season and weekdays."""
     years = days / _YEAR
-    angle = 2 * np.pi * years
-    level = np.ones_like(years)
-    return np.column_stack([level, years, np.sin(angle), np.cos(angle), np.eye(7)[days % 7]])
+    levels = [np.ones_like(years), *(days >= days[step] for step in steps)]
+    season = [np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
+    return np.column_stack([*levels, years, *season, np.eye(7)[days % 7]])
+
+
+def _fit(features: np.ndarray, counts: np.ndarray, weights: np.ndarray, steps: int = 0):
+    """The effects and their precision matrix, by Newton's method."""
+    is_level = np.arange(features.shape[1]) <= steps
+    penalty = np.diag(np.where(is_level, _LEVEL_PENALTY, _SHAPE_PENALTY))
+    effects = np.zeros(features.shape[1])
+    effects[0] = np.log(np.average(counts, weights=weights))
+    for _ in range(25):
+        expected = np.exp(features @ effects)
+        precision = (features.T * (weights * expected)) @ features + penalty
+        slope = features.T @ (weights * (counts - expected)) - penalty @ effects
+        move = np.linalg.solve(precision, slope)
+        largest = np.abs(move).max()
+        effects += move / max(1, largest)
+        if largest < 0.01:
+            break
+    return effects, precision
+
+
+def _tolerance(expected: np.ndarray) -> np.ndarray:
+    """How far a count may stray: Poisson noise, plus 5% that does not average out."""
+    return _OUTLIER_LIMIT * np.sqrt(1 + expected + (0.05 * expected) ** 2)
 
 
 def forecast(past: np.ndarray, horizon: int) -> np.ndarray:
     """The expected counts of the ``horizon`` days after ``past``.
 
-    A Poisson regression on trend, yearly season and weekday. Recent days weigh more. Promotions,
-    batch activations and outages weigh less. The penalty keeps a thin series close to its mean.
+    Recent days weigh more. Promotions, batch activations and outages weigh less.
     """
     if horizon == 0 or not past.any():
         return np.zeros(horizon)
     # The days before a launch say nothing about the level after it. For a series of only a few
     # activations the quiet days before the first one are evidence, though.
-    observed = past[max(0, np.flatnonzero(past)[0] - int(_YEAR / past.sum())):]
-    ago = np.arange(-len(observed), 0)
+    counts = past[max(0, np.flatnonzero(past)[0] - int(_YEAR / past.sum())):]
+    ago = np.arange(-len(counts), 0)
     features, recency = _features(ago), 0.5 ** (-ago / _HALF_LIFE_DAYS)
-    weights, effects = recency, np.zeros(features.shape[1])
-    effects[0] = np.log(np.average(observed, weights=recency))
-    for step in range(_FIT_STEPS):
-        expected = np.exp(features @ effects)
-        if step > 1:
-            deviation = np.abs(observed - expected) / np.sqrt(1 + expected + (0.05 * expected) ** 2)
-            weights = recency / np.maximum(1, deviation / _OUTLIER_LIMIT)
-        slope = features.T @ (weights * (observed - expected)) - _PENALTY @ effects
-        curvature = (features.T * (weights * expected)) @ features + _PENALTY
-        effects += np.clip(np.linalg.solve(curvature, slope), -1, 1)
-    return np.exp(_features(np.arange(horizon)) @ effects)
+    expected = np.exp(features @ _fit(features, counts, recency)[0])
+    robust = recency / np.maximum(1, np.abs(counts - expected) / _tolerance(expected))
+    return np.exp(_features(np.arange(horizon)) @ _fit(features, counts, robust)[0])
+
+
+def _without_spikes(counts: np.ndarray) -> np.ndarray:
+    """Cap each day near the median of its weekday in the nine weeks around. Steps survive this."""
+    nearby = sliding_window_view(np.pad(counts, 28, constant_values=np.nan), 57)[:, ::7]
+    usual = np.nanmedian(nearby, axis=1)
+    # Cards that sell by the box make every day noisy. At most a tenth of the days are spikes.
+    noisiness = max(1.0, np.quantile((counts - usual) / _tolerance(usual), 0.9))
+    return np.minimum(counts, usual + noisiness * _tolerance(usual))
+
+
+def _sum_from(values: np.ndarray) -> np.ndarray:
+    return np.cumsum(values[::-1], axis=0)[::-1]
+
+
+def _best_step(counts: np.ndarray, steps: list[int], allowed: np.ndarray) -> Shift:
+    """The change of level that adds most to a model that already has ``steps``."""
+    days, equal = np.arange(len(counts)) - len(counts) // 2, np.ones(len(counts))
+    features = _features(days, *steps)
+    effects, precision = _fit(features, counts, equal, len(steps))
+    without = np.exp(features @ effects)
+
+    # A score test ranks all days from this one fit.
+    overlap = _sum_from(features * without[:, None])
+    variance = overlap[:, 0] - (overlap * np.linalg.solve(precision, overlap.T).T).sum(axis=1)
+    merit = _sum_from(counts - without) ** 2 / np.maximum(variance, 1e-9)
+    # Then fit the step, and move it to the day that the fitted levels favour.
+    for _ in range(3):
+        day = int(np.where(allowed, merit, -np.inf).argmax())
+        features = _features(days, day, *steps)
+        effects, _ = _fit(features, counts, equal, len(steps) + 1)
+        fitted, jump = np.exp(features @ effects), effects[1]
+        old_level = fitted * np.exp(-jump * features[:, 1])
+        merit = _sum_from(counts * jump - old_level * np.expm1(jump))
+
+    weeks = np.arange(len(counts)) // 7
+    misses = np.bincount(weeks, counts - fitted)
+    dispersion = max(1.0, (misses**2).sum() / fitted.sum())
+    gain = 2 * (counts * np.log(fitted / without) - fitted + without).sum()
+    before = old_level[day:day + 7].mean()
+    return Shift(day, before, before * np.exp(jump), np.sqrt(max(gain, 0) / dispersion))
+
+
+def _days_near(steps: list[int], length: int) -> np.ndarray:
+    return (np.abs(np.arange(length)[:, None] - steps) < _STEP_SPACING).any(axis=1)
+
+
+def _is_lasting(shift: Shift, steps: list[Shift], min_ratio: float) -> bool:
+    """Whether it is neither undone soon, like a promotion, nor repeated yearly, like a season."""
+    net = sum(step.jump for step in steps if abs(step.day - shift.day) < _SHIFT_DAYS)
+    if min(abs(shift.jump), net * np.sign(shift.jump)) < np.log(min_ratio):
+        return False
+    a_year_off = (step for step in steps if abs(abs(step.day - shift.day) - _YEAR) < 21)
+    return all(step.jump / shift.jump < 0.5 for step in a_year_off)
 
 
 def level_shifts(counts: np.ndarray, min_ratio: float) -> list[Shift]:
-    """The days on which the level changed by at least ``min_ratio`` and stayed there.
+    """The days on which the level changed by ``min_ratio`` or more, beyond trend and season.
 
-    Whole weeks are compared, which removes the weekday pattern. Nearly all weeks on one side must
-    be clear of nearly all on the other, which neither a promotion nor a gradual season achieves.
+    Steps are added while they improve the fit. Each is then measured again beside all the others,
+    and reported if it is large, certain and lasting.
     """
-    if len(counts) < 2 * _SHIFT_DAYS:
+    length = len(counts)
+    if length < 2 * _SHIFT_DAYS or counts.sum() < _MIN_SHIFT_SCORE**2:
         return []
-    weeks = sliding_window_view(counts, 2 * _SHIFT_DAYS).reshape(-1, 2, _SHIFT_WEEKS, 7).sum(axis=3)
-    low, level, high = np.quantile(weeks, [0.3, 0.5, 0.7], axis=2)
-    apart = (low > min_ratio * high[:, ::-1]).any(axis=1)
-
-    # The root of the Poisson likelihood ratio of two levels against one. It peaks on the very day.
-    totals = np.minimum(weeks, 1 + min_ratio * level.max(axis=1)[:, None, None]).sum(axis=2) + 1e-9
-    evidence = 2 * (totals * np.log(totals / totals.mean(axis=1, keepdims=True))).sum(axis=1)
-    score = np.sqrt(np.maximum(evidence, 0)) * apart
-
-    found = []
-    while score.max() >= _MIN_SHIFT_SCORE:
-        best = int(score.argmax())
-        found.append(Shift(best + _SHIFT_DAYS, *(level[best] / 7), score[best]))
-        score[max(0, best - _SHIFT_DAYS + 1):best + _SHIFT_DAYS] = 0
-    return sorted(shift for shift in found if not any(_is_yearly(shift, other) for other in found))
-
-
-def _is_yearly(one: Shift, other: Shift) -> bool:
-    """Whether two shifts go the same way about a year apart, as an abrupt season does."""
-    same_way = (one.level_after > one.level_before) == (other.level_after > other.level_before)
-    return same_way and abs(abs(one.day - other.day) - _YEAR) <= 21
+    counts, steps = _without_spikes(counts), []
+    while (free := ~_days_near([0, length, *steps], length)).any():
+        step = _best_step(counts, steps, free)
+        if step.score < _MIN_STEP_SCORE:
+            break
+        steps.append(step.day)
+
+    measured = [
+        _best_step(counts, [other for other in steps if other != day], _days_near([day], length))
+        for day in sorted(steps)
+    ]
+    return [
+        shift
+        for shift in measured
+        if shift.score >= _MIN_SHIFT_SCORE
+        and _SHIFT_DAYS <= shift.day <= length - _SHIFT_DAYS
+        and _is_lasting(shift, measured, min_ratio)
+    ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from simtally.functions.dates import show_date
 from simtally.functions.measures import blank_if_zero, label_or_total, total
 from simtally.operators.frames import with_blank_row
-from simtally.operators.summaries import headed, row_no
+from simtally.operators.summaries import row_no, with_headings
 from simtally.settings import GRAND_TOTAL, UNKNOWN
 
 _FIXED_COLUMNS = ("row_no", "ga_date", "grand_total")
@@ -62,7 +62,7 @@ def crosstab(counts: DataFrame, countries: Sequence[str]) -> DataFrame:
     Other countries count in no cell and no total, but a date that has only those keeps its row.
     Undated rows count nowhere.
     """
-    # Pivot on positions: countries that differ only by case would make ambiguous columns.
+    # Cells are placed by position: countries that differ only by case are ambiguous as names.
     position = F.array_position(F.lit(list(countries)).cast("array<string>"), F.col("country"))
     placed = counts.where(F.col("activation_date").isNotNull()).select(
         "activation_date",
@@ -81,18 +81,25 @@ def crosstab(counts: DataFrame, countries: Sequence[str]) -> DataFrame:
         .where(is_total | F.col("activation_date").isNotNull())
         .withColumn("position", F.coalesce("margin", "position"))
     )
-    positions = range(1, len(countries) + 1)
-    wide = (
-        with_margins.groupBy("is_total", "activation_date")
-        .pivot("position", [*positions, _ALL_COUNTRIES])
-        .sum("activations")
+    line = F.map_from_entries(F.collect_list(F.struct("position", "activations")))
+    cells = F.transform(
+        F.sequence(F.lit(0), F.lit(len(countries))),
+        lambda place: blank_if_zero(F.col("line")[place], is_total),
     )
-    return wide.select(
-        row_no("activation_date"),
-        headed(label_or_total(show_date("activation_date"), is_total), "ga_date", "Date"),
-        *(
-            headed(blank_if_zero(F.col(str(place)), is_total), name, country)
-            for place, name, country in zip(positions, column_names(countries), countries)
-        ),
-        headed(str(_ALL_COUNTRIES), "grand_total", GRAND_TOTAL),
+    lines = (
+        with_margins.where(F.col("position").isNotNull())
+        .groupBy("is_total", "activation_date")
+        .agg(line.alias("line"))
+        .select(
+            row_no("activation_date"),
+            label_or_total(show_date("activation_date"), is_total).alias("ga_date"),
+            cells.alias("cells"),
+            F.col("line")[_ALL_COUNTRIES].alias("grand_total"),
+        )
+    )
+    names = column_names(countries)
+    columns = (f"cells[{place}] AS `{name}`" for place, name in enumerate(names, start=1))
+    return with_headings(
+        lines.selectExpr("row_no", "ga_date", *columns, "grand_total"),
+        {"ga_date": "Date", **dict(zip(names, countries)), "grand_total": GRAND_TOTAL},
     )

@@ -7,13 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simtally.functions.ids import drop_last_char
-from simtally.functions.text import canonical_label, canonical_name, category_or_unknown
-from simtally.operators.joins import CELL, narrow_to, plan_spread
+from simtally.functions.ids import drop_last_char, is_identified
+from simtally.functions.text import canonical_label, category_or_unknown, has_label
+from simtally.operators.frames import computed_once
+from simtally.operators.joins import narrow_to, plan_spread
 
 CARD = ("market", "sim_no")
 
 
+def identified(rows: DataFrame) -> DataFrame:
+    """The rows whose id names a card, being neither null nor empty."""
+    return computed_once(rows, "sim_no", F.col("sim_no")).where(is_identified("sim_no"))
+
+
 def pair_with(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Pair each row with every row of a much larger ``table`` that has its id.
 
@@ -39,10 +45,10 @@ def pair_counts_with(
 
 def with_segment(rows: DataFrame, segment_label: str) -> DataFrame:
     """Add ``group_label``, the canonical ``group_name``, and ``is_vcas``, which is never null."""
-    label = canonical_label("group_name")
-    return rows.withColumns(
-        {"group_label": label, "is_vcas": label.eqNullSafe(canonical_name(segment_label))}
-    )
+    return rows.withColumns({
+        "group_label": canonical_label("group_name"),
+        "is_vcas": has_label("group_name", segment_label),
+    })
 
 
 def in_segment(rows: DataFrame) -> DataFrame:
@@ -83,15 +89,18 @@ def look_up_both_forms(
     candidates = narrow_to(table, asked) if selective else table
     known = (
         spread.right(candidates.where(F.col("sim_no").isNotNull()))
-        .groupBy(*on, CELL)
+        .groupBy(spread.keys())
         .agg(summary.alias("exact_hit"))
     )
     known_short = known.withColumnsRenamed({"sim_no": "short_id", "exact_hit": "short_hit"})
     on_short = ["short_id" if name == "sim_no" else name for name in on]
 
-    exact = spread.left(rows).join(known, [*on, CELL], "left").drop(CELL)
-    shortened = spread.left(exact.withColumn("short_id", short_id), on_short)
-    return shortened.join(known_short, [*on_short, CELL], "left").drop("short_id", CELL)
+    exact = spread.left(rows).join(known, spread.keys(), "left")
+    return (
+        spread.left(exact.withColumn("short_id", short_id), on_short)
+        .join(known_short, spread.keys(on_short), "left")
+        .select(*rows.columns, "exact_hit", "short_hit")
+    )
 
 
 def resolve_countries(rows: DataFrame, master: DataFrame, selective: bool = True) -> DataFrame:

@@ -10,11 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a table lacks is null there."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
@@ -25,6 +20,15 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     return union_all([rows, rows.sparkSession.range(0, 1, numPartitions=1).select()])
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that a filter will test.
+
+    Spark pushes a filter down by copying the expression into it, and then computes it twice.
+    Filters do not pass a generator, and this one yields exactly one value.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, known without running a job. Unknown sizes are huge."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from simtally.operators.frames import estimated_bytes, union_all
 
-CELL = "join_cell"
+_CELL = "join_cell"
 
 # Each can be changed through the session setting ``spark.simtally.join.<name>``.
 _DEFAULTS = {
@@ -85,7 +85,7 @@ class Spread:
             raise ValueError(f"Only inner and left joins can be spread, not {how}")
         if not self.grids:
             return left.join(right, list(self.on), how)
-        keys = [*self.on, CELL]
+        keys = self.keys()
         dealt = self.left(left)
         if self.multiplies:
             # Few bytes go in and many rows come out, so Spark must not merge these partitions.
@@ -95,12 +95,16 @@ class Spread:
         copied = [key for key, (_, right_slices) in self.grids.items() if right_slices > 1]
         if copied:
             joined = joined.where(F.col("matched").isNotNull() | ~_key_text(self.on).isin(copied))
-        return joined.drop(CELL, "matched")
+        return joined.drop(_CELL, "matched")
+
+    def keys(self, on: Sequence[str] | None = None) -> list[str]:
+        """The columns on which the results of :meth:`left` and :meth:`right` are to be joined."""
+        return [*(on or self.on), *([_CELL] if self.grids else [])]
 
     def left(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """Add the cell to left rows. ``on`` names the key columns if they go by other names."""
         if not self.grids:
-            return rows.withColumn(CELL, F.lit(0))
+            return rows
         key = _key_text(on or self.on)
         width = self._slices(key, _RIGHT)
         first = self._slice_of(rows, key, _LEFT) * width
@@ -109,7 +113,7 @@ class Spread:
     def right(self, rows: DataFrame) -> DataFrame:
         """Add the cell to right rows."""
         if not self.grids:
-            return rows.withColumn(CELL, F.lit(0))
+            return rows
         key = _key_text(self.on)
         height, width = self._slices(key, _LEFT), self._slices(key, _RIGHT)
         first = self._slice_of(rows, key, _RIGHT)
@@ -132,7 +136,7 @@ class Spread:
 
     def _with_cells(self, rows: DataFrame, key: Column, cells: Column) -> DataFrame:
         heavy = key.isin(list(self.grids))
-        return rows.withColumn(CELL, F.explode(F.when(heavy, cells).otherwise(F.lit([0]))))
+        return rows.withColumn(_CELL, F.explode(F.when(heavy, cells).otherwise(F.lit([0]))))
 
 
 def plan_spread(
@@ -148,15 +152,15 @@ def plan_spread(
         for rows, rows_are_left in ((left, True), (right, False))
         if rows is not None
     ]
-    keys = union_all(sides)
-    spark = keys.sparkSession
-    if estimated_bytes(keys.select(on[-1])) <= _setting(spark, "smallInputBytes"):
+    spark = sides[0].sparkSession
+    size = sum(estimated_bytes(side.select(on[-1])) for side in sides)
+    if size <= _setting(spark, "smallInputBytes"):
         return Spread(on)
 
     fraction, rows_per_task = _setting(spark, "sampleFraction"), _setting(spark, "rowsPerTask")
     is_left = F.col("is_left")
     heaviest = (
-        keys.sample(fraction, seed=0)
+        union_all(side.sample(fraction, seed=0) for side in sides)
         .select(_key_text(on).alias("key"), is_left)
         .where(is_left | (F.col("key") != _NULL_KEY))
         .groupBy("key")

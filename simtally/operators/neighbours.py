@@ -14,11 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simtally.operators.joins import narrow_to
-
 _WILDCARD = "\0"
 
 
+def distinct_lengths(strings: DataFrame, column: str) -> Column:
+    """The lengths that occur in a column, as an array. It takes n²/2 characters to have n of them."""
+    return strings.agg(F.collect_set(F.length(column))).scalar()
+
+
 def _splice(text: Column, keep: Column, drop: int, insert: Column) -> Column:
     """``text`` with ``drop`` characters after the first ``keep`` replaced by ``insert``."""
     return F.concat(F.left(text, keep), insert, F.substr(text, keep + drop + 1))
@@ -67,13 +70,12 @@ def one_edit_pairs(probes: DataFrame, targets: DataFrame, common: str = "") -> D
     """The distinct ``(probe, target, edit_kind)`` that differ by exactly one edit.
 
     ``probes`` and ``targets`` each have one column of non-empty strings. The probes should be the
-    smaller side, distinct and cheap to read again. ``edit_kind`` is seen from the probe: it has an
+    smaller side. ``edit_kind`` is seen from the probe: it has an
     ``extra``, ``missing`` or ``changed`` character, or two neighbouring ones ``swapped``.
     """
     probes, targets = probes.toDF("probe"), targets.toDF("target")
-    lengths = targets.agg(F.collect_set(F.length("target"))).scalar()
-    wanted = _probe_keys(probes, lengths, common)
-    offered = narrow_to(_target_keys(targets, common), wanted, "key").distinct()
+    wanted = _probe_keys(probes, distinct_lengths(targets, "target"), common)
+    offered = _target_keys(targets.distinct(), common)
 
     # Keys are hashes, so check each edit on the strings themselves.
     probe, target, keep = F.col("probe"), F.col("target"), F.col("keep")

@@ -19,19 +19,20 @@ def consecutive_runs(
     the edge of their block can continue, and only these few are then stitched together per key.
     """
     block, offset = F.col("block"), F.col("offset")
-    placed = rows.select(
-        *keys,
-        F.expr(f"{number} DIV {block_size}").alias("block"),
-        F.pmod(number, F.lit(block_size)).cast("int").alias("offset"),
-    ).distinct()
+    placed = (
+        rows.select(*keys, number)
+        .distinct()
+        .withColumn("offset", F.pmod(number, F.lit(block_size)))
+        .withColumn("block", F.col(number) - offset)
+    )
 
     # Consecutive numbers rise in step with their rank, so the difference is constant in a run.
-    rank = F.row_number().over(Window.partitionBy(*keys, block).orderBy(offset))
+    rank = F.row_number().over(Window.partitionBy(block, *keys).orderBy(offset))
     pieces = (
         placed.withColumn("piece", offset - rank)
         .groupBy(*keys, block, "piece")
         .agg(
-            (block.cast("decimal(19)") * block_size + F.min(offset)).alias("first"),
+            (block + F.min(offset)).alias("first"),
             F.count("*").alias("length"),
             ((F.min(offset) == 0) | (F.max(offset) == block_size - 1)).alias("at_edge"),
         )

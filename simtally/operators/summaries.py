@@ -6,23 +6,25 @@ its printed heading as column metadata, so column names stay the same from month
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from simtally.functions.dates import show_date
 from simtally.functions.measures import as_count, label_or_total, percent_change, total
-from simtally.operators.frames import column_named, union_all, with_blank_row
+from simtally.operators.frames import union_all, with_blank_row
 from simtally.operators.period import Period, through_cutoff
 
 BOTH_COUNTS = ("current_count", "prior_count")
 
 
-def headed(value: Column | str, name: str, heading: str) -> Column:
-    """Name a column and record the heading that people see above it."""
-    column = F.col(value) if isinstance(value, str) else value
-    return column.alias(name, metadata={"heading": heading})
+def with_headings(table: DataFrame, heading_of: Mapping[str, str]) -> DataFrame:
+    """Record, by column name, the headings that people see. Parquet files keep them."""
+    metadata = {name: {"heading": heading} for name, heading in heading_of.items()}
+    fields = [StructField(f.name, f.dataType, f.nullable, metadata.get(f.name)) for f in table.schema]
+    return table.to(StructType(fields))
 
 
 def headings(table: DataFrame) -> dict[str, str]:
@@ -80,35 +82,38 @@ def with_change(counts: DataFrame) -> DataFrame:
 def summarize_by_date(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Activations per ``activation_date`` in calendar order, with a grand total."""
     weighted = rows.withColumn("activations", F.col(weight) if weight else F.lit(1))
-    return count_with_total(weighted, "activation_date", ["activations"]).select(
+    summary = count_with_total(weighted, "activation_date", ["activations"]).select(
         row_no("activation_date"),
-        headed(label_or_total(show_date("activation_date"), F.col("is_total")), "ga_date", "Date"),
-        headed("activations", "activations", "Count"),
+        label_or_total(show_date("activation_date"), F.col("is_total")).alias("ga_date"),
+        "activations",
     )
+    return with_headings(summary, {"ga_date": "Date", "activations": "Count"})
 
 
 def compare_by_country(rows: DataFrame, period: Period) -> DataFrame:
     """Both periods per country, the worst decline first, with a grand total."""
-    return with_change(count_with_total(rows, "country", BOTH_COUNTS)).select(
+    comparison = with_change(count_with_total(rows, "country", BOTH_COUNTS)).select(
         row_no("gap", "country"),
-        headed(label_or_total(F.col("country"), F.col("is_total")), "country", "Country"),
-        headed("current_count", "current_count", period.current_label),
-        headed("prior_count", "prior_count", period.prior_label),
-        headed("gap", "gap", "Gap"),
-        headed("pct_change", "pct_change", "% Change"),
+        label_or_total(F.col("country"), F.col("is_total")).alias("country"),
+        *BOTH_COUNTS,
+        "gap",
+        "pct_change",
     )
+    printed = ("Country", period.current_label, period.prior_label, "Gap", "% Change")
+    return with_headings(comparison, dict(zip(comparison.columns[1:], printed)))
 
 
 def compare_by_day(rows: DataFrame, period: Period) -> DataFrame:
     """Both periods per day of the month up to the cutoff, with a grand total."""
     days = count_with_total(through_cutoff(rows, period), "day_no", BOTH_COUNTS)
-    return with_change(days).select(
+    comparison = with_change(days).select(
         row_no("day_no"),
-        headed(label_or_total(F.col("day_no"), F.col("is_total")), "day_label", "Day"),
-        headed("current_count", "current_count", period.current_month),
-        headed("prior_count", "prior_count", period.prior_month),
-        headed("gap", "diff", "Diff"),
+        label_or_total(F.col("day_no"), F.col("is_total")).alias("day_label"),
+        *BOTH_COUNTS,
+        F.col("gap").alias("diff"),
     )
+    printed = ("Day", period.current_month, period.prior_month, "Diff")
+    return with_headings(comparison, dict(zip(comparison.columns[1:], printed)))
 
 
 def grid_cells(grid: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def grid_cells(grid: DataFrame) -> DataFrame:
     cells = grid.select(
         "row_no",
         F.col(label).alias("row_label"),
-        F.posexplode(F.array(*map(column_named, measures))).alias("position", "cell_value"),
+        F.posexplode(F.array([f"`{name}`" for name in measures])).alias("position", "cell_value"),
     )
     return cells.select(
         "row_no",

@@ -34,8 +34,9 @@ def resolved_feeds(tables: Tables) -> DataFrame:
 
 def market_rows(tables: Tables, *markets: str) -> DataFrame:
     """The rows of :func:`market_detail` for the given markets."""
-    feeds = tables.feed(*markets).drop("iccid", "received_at", "activation_date")
-    return date_from_history(feeds, tables.master(*markets), tables.history(*markets)).select(
+    feed, master, history = tables.market(*markets)
+    reported = feed.drop("iccid", "received_at", "activation_date")
+    return date_from_history(reported, master, history).select(
         "market",
         F.col("sim_no").alias("feed_sim_no"),
         F.when(F.col("booked"), F.col("sim_no")).alias("sim_no"),
@@ -46,9 +47,7 @@ def market_rows(tables: Tables, *markets: str) -> DataFrame:
 
 def market_counts(tables: Tables, *markets: str) -> DataFrame:
     """The rows of :func:`market_detail`, counted by market, date and country."""
-    return count_dated_from_history(
-        tables.feed(*markets), tables.master(*markets), tables.history(*markets)
-    )
+    return count_dated_from_history(*tables.market(*markets))
 
 
 def of_market(rows: DataFrame, market: str) -> DataFrame:

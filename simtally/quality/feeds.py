@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simtally.functions.dates import month_start
-from simtally.functions.ids import check_digit_verdict, is_identified
-from simtally.operators.enrichment import CARD, look_up_both_forms
+from simtally.functions.ids import check_digit_verdict
+from simtally.operators.enrichment import CARD, identified, look_up_both_forms
 from simtally.operators.frames import cached, union_all
 from simtally.operators.period import find_period
 from simtally.plans.secondary import resolved_feeds
@@ -110,8 +110,8 @@ def check_digit_audit(spark: SparkSession, source: Source) -> DataFrame:
 def misfiled_sims(spark: SparkSession, source: Source) -> DataFrame:
     """Feed rows whose card only another market's master knows, once per such market."""
     tables = Tables.open(spark, source)
-    feeds = tables.feed(*MARKETS).where(is_identified("sim_no")).select("row_id", *CARD)
-    masters = tables.master(*MARKETS).where(is_identified("sim_no")).select(*CARD)
+    feeds = identified(tables.feed(*MARKETS).select("row_id", *CARD))
+    masters = identified(tables.master(*MARKETS).select(*CARD))
     holders = F.struct(*(F.bool_or(F.col("market") == market).alias(market) for market in MARKETS))
 
     def match_in(market: str) -> Column:

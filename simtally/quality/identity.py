@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from simtally.functions.ids import drop_last_char, is_identified
+from simtally.functions.ids import drop_last_char
 from simtally.functions.text import category_or_unknown
-from simtally.operators.enrichment import CARD, last_loaded
+from simtally.operators.enrichment import CARD, identified, last_loaded
 from simtally.operators.frames import union_all
 from simtally.operators.graphs import tree_roots
 from simtally.operators.joins import narrow_to, plan_spread
-from simtally.operators.neighbours import one_edit_pairs
+from simtally.operators.neighbours import distinct_lengths, one_edit_pairs
 from simtally.plans.secondary import resolved_feeds
 from simtally.settings import EU, MARKETS, SECONDARY_MARKETS
 from simtally.sources.files import materialize
@@ -27,8 +27,8 @@ def unmatched_id_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     A suggestion with ``candidates`` 1 is the only one, and is usually safe to apply.
     """
     tables = Tables.open(spark, source)
-    reported = tables.feed(EU).select("sim_no").where(is_identified("sim_no"))
-    listed = tables.master(EU).select("sim_no").where(is_identified("sim_no"))
+    reported = identified(tables.feed(EU).select("sim_no"))
+    listed = identified(tables.master(EU).select("sim_no"))
     known = narrow_to(listed, reported).distinct()
     unmatched = materialize(
         union_all([reported, known.withColumn("listed", F.lit(True))])
@@ -58,7 +58,7 @@ def longest_prefix_lookup(spark: SparkSession, source: Source) -> DataFrame:
         resolved_feeds(tables)
         .where((F.col("match_kind") == "none") & F.col("sim_no").isNotNull())
         .withColumnRenamed("sim_no", "feed_id")
-        .withColumn("lengths", masters.agg(F.collect_set(F.length("sim_no"))).scalar())
+        .withColumn("lengths", distinct_lengths(masters, "sim_no"))
     )
     shorter = F.filter("lengths", lambda length: length.between(1, F.length("feed_id") - 2))
     beginnings = materialize(
@@ -89,14 +89,10 @@ def sim_id_families(spark: SparkSession, source: Source) -> DataFrame:
     A family of two or three is one card with and without check digit and filler. A larger one
     shows a shortened id through which the fallback lookup can confuse different cards.
     """
-    tables = Tables.open(spark, source)
-    sources = (tables.feed(*MARKETS), tables.master(*MARKETS), tables.history(*MARKETS))
-    ids = (
-        union_all(rows.select(*CARD) for rows in sources)
-        .where(is_identified("sim_no"))
-        .select(F.concat_ws(" ", *CARD).alias("node"))
-        .distinct()
-    )
+    sources = Tables.open(spark, source).market(*MARKETS)
+    cards = identified(union_all(rows.select(*CARD) for rows in sources))
+    # Cleaned ids hold no space, so market and id make one unambiguous node name.
+    ids = cards.select(F.concat_ws(" ", *CARD).alias("node")).distinct()
     links = ids.withColumn("parent", drop_last_char("node")).join(ids.toDF("parent"), "parent")
     members = tree_roots(links.select("node", "parent"))
 

@@ -137,6 +137,11 @@ class Tables:
 
         return self._stack("history", markets, clean)
 
+    def market(self, *markets: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The markets' feed, master and history, opened together."""
+        self.raws([table_name(m, kind) for m in markets for kind in ("feed", "master", "history")])
+        return self.feed(*markets), self.master(*markets), self.history(*markets)
+
     def _stack(
         self, kind: str, markets: Sequence[str], clean: Callable[[DataFrame, str], DataFrame]
     ) -> DataFrame:
