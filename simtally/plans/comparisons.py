@@ -1,15 +1,18 @@
-"""The year-over-year comparison from other angles: by sales group, day by day, in USA and THA."""
+"""The year-over-year comparison from other angles than the report's own."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from simtally.operators.enrichment import CARD, outside_segment, resolve_countries
+from simtally.functions.measures import total
+from simtally.operators.enrichment import CARD, identified, outside_segment, resolve_countries
 from simtally.operators.frames import with_blank_row
 from simtally.operators.period import require_period, through_cutoff
 from simtally.operators.summaries import BOTH_COUNTS, side_by_side, sum_both_counts, with_change
-from simtally.plans.primary import both_years
+from simtally.plans.primary import both_years, count_with_master
 from simtally.settings import EU, SECONDARY_MARKETS, UNKNOWN
 from simtally.sources.files import materialize
 from simtally.sources.tables import Source, Tables
@@ -64,6 +67,58 @@ def mtd_running_pace(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def weekday_aligned_yoy(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each EU country's gap to last year is owed to the calendar.
+
+    The same dates fall on other weekdays a year earlier. ``aligned_count`` is for the days exactly
+    52 weeks back instead, and ``calendar_effect`` is the part of the gap that then disappears.
+    """
+    tables = Tables.open(spark, source)
+    period = require_period(tables.feed(EU))
+    aligned_days = [day - timedelta(weeks=52) for day in period.current_days]
+    ends = [*aligned_days, *period.prior_days]
+    rows = side_by_side(tables.feed(EU), tables.history(EU, days=(min(ends), max(ends))))
+    day, prior = F.col("activation_date"), F.col("prior_count")
+    pairs = count_with_master(tables, rows.select("sim_no", day, *BOTH_COUNTS), BOTH_COUNTS)
+    return (
+        outside_segment(pairs)
+        .where(F.col("country").isNotNull())
+        .groupBy("country")
+        .agg(
+            total("current_count").alias("current_count"),
+            total(F.when(day.between(*period.prior_days), prior)).alias("prior_count"),
+            total(F.when(day.between(*aligned_days), prior)).alias("aligned_count"),
+        )
+        .selectExpr(
+            "*",
+            "current_count - prior_count AS gap",
+            "current_count - aligned_count AS aligned_gap",
+            "aligned_count - prior_count AS calendar_effect",
+        )
+    )
+
+
+def distinct_card_yoy(spark: SparkSession, source: Source) -> DataFrame:
+    """The EU country comparison in cards rather than rows, over dates in the period only.
+
+    Re-sent rows, repeated master rows and a default id all inflate the report. Here a card counts
+    once per year and country, so the two side by side show whether a gap is real.
+    """
+    tables = Tables.open(spark, source)
+    period = require_period(tables.feed(EU))
+    current = tables.feed(EU).where(F.col("activation_date") >= period.current_start)
+    rows = side_by_side(current, tables.history(EU, days=period.prior_days))
+    pairs = count_with_master(tables, identified(rows.select("sim_no", *BOTH_COUNTS)), BOTH_COUNTS)
+    return with_change(
+        outside_segment(pairs)
+        .where(F.col("country").isNotNull())
+        .groupBy("sim_no", "country")
+        .agg(*(F.max((F.col(name) > 0).cast("int")).alias(name) for name in BOTH_COUNTS))
+        .groupBy("country")
+        .agg(*sum_both_counts())
+    )
+
+
 def secondary_country_yoy(spark: SparkSession, source: Source) -> DataFrame:
     """The country comparison for USA and THA, over the period of the EU feed.
 

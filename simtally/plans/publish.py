@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simtally.operators.frames import union_all
-from simtally.operators.period import Period, find_period, require_period
+from simtally.operators.period import find_period, require_period
 from simtally.operators.summaries import summarize_by_date
 from simtally.plans.ingest import with_ingested_feeds, workbook_ingest
 from simtally.plans.report import primary_details, secondary_details, summary_tables
@@ -15,7 +17,7 @@ from simtally.settings import EU
 from simtally.sources.files import Folder, output_folder
 from simtally.sources.report_store import ReportStore
 from simtally.sources.tables import FEEDS, HISTORIES, MASTERS, Source, Tables, table_name
-from simtally.sources.text_files import read_csv, write_csv
+from simtally.sources.text_files import read_csv, read_printed, write_csv, write_printed
 
 DETAIL_COLUMNS = ("sim_no", "ga_date", "country")
 
@@ -52,19 +54,27 @@ def mtd_report_from_workbooks(
     return mtd_report_publish(spark, with_ingested_feeds(tables, feed_rows), folder)
 
 
-def publish_interim(tables: Tables, store: ReportStore, received_by: Column) -> Period | None:
-    """Publish the EU details and daily counts as they stood when ``received_by`` was the time.
+def interim_report_publish(
+    spark: SparkSession,
+    source: Source,
+    output: Folder | None = None,
+    received_by: datetime | str | None = None,
+) -> DataFrame:
+    """Publish only the EU details and daily counts, from the rows received up to a given time.
 
-    Returns the period, or None if no dated row had arrived by then and nothing was published.
+    It needs no history, so it is cheap enough to repeat as late rows come in. A rerun replaces the
+    report of its own date; without any dated row it publishes nothing. Give it a folder of its
+    own, apart from the full reports. Returns the tables of all reports now in the folder.
     """
-    name = table_name(EU, "feed")
-    so_far = tables.replacing({name: tables.raw(name).where(F.col("received_at") <= received_by)})
-    feed = so_far.feed(EU)
-    period = find_period(feed)
-    if period is not None:
-        with primary_details(so_far) as details:
+    tables, name = Tables.open(spark, source), table_name(EU, "feed")
+    if received_by is not None:
+        in_time = F.col("received_at") <= F.lit(str(received_by)).cast("timestamp_ntz")
+        tables = tables.replacing({name: tables.raw(name).where(in_time)})
+    store, feed = ReportStore(spark, output_folder(spark, output, "reports")), tables.feed(EU)
+    if period := find_period(feed):
+        with primary_details(tables) as details:
             store.publish(period, details | {"daily_summary": summarize_by_date(feed)})
-    return period
+    return store.inventory().select("report_date", "table_name", "row_count")
 
 
 def detail_text_export(
@@ -89,3 +99,30 @@ def detail_text_export(
         F.count_distinct("sim_no").alias("distinct_ids"),
         F.count("ga_date").alias("dated_rows"),
     )
+
+
+def summary_text_export(
+    spark: SparkSession, source: Source, output: Folder | None = None
+) -> DataFrame:
+    """Write the six summaries as spreadsheet users read them: in order, under printed headings.
+
+    Returns each table's size, heading line and total line, read back from the files.
+    """
+    tables, folder = Tables.open(spark, source), output_folder(spark, output, "export")
+    summaries = summary_tables(tables, require_period(tables.feed(EU)))
+
+    def export(name: str) -> DataFrame:
+        write_printed(summaries[name], f"{folder}/{name}")
+        stored = read_printed(spark, f"{folder}/{name}", len(summaries[name].columns) - 1)
+        return stored.withColumn("table_name", F.lit(name))
+
+    line = F.array_join("cells", " | ")
+    return (
+        union_all(in_parallel(spark, export, summaries))
+        .groupBy("table_name")
+        .agg(
+            (F.count("*") - 1).alias("row_count"),
+            F.min_by(line, "line_no").alias("heading_line"),
+            F.max_by(line, "line_no").alias("total_line"),
+        )
+    )

@@ -9,12 +9,13 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from simtally.operators.summaries import headings
 from simtally.sources.xlsx import MAX_ROWS
 
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
@@ -23,15 +24,40 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     """Replace the folder at ``path`` by files that each fit on one sheet, header included."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=MAX_ROWS - 1).csv(path)
+    options = {**_DIALECT, "header": header, "maxRecordsPerFile": MAX_ROWS - 1}
+    rows.write.mode("overwrite").options(**options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], header: bool = True
+) -> DataFrame:
     """Read files made by :func:`write_csv`, every column as text."""
     schema = StructType([StructField(name, StringType()) for name in columns])
     # Spark turns every value equal to nullValue into null, by default also a quoted "". A marker
     # that no file holds leaves only the fields that are really empty.
     options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**options, header=header).csv(path)
+
+
+def write_printed(summary: DataFrame, path: str) -> None:
+    """Write a summary as one file, in row order and under its printed headings.
+
+    The headings go in as a first row, since as column names some would clash.
+    """
+    heading_of = headings(summary.drop("row_no"))
+    top = summary.sparkSession.range(0, 1, numPartitions=1).select(
+        "id", *map(F.lit, heading_of.values())
+    )
+    body = summary.selectExpr("row_no", *(f"string(`{name}`) AS `{name}`" for name in heading_of))
+    in_order = body.union(top).repartition(1).sortWithinPartitions("row_no")
+    write_csv(in_order.drop("row_no"), path, header=False)
+
+
+def read_printed(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The lines of a file made by :func:`write_printed`: ``line_no`` and an array of ``cells``."""
+    columns = [f"c{number}" for number in range(width)]
+    return read_csv(spark, path, columns, header=False).select(
+        F.monotonically_increasing_id().alias("line_no"), F.array(columns).alias("cells")
+    )
