@@ -47,14 +47,13 @@ def country_profile_clusters(
             ),
         )
         .where(activations >= min_activations)
-        .repartition(_PARTITIONS, *SERIES)
-        .sortWithinPartitions(*SERIES)
     )
     clusters = min(clusters, profiles.select(*SHARES).distinct().count())
     if clusters < 2:
         return profiles.withColumns({"cluster_no": F.lit(1), "centre_distance": F.lit(0.0)})
 
-    points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
+    in_fixed_order = profiles.repartition(_PARTITIONS, *SERIES).sortWithinPartitions(*SERIES)
+    points = in_fixed_order.withColumn("features", array_to_vector(F.array(*SHARES)))
     model = _fit(points, clusters)
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("prediction")]
     squares = sum((F.col(name) - centre[number]) ** 2 for number, name in enumerate(SHARES))

@@ -16,6 +16,8 @@ _YEAR = 365.25
 _HALF_LIFE_DAYS = 270
 # A day further from its usual level than this many standard deviations is an outlier.
 _OUTLIER_LIMIT = 2.5
+# Besides Poisson noise, days vary by about this share, however large the counts.
+_DAILY_NOISE = 0.05
 # Levels are all but free. Trend, season and weekday effects are expected to be about 25%.
 _LEVEL_PENALTY, _SHAPE_PENALTY = 1e-3, 15.0
 # Steps enter the model on weaker evidence, and closer together, than it takes to report them.
@@ -50,7 +52,8 @@ def _features(days: np.ndarray, *steps: int) -> np.ndarray:
     """The level, one column per change of level, and then trend, season and weekdays."""
     years = days / _YEAR
     levels = [np.ones_like(years), *(days >= days[step] for step in steps)]
-    season = [np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
+    # The half-yearly wave is scaled down, so that the penalty holds it more tightly.
+    season = [wave(2 * np.pi * k * years) / k**2 for k in (1, 2) for wave in (np.sin, np.cos)]
     return np.column_stack([*levels, years, *season, np.eye(7)[days % 7]])
 
 
@@ -59,7 +62,9 @@ def _fit(features: np.ndarray, counts: np.ndarray, weights: np.ndarray, steps: i
     is_level = np.arange(features.shape[1]) <= steps
     penalty = np.diag(np.where(is_level, _LEVEL_PENALTY, _SHAPE_PENALTY))
     effects = np.zeros(features.shape[1])
-    effects[0] = np.log(np.average(counts, weights=weights))
+    mean = np.average(counts, weights=weights)
+    effects[0] = np.log(mean)
+    penalty *= 1 + mean * _DAILY_NOISE**2
     for _ in range(25):
         expected = np.exp(features @ effects)
         precision = (features.T * (weights * expected)) @ features + penalty
@@ -73,8 +78,8 @@ def _fit(features: np.ndarray, counts: np.ndarray, weights: np.ndarray, steps: i
 
 
 def _tolerance(expected: np.ndarray) -> np.ndarray:
-    """How far a count may stray: Poisson noise, plus 5% that does not average out."""
-    return _OUTLIER_LIMIT * np.sqrt(1 + expected + (0.05 * expected) ** 2)
+    """How far a count may stray before it is an outlier."""
+    return _OUTLIER_LIMIT * np.sqrt(1 + expected + (_DAILY_NOISE * expected) ** 2)
 
 
 def forecast(past: np.ndarray, horizon: int) -> np.ndarray:
@@ -94,13 +99,14 @@ def forecast(past: np.ndarray, horizon: int) -> np.ndarray:
     return np.exp(_features(np.arange(horizon)) @ _fit(features, counts, robust)[0])
 
 
-def _without_spikes(counts: np.ndarray) -> np.ndarray:
-    """Cap each day near the median of its weekday in the nine weeks around. Steps survive this."""
+def _without_outliers(counts: np.ndarray) -> np.ndarray:
+    """Hold each day near the median of its weekday in the nine weeks around. Steps survive this."""
     nearby = sliding_window_view(np.pad(counts, 28, constant_values=np.nan), 57)[:, ::7]
     usual = np.nanmedian(nearby, axis=1)
-    # Cards that sell by the box make every day noisy. At most a tenth of the days are spikes.
-    noisiness = max(1.0, np.quantile((counts - usual) / _tolerance(usual), 0.9))
-    return np.minimum(counts, usual + noisiness * _tolerance(usual))
+    # Cards that sell by the box make every day noisy. At most a tenth of the days are outliers.
+    leeway = _tolerance(usual)
+    leeway *= max(1.0, np.quantile(np.abs(counts - usual) / leeway, 0.9))
+    return np.clip(counts, usual - leeway, usual + leeway)
 
 
 def _sum_from(values: np.ndarray) -> np.ndarray:
@@ -139,13 +145,21 @@ def _days_near(steps: list[int], length: int) -> np.ndarray:
     return (np.abs(np.arange(length)[:, None] - steps) < _STEP_SPACING).any(axis=1)
 
 
-def _is_lasting(shift: Shift, steps: list[Shift], min_ratio: float) -> bool:
-    """Whether it is neither undone soon, like a promotion, nor repeated yearly, like a season."""
-    net = sum(step.jump for step in steps if abs(step.day - shift.day) < _SHIFT_DAYS)
-    if min(abs(shift.jump), net * np.sign(shift.jump)) < np.log(min_ratio):
+def _is_lasting(shift: Shift, counts: np.ndarray, shape: np.ndarray, min_ratio: float) -> bool:
+    """Whether each of the three months after the shift stands clear of each of the three before."""
+    around = slice(shift.day - _SHIFT_DAYS, shift.day + _SHIFT_DAYS)
+    if around.start < 0 or around.stop > len(counts):
         return False
+    observed, expected = (days[around].reshape(2, 3, -1).sum(axis=2) for days in (counts, shape))
+    before, after = observed / expected
+    lower, higher = (before, after) if shift.jump > 0 else (after, before)
+    return higher.min() > lower.max() * np.sqrt(min_ratio)
+
+
+def _is_yearly(shift: Shift, steps: list[Shift]) -> bool:
+    """Whether much the same step comes a year earlier or later, as with an abrupt season."""
     a_year_off = (step for step in steps if abs(abs(step.day - shift.day) - _YEAR) < 21)
-    return all(step.jump / shift.jump < 0.5 for step in a_year_off)
+    return any(step.jump / shift.jump > 0.5 for step in a_year_off)
 
 
 def level_shifts(counts: np.ndarray, min_ratio: float) -> list[Shift]:
@@ -157,21 +171,27 @@ def level_shifts(counts: np.ndarray, min_ratio: float) -> list[Shift]:
     length = len(counts)
     if length < 2 * _SHIFT_DAYS or counts.sum() < _MIN_SHIFT_SCORE**2:
         return []
-    counts, steps = _without_spikes(counts), []
+    counts, steps = _without_outliers(counts), []
     while (free := ~_days_near([0, length, *steps], length)).any():
         step = _best_step(counts, steps, free)
         if step.score < _MIN_STEP_SCORE:
             break
         steps.append(step.day)
 
-    measured = [
-        _best_step(counts, [other for other in steps if other != day], _days_near([day], length))
-        for day in sorted(steps)
-    ]
+    measured = []
+    for day in sorted(steps):
+        others = [other for other in steps if other != day]
+        nearby = _days_near([day], length) & ~_days_near(others, length)
+        measured.append(_best_step(counts, others, nearby))
+
+    features, levels = _features(np.arange(length) - length // 2, *steps), len(steps) + 1
+    effects, _ = _fit(features, counts, np.ones(length), len(steps))
+    shape = np.exp(features[:, levels:] @ effects[levels:])
     return [
         shift
         for shift in measured
         if shift.score >= _MIN_SHIFT_SCORE
-        and _SHIFT_DAYS <= shift.day <= length - _SHIFT_DAYS
-        and _is_lasting(shift, measured, min_ratio)
+        and abs(shift.jump) >= np.log(min_ratio)
+        and _is_lasting(shift, counts, shape, min_ratio)
+        and not _is_yearly(shift, measured)
     ]

@@ -1,7 +1,7 @@
 """Group strings that are linked over any number of steps.
 
 Both algorithms take a number of passes that grows with the logarithm of the longest chain. Each
-pass is checkpointed to the shared folder, so plans stay short and a lost executor costs one pass.
+pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
 """
 
 from __future__ import annotations

@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from simtally.functions.dates import show_date
 from simtally.functions.measures import as_count, label_or_total, percent_change, total
@@ -22,9 +21,10 @@ BOTH_COUNTS = ("current_count", "prior_count")
 
 def with_headings(table: DataFrame, heading_of: Mapping[str, str]) -> DataFrame:
     """Record, by column name, the headings that people see. Parquet files keep them."""
-    metadata = {name: {"heading": heading} for name, heading in heading_of.items()}
-    fields = [StructField(f.name, f.dataType, f.nullable, metadata.get(f.name)) for f in table.schema]
-    return table.to(StructType(fields))
+    return table.select([
+        table[index].alias(name, metadata={"heading": heading_of.get(name, name)})
+        for index, name in enumerate(table.columns)
+    ])
 
 
 def headings(table: DataFrame) -> dict[str, str]:

@@ -86,21 +86,23 @@ def summary_tables(tables: Tables, period: Period) -> dict[str, DataFrame]:
     }
 
 
+def _without_empty_unknown(cells: DataFrame) -> DataFrame:
+    """The fixed cross-tab always has an Unknown column, for a stable schema. Hide it if empty."""
+    return (
+        cells.withColumn("column_total", F.max("cell_value").over(Window.partitionBy("col_no")))
+        .where((F.col("measure") != UNKNOWN) | (F.col("column_total") > 0))
+        .withColumn("col_no", F.row_number().over(Window.partitionBy("row_no").orderBy("col_no")))
+        .drop("column_total")
+    )
+
+
 def summary_dashboard(spark: SparkSession, source: Source) -> DataFrame:
     """The cells of five summaries in one long table, each under its printed heading."""
     tables = Tables.open(spark, source)
     summaries = summary_tables(tables, require_period(tables.feed(EU)))
     cells = {name: grid_cells(summaries[name]) for name in DASHBOARD_SECTIONS}
-
-    # The stored cross-tab always has an Unknown column, for a stable schema. Here it is shown only
-    # if it holds something.
     if UNKNOWN not in tables.settings.fixed_countries:
-        cells["market_pivot_fixed"] = (
-            cells["market_pivot_fixed"]
-            .withColumn("column_total", F.max("cell_value").over(Window.partitionBy("col_no")))
-            .where((F.col("measure") != UNKNOWN) | (F.col("column_total") > 0))
-            .drop("column_total")
-        )
+        cells["market_pivot_fixed"] = _without_empty_unknown(cells["market_pivot_fixed"])
     return union_all(
         cells[name].select(F.lit(number).alias("section_no"), F.lit(name).alias("section"), "*")
         for number, name in enumerate(DASHBOARD_SECTIONS, start=1)

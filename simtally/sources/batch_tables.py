@@ -128,6 +128,7 @@ class MergedTable:
         if not pending:
             return self._base.read(compacted)
         changes = self._changes.read(pending[0], pending[-1])
-        if compacted >= 0:
-            return self._merge(union_all([self._base.read(compacted), changes]))
-        return changes if len(pending) == 1 else self._merge(changes)
+        if compacted < 0 and len(pending) == 1:
+            return changes
+        merged = self._merge(union_all([self._base.read(compacted), changes]))
+        return merged.select(*changes.columns)

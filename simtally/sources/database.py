@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,20 @@ from simtally.sources.tables import Tables
 
 # Columns by whose range a table can be read in parts, the preferred one first.
 _RANGE_COLUMNS = ("activation_date", "load_seq")
+# Placeholder dates such as 1970-01-01 would stretch the range until all real rows are in one part.
+_FIRST_REAL = {"date": "1971-01-01", "timestamp_ntz": "1971-01-01 00:00:00"}
+
+
+def range_predicates(column: str, lowest, highest, parts: int) -> list[str]:
+    """SQL conditions that cut numbers, dates or timestamps into parts of equal width.
+
+    The outer parts are open-ended, and the first also takes nulls. Spark's own partition options
+    would do the same, but refuse timestamps without a time zone.
+    """
+    cuts = [lowest + (highest - lowest) * part // parts for part in range(1, parts)]
+    cuts = [f"'{cut}'" if isinstance(cut, date) else cut for cut in cuts]
+    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+    return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
 
 
 def last_digit_predicates(column: str, parts: int) -> list[str]:
@@ -64,23 +80,13 @@ class Database:
         if kind == "string":
             return self._scan(spark, table, last_digit_predicates(quoted, self.connections))
 
-        bounds = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}) bounds"
-        lowest, highest = (
-            self._scan(spark, bounds).selectExpr("string(lowest)", "string(highest)").first()
-        )
-        if lowest is None or kind.startswith("decimal"):
+        real = f" WHERE {quoted} >= '{_FIRST_REAL[kind]}'" if kind in _FIRST_REAL else ""
+        bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}{real}"
+        lowest, highest = self._scan(spark, f"({bounds}) bounds").first()
+        if lowest is None:
             return whole
-        return self._scan(
-            spark,
-            table,
-            partitionColumn=column,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=str(self.connections),
-        )
-
-    def _scan(
-        self, spark: SparkSession, table: str, predicates: list[str] | None = None, **options: str
-    ) -> DataFrame:
-        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options, **options}
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
+        return self._scan(spark, table, range_predicates(quoted, lowest, highest, self.connections))
+
+    def _scan(self, spark: SparkSession, table: str, parts: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        return spark.read.jdbc(self.url, table, predicates=parts, properties=properties)

@@ -34,9 +34,12 @@ def output_folder(spark: SparkSession, chosen: Folder | None, purpose: str) -> s
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor.
+
+    A written table cuts the lineage as ``checkpoint()`` does. It is also compressed, can be read by
+    column, and tells the optimizer its true size instead of an estimate multiplied through joins.
+    """
+    return replace_table(rows, output_folder(rows.sparkSession, None, "step"))
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -129,6 +129,9 @@ def ingesting(files: DataFrame, settings: Settings = Settings()) -> Iterator[Ing
         ),
     )
     accepted = F.size("problems") == 0
+    reason = F.when(F.col("headers").isNull(), "unreadable").when(
+        ~accepted, F.array_join("problems", ", ")
+    )
     blocks = (
         _unpack(files, with_rows=True)
         .withColumn("layouts", _layouts(settings))
@@ -137,7 +140,7 @@ def ingesting(files: DataFrame, settings: Settings = Settings()) -> Iterator[Ing
             *_FILE_COLUMNS,
             "sheet",
             accepted.alias("accepted"),
-            F.when(~accepted, F.array_join("problems", ", ")).alias("reason"),
+            reason.alias("reason"),
             F.when(accepted, picked).alias("rows"),
         )
     )

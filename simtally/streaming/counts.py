@@ -19,7 +19,7 @@ from simtally.sources.files import Folder
 from simtally.sources.tables import Tables
 from simtally.streaming.runner import StreamJob, StreamOptions
 
-_COUNTRY_DAYS = "country string, activation_date date, activations bigint"
+_COUNTRY_DAYS = "activation_date date, country string, activations bigint"
 _COMPARISON = (
     "row_no int, report_date date, country string, current_count bigint, prior_count bigint, "
     "gap bigint, pct_change double"
@@ -93,7 +93,8 @@ def stream_market_counts(
 ) -> DataFrame:
     """The USA and THA activations per date and country, from which the cross-tabs are made."""
     job = StreamJob(spark, source, output, options)
-    masters, histories = job.static.master(*SECONDARY_MARKETS), job.static.history(*SECONDARY_MARKETS)
+    masters = job.static.master(*SECONDARY_MARKETS)
+    histories = job.static.history(*SECONDARY_MARKETS)
     table = MergedTable(spark, f"{job.output}/counts", f"market string, {_COUNTRY_DAYS}", _add_up)
 
     def store(feed: DataFrame, batch_id: int) -> None:
@@ -101,7 +102,7 @@ def stream_market_counts(
         table.write(counts.where(F.col("activation_date").isNotNull()), batch_id)
 
     job.run(job.feed(*SECONDARY_MARKETS).select("market", "sim_no"), store)
-    return table.read().select("market", "activation_date", "country", "activations")
+    return table.read()
 
 
 def _country_days(tables: Tables, rows: DataFrame) -> DataFrame:
