@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from simtally.functions.dates import month_start
 from simtally.operators.frames import union_all
 from simtally.settings import EU
-from simtally.sources.batch_tables import BatchTable
+from simtally.sources.batch_tables import BatchTable, in_months_of
 from simtally.sources.files import Folder, output_folder
 from simtally.sources.tables import Source, Tables
 
@@ -32,8 +32,7 @@ def merge_feed(target: BatchTable, feed: DataFrame) -> int:
     Only the months that the feed touches are read, and nothing stored is rewritten.
     """
     reported = feed.select(*_ACTIVATION).dropna()
-    months = reported.agg(F.collect_set(month_start("activation_date"))).first()[0]
-    stored = target.read().where(F.col("month_start").isin(months)).select(*_ACTIVATION)
+    stored = in_months_of(target.read(), reported.select("activation_date")).select(*_ACTIVATION)
     missing = reported.distinct().join(stored.distinct(), _ACTIVATION, "left_anti")
     batch_id = target.last_batch() + 1
     target.write(_by_month(missing), batch_id)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simtally.functions.measures import total
 from simtally.functions.text import trim_space
 from simtally.history.lifecycle import dates_per_card
 from simtally.models.prefixes import likeliest_label, probability_of, with_evidence
 from simtally.operators.enrichment import identified, with_segment
 from simtally.operators.frames import union_all
-from simtally.operators.joins import plan_spread
 from simtally.settings import EU, UNKNOWN
 from simtally.sources.files import materialize
 from simtally.sources.tables import Source, Tables
@@ -90,19 +90,22 @@ def reactivation_propensity(spark: SparkSession, source: Source, days: int = 180
             F.coalesce(F.datediff(second, first) <= days, F.lit(False)).alias("reactivated"),
         )
     )
-    aged = cards.withColumn(
-        "age", F.datediff(F.lit(cards.agg(F.max("last_date")).first()[0]), "first_date")
+    cohorts = materialize(
+        cards.groupBy("group_label", "first_date").agg(
+            F.count("*").alias("size"),
+            F.count_if("reactivated").alias("returns"),
+            F.max("last_date").alias("last_date"),
+        )
     )
-    training, young = aged.where(F.col("age") >= 2 * days), aged.where(F.col("age") < 2 * days)
-
-    returns, size = F.count_if("reactivated"), F.count("*")
+    age = F.datediff(F.lit(cohorts.agg(F.max("last_date")).first()[0]), "first_date")
+    training, returns, size = cohorts.where(age >= 2 * days), total("returns"), total("size")
     overall = training.agg((returns + 0.5) / (size + 1)).first()[0]
-    rates = training.groupBy("group_label").agg(
-        ((returns + overall * _PRIOR_CARDS) / (size + _PRIOR_CARDS)).alias("rate")
-    )
-    return plan_spread(["group_label"], young).join(young, rates, "left").select(
+    rate = (returns + overall * _PRIOR_CARDS) / (size + _PRIOR_CARDS)
+    # Once stored, the rates have a known size, by which Spark broadcasts them or splits the join.
+    rates = materialize(training.groupBy("group_label").agg(rate.alias("rate")))
+    return cards.where(age < 2 * days).join(rates, "group_label", "left").select(
         "sim_no",
         "first_date",
-        F.when(F.col("age") >= days, F.col("reactivated")).alias("reactivated"),
+        F.when(age >= days, F.col("reactivated")).alias("reactivated"),
         F.coalesce("rate", F.lit(overall)).alias("probability"),
     )

@@ -21,7 +21,7 @@ _SEEDS = range(20)
 def _fit(profiles: DataFrame, clusters: int) -> KMeansModel:
     """Run k-means until no centre moves, from the first seed that leaves no cluster empty."""
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=1000).fit(profiles)
+        model = KMeans(k=clusters, seed=seed, tol=1e-12, maxIter=1000).fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
     return model

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simtally.operators.frames import estimated_bytes, union_all
+from simtally.session import shuffle_partitions
 
 _CELL = "join_cell"
 
@@ -25,7 +26,7 @@ _DEFAULTS = {
     # The most ids that are broadcast, as 8-byte hashes, to narrow the other side of a join.
     "broadcastIds": 4_000_000,
     # Inputs of up to this many bytes fit one task, so they are not searched for heavy keys.
-    "smallInputBytes": 8 << 20,
+    "smallInputBytes": 2 << 20,
     # The share of rows looked at to estimate how heavy each key is.
     "sampleFraction": 0.01,
     # A key is split if it would put more joined rows than this through one task.
@@ -42,10 +43,6 @@ def _setting(spark: SparkSession, name: str) -> float:
     return float(spark.conf.get(f"spark.simtally.join.{name}", str(_DEFAULTS[name])))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def narrow_to(table: DataFrame, wanted: DataFrame, key: str = "sim_no") -> DataFrame:
     """Drop rows of ``table`` whose key is not in ``wanted``, where that needs no shuffle.
 
@@ -72,7 +69,7 @@ class Spread:
     A heavy key has a grid of ``(left slices, right slices)``. Each of its left rows falls in one
     grid row and is copied across it; each right row falls in one grid column and is copied down
     it. So every pair meets in exactly one cell, and the cell number joins the shuffle key. All
-    other keys have the single cell 0.
+    other keys have the single cell 0. ``multiplies`` says that some heavy key has many right rows.
     """
 
     on: Sequence[str]
@@ -89,7 +86,7 @@ class Spread:
         dealt = self.left(left)
         if self.multiplies:
             # Few bytes go in and many rows come out, so Spark must not merge these partitions.
-            dealt = dealt.repartition(_shuffle_partitions(left.sparkSession), *keys)
+            dealt = dealt.repartition(shuffle_partitions(left.sparkSession), *keys)
         joined = dealt.join(self.right(right).withColumn("matched", F.lit(True)), keys, how)
         # A key that is split on the right has right rows, so a copy that met none is no miss.
         copied = [key for key, (_, right_slices) in self.grids.items() if right_slices > 1]
@@ -173,12 +170,12 @@ def plan_spread(
         .orderBy(F.desc("pairs"), "key")
         .take(_MAX_SPLIT_KEYS)
     )
-    max_cells = _CELLS_PER_PARTITION * _shuffle_partitions(spark)
+    max_cells = _CELLS_PER_PARTITION * shuffle_partitions(spark)
     grids = {
         row.key: _grid(row.left_rows, row.right_rows, min(row.pairs / rows_per_task, max_cells))
         for row in heaviest
     }
-    return Spread(on, grids, any(min(row.left_rows, row.right_rows) > 1 for row in heaviest))
+    return Spread(on, grids, multiplies=any(row.right_rows > 1 for row in heaviest))
 
 
 def _grid(left_rows: float, right_rows: float, cells: float) -> tuple[int, int]:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from simtally.session import shuffle_partitions
+
 _WILDCARD = "\0"
 
 
@@ -73,8 +75,11 @@ def one_edit_pairs(probes: DataFrame, targets: DataFrame, common: str = "") -> D
     smaller side. ``edit_kind`` is seen from the probe: it has an
     ``extra``, ``missing`` or ``changed`` character, or two neighbouring ones ``swapped``.
     """
-    probes, targets = probes.toDF("probe"), targets.toDF("target")
-    wanted = _probe_keys(probes, distinct_lengths(targets, "target"), common)
+    # A probe becomes hundreds of keys, which Spark's size estimates do not see. So name the number
+    # of tasks, and rule out a broadcast.
+    probes = probes.toDF("probe").repartition(shuffle_partitions(probes.sparkSession), "probe")
+    targets = targets.toDF("target")
+    wanted = _probe_keys(probes, distinct_lengths(targets, "target"), common).hint("merge")
     offered = _target_keys(targets.distinct(), common)
 
     # Keys are hashes, so check each edit on the strings themselves.

@@ -18,6 +18,7 @@ from simtally.operators.enrichment import (
     pair_with,
     with_segment,
 )
+from simtally.operators.frames import union_all
 from simtally.operators.joins import narrow_to, plan_spread
 from simtally.operators.period import Period, period_table, require_period
 from simtally.operators.summaries import (
@@ -37,7 +38,7 @@ _MASTER_COLUMNS = ("sim_no", "country", "group_name")
 def pair_with_master(tables: Tables, rows: DataFrame) -> DataFrame:
     """One row per EU activation and master row of its id, with country and segment."""
     pairs = pair_with(rows, tables.master(EU).select(*_MASTER_COLUMNS))
-    return with_segment(pairs, tables.settings.segment_label)
+    return with_segment(pairs, tables.settings.segment_label).drop("group_name", "group_label")
 
 
 def count_with_master(
@@ -56,6 +57,21 @@ def both_years(tables: Tables, period: Period, dated: bool = True) -> DataFrame:
     return count_with_master(tables, side_by_side(current, prior), BOTH_COUNTS)
 
 
+def listed_and_prior(tables: Tables, period: Period) -> DataFrame:
+    """Like :func:`both_years`, but feed rows stay single, so that the details can be listed too."""
+    feed = tables.feed(EU).drop("market", "iccid", "ga_date", "received_at")
+    prior = tables.history(EU, days=period.prior_days)
+    master = tables.master(EU).select(*_MASTER_COLUMNS)
+    rows = side_by_side(
+        feed.withColumn("count", F.lit(1)), prior.groupBy(*_ACTIVATION).count(), weight="count"
+    )
+    matching = narrow_to(master, union_all([feed, prior]))
+    pairs = plan_spread(["sim_no"], feed, master).join(rows, matching, "left")
+    return with_segment(pairs, tables.settings.segment_label).select(
+        *_ACTIVATION, "country", "is_vcas", *BOTH_COUNTS
+    )
+
+
 def as_detail(rows: DataFrame) -> DataFrame:
     """The three columns that every detail table shows."""
     return rows.select("sim_no", show_date("activation_date").alias("ga_date"), "country")

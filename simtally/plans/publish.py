@@ -7,13 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.operators.frames import union_all
+from simtally.operators.frames import cached, union_all
 from simtally.operators.period import find_period, require_period
 from simtally.operators.summaries import summarize_by_date
 from simtally.plans.ingest import with_ingested_feeds, workbook_ingest
-from simtally.plans.report import primary_details, secondary_details, summary_tables
+from simtally.plans.primary import feed_pairs
+from simtally.plans.report import primary_details, report_tables, secondary_details, summary_tables
+from simtally.plans.secondary import market_pairs
 from simtally.session import in_parallel
-from simtally.settings import EU
+from simtally.settings import EU, SECONDARY_MARKETS
 from simtally.sources.files import Folder, output_folder
 from simtally.sources.report_store import ReportStore
 from simtally.sources.tables import FEEDS, HISTORIES, MASTERS, Source, Tables, table_name
@@ -25,7 +27,7 @@ DETAIL_COLUMNS = ("sim_no", "ga_date", "country")
 def mtd_report_publish(
     spark: SparkSession, source: Source, output: Folder | None = None
 ) -> DataFrame:
-    """Publish all ten month-to-date tables under the report date; see :class:`ReportStore`.
+    """Publish all ten month-to-date tables in ``<output>/report_date=<date>``.
 
     Nothing is written if a column is missing or the EU feed has no valid date. Returns one row per
     published table, counted from the stored files.
@@ -34,8 +36,8 @@ def mtd_report_publish(
     tables.raws([*FEEDS, *MASTERS, *HISTORIES])
     period = require_period(tables.feed(EU))
     store = ReportStore(spark, output_folder(spark, output, "reports"))
-    with primary_details(tables) as details:
-        store.publish(period, details | secondary_details(tables) | summary_tables(tables, period))
+    with report_tables(tables, period) as report:
+        store.publish(period, report)
     return store.inventory(period.report_date)
 
 
@@ -72,8 +74,9 @@ def interim_report_publish(
         tables = tables.replacing({name: tables.raw(name).where(in_time)})
     store, feed = ReportStore(spark, output_folder(spark, output, "reports")), tables.feed(EU)
     if period := find_period(feed):
-        with primary_details(tables) as details:
-            store.publish(period, details | {"daily_summary": summarize_by_date(feed)})
+        with cached(feed_pairs(tables)) as pairs:
+            report = primary_details(pairs) | {"daily_summary": summarize_by_date(feed)}
+            store.publish(period, report)
     return store.inventory().select("report_date", "table_name", "row_count")
 
 
@@ -85,8 +88,9 @@ def detail_text_export(
     Returns control totals per table and country, counted by reading the files back.
     """
     tables, folder = Tables.open(spark, source), output_folder(spark, output, "export")
-    with primary_details(tables) as primary:
-        details = primary | secondary_details(tables)
+    primary, secondary = feed_pairs(tables), market_pairs(tables, *SECONDARY_MARKETS)
+    with cached(primary), cached(secondary):
+        details = primary_details(primary) | secondary_details(secondary)
 
         def export(name: str) -> DataFrame:
             write_csv(details[name].select(*DETAIL_COLUMNS), f"{folder}/{name}")

@@ -1,10 +1,11 @@
-"""Assemble the ten tables of the month-to-date report, sharing the joins between them."""
+"""Assemble the ten tables of the month-to-date report, joining each large table only once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,12 +20,13 @@ from simtally.operators.summaries import (
     sum_both_counts,
     summarize_by_date,
 )
-from simtally.plans.primary import as_detail, both_years, feed_pairs
+from simtally.plans.primary import as_detail, both_years, listed_and_prior
 from simtally.plans.secondary import (
+    as_market_detail,
     dynamic_crosstab,
     fixed_crosstab,
     market_counts,
-    market_rows,
+    market_pairs,
     of_market,
 )
 from simtally.session import in_parallel
@@ -41,51 +43,74 @@ DASHBOARD_SECTIONS = (
 )
 
 
-@contextmanager
-def primary_details(tables: Tables) -> Iterator[dict[str, DataFrame]]:
-    """The two EU detail tables by name. Inside the block they share one join with the master."""
-    with cached(feed_pairs(tables).drop("group_name", "group_label")) as pairs:
-        yield {
-            "primary_detail": as_detail(outside_segment(pairs)),
-            "segment_detail": as_detail(in_segment(pairs)),
-        }
-
-
-def secondary_details(tables: Tables) -> dict[str, DataFrame]:
-    """The USA and THA detail tables by name."""
-    details = in_parallel(tables.spark, partial(market_rows, tables), SECONDARY_MARKETS)
+def primary_details(pairs: DataFrame) -> dict[str, DataFrame]:
+    """The two EU detail tables by name, from the feed paired with the master."""
     return {
-        table_name(market, "detail"): rows.drop("market")
-        for market, rows in zip(SECONDARY_MARKETS, details)
+        "primary_detail": as_detail(outside_segment(pairs)),
+        "segment_detail": as_detail(in_segment(pairs)),
     }
 
 
-def summary_tables(tables: Tables, period: Period) -> dict[str, DataFrame]:
-    """The six summary tables by name.
-
-    The large tables are joined once for the EU and once for the secondary markets, and reduced to
-    counts by date and country. Those few rows are stored, and the summaries are cut from them.
-    """
+def secondary_details(pairs: DataFrame) -> dict[str, DataFrame]:
+    """The USA and THA detail tables by name, from their feeds paired with their histories."""
+    rows = as_market_detail(pairs)
+    return {table_name(market, "detail"): of_market(rows, market) for market in SECONDARY_MARKETS}
 
-    def count_primary() -> DataFrame:
-        pairs = both_years(tables, period)
-        return pairs.groupBy("activation_date", "country", "is_vcas").agg(*sum_both_counts())
 
-    count_secondary = partial(market_counts, tables, *SECONDARY_MARKETS)
-    primary, secondary = in_parallel(
-        tables.spark, lambda count: materialize(count()), [count_primary, count_secondary]
+def primary_summaries(tables: Tables, period: Period, pairs: DataFrame) -> dict[str, DataFrame]:
+    """The four EU summaries by name. ``pairs`` holds both years and is read once."""
+    counts = materialize(
+        pairs.groupBy("activation_date", "country", "is_vcas").agg(*sum_both_counts())
     )
-    in_feed = primary.where(F.col("current_count") > 0)
+    in_feed = counts.where(F.col("current_count") > 0)
     return {
-        "country_yoy": compare_by_country(outside_segment(primary), period),
+        "country_yoy": compare_by_country(outside_segment(counts), period),
         "daily_summary": summarize_by_date(tables.feed(EU)),
         "segment_daily_summary": summarize_by_date(in_segment(in_feed), "current_count"),
-        "daily_yoy": compare_by_day(outside_segment(primary), period),
-        "market_pivot_fixed": fixed_crosstab(tables, of_market(secondary, USA)),
-        "market_pivot_dynamic": dynamic_crosstab(of_market(secondary, THA)),
+        "daily_yoy": compare_by_day(outside_segment(counts), period),
+    }
+
+
+def secondary_summaries(tables: Tables, counts: DataFrame) -> dict[str, DataFrame]:
+    """The two cross-tabs by name. ``counts``, per market, date and country, is read once."""
+    counts = materialize(counts)
+    return {
+        "market_pivot_fixed": fixed_crosstab(tables, of_market(counts, USA)),
+        "market_pivot_dynamic": dynamic_crosstab(of_market(counts, THA)),
     }
 
 
+@contextmanager
+def report_tables(tables: Tables, period: Period) -> Iterator[dict[str, DataFrame]]:
+    """All ten tables by name. Inside the block the details and summaries share their joins."""
+    joins = [
+        partial(listed_and_prior, tables, period),
+        partial(market_pairs, tables, *SECONDARY_MARKETS),
+    ]
+    primary, secondary = in_parallel(tables.spark, call, joins)
+    with cached(primary), cached(secondary):
+        counts = secondary.groupBy("market", "activation_date", "country").agg(
+            F.count("*").alias("activations")
+        )
+        summaries = [
+            partial(primary_summaries, tables, period, primary),
+            partial(secondary_summaries, tables, counts),
+        ]
+        comparisons, crosstabs = in_parallel(tables.spark, call, summaries)
+        listed = primary.where(F.col("current_count") > 0)
+        yield primary_details(listed) | secondary_details(secondary) | comparisons | crosstabs
+
+
+def summary_tables(tables: Tables, period: Period) -> dict[str, DataFrame]:
+    """The six summaries by name. Without the details, no pair of rows has to be made at all."""
+    summaries = [
+        lambda: primary_summaries(tables, period, both_years(tables, period)),
+        lambda: secondary_summaries(tables, market_counts(tables, *SECONDARY_MARKETS)),
+    ]
+    comparisons, crosstabs = in_parallel(tables.spark, call, summaries)
+    return comparisons | crosstabs
+
+
 def _without_empty_unknown(cells: DataFrame) -> DataFrame:
     """The fixed cross-tab always has an Unknown column, for a stable schema. Hide it if empty."""
     return (

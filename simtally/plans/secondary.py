@@ -32,11 +32,16 @@ def resolved_feeds(tables: Tables) -> DataFrame:
     return resolve_countries(feeds, tables.master(*SECONDARY_MARKETS))
 
 
-def market_rows(tables: Tables, *markets: str) -> DataFrame:
-    """The rows of :func:`market_detail` for the given markets."""
+def market_pairs(tables: Tables, *markets: str) -> DataFrame:
+    """The markets' feed rows with their country, paired with their bookings."""
     feed, master, history = tables.market(*markets)
     reported = feed.drop("iccid", "received_at", "activation_date")
-    return date_from_history(reported, master, history).select(
+    return date_from_history(reported, master, history).drop("row_id")
+
+
+def as_market_detail(pairs: DataFrame) -> DataFrame:
+    """The columns of :func:`market_detail`."""
+    return pairs.select(
         "market",
         F.col("sim_no").alias("feed_sim_no"),
         F.when(F.col("booked"), F.col("sim_no")).alias("sim_no"),
@@ -87,7 +92,7 @@ def market_detail(spark: SparkSession, source: Source) -> DataFrame:
     ``sim_no`` is the history's id and so is null for a card that was never booked.
     ``feed_sim_no`` keeps such a row traceable.
     """
-    return market_rows(Tables.open(spark, source), *SECONDARY_MARKETS)
+    return as_market_detail(market_pairs(Tables.open(spark, source), *SECONDARY_MARKETS))
 
 
 def market_pivot_fixed(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from simtally.functions.dates import month_start
 from simtally.operators.frames import union_all
 from simtally.sources.files import find_files, replace_table, write_text
 
@@ -72,6 +74,12 @@ class BatchTable:
         return stored.select(*self.schema.names)
 
 
+def in_months_of(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """Prune a table partitioned by ``month_start`` to the months of a one-column table of dates."""
+    months = days.agg(F.collect_set(month_start(days[0]).cast("string"))).first()[0]
+    return stored.where(F.col("month_start").cast("string").isin(months))
+
+
 class SnapshotTable:
     """A table that each batch replaces. Readers keep the old version until the new one is whole."""
 

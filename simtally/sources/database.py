@@ -1,4 +1,8 @@
-"""Read the masters and histories from a relational database through JDBC."""
+"""Read the masters and histories from a relational database through JDBC.
+
+For databases without a Spark dialect of their own for timestamps, Spark converts them through the
+JVM's calendar. Run the JVMs in UTC, and expect timestamps from before 1582 to move by some days.
+"""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ def clean_history(raw: DataFrame, market: str) -> DataFrame:
 def _dated_within(raw: DataFrame, first: date, last: date) -> DataFrame:
     """A range in the column's own type, which Parquet and databases can evaluate themselves."""
     stored, kind = F.col("activation_date"), raw.schema["activation_date"].dataType
-    start, end = F.lit(first).cast(kind), F.lit(last + timedelta(days=1)).cast(kind)
+    start, end = F.lit(first).cast(kind), F.date_add(F.lit(last), 1).cast(kind)
     return raw.where((stored >= start) & (stored < end))
 
 

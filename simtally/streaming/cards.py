@@ -11,7 +11,7 @@ from simtally.operators.frames import cached, union_all
 from simtally.operators.joins import narrow_to, plan_spread
 from simtally.plans.primary import pair_with_master
 from simtally.settings import EU, SECONDARY_MARKETS
-from simtally.sources.batch_tables import BatchTable, MergedTable
+from simtally.sources.batch_tables import BatchTable, MergedTable, in_months_of
 from simtally.sources.files import Folder
 from simtally.streaming.runner import StreamJob, StreamOptions
 
@@ -37,8 +37,7 @@ def stream_segment_routing(
     tables = {name: BatchTable(spark, f"{job.output}/{name}", schema) for name in _ROUTES}
 
     def store(feed: DataFrame, batch_id: int) -> None:
-        pairs = pair_with_master(job.static, feed).drop("group_name", "group_label")
-        with cached(pairs):
+        with cached(pair_with_master(job.static, feed)) as pairs:
             for name, route in _ROUTES.items():
                 tables[name].write(route(pairs), batch_id)
 
@@ -103,11 +102,9 @@ def _confirm(reports: DataFrame, bookings: DataFrame, how: str) -> DataFrame:
     an equi-join with one partner per row, however often an id was booked.
     """
     window = F.array(F.col("feed_date"), F.date_add("feed_date", _CONFIRMATION_DAYS))
-    days = reports.select(F.explode(window).alias("day"))
-    months = days.agg(F.collect_set(month_start("day"))).first()[0]
     booked = F.col("activation_date")
     earliest = (
-        narrow_to(bookings.where(F.col("month_start").isin(months)), reports)
+        narrow_to(in_months_of(bookings, reports.select(F.explode(window))), reports)
         .withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit(_CONFIRMATION_DAYS))))
         .groupBy("sim_no", F.date_sub(booked, "delay").alias("feed_date"))
         .agg(F.min(booked).alias("confirmed_date"))

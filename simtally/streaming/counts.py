@@ -35,7 +35,7 @@ def _store_running_totals(job: StreamJob, totals: DataFrame, keys: list[str]) ->
         totals.schema.toNullable(),
         lambda rows: rows.groupBy(keys).agg(*figures),
     )
-    job.run(totals, table.write, mode="update")
+    job.run(totals, table.write, stateful=True)
     return table.read()
 
 

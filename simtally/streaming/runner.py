@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from simtally.operators.frames import union_all
+from simtally.session import shuffle_partitions
 from simtally.settings import EU, Settings
 from simtally.sources.files import Folder, escape_glob, output_folder
 from simtally.sources.tables import (
@@ -31,6 +34,21 @@ SCHEMAS = {
     "eu_history": "sim_no string, activation_date date",
     WORKBOOKS: "file_id bigint, file_name string, received_at timestamp_ntz, xlsx binary",
 }
+# State is kept per date or hour only, and each of its partitions writes a file in every batch.
+_STATE_PARTITIONS = 4
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream takes its number of state partitions from the session at the moment it starts."""
+    with _STARTING:
+        usual = shuffle_partitions(spark)
+        spark.conf.set("spark.sql.shuffle.partitions", min(usual, _STATE_PARTITIONS))
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 @dataclass(frozen=True)
@@ -81,18 +99,21 @@ class StreamJob:
         return workbook_files(self._reader(), folder) if folder else self._read(WORKBOOKS)
 
     def run(
-        self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
+        self, stream: DataFrame, store: Callable[[DataFrame, int], None], stateful: bool = False
     ) -> None:
-        """Hand each micro-batch to ``store``. After a stop the last one may be handed over again."""
+        """Hand each micro-batch to ``store``. After a stop the last one may come again.
+
+        A ``stateful`` stream is an aggregate, and its batches hold the rows that changed.
+        """
         interval = self.options.interval
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = (
-            stream.writeStream.outputMode(mode)
+        writer = (
+            stream.writeStream.outputMode("update" if stateful else "append")
             .foreachBatch(store)
             .option("checkpointLocation", f"{self.output}/checkpoint")
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
+        with _few_state_partitions(self.spark) if stateful else nullcontext():
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

@@ -16,9 +16,9 @@ _COUNTRIES = [
     "St. Lucia", "`x`", 'two\n"lines"', "ไทย", "😀", "\uffee", "row no",
 ]
 _GROUPS = [None, "", "Retail", "re-tail", "TLS_VCAS", "tls\xa0- vcas\t", "TLS.VCAS", "TLS_VCAS_2"]
-_BAD_DATES = [
+_ODD_DATES = [
     None, "", "pending", "45717", "2025-02-30", "13/1/2025", " 2025-03-01", "2025-03-01\n",
-    "2025-03-01 24:00:00", "2025-3-1", "01.03.2025", "2025-03-01T10:00:00",
+    "2025-03-01 24:00:00", "2025-3-1", "01.03.2025", "2025-03-01T10:00:00", "0025-03-01",
 ]
 
 
@@ -44,7 +44,7 @@ def awkward_tables(seed=0):
 
     def date_text():
         if rng.random() < 0.15:
-            return rng.choice(_BAD_DATES)
+            return rng.choice(_ODD_DATES)
         day = date(2025, 3, 9) - timedelta(days=rng.choice([0, 5, 6, 7, rng.randrange(45)]))
         return rng.choice([f"{day}", f"{day} 02:30:00", f"{day.month}/{day.day}/{day.year}"])
 
@@ -56,6 +56,8 @@ def awkward_tables(seed=0):
         days = [booking_day() for _ in range(500)]
         if as_time:
             days = [day and datetime.combine(day, time(rng.choice([0, 2, 23]), 59)) for day in days]
+        else:
+            days += [date(25, 3, 2)] * 6
         return [(any_id(), day) for day in days]
 
     row_ids = rng.sample(range(999), 150)

@@ -13,6 +13,7 @@ def spark():
     """One session for all tests, in a time zone with daylight saving to expose any reliance on it."""
     conf = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,5 +1,7 @@
 """The JDBC source, against the in-memory Derby library that ships with Spark. No server is run."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +80,17 @@ def test_a_missing_column_stops_the_extract_before_it_writes(spark, originals, t
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.xfail(
+    raises=AssertionError,
+    strict=True,
+    reason="Spark's generic JDBC dialect shifts zone-less timestamps from before 1582",
+)
+def test_timestamps_from_before_the_gregorian_calendar(spark, originals):
+    ancient = "(VALUES ('1', TIMESTAMP('0025-03-02 10:00:00'))) AS t (sim_no, activation_date)"
+    table = Database(URL, table_names={"tha_history": ancient}).read(spark, "tha_history")
+    assert table.first()[1] == datetime(25, 3, 2, 10)
+
+
 def test_credentials_are_not_printed():
     # This password is made up for the test.
     assert "sesame" not in repr(Database("jdbc:x://host?password=sesame", {"password": "sesame"}))
