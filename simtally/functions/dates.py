@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,16 +12,17 @@ _ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _MONTH_FIRST_DATE = rf"\A(\d\d?)/(\d\d?)/({_YEAR})\z"
 
 
-def feed_date(text: Column) -> Column:
+def feed_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """The date in a cell written ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy``.
 
-    Anything else is null. The shape is checked first because a plain cast is too forgiving: it
-    accepts padding and trailing words, and reads the spreadsheet serial ``45717`` as a year.
+    Other text is tried against ``extra_formats`` and is otherwise null. The shape is checked first
+    because a plain cast is too forgiving: it accepts padding and trailing words, and reads the
+    spreadsheet serial ``45717`` as a year.
     """
     iso = F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10)).when(
         text.rlike(_MONTH_FIRST_DATE), F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
     )
-    return iso.try_cast("date")
+    return F.coalesce(iso.try_cast("date"), *(F.try_to_date(text, form) for form in extra_formats))
 
 
 def show_date(day: Column | str) -> Column:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simtally.functions.dates import month_start
+from simtally.operators.enrichment import ACTIVATION
 from simtally.operators.frames import union_all
 from simtally.settings import EU
 from simtally.sources.batch_tables import BatchTable, in_months_of
 from simtally.sources.files import Folder, output_folder
 from simtally.sources.tables import Source, Tables
 
-_ACTIVATION = ["sim_no", "activation_date"]
-
 
 def merged_history(spark: SparkSession, folder: str) -> BatchTable:
     """The target table. Batch 0 is the history, and every merge adds one batch."""
@@ -22,7 +21,7 @@ def merged_history(spark: SparkSession, folder: str) -> BatchTable:
 
 
 def _by_month(rows: DataFrame) -> DataFrame:
-    with_month = rows.select(*_ACTIVATION, month_start("activation_date").alias("month_start"))
+    with_month = rows.select(*ACTIVATION, month_start("activation_date").alias("month_start"))
     return with_month.hint("rebalance", "month_start")
 
 
@@ -31,9 +30,9 @@ def merge_feed(target: BatchTable, feed: DataFrame) -> int:
 
     Only the months that the feed touches are read, and nothing stored is rewritten.
     """
-    reported = feed.select(*_ACTIVATION).dropna()
-    stored = in_months_of(target.read(), reported.select("activation_date")).select(*_ACTIVATION)
-    missing = reported.distinct().join(stored.distinct(), _ACTIVATION, "left_anti")
+    reported = feed.select(*ACTIVATION).dropna()
+    stored = in_months_of(target.read(), reported.select("activation_date")).select(*ACTIVATION)
+    missing = reported.distinct().join(stored.distinct(), list(ACTIVATION), "left_anti")
     batch_id = target.last_batch() + 1
     target.write(_by_month(missing), batch_id)
     return batch_id

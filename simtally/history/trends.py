@@ -114,11 +114,11 @@ def daily_volume_outliers(
 ) -> DataFrame:
     """Days on which a country spiked or collapsed against its median for that weekday.
 
-    The median is over the eight weeks before. Each count is sent forward to the days that it helps
-    to judge, so days without any activation are judged too, without laying out a full calendar.
+    The median is over the eight weeks before. Each count is sent forward to the days whose baseline
+    it is part of, so days without any activation are tested too, without a full calendar.
     """
     weeks, count, expected = F.col("weeks_later"), F.col("activations"), F.col("expected")
-    judged = (
+    days = (
         daily_series(Tables.open(spark, source))
         .repartition(*SERIES)
         .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(_BASELINE_WEEKS))))
@@ -137,7 +137,7 @@ def daily_volume_outliers(
     )
     direction = F.when(count > expected * factor, "spike").when(count < expected / factor, "drop")
     return (
-        judged.withColumn("expected", (upper + lower) / 2)
+        days.withColumn("expected", (upper + lower) / 2)
         .where((expected > 0) & (F.abs(count - expected) >= min_difference) & direction.isNotNull())
         .select(*SERIES, "activation_date", count, expected, direction.alias("direction"))
     )

@@ -61,7 +61,8 @@ def probability_of(label: Column, prior: float = 0.0) -> Column:
 
     def refine(belief: Column, level: Column) -> Column:
         seen = F.map_from_arrays(level["top"]["label"], level["top"]["cards"])[label]
-        return (F.coalesce(seen, F.lit(0)) + belief * _PRIOR_CARDS) / (level["cards"] + _PRIOR_CARDS)
+        in_favour = F.coalesce(seen, F.lit(0)) + belief * _PRIOR_CARDS
+        return in_favour / (level["cards"] + _PRIOR_CARDS)
 
     return F.aggregate("evidence", F.lit(prior), refine)
 

@@ -24,10 +24,10 @@ cloudpickle.register_pickle_by_value(seasonal)
 # A market without any activation for longer than this was not being recorded yet.
 _MAX_SILENT_DAYS = 365
 
+Fit = Callable[[np.ndarray, np.ndarray, pd.Series], Iterable[tuple]]
 
-def _per_series(
-    daily: DataFrame, fit: Callable[[np.ndarray, np.ndarray, pd.Series], Iterable[tuple]], result: str
-) -> DataFrame:
+
+def _per_series(daily: DataFrame, fit: Fit, result: str) -> DataFrame:
     """Call ``fit(days, counts, any row)`` for each series. Days are numbered from 1970."""
 
     def apply(key: tuple, series: pd.DataFrame) -> pd.DataFrame:

@@ -62,7 +62,7 @@ def crosstab(counts: DataFrame, countries: Sequence[str]) -> DataFrame:
     Other countries count in no cell and no total, but a date that has only those keeps its row.
     Undated rows count nowhere.
     """
-    # Cells are placed by position: countries that differ only by case are ambiguous as names.
+    # Pivot on positions: countries that differ only by case would make ambiguous columns.
     position = F.array_position(F.lit(list(countries)).cast("array<string>"), F.col("country"))
     placed = counts.where(F.col("activation_date").isNotNull()).select(
         "activation_date",
@@ -81,24 +81,22 @@ def crosstab(counts: DataFrame, countries: Sequence[str]) -> DataFrame:
         .where(is_total | F.col("activation_date").isNotNull())
         .withColumn("position", F.coalesce("margin", "position"))
     )
-    line = F.map_from_entries(F.collect_list(F.struct("position", "activations")))
-    cells = F.transform(
-        F.sequence(F.lit(0), F.lit(len(countries))),
-        lambda place: blank_if_zero(F.col("line")[place], is_total),
-    )
+    positions = range(1, len(countries) + 1)
+    cells = F.array([str(position) for position in positions]).cast("array<bigint>")
     lines = (
-        with_margins.where(F.col("position").isNotNull())
+        with_margins.repartition("activation_date")
         .groupBy("is_total", "activation_date")
-        .agg(line.alias("line"))
+        .pivot("position", [*positions, _ALL_COUNTRIES])
+        .sum("activations")
         .select(
             row_no("activation_date"),
             label_or_total(show_date("activation_date"), is_total).alias("ga_date"),
-            cells.alias("cells"),
-            F.col("line")[_ALL_COUNTRIES].alias("grand_total"),
+            F.transform(cells, lambda cell: blank_if_zero(cell, is_total)).alias("cells"),
+            F.col(str(_ALL_COUNTRIES)).alias("grand_total"),
         )
     )
     names = column_names(countries)
-    columns = (f"cells[{place}] AS `{name}`" for place, name in enumerate(names, start=1))
+    columns = (f"cells[{place}] AS `{name}`" for place, name in enumerate(names))
     return with_headings(
         lines.selectExpr("row_no", "ga_date", *columns, "grand_total"),
         {"ga_date": "Date", **dict(zip(names, countries)), "grand_total": GRAND_TOTAL},

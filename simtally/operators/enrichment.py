@@ -12,7 +12,9 @@ from simtally.functions.text import canonical_label, category_or_unknown, has_la
 from simtally.operators.frames import computed_once
 from simtally.operators.joins import narrow_to, plan_spread
 
+# The columns that name a card, and those that name one activation within a market.
 CARD = ("market", "sim_no")
+ACTIVATION = ("sim_no", "activation_date")
 
 
 def identified(rows: DataFrame) -> DataFrame:

@@ -64,8 +64,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return stars
 
         spread = plan_spread(["node"], both_ways)
-        large = spread.join(both_ways.where(root > node), degrees).select(root, least)
-        large = large.toDF("node", "root")
-        lowest = large.groupBy(node).agg(F.min(root).alias("least"))
-        small = spread.join(large, lowest).select(F.when(root == least, node).otherwise(root), least)
-        stars = materialize(small.toDF("node", "root").distinct())
+        # Large star: every neighbour greater than a node moves to the least in its neighbourhood.
+        greater = spread.join(both_ways.where(root > node), degrees)
+        large = greater.select(root.alias("node"), least.alias("root"))
+        # Small star: a node and its lesser neighbours all move to the least of those.
+        lesser = spread.join(large, large.groupBy(node).agg(F.min(root).alias("least")))
+        moved = F.when(root == least, node).otherwise(root)
+        stars = materialize(lesser.select(moved.alias("node"), least.alias("root")).distinct())

@@ -20,7 +20,7 @@ _WILDCARD = "\0"
 
 
 def distinct_lengths(strings: DataFrame, column: str) -> Column:
-    """The lengths that occur in a column, as an array. It takes n²/2 characters to have n of them."""
+    """The lengths that occur in a column, as an array. The longest string bounds its size."""
     return strings.agg(F.collect_set(F.length(column))).scalar()
 
 

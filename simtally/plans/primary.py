@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from simtally.functions.dates import show_date
 from simtally.operators.enrichment import (
+    ACTIVATION,
     in_segment,
     outside_segment,
     pair_counts_with,
@@ -31,7 +32,6 @@ from simtally.operators.summaries import (
 from simtally.settings import EU
 from simtally.sources.tables import Source, Tables
 
-_ACTIVATION = ("sim_no", "activation_date")
 _MASTER_COLUMNS = ("sim_no", "country", "group_name")
 
 
@@ -51,7 +51,7 @@ def count_with_master(
 
 def both_years(tables: Tables, period: Period, dated: bool = True) -> DataFrame:
     """The feed and last year's same days, counted with country and segment by one master join."""
-    columns = _ACTIVATION if dated else ("sim_no",)
+    columns = ACTIVATION if dated else ("sim_no",)
     current = tables.feed(EU).select(*columns)
     prior = tables.history(EU, days=period.prior_days).select(*columns)
     return count_with_master(tables, side_by_side(current, prior), BOTH_COUNTS)
@@ -63,12 +63,12 @@ def listed_and_prior(tables: Tables, period: Period) -> DataFrame:
     prior = tables.history(EU, days=period.prior_days)
     master = tables.master(EU).select(*_MASTER_COLUMNS)
     rows = side_by_side(
-        feed.withColumn("count", F.lit(1)), prior.groupBy(*_ACTIVATION).count(), weight="count"
+        feed.withColumn("count", F.lit(1)), prior.groupBy(*ACTIVATION).count(), weight="count"
     )
     matching = narrow_to(master, union_all([feed, prior]))
     pairs = plan_spread(["sim_no"], feed, master).join(rows, matching, "left")
     return with_segment(pairs, tables.settings.segment_label).select(
-        *_ACTIVATION, "country", "is_vcas", *BOTH_COUNTS
+        *ACTIVATION, "country", "is_vcas", *BOTH_COUNTS
     )
 
 
@@ -79,7 +79,7 @@ def as_detail(rows: DataFrame) -> DataFrame:
 
 def feed_pairs(tables: Tables) -> DataFrame:
     """The rows of both EU detail tables."""
-    return pair_with_master(tables, tables.feed(EU).select(*_ACTIVATION))
+    return pair_with_master(tables, tables.feed(EU).select(*ACTIVATION))
 
 
 def reporting_period(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,7 +91,7 @@ def prior_year_scan(spark: SparkSession, source: Source) -> DataFrame:
     """The EU history rows of last year's same days. The date range is pushed to the source."""
     tables = Tables.open(spark, source)
     period = require_period(tables.feed(EU))
-    return tables.history(EU, days=period.prior_days).select(*_ACTIVATION)
+    return tables.history(EU, days=period.prior_days).select(*ACTIVATION)
 
 
 def enrich_master(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,7 +100,7 @@ def enrich_master(spark: SparkSession, source: Source) -> DataFrame:
     ``master_rows`` shows where the join leaves a row without country (0) or multiplies it (2 up).
     """
     tables = Tables.open(spark, source)
-    feed = tables.feed(EU).select("row_id", *_ACTIVATION)
+    feed = tables.feed(EU).select("row_id", *ACTIVATION)
     master = tables.master(EU).select(*_MASTER_COLUMNS)
     matching = narrow_to(master, feed)
     listings = matching.groupBy("sim_no").agg(F.count("*").alias("master_rows"))
@@ -132,7 +132,7 @@ def daily_summary(spark: SparkSession, source: Source) -> DataFrame:
 def segment_daily_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The VCAS segment's activations per date."""
     tables = Tables.open(spark, source)
-    feed = tables.feed(EU).select(*_ACTIVATION, F.lit(1).alias("activations"))
+    feed = tables.feed(EU).select(*ACTIVATION, F.lit(1).alias("activations"))
     pairs = count_with_master(tables, feed, ("activations",))
     return summarize_by_date(in_segment(pairs), "activations")
 

@@ -8,7 +8,8 @@ tha AS (SELECT * FROM secondary_pairs WHERE market = 'THA'),
 sections(section_no, section, measures) AS (
     SELECT 1, 'daily_summary', ['Count']
     UNION ALL
-    SELECT 2, 'daily_yoy', [strftime(current_start, '%b-%y'), strftime(prior_start, '%b-%y'), 'Diff']
+    SELECT 2, 'daily_yoy',
+           [strftime(current_start, '%b-%y'), strftime(prior_start, '%b-%y'), 'Diff']
     FROM report_period
     UNION ALL SELECT 3, 'segment_daily_summary', ['Count']
     UNION ALL SELECT 4, 'market_pivot_fixed', list(country ORDER BY col_no) || ['Grand Total']

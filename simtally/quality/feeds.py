@@ -81,8 +81,10 @@ def duplicate_uploads(spark: SparkSession, source: Source) -> DataFrame:
     Files are compared by their cleaned rows in any order, so a copy is found even if it was
     renamed, sorted or saved by another program. The lowest ``file_id`` is taken as the original.
     """
-    rows = workbook_ingest(spark, source)
-    content = F.xxhash64("sheet", clean_id(F.col("iccid")), feed_date(F.col("ga_date")))
+    tables = Tables.open(spark, source)
+    rows = workbook_ingest(spark, tables)
+    dated = feed_date(F.col("ga_date"), tables.settings.extra_date_formats)
+    content = F.xxhash64("sheet", clean_id(F.col("iccid")), dated)
     files = materialize(
         rows.groupBy("file_id").agg(
             F.count("*").alias("repeated_rows"),

@@ -96,18 +96,20 @@ def feed_history_reconciliation(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def _stored_ids(name: str, raw: DataFrame) -> DataFrame:
+    """A table's ids as stored, plus an uncounted row that keeps an empty table in the profile."""
+    raw_id = F.col("iccid" if name in FEEDS else "sim_no").cast("string")
+    ids = raw.select(raw_id.alias("raw_id"), F.lit(1).alias("rows"))
+    return with_blank_row(ids).withColumn("source_table", F.lit(name))
+
+
 def source_profile(spark: SparkSession, source: Source) -> DataFrame:
     """For each of the nine sources: how many ids are missing, dirty or distinct, and the top one.
 
     Run it before a report. A dominant id is nearly always a default value and not a card.
     """
     raws = Tables.open(spark, source).raws([*FEEDS, *MASTERS, *HISTORIES])
-    stored = union_all(
-        with_blank_row(
-            raw.selectExpr(f"string({'iccid' if name in FEEDS else 'sim_no'}) AS raw_id", "1 AS rows")
-        ).withColumn("source_table", F.lit(name))
-        for name, raw in raws.items()
-    )
+    stored = union_all(_stored_ids(name, raw) for name, raw in raws.items())
     raw_id, sim_no, rows = F.col("raw_id"), F.col("sim_no"), F.col("rows")
     per_id = (
         stored.withColumn("sim_no", clean_id(raw_id))

@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only affect speed and housekeeping. No result depends on a session setting.
+# These only affect speed. No result depends on a session setting.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # SIM ids share their first digits, which makes them slow to sort. This lets Spark join by
     # hashing wherever it has measured that every partition of one side is small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

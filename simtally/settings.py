@@ -28,11 +28,14 @@ class Settings:
     Attributes:
         id_headers: Accepted headings of a feed's id column, the preferred one first.
         date_headers: Accepted headings of the EU feed's date column, the preferred one first.
+        extra_date_formats: Spark date patterns, such as ``dd.MM.yyyy``, to try on feed dates that
+            are in none of the three usual forms.
         segment_label: The sales group that is reported apart from the rest of the EU market.
         fixed_countries: The columns of the USA cross-tab.
     """
 
     id_headers: tuple[str, ...] = ("ICCID", "SIM_NO")
     date_headers: tuple[str, ...] = ("GA_DATE", "DATE")
+    extra_date_formats: tuple[str, ...] = ()
     segment_label: str = "TLSVCAS"
     fixed_countries: tuple[str, ...] = USA_COUNTRIES

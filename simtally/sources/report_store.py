@@ -53,7 +53,9 @@ class ReportStore:
         """Replace the report of the period's date, even by empty tables. Other dates stay."""
         folder = self.folder(period.report_date)
         write_text(self.spark, f"{folder}/{_MANIFEST}", "")
-        in_parallel(self.spark, lambda name: replace_table(tables[name], f"{folder}/{name}"), tables)
+        in_parallel(
+            self.spark, lambda name: replace_table(tables[name], f"{folder}/{name}"), tables
+        )
         manifest = {
             "period": asdict(period),
             "tables": {name: table.schema.jsonValue() for name, table in tables.items()},

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,14 @@ def table_path(folder: str | os.PathLike, name: str) -> str:
     return f"{os.fspath(folder)}/{name}.parquet"
 
 
-def clean_feed(raw: DataFrame, market: str) -> DataFrame:
+def clean_feed(raw: DataFrame, market: str, settings: Settings) -> DataFrame:
     """Add ``market``, the cleaned ``sim_no`` and ``activation_date``, which only EU rows have."""
-    dated = feed_date(F.col("ga_date").cast("string")) if market == EU else F.lit(None).cast("date")
+    if market != EU:
+        dated = F.lit(None).cast("date")
+    elif dict(raw.dtypes)["ga_date"].startswith(("date", "timestamp")):
+        dated = F.col("ga_date").cast("date")
+    else:
+        dated = feed_date(F.col("ga_date").cast("string"), settings.extra_date_formats)
     return raw.withColumns(
         {"market": F.lit(market), "sim_no": clean_id(F.col("iccid")), "activation_date": dated}
     )
@@ -123,7 +129,7 @@ class Tables:
 
     def feed(self, *markets: str) -> DataFrame:
         """The markets' feeds in one table; see :func:`clean_feed`."""
-        return self._stack("feed", markets, clean_feed)
+        return self._stack("feed", markets, partial(clean_feed, settings=self.settings))
 
     def master(self, *markets: str) -> DataFrame:
         """The markets' masters in one table; see :func:`clean_master`."""

@@ -65,10 +65,16 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return links
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    """The prefix of an element's tag. Searching by full tag is much faster than by wildcard."""
+    return element.tag[:element.tag.find("}") + 1]
+
+
 def _text(string: ElementTree.Element) -> str:
     """A plain or rich string without its phonetic guides."""
-    runs = string.findall("{*}t") + string.findall("{*}r/{*}t")
-    joined = "".join(run.text or "" for run in runs)
+    namespace = _namespace(string)
+    runs = [string, *string.findall(f"{namespace}r")]
+    joined = "".join([run.findtext(f"{namespace}t", "") for run in runs])
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), joined)
 
 
@@ -133,7 +139,7 @@ def read_sheets(content: bytes, wanted: Sequence[str]) -> dict[str, Sheet]:
             sheet, row_no = {}, 0
             for row in _elements(archive, links[attributes["id"]], "row"):
                 row_no, column_no = int(row.get("r", row_no + 1)), 0
-                namespace = row.tag.removesuffix("row")
+                namespace = _namespace(row)
                 for cell in row.findall(f"{namespace}c"):
                     column_no = _column_number(cell.get("r", "")) or column_no + 1
                     if not (0 < row_no <= MAX_ROWS and 0 < column_no <= _MAX_COLUMNS):

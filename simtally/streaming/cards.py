@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simtally.functions.dates import month_start
-from simtally.operators.enrichment import CARD, in_segment, last_loaded, outside_segment
+from simtally.operators.enrichment import ACTIVATION, CARD, in_segment, last_loaded, outside_segment
 from simtally.operators.frames import cached, union_all
 from simtally.operators.joins import narrow_to, plan_spread
 from simtally.plans.primary import pair_with_master
@@ -15,7 +15,6 @@ from simtally.sources.batch_tables import BatchTable, MergedTable, in_months_of
 from simtally.sources.files import Folder
 from simtally.streaming.runner import StreamJob, StreamOptions
 
-_ACTIVATION = ("sim_no", "activation_date")
 _REPORT = ("row_id", "sim_no", "feed_date")
 _ROUTES = {"primary_detail": outside_segment, "segment_detail": in_segment}
 # A booking confirms a feed row if it is dated on the same day or up to this many days later.
@@ -41,7 +40,7 @@ def stream_segment_routing(
             for name, route in _ROUTES.items():
                 tables[name].write(route(pairs), batch_id)
 
-    job.run(job.feed(EU).select("row_id", *_ACTIVATION), store)
+    job.run(job.feed(EU).select("row_id", *ACTIVATION), store)
     return union_all(
         table.read().select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
     )
@@ -60,7 +59,7 @@ def stream_feed_dedup(
 
     def merge(rows: DataFrame) -> DataFrame:
         earliest = F.min(F.struct("received_at", "row_id"))
-        return rows.groupBy(*_ACTIVATION).agg(
+        return rows.groupBy(*ACTIVATION).agg(
             earliest["row_id"].alias("row_id"),
             earliest["received_at"].alias("received_at"),
             F.sum("copies").alias("copies"),
@@ -72,8 +71,8 @@ def stream_feed_dedup(
         "copies bigint"
     )
     table = MergedTable(spark, f"{job.output}/activations", schema, merge)
-    rows = job.feed(EU).select(*_ACTIVATION, "row_id", "received_at", F.lit(1).alias("copies"))
-    job.run(rows.dropna(subset=_ACTIVATION), table.write)
+    rows = job.feed(EU).select(*ACTIVATION, "row_id", "received_at", F.lit(1).alias("copies"))
+    job.run(rows.dropna(subset=ACTIVATION), table.write)
     return table.read()
 
 
@@ -153,6 +152,6 @@ def stream_feed_confirmation(
             changes = changes.unionByName(late)
         confirmations.write(changes, batch_id)
 
-    both = union_all([job.feed(EU), job.primary_history()]).select("row_id", *_ACTIVATION)
-    job.run(both.dropna(subset=_ACTIVATION), store)
+    both = union_all([job.feed(EU), job.primary_history()]).select("row_id", *ACTIVATION)
+    job.run(both.dropna(subset=ACTIVATION), store)
     return confirmations.read()

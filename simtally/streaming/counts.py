@@ -144,7 +144,8 @@ def stream_country_yoy(
         if period := find_period(so_far):
             prior = through_cutoff(_prior_month(job, period), period)
             compared = compare_by_country(side_by_side(so_far, prior, "activations"), period)
-            comparison.write(compared.withColumn("report_date", F.lit(period.report_date)), batch_id)
+            stamped = compared.withColumn("report_date", F.lit(period.report_date))
+            comparison.write(stamped, batch_id)
 
     job.run(job.feed(EU).select("sim_no", "activation_date"), store)
     return comparison.read()

@@ -83,11 +83,16 @@ class StreamJob:
 
     def feed(self, *markets: str) -> DataFrame:
         """The markets' cleaned feeds as one stream."""
-        return union_all(clean_feed(self._read(table_name(m, "feed")), m) for m in markets)
+        return union_all(
+            clean_feed(self._read(table_name(market, "feed")), market, self.options.settings)
+            for market in markets
+        )
 
     def master(self, *markets: str) -> DataFrame:
         """The markets' cleaned masters as one stream."""
-        return union_all(clean_master(self._read(table_name(m, "master")), m) for m in markets)
+        return union_all(
+            clean_master(self._read(table_name(market, "master")), market) for market in markets
+        )
 
     def primary_history(self) -> DataFrame:
         """The cleaned EU history as a stream."""

@@ -42,12 +42,13 @@ def stream_workbook_ingest(
             file_log.write(ingested.files.hint("rebalance"), batch_id)
 
     job.run(job.workbooks(), store)
+    dated = feed_date(F.col("ga_date"), options.settings.extra_date_formats)
     return (
         union_all([file_log.read(), feed_rows.read()])
         .groupBy("file_id")
         .agg(
             F.bool_or("accepted").alias("accepted"),
             *(F.count_if(F.col("sheet") == m).alias(f"{m.lower()}_rows") for m in MARKETS),
-            F.max(feed_date(F.col("ga_date"))).alias("latest_date"),
+            F.max(dated).alias("latest_date"),
         )
     )

@@ -10,14 +10,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """One session for all tests, in a time zone with daylight saving to expose any reliance on it."""
+    """One session for all tests. Its time zone has daylight saving, to expose any use of it."""
     conf = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)

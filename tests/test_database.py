@@ -34,7 +34,7 @@ def originals(spark, awkward_dir, tmp_path_factory):
     execute = connection.createStatement().execute
     for name, stored_as in NAMES.items():
         table = tables.raw(name)
-        columns = ", ".join(f"{column} {SQL_TYPES.get(kind, kind)}" for column, kind in table.dtypes)
+        columns = ", ".join(f"{field} {SQL_TYPES.get(kind, kind)}" for field, kind in table.dtypes)
         execute(f"CREATE TABLE {stored_as} (unrelated INT, {columns})")
         rows = [f"(7, {', '.join(map(literal, row))})" for row in table.collect()]
         for start in range(0, len(rows), 50):

@@ -1,4 +1,4 @@
-"""Each model against a simple rule on data that it has not seen, and checks that it does not peek."""
+"""Each model against a simple rule on held-out data, and checks that it does not peek."""
 
 import calendar
 from collections import Counter, defaultdict
@@ -84,7 +84,8 @@ def test_country_imputation(spark, folder, sample):
 
 
 def test_vcas_scoring(spark, folder, sample):
-    known, training = labels_by_prefix(folder, "bool_or(is_vcas) FILTER (group_name IS NOT NULL)", 9)
+    label = "bool_or(is_vcas) FILTER (group_name IS NOT NULL)"
+    known, training = labels_by_prefix(folder, label, 9)
     rows = predictions.vcas_scoring(spark, folder).collect()
     assert bag(row[:2] for row in rows) == bag(known.items())
     assert all(0 <= row.vcas_probability <= 1 for row in rows)
@@ -183,7 +184,8 @@ def test_the_projection_beats_scaling_by_days_and_does_not_peek(spark, facts, da
 
 
 def simulated(level, base=40):
-    shape = (1 + 0.35 * np.sin(DAYS / 58.13)) * np.exp(DAYS / 2000) * np.where(DAYS % 7 < 2, 0.5, 1.2)
+    season, trend = 1 + 0.35 * np.sin(DAYS / 58.13), np.exp(DAYS / 2000)
+    shape = season * trend * np.where(DAYS % 7 < 2, 0.5, 1.2)
     return np.random.default_rng(5).poisson(base * level * shape).astype(float)
 
 
@@ -271,8 +273,8 @@ def test_fewer_profiles_than_clusters(spark):
 
 def test_the_audit_sample_is_fair_and_repeatable(spark, folder):
     strata = defaultdict(list)
-    lookups = "SELECT market, match_kind, row_id, sim_no, country FROM resolved_feeds ORDER BY row_id"
-    for row in sql_rows(folder, lookups):
+    lookups = "SELECT market, match_kind, row_id, sim_no, country FROM resolved_feeds"
+    for row in sorted(sql_rows(folder, lookups)):
         strata[row[:2]].append(row[2:])
     drawn = sorted(audit_sample(spark, folder).collect())
     for stratum, members in strata.items():

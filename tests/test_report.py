@@ -15,6 +15,7 @@ from tests.support import bag, in_order, session_conf
 
 TOTAL = "Grand Total"
 FEED = "ICCID string, `Ga Date` string"
+FEED_WITH_TIMES = "ICCID string, DATE timestamp_ntz"
 
 
 @pytest.fixture(scope="module")
@@ -147,6 +148,14 @@ def test_leap_days_stay_on_their_side_of_the_period(spark, report_date, year):
     assert primary.reporting_period(spark, tables).first().prior_end == date(year, 2, 28)
 
 
+def test_feed_dates_may_be_typed_or_in_a_configured_format(spark):
+    typed = spark.createDataFrame([("1", datetime(2025, 3, 2, 0, 0, 0, 5))], FEED_WITH_TIMES)
+    dotted = spark.createDataFrame([("1", "02.03.2025"), ("1", "30.02.2025")], FEED)
+    for feed in (typed, dotted):
+        tables = Tables.open(spark, {"eu_feed": feed}, Settings(extra_date_formats=("dd.MM.yyyy",)))
+        assert in_order(primary.daily_summary(spark, tables)) == [("02-03-2025", 1), (TOTAL, 1)]
+
+
 def test_a_feed_without_dates_has_no_period(spark, eu):
     tables = eu | {"eu_feed": spark.createDataFrame([("1", "pending")], FEED)}
     with pytest.raises(NoReportDateError):
