@@ -48,6 +48,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
     if streaming:
         option("--interval", help="keep running and look for files this often, e.g. '5 minutes'")
         option("--files-per-batch", type=int, metavar="N", help="most new files per micro-batch")
+        option("--read-only", action="store_true", help="only return the table stored so far")
     else:
         option("--facts", metavar="DIR", help="read the facts that history_facts_build wrote here")
     if "received_by" in parameters:
@@ -108,7 +109,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     given = {name: value for name, value in vars(args).items() if name in parameters}
     if "options" in parameters:
         settings, _ = read_config(args.config)
-        options = StreamOptions(args.interval, args.files_per_batch, args.workbooks, settings)
+        options = StreamOptions(
+            args.interval, args.files_per_batch, args.workbooks, settings, args.read_only
+        )
         result = job(spark, args.tables, options=options, **given)
     else:
         result = job(spark, _open_tables(spark, args), **given)

@@ -43,17 +43,22 @@ def _setting(spark: SparkSession, name: str) -> float:
     return float(spark.conf.get(f"spark.simtally.join.{name}", str(_DEFAULTS[name])))
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame, key: str = "sim_no") -> DataFrame:
-    """Drop rows of ``table`` whose key is not in ``wanted``, where that needs no shuffle.
+def split_by(table: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows of ``table`` whose key may be in ``wanted``, and the others.
 
-    A month's feed or a micro-batch touches a sliver of a master. If ``wanted`` is counted to be
-    small, its hashed keys are broadcast and filter the scan. Otherwise ``table`` is returned
-    whole, and the join that follows does the work.
+    If ``wanted`` is counted to be small, its hashed keys are broadcast and filter the scan.
+    Otherwise every row is a candidate, and the shuffle that follows does the work.
     """
     if wanted.count() > _setting(table.sparkSession, "broadcastIds"):
-        return table
+        return table, table.where(F.lit(False))
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("wanted_hash")))
-    return table.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
+    same_hash = F.xxhash64(key) == F.col("wanted_hash")
+    return table.join(hashes, same_hash, "left_semi"), table.join(hashes, same_hash, "left_anti")
+
+
+def narrow_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that may have a wanted id. A month's feed touches only a sliver of a master."""
+    return split_by(table, wanted, "sim_no")[0]
 
 
 def _key_text(columns: Sequence[str]) -> Column:

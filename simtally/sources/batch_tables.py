@@ -7,14 +7,14 @@ batch that is delivered twice is stored once. Each table has one writer at a tim
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from simtally.functions.dates import month_start
-from simtally.operators.frames import union_all
+from simtally.operators.joins import split_by
 from simtally.sources.files import find_files, replace_table, write_text
 
 _MARKER = "_BATCH_"
@@ -103,9 +103,11 @@ class SnapshotTable:
 class MergedTable:
     """A keyed table that takes upserts at a cost that follows the batch, not the table.
 
-    ``merge`` reduces rows to one per key. It must not care how its input is split or ordered, like
-    a sum or a maximum. Batches are stored as they come and merged when the table is read. Every
-    ``compact_every`` batches they are folded into a base table, and their folders are used again.
+    ``merge`` aggregates the rows of one key into the remaining columns. It must not care how the
+    rows are split or ordered, like a sum or a maximum. Batches are stored as they come and merged
+    when the table is read. Every ``compact_every`` batches they are folded into a base table, and
+    their folders are used again. List the most selective of the ``keys`` first: base rows that
+    share it with no recent batch are passed through without a shuffle.
     """
 
     def __init__(
@@ -113,10 +115,12 @@ class MergedTable:
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        merge: Mapping[str, Column],
         compact_every: int = 16,
     ):
-        self._merge = merge
+        self._keys = keys
+        self._aggregates = [aggregate.alias(name) for name, aggregate in merge.items()]
         self._compact_every = compact_every
         self._base = SnapshotTable(spark, f"{folder}/base", schema)
         self._changes = BatchTable(spark, f"{folder}/changes", schema)
@@ -136,7 +140,10 @@ class MergedTable:
         if not pending:
             return self._base.read(compacted)
         changes = self._changes.read(pending[0], pending[-1])
-        if compacted < 0 and len(pending) == 1:
-            return changes
-        merged = self._merge(union_all([self._base.read(compacted), changes]))
-        return merged.select(*changes.columns)
+        if compacted < 0:
+            return changes if len(pending) == 1 else self._merge(changes)
+        touched, untouched = split_by(self._base.read(compacted), changes, self._keys[0])
+        return untouched.union(self._merge(touched.union(changes)))
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(*self._aggregates).select(self._changes.schema.names)

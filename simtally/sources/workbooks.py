@@ -47,7 +47,8 @@ def workbook_files(
     """The ``.xlsx`` files in and below ``folder``, read by ``spark.read`` or ``spark.readStream``.
 
     ``file_id`` is a hash of the path. Where an upload number is part of the file name,
-    ``id_pattern`` can name it instead, as the first group of a regular expression.
+    ``id_pattern`` can name it instead, as the first group of a regular expression. Spark does not
+    list empty files, nor those whose name starts with a dot or an underscore.
     """
     found = (
         reader.format("binaryFile")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simtally.functions.dates import month_start
-from simtally.operators.enrichment import ACTIVATION, CARD, in_segment, last_loaded, outside_segment
+from simtally.operators.enrichment import ACTIVATION, in_segment, last_loaded, outside_segment
 from simtally.operators.frames import cached, union_all
 from simtally.operators.joins import narrow_to, plan_spread
 from simtally.plans.primary import pair_with_master
@@ -15,7 +15,6 @@ from simtally.sources.batch_tables import BatchTable, MergedTable, in_months_of
 from simtally.sources.files import Folder
 from simtally.streaming.runner import StreamJob, StreamOptions
 
-_REPORT = ("row_id", "sim_no", "feed_date")
 _ROUTES = {"primary_detail": outside_segment, "segment_detail": in_segment}
 # A booking confirms a feed row if it is dated on the same day or up to this many days later.
 _CONFIRMATION_DAYS = 2
@@ -36,7 +35,7 @@ def stream_segment_routing(
     tables = {name: BatchTable(spark, f"{job.output}/{name}", schema) for name in _ROUTES}
 
     def store(feed: DataFrame, batch_id: int) -> None:
-        with cached(pair_with_master(job.static, feed)) as pairs:
+        with cached(pair_with_master(job.static_tables(), feed)) as pairs:
             for name, route in _ROUTES.items():
                 tables[name].write(route(pairs), batch_id)
 
@@ -56,21 +55,14 @@ def stream_feed_dedup(
 
     ``dropDuplicates`` would keep whichever copy is read first, which need not be the earliest.
     """
-
-    def merge(rows: DataFrame) -> DataFrame:
-        earliest = F.min(F.struct("received_at", "row_id"))
-        return rows.groupBy(*ACTIVATION).agg(
-            earliest["row_id"].alias("row_id"),
-            earliest["received_at"].alias("received_at"),
-            F.sum("copies").alias("copies"),
-        )
-
     job = StreamJob(spark, source, output, options)
     schema = (
         "sim_no string, activation_date date, row_id bigint, received_at timestamp_ntz, "
         "copies bigint"
     )
-    table = MergedTable(spark, f"{job.output}/activations", schema, merge)
+    first = F.min(F.struct("received_at", "row_id"))
+    merge = {"row_id": first.row_id, "received_at": first.received_at, "copies": F.sum("copies")}
+    table = MergedTable(spark, f"{job.output}/activations", schema, ACTIVATION, merge)
     rows = job.feed(EU).select(*ACTIVATION, "row_id", "received_at", F.lit(1).alias("copies"))
     job.run(rows.dropna(subset=ACTIVATION), table.write)
     return table.read()
@@ -83,13 +75,10 @@ def stream_lookup_upsert(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """The USA and THA card-to-country lookup. An older master row never replaces a newer one."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*CARD).agg(last_loaded().alias("last")).select(*CARD, "last.*")
-
     job = StreamJob(spark, source, output, options)
     schema = "market string, sim_no string, country string, load_seq bigint"
-    table = MergedTable(spark, f"{job.output}/lookup", schema, merge)
+    merge = {name: last_loaded()[name] for name in ("country", "load_seq")}
+    table = MergedTable(spark, f"{job.output}/lookup", schema, ["sim_no", "market"], merge)
     job.run(job.master(*SECONDARY_MARKETS).where(F.col("sim_no").isNotNull()), table.write)
     return table.read()
 
@@ -136,7 +125,8 @@ def stream_feed_confirmation(
         spark,
         f"{job.output}/confirmations",
         f"{report_schema}, confirmed_date date",
-        lambda rows: rows.groupBy(*_REPORT).agg(F.min("confirmed_date").alias("confirmed_date")),
+        keys=["row_id", "sim_no", "feed_date"],
+        merge={"confirmed_date": F.min("confirmed_date")},
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:

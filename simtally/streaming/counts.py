@@ -19,7 +19,8 @@ from simtally.sources.files import Folder
 from simtally.sources.tables import Tables
 from simtally.streaming.runner import StreamJob, StreamOptions
 
-_COUNTRY_DAYS = "activation_date date, country string, activations bigint"
+_COUNTRY_DAY = ("activation_date", "country")
+_COUNTS = "activation_date date, country string, activations bigint"
 _COMPARISON = (
     "row_no int, report_date date, country string, current_count bigint, prior_count bigint, "
     "gap bigint, pct_change double"
@@ -28,22 +29,13 @@ _COMPARISON = (
 
 def _store_running_totals(job: StreamJob, totals: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert a streaming aggregate whose figures only grow, so that the greatest is the latest."""
-    figures = [F.max(name).alias(name) for name in totals.columns if name not in keys]
-    table = MergedTable(
-        job.spark,
-        f"{job.output}/totals",
-        totals.schema.toNullable(),
-        lambda rows: rows.groupBy(keys).agg(*figures),
-    )
+    greatest = {name: F.max(name) for name in totals.columns if name not in keys}
+    schema = totals.schema.toNullable()
+    table = MergedTable(job.spark, f"{job.output}/totals", schema, keys, greatest)
     job.run(totals, table.write, stateful=True)
     return table.read()
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    keys = [name for name in rows.columns if name != "activations"]
-    return rows.groupBy(keys).agg(F.sum("activations").alias("activations"))
-
-
 def stream_daily_summary(
     spark: SparkSession,
     source: Folder,
@@ -93,12 +85,19 @@ def stream_market_counts(
 ) -> DataFrame:
     """The USA and THA activations per date and country, from which the cross-tabs are made."""
     job = StreamJob(spark, source, output, options)
-    masters = job.static.master(*SECONDARY_MARKETS)
-    histories = job.static.history(*SECONDARY_MARKETS)
-    table = MergedTable(spark, f"{job.output}/counts", f"market string, {_COUNTRY_DAYS}", _add_up)
+    table = MergedTable(
+        spark,
+        f"{job.output}/counts",
+        f"market string, {_COUNTS}",
+        keys=[*_COUNTRY_DAY, "market"],
+        merge={"activations": F.sum("activations")},
+    )
 
     def store(feed: DataFrame, batch_id: int) -> None:
-        counts = count_dated_from_history(feed, masters, histories)
+        tables = job.static_tables()
+        counts = count_dated_from_history(
+            feed, tables.master(*SECONDARY_MARKETS), tables.history(*SECONDARY_MARKETS)
+        )
         table.write(counts.where(F.col("activation_date").isNotNull()), batch_id)
 
     job.run(job.feed(*SECONDARY_MARKETS).select("market", "sim_no"), store)
@@ -115,15 +114,16 @@ def _country_days(tables: Tables, rows: DataFrame) -> DataFrame:
     )
 
 
-def _prior_month(job: StreamJob, period: Period) -> DataFrame:
+def _prior_month(job: StreamJob, tables: Tables, period: Period) -> DataFrame:
     """Last year's whole month. It is counted once and stored, so a new day needs no history."""
-    stored = SnapshotTable(job.spark, f"{job.output}/prior_month", _COUNTRY_DAYS)
+    stored = SnapshotTable(job.spark, f"{job.output}/prior_month", _COUNTS)
     start = period.prior_start
     month_no = start.year * 100 + start.month
     if stored.last_batch() != month_no:
         end = start.replace(day=calendar.monthrange(start.year, start.month)[1])
-        history = job.static.history(EU, days=(start, end))
-        stored.write(_add_up(_country_days(job.static, history)), month_no)
+        rows = _country_days(tables, tables.history(EU, days=(start, end)))
+        counts = rows.groupBy(*_COUNTRY_DAY).agg(F.sum("activations").alias("activations"))
+        stored.write(counts, month_no)
     return stored.read()
 
 
@@ -135,14 +135,16 @@ def stream_country_yoy(
 ) -> DataFrame:
     """The EU country comparison over all rows so far. It is empty until a dated row arrives."""
     job = StreamJob(spark, source, output, options)
-    current = MergedTable(spark, f"{job.output}/current", _COUNTRY_DAYS, _add_up)
+    add_up = {"activations": F.sum("activations")}
+    current = MergedTable(spark, f"{job.output}/current", _COUNTS, _COUNTRY_DAY, add_up)
     comparison = SnapshotTable(spark, f"{job.output}/comparison", _COMPARISON)
 
     def store(feed: DataFrame, batch_id: int) -> None:
-        current.write(_country_days(job.static, feed), batch_id)
+        tables = job.static_tables()
+        current.write(_country_days(tables, feed), batch_id)
         so_far = current.read()
         if period := find_period(so_far):
-            prior = through_cutoff(_prior_month(job, period), period)
+            prior = through_cutoff(_prior_month(job, tables, period), period)
             compared = compare_by_country(side_by_side(so_far, prior, "activations"), period)
             stamped = compared.withColumn("report_date", F.lit(period.report_date))
             comparison.write(stamped, batch_id)

@@ -61,12 +61,15 @@ class StreamOptions:
         files_per_batch: The most new files of one table to take in one micro-batch.
         workbook_folder: Take workbooks from the ``.xlsx`` files here, not from their table.
         settings: Accepted headings and the segment.
+        read_only: Take nothing in, and only return the stored table. This is safe while the job
+            itself is running elsewhere.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     workbook_folder: Folder | None = None
     settings: Settings = Settings()
+    read_only: bool = False
 
 
 class StreamJob:
@@ -79,7 +82,10 @@ class StreamJob:
         self.source = os.fspath(source)
         self.output = output_folder(spark, output, "stream")
         self.options = options
-        self.static = Tables.open(spark, source, options.settings)
+
+    def static_tables(self) -> Tables:
+        """The tables that are not streamed. Open them per batch, to see a refreshed snapshot."""
+        return Tables.open(self.spark, self.source, self.options.settings)
 
     def feed(self, *markets: str) -> DataFrame:
         """The markets' cleaned feeds as one stream."""
@@ -110,6 +116,8 @@ class StreamJob:
 
         A ``stateful`` stream is an aggregate, and its batches hold the rows that changed.
         """
+        if self.options.read_only:
+            return
         interval = self.options.interval
         writer = (
             stream.writeStream.outputMode("update" if stateful else "append")

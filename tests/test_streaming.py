@@ -1,6 +1,9 @@
 """Streams end with the same tables whatever the arrival order, batch sizes and stops."""
 
 import random
+import time
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +15,14 @@ from simtally.sources import batch_tables, files
 from simtally.sources.batch_tables import BatchTable, MergedTable, SnapshotTable
 from simtally.streaming.runner import StreamOptions
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_definition, bag, run_together, write_file
+from tests.support import (
+    AS_IF_HUGE,
+    assert_matches_definition,
+    bag,
+    run_together,
+    session_conf,
+    write_file,
+)
 
 # Each job's streamed tables, and the last table that it writes for a batch.
 STREAMS = {
@@ -97,6 +107,43 @@ def test_the_live_comparison_follows_the_report_date(spark, tmp_path):
         assert_matches_definition(job, job(spark, source, tmp_path / "out"), source)
 
 
+def test_a_running_stream_picks_up_files_and_can_be_read_meanwhile(spark, tmp_path):
+    job, feed = JOBS["stream_daily_summary"], awkward_tables()["eu_feed"]
+    source, output = tmp_path / "in", tmp_path / "out"
+    for table in ("usa_feed", "tha_feed"):
+        write_file(source / f"{table}.parquet", table, [])
+    write_file(source / "eu_feed.parquet/0.parquet", "eu_feed", feed[:70])
+    write_file(tmp_path / "1.parquet", "eu_feed", feed[70:])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, source, output, StreamOptions(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "1.parquet").rename(source / "eu_feed.parquet/1.parquet")
+            query.processAllAvailable()
+            stored = job(spark, source, output, StreamOptions(read_only=True))
+            assert_matches_definition(job, stored, source)
+            assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 4
+        finally:
+            query.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_stop_between_rows_and_log_doubles_no_upload(spark, awkward_dir, tmp_path, stops):
+    job = JOBS["stream_workbook_ingest"]
+    stops[tmp_path / "file_log"] = "before"
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        job(spark, awkward_dir, tmp_path)
+    log = job(spark, awkward_dir, tmp_path).collect()
+    in_batch = bag(JOBS["workbook_ingest"](spark, awkward_dir).select("file_id", "sheet"))
+    assert sorted(row[:5] for row in log) == [
+        (file_id, file_id <= 4, *(in_batch[file_id, sheet] for sheet in ("EU", "USA", "THA")))
+        for file_id in range(1, 7)
+    ]
+
+
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path, stops):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     assert table.read().isEmpty()
@@ -124,18 +171,19 @@ def test_a_snapshot_stays_readable_while_its_successor_fails(spark, tmp_path, st
 
 
 def test_compaction_keeps_the_rows_and_bounds_the_folders(spark, tmp_path, stops):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", add_up, compact_every=2)
-    batch = spark.range(2).withColumn("n", F.lit(1))
+    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], {"n": F.sum("n")}, 2)
+    expected = Counter()
     for batch_id in range(7):
+        batch = spark.range(batch_id, batch_id + 3).withColumn("n", F.lit(1))
+        expected.update(range(batch_id, batch_id + 3))
         if batch_id == 3:
             stops[tmp_path / "base"] = "before"
             with pytest.raises(Stopped):
                 table.write(batch, batch_id)
         table.write(batch, batch_id)
-        assert bag(table.read()) == bag([(0, batch_id + 1), (1, batch_id + 1)])
+        assert bag(table.read()) == bag(expected.items())
+    with session_conf(spark, AS_IF_HUGE):
+        assert bag(table.read()) == bag(expected.items())
     assert len(list((tmp_path / "changes").iterdir())) == 4
 
 
