@@ -56,21 +56,15 @@ def column_names(countries: Iterable[str]) -> list[str]:
     return list(names)[len(_FIXED_COLUMNS):]
 
 
-def crosstab(counts: DataFrame, countries: Sequence[str]) -> DataFrame:
-    """One row per date and one column per entry of ``countries``, with both margins.
-
-    Other countries count in no cell and no total, but a date that has only those keeps its row.
-    Undated rows count nowhere.
-    """
-    # Pivot on positions: countries that differ only by case would make ambiguous columns.
+def _with_margins(counts: DataFrame, countries: Sequence[str]) -> DataFrame:
+    """The cells and totals in long form, by the country's ``position``; 0 if it has no column."""
     position = F.array_position(F.lit(list(countries)).cast("array<string>"), F.col("country"))
     placed = counts.where(F.col("activation_date").isNotNull()).select(
         "activation_date",
         position.alias("position"),
         F.when(position > 0, F.col("activations")).alias("activations"),
     )
-    is_total = F.col("is_total")
-    with_margins = (
+    return (
         with_blank_row(placed)
         .cube("activation_date", "position")
         .agg(
@@ -78,13 +72,24 @@ def crosstab(counts: DataFrame, countries: Sequence[str]) -> DataFrame:
             F.when(F.grouping("position") == 1, _ALL_COUNTRIES).alias("margin"),
             total("activations").alias("activations"),
         )
-        .where(is_total | F.col("activation_date").isNotNull())
+        .where(F.col("is_total") | F.col("activation_date").isNotNull())
         .withColumn("position", F.coalesce("margin", "position"))
     )
+
+
+def crosstab(counts: DataFrame, countries: Sequence[str]) -> DataFrame:
+    """One row per date and one column per entry of ``countries``, with both margins.
+
+    Other countries count in no cell and no total, but a date that has only those keeps its row.
+    Undated rows count nowhere.
+    """
+    is_total = F.col("is_total")
+    # Pivot on positions: countries that differ only by case would make ambiguous columns.
     positions = range(1, len(countries) + 1)
     cells = F.array([str(position) for position in positions]).cast("array<bigint>")
     lines = (
-        with_margins.repartition("activation_date")
+        _with_margins(counts, countries)
+        .repartition("activation_date")
         .groupBy("is_total", "activation_date")
         .pivot("position", [*positions, _ALL_COUNTRIES])
         .sum("activations")

@@ -91,16 +91,16 @@ def look_up_both_forms(
     candidates = narrow_to(table, asked) if selective else table
     known = (
         spread.right(candidates.where(F.col("sim_no").isNotNull()))
-        .groupBy(spread.keys())
+        .groupBy(spread.join_keys())
         .agg(summary.alias("exact_hit"))
     )
     known_short = known.withColumnsRenamed({"sim_no": "short_id", "exact_hit": "short_hit"})
     on_short = ["short_id" if name == "sim_no" else name for name in on]
 
-    exact = spread.left(rows).join(known, spread.keys(), "left")
+    exact = spread.left(rows).join(known, spread.join_keys(), "left")
     return (
         spread.left(exact.withColumn("short_id", short_id), on_short)
-        .join(known_short, spread.keys(on_short), "left")
+        .join(known_short, spread.join_keys(on_short), "left")
         .select(*rows.columns, "exact_hit", "short_hit")
     )
 

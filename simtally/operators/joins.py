@@ -82,12 +82,15 @@ class Spread:
     multiplies: bool = False
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        """The ``inner`` or ``left`` join of the two tables."""
+        """The ``inner`` or ``left`` join of the two tables.
+
+        For the keys of ``left``, ``right`` must still hold the rows that the spread was planned on.
+        """
         if how not in ("inner", "left"):
             raise ValueError(f"Only inner and left joins can be spread, not {how}")
         if not self.grids:
             return left.join(right, list(self.on), how)
-        keys = self.keys()
+        keys = self.join_keys()
         dealt = self.left(left)
         if self.multiplies:
             # Few bytes go in and many rows come out, so Spark must not merge these partitions.
@@ -99,7 +102,7 @@ class Spread:
             joined = joined.where(F.col("matched").isNotNull() | ~_key_text(self.on).isin(copied))
         return joined.drop(_CELL, "matched")
 
-    def keys(self, on: Sequence[str] | None = None) -> list[str]:
+    def join_keys(self, on: Sequence[str] | None = None) -> list[str]:
         """The columns on which the results of :meth:`left` and :meth:`right` are to be joined."""
         return [*(on or self.on), *([_CELL] if self.grids else [])]
 

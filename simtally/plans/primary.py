@@ -50,7 +50,10 @@ def count_with_master(
 
 
 def both_years(tables: Tables, period: Period, dated: bool = True) -> DataFrame:
-    """The feed and last year's same days, counted with country and segment by one master join."""
+    """The feed and last year's same days, counted with country and segment by one master join.
+
+    A caller that needs no dates should say so: each id then meets the master only once.
+    """
     columns = ACTIVATION if dated else ("sim_no",)
     current = tables.feed(EU).select(*columns)
     prior = tables.history(EU, days=period.prior_days).select(*columns)
@@ -59,7 +62,7 @@ def both_years(tables: Tables, period: Period, dated: bool = True) -> DataFrame:
 
 def listed_and_prior(tables: Tables, period: Period) -> DataFrame:
     """Like :func:`both_years`, but feed rows stay single, so that the details can be listed too."""
-    feed = tables.feed(EU).drop("market", "iccid", "ga_date", "received_at")
+    feed = tables.feed(EU).select(*ACTIVATION)
     prior = tables.history(EU, days=period.prior_days)
     master = tables.master(EU).select(*_MASTER_COLUMNS)
     rows = side_by_side(

@@ -35,6 +35,7 @@ def resolved_feeds(tables: Tables) -> DataFrame:
 def market_pairs(tables: Tables, *markets: str) -> DataFrame:
     """The markets' feed rows with their country, paired with their bookings."""
     feed, master, history = tables.market(*markets)
+    # Keep row_id if there is one: it lets the otherwise equal rows of a heavy id be dealt apart.
     reported = feed.drop("iccid", "received_at", "activation_date")
     return date_from_history(reported, master, history).drop("row_id")
 
