@@ -132,20 +132,16 @@ def date_from_history(feed: DataFrame, master: DataFrame, history: DataFrame) ->
 def count_dated_from_history(feed: DataFrame, master: DataFrame, history: DataFrame) -> DataFrame:
     """Count the rows of :func:`date_from_history` by market, date and country without making them.
 
-    An id with ``m`` feed rows and ``n`` bookings on a date adds ``m * n``.
+    The feed is reduced to one row per id, and each booking adds the number of its feed rows.
     """
     cards = (
         resolve_countries(feed.select(*CARD), master)
         .groupBy(*CARD, "country")
         .agg(F.count("*").alias("feed_rows"))
     )
-    bookings = (
-        narrow_to(history, feed)
-        .groupBy(*CARD, "activation_date")
-        .agg(F.count("*").alias("bookings"))
-    )
     return (
-        cards.join(bookings, list(CARD), "left")
+        plan_spread(CARD, right=history)
+        .join(cards, narrow_to(history, feed), "left")
         .groupBy("market", "activation_date", "country")
-        .agg(F.sum(F.col("feed_rows") * F.coalesce("bookings", F.lit(1))).alias("activations"))
+        .agg(F.sum("feed_rows").alias("activations"))
     )

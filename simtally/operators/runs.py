@@ -10,6 +10,25 @@ from pyspark.sql import functions as F
 from simtally.operators.joins import plan_spread
 
 
+def _crowded_numbers(
+    rows: DataFrame, keys: Sequence[str], number: str, min_length: int
+) -> DataFrame:
+    """The distinct numbers, less most of those that are too isolated to be in a run.
+
+    Numbers are gathered as the bits of 64-bit words. A word with too few bits set, and none at
+    either end, is no part of any run. That is nearly all of them, so little is left to sort.
+    """
+    bit, bits = F.pmod(number, F.lit(64)).cast("int"), F.col("bits")
+    return (
+        rows.groupBy(*keys, (F.col(number) - bit).alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+        .where((F.bit_count(bits) >= min_length) | (bits.bitwiseAND(1) == 1) | (bits < 0))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit(bits, "bit") == 1)
+        .select(*keys, (F.col("word") + F.col("bit")).alias(number))
+    )
+
+
 def consecutive_runs(
     rows: DataFrame, keys: Sequence[str], number: str, min_length: int, block_size: int = 100_000
 ) -> DataFrame:
@@ -20,8 +39,7 @@ def consecutive_runs(
     """
     block, offset = F.col("block"), F.col("offset")
     placed = (
-        rows.select(*keys, number)
-        .distinct()
+        _crowded_numbers(rows, keys, number, min_length)
         .withColumn("offset", F.pmod(number, F.lit(block_size)))
         .withColumn("block", F.col(number) - offset)
     )

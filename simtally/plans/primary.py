@@ -30,6 +30,7 @@ from simtally.operators.summaries import (
     summarize_by_date,
 )
 from simtally.settings import EU
+from simtally.sources.files import materialize
 from simtally.sources.tables import Source, Tables
 
 _MASTER_COLUMNS = ("sim_no", "country", "group_name")
@@ -104,16 +105,13 @@ def enrich_master(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables.open(spark, source)
     feed = tables.feed(EU).select("row_id", *ACTIVATION)
-    master = tables.master(EU).select(*_MASTER_COLUMNS)
-    matching = narrow_to(master, feed)
-    listings = matching.groupBy("sim_no").agg(F.count("*").alias("master_rows"))
-    counted = plan_spread(["sim_no"], feed).join(feed, listings, "left")
-    pairs = plan_spread(["sim_no"], feed, master).join(counted, matching, "left")
-    return with_segment(pairs, tables.settings.segment_label).select(
-        *feed.columns,
-        "country",
-        "group_label",
-        F.coalesce("master_rows", F.lit(0)).alias("master_rows"),
+    master = tables.master(EU).select(*_MASTER_COLUMNS, F.lit(True).alias("listed"))
+    pairs = materialize(pair_with(feed, master))
+    # A window per feed row would put all master rows of a heavy id into one task.
+    partners = pairs.groupBy("row_id").agg(F.count("listed").alias("master_rows"))
+    counted = plan_spread(["row_id"], pairs).join(pairs, partners)
+    return with_segment(counted, tables.settings.segment_label).select(
+        *feed.columns, "country", "group_label", "master_rows"
     )
 
 

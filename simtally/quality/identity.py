@@ -12,7 +12,6 @@ from simtally.operators.frames import union_all
 from simtally.operators.graphs import tree_roots
 from simtally.operators.joins import narrow_to, plan_spread
 from simtally.operators.neighbours import distinct_lengths, one_edit_pairs
-from simtally.plans.secondary import resolved_feeds
 from simtally.settings import EU, MARKETS, SECONDARY_MARKETS
 from simtally.sources.files import materialize
 from simtally.sources.tables import Source, Tables
@@ -29,7 +28,7 @@ def unmatched_id_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables.open(spark, source)
     reported = identified(tables.feed(EU).select("sim_no"))
     listed = identified(tables.master(EU).select("sim_no"))
-    known = narrow_to(listed, reported).distinct()
+    known = narrow_to(listed, reported)
     unmatched = materialize(
         union_all([reported, known.withColumn("listed", F.lit(True))])
         .groupBy("sim_no")
@@ -49,35 +48,35 @@ def longest_prefix_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Rescue unmatched USA and THA rows by the longest beginning of their id that is a card.
 
     This finds cards with a filler or a remark typed after them. An id is cut only to the lengths
-    that occur in the masters, so even a very long one costs a handful of lookups.
+    that occur in the masters, so even a very long one costs a handful of lookups. The same join
+    shows which rows the ordinary lookup matches, by dropping at most one character.
     """
     tables = Tables.open(spark, source)
-    masters = tables.master(*SECONDARY_MARKETS)
-    feed_row = ("market", "row_id", "feed_id")
-    unmatched = (
-        resolved_feeds(tables)
-        .where((F.col("match_kind") == "none") & F.col("sim_no").isNotNull())
-        .withColumnRenamed("sim_no", "feed_id")
-        .withColumn("lengths", distinct_lengths(masters, "sim_no"))
-    )
-    shorter = F.filter("lengths", lambda length: length.between(1, F.length("feed_id") - 2))
+    masters, size = tables.master(*SECONDARY_MARKETS), F.length("feed_id")
+    # Only the ordinary lookup may arrive at the empty id.
+    cuts = F.filter("lengths", lambda length: (length <= size) & ((length > 0) | (size <= 1)))
     beginnings = materialize(
-        unmatched.select(*feed_row, F.explode_outer(shorter).alias("length"))
+        tables.feed(*SECONDARY_MARKETS)
+        .where(F.col("sim_no").isNotNull())
+        .withColumns({"feed_id": F.col("sim_no"), "lengths": distinct_lengths(masters, "sim_no")})
+        .select("market", "row_id", "feed_id", F.explode_outer(cuts).alias("length"))
         .withColumn("sim_no", F.left("feed_id", F.col("length")))
     )
     cards = narrow_to(masters, beginnings).groupBy(*CARD).agg(last_loaded().alias("card"))
     hit = F.when(F.col("card").isNotNull(), F.struct("length", "sim_no", "card.country"))
+    dropped = size - F.col("best.length")
     return (
         plan_spread(CARD, beginnings)
         .join(beginnings, cards, "left")
-        .groupBy(*feed_row)
+        .groupBy("market", "row_id", "feed_id")
         .agg(F.max(hit).alias("best"))
+        .where(dropped.isNull() | (dropped > 1))
         .select(
             "market",
             "row_id",
             F.col("feed_id").alias("sim_no"),
             F.col("best.sim_no").alias("matched_id"),
-            (F.length("feed_id") - F.col("best.length")).alias("dropped_chars"),
+            dropped.alias("dropped_chars"),
             category_or_unknown("best.country").alias("country"),
         )
     )

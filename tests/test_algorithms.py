@@ -72,6 +72,8 @@ def test_tree_roots(spark):
 def test_consecutive_runs_cross_block_edges(spark, block_size):
     rng = random.Random(3)
     rows = [(key, rng.randrange(-60, 60)) for key in "ab" for _ in range(230)]
+    rows += [("a", number) for number in (126, 127, 128, 191, 192, 193, 300, 301, 400, 401, 402)]
+    rows += [("b", number) for number in (-193, -192, -191, 127, 128, *range(250, 400))]
     expected = []
     for key in "ab":
         numbers = sorted({number for owner, number in rows if owner == key})

@@ -66,6 +66,18 @@ def test_a_repeated_task_deals_rows_the_same_way_in_any_order(spark):
     assert len({row[-1] for row in dealt}) == 8
 
 
+def test_rows_return_to_the_same_tasks_after_shuffle_output_is_lost(spark):
+    left = table(spark, "a", {("EU", "1"): 200, ("EU", "2"): 3}).distinct()
+    right = table(spark, "b", {("EU", "1"): 30, ("EU", "2"): 1})
+    with session_conf(spark, AS_IF_HUGE):
+        joined = plan_spread(ON, left, right).join(left, right, "left")
+        placed = joined.withColumn("task", F.spark_partition_id())
+        before = bag(placed)
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert bag(placed) == before
+
+
 def test_only_inner_and_left_joins_can_be_spread(spark):
     rows = table(spark, "a", {})
     with pytest.raises(ValueError, match="not full"):

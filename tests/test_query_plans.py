@@ -52,6 +52,11 @@ def test_the_fallback_lookup_shuffles_each_master_once(plan, rows_per_task):
     assert (count_nodes(text, "Exchange"), count_nodes(text, "ReusedExchange")) == (3, 1)
 
 
+def test_a_crosstab_shuffles_the_history_once(plan):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan(secondary.market_pivot_fixed), re.M)
+    assert sum("sim_no" in columns and "activation_date" in columns for columns in shuffled) == 1
+
+
 def test_the_sample_is_cut_down_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 25, Partial", plan(audit_sample))
 
