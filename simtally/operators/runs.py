@@ -69,7 +69,7 @@ def consecutive_runs(
 
 
 def value_versions(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, block_size: int = 1_000_000
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, block_size: int = 100_000
 ) -> DataFrame:
     """Per key, one row for each run of equal values, null being a value like any other.
 

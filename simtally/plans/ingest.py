@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from simtally.operators.frames import union_all
 from simtally.session import in_parallel
 from simtally.settings import MARKETS
-from simtally.sources.files import Folder, output_folder, replace_table
+from simtally.sources.files import Folder, is_stored_at, output_folder, replace_table
 from simtally.sources.tables import (
     HISTORIES,
     MASTERS,
@@ -75,6 +75,9 @@ def database_extract(
     """
     originals = Tables.open(spark, source).raws([*MASTERS, *HISTORIES])
     folder = output_folder(spark, output, "snapshot")
+    for name, table in originals.items():
+        if is_stored_at(table, table_path(folder, name)):
+            raise ValueError(f"The snapshot would overwrite its own source, {name} in {folder}")
 
     def copy(name: str) -> DataFrame:
         return _describe_copy(name, replace_table(originals[name], table_path(folder, name)))

@@ -55,6 +55,17 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_stored_at(table: DataFrame, path: str) -> bool:
+    """Whether a table is read from ``path``, so that overwriting it there would destroy it."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if len(files) == 0:
+        return False
+    file_system, location = _locate(spark, path)
+    first = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    target = file_system.makeQualified(location)
+    return f"{first.toString()}/".startswith(f"{target.toString()}/")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     file_system, location = _locate(spark, path)

@@ -7,6 +7,7 @@ judging files and all cleaning happen in Spark expressions; see ``workbooks``.
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -37,7 +38,7 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 # What a cut-off, encrypted or otherwise damaged file raises while it is read.
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError,
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, ElementTree.ParseError,
     EOFError, LookupError, OSError, RuntimeError, ValueError,
 )
 

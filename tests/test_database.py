@@ -11,7 +11,7 @@ from simtally.plans.ingest import database_extract
 from simtally.plans.primary import country_yoy, prior_year_scan
 from simtally.sources.database import Database
 from simtally.sources.tables import HISTORIES, MASTERS
-from tests.support import assert_matches_definition, bag, plan_text
+from tests.support import assert_matches_definition, bag, plan_text, write_tables
 
 URL = "jdbc:derby:memory:cards;create=true"
 NAMES = {name: f"ops_{name}" for name in MASTERS + HISTORIES}
@@ -91,6 +91,13 @@ def test_timestamps_from_before_the_gregorian_calendar(spark, originals):
     assert table.first()[1] == datetime(25, 3, 2, 10)
 
 
+def test_a_snapshot_refuses_to_overwrite_its_source(spark, tmp_path):
+    folder = write_tables(tmp_path / "my tables", eu_master=[("1", "Peru", "Retail")])
+    with pytest.raises(ValueError, match="its own source"):
+        database_extract(spark, folder, f"{folder}/../my tables/")
+    assert Tables.open(spark, folder).raw("eu_master").count() == 1
+
+
 def test_credentials_are_not_printed():
     # This password is made up for the test.
     assert "sesame" not in repr(Database("jdbc:x://host?password=sesame", {"password": "sesame"}))

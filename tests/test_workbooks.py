@@ -1,13 +1,15 @@
 """Reading uploads. The files, the broken ones too, are made up for the tests."""
 
+import random
 from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from simtally.plans.ingest import conform_columns, workbook_ingest
 from simtally.plans.publish import mtd_report_from_workbooks, mtd_report_publish
 from simtally.quality.feeds import duplicate_uploads
-from simtally.sources.xlsx import read_sheets
+from simtally.sources.xlsx import read_sheets, unpack
 from simtally.streaming.runner import StreamOptions
 from simtally.streaming.uploads import stream_workbook_ingest
 from tests.awkward import awkward_tables
@@ -53,6 +55,18 @@ def test_the_way_a_file_stores_cells_does_not_matter(shared, addresses):
     assert read_sheets(content, ["EU", "USA"]) == {"EU": {1: {1: "a", 3: "c"}, 3: {28: "far"}}}
 
 
+def test_no_damage_to_a_file_stops_the_task():
+    rng, damaged = random.Random(6), []
+    for _ in range(3000):
+        content = bytearray(GOOD)
+        for _ in range(rng.randint(1, 3)):
+            content[rng.randrange(len(content))] = rng.choice([0, 12, 14, 255, rng.randrange(256)])
+        damaged.append(bytes(content))
+    batch = pa.record_batch({"file_id": range(len(damaged)), "xlsx": damaged})
+    verdicts = pa.Table.from_batches(unpack([batch], ["EU", "USA", "THA"], with_rows=False))
+    assert len(damaged) == verdicts.num_rows > verdicts["headers"].null_count > 0
+
+
 def test_columns_are_found_by_heading(spark, tmp_path):
     rivals = {
         "THA": [["msisdn"]],
