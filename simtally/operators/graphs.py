@@ -1,4 +1,4 @@
-"""Group strings that are linked over any number of steps.
+"""Group values that are linked over any number of steps.
 
 Both algorithms take a number of passes that grows with the logarithm of the longest chain. Each
 pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
@@ -9,15 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simtally.operators.joins import plan_spread
+from simtally.operators.joins import look_up, plan_spread
 from simtally.sources.files import materialize
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left join to a table with one row per key. One large group makes its key a heavy one."""
-    return plan_spread([key], rows).join(rows, table, "left")
-
-
 def tree_roots(links: DataFrame) -> DataFrame:
     """For the ``(node, parent)`` links of a forest: each node's ``root`` and its ``steps`` to it.
 
@@ -31,7 +26,7 @@ def tree_roots(links: DataFrame) -> DataFrame:
         ancestors = pointers.select(
             F.col("node").alias("root"), F.struct("root", "steps", "settled").alias("onward")
         )
-        moved = _look_up(pointers.where(~F.col("settled")), ancestors, "root").select(
+        moved = look_up(pointers.where(~F.col("settled")), ancestors, "root", "left").select(
             "node",
             F.coalesce("onward.root", "root").alias("root"),
             (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),

@@ -186,6 +186,11 @@ def plan_spread(
     return Spread(on, grids, multiplies=any(row.right_rows > 1 for row in heaviest))
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be heavy, to a table with one or a few rows per key."""
+    return plan_spread([key], rows).join(rows, table, how)
+
+
 def _grid(left_rows: float, right_rows: float, cells: float) -> tuple[int, int]:
     """The grid of about ``cells`` cells that copies the fewest rows: its cells are square."""
     height = math.ceil(min(math.sqrt(cells * left_rows / right_rows), cells, left_rows))

@@ -50,7 +50,8 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects of ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -60,7 +61,7 @@ def is_stored_at(table: DataFrame, path: str) -> bool:
     spark, files = table.sparkSession, table._jdf.inputFiles()
     if len(files) == 0:
         return False
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     first = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
     target = file_system.makeQualified(location)
     return f"{first.toString()}/".startswith(f"{target.toString()}/")
@@ -68,7 +69,7 @@ def is_stored_at(table: DataFrame, path: str) -> bool:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -78,7 +79,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -95,5 +96,5 @@ def escape_glob(path: str) -> str:
 
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern."""
-    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
