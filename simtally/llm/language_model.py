@@ -77,7 +77,6 @@ def score_texts(
     shards = _SHARDS_PER_BLOCK * blocks.count()
 
     pair_counts = scratch.store(sum_by_key(blocks, _count_pairs, shards))
-    scratch.release()
     word_counts = scratch.store(sum_by_key(blocks, _count_words, shards, lambda _, n: n[0] > 0))
     train_tokens, known_words = grand_totals(word_counts, 2)
     dishes = scratch.store(
@@ -94,7 +93,8 @@ def score_texts(
         sweep = _Sweep(model, number, known_words, *grand_totals(totals, 3)[1:])
         kept.append((sweep, totals))
         # A sample's tables are drawn again from the totals before it, so one more sweep is kept.
-        scratch.release(*([kept.pop(0)[1]] if len(kept) > model.samples + 1 else []))
+        if len(kept) > model.samples + 1:
+            scratch.release(kept.pop(0)[1])
     scratch.release(dishes)
 
     inputs = {"word_counts": word_counts, "pair_counts": pair_counts}

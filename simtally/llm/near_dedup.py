@@ -81,7 +81,6 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
             partial(_list_shingles, similarity), "doc_id long, shingles array<long>"
         )
     )
-    scratch.release()
 
     search = _Search(similarity, scratch, suspects, sets)
     components = connected_components(search.links_to_pivots())

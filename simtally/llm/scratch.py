@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from simtally.sources.files import locate, output_folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """The intermediate tables of one run of an operator, in a new folder of their own.
@@ -23,15 +28,26 @@ class Scratch:
         """Compute ``rows`` now and return them as a stored table."""
         self._stored += 1
         path = f"{self.folder}/step-{self._stored}"
-        rows.write.parquet(path, compression="zstd")
+        with self._cleaning_up_shuffles():
+            rows.write.parquet(path, compression="zstd")
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table
 
     def release(self, *tables: DataFrame) -> None:
-        """Free the disk held by these tables, which :meth:`store` made, and by finished shuffles."""
+        """Free the disk held by these tables, which :meth:`store` made."""
         for table in tables:
             file_system, location = locate(self._spark, self._paths.pop(table))
             file_system.delete(location, True)
-        # Spark removes a shuffle's files only once the plan that made it has been collected.
-        self._spark._jvm.System.gc()
+
+    @contextmanager
+    def _cleaning_up_shuffles(self) -> Iterator[None]:
+        """Otherwise a step's shuffle files stay until a garbage collection happens to find them."""
+        conf = self._spark.conf
+        before = conf.get(_SHUFFLE_CLEANUP)
+        conf.set(_SHUFFLE_CLEANUP, True)
+        try:
+            yield
+        finally:
+            if before != "true":
+                conf.set(_SHUFFLE_CLEANUP, before)

@@ -151,7 +151,6 @@ def _search(
         return indexed(strings)
 
     strings = scratch.store(strings)
-    scratch.release()
     marked = look_up(strings, crowded, "anchor", "left")
     again = marked.where(F.isnotnull("count")).select(
         F.struct(*_SEGMENT).alias("owner"), "data", "copies"
