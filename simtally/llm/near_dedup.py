@@ -26,7 +26,7 @@ from simtally.llm.exact_dedup import kept_rows
 from simtally.llm.odd_sketches import Similarity
 from simtally.llm.scratch import Scratch
 from simtally.operators.graphs import connected_components
-from simtally.operators.joins import look_up, plan_spread
+from simtally.operators.joins import look_up, plan_spread, split_by
 
 # A block holds about this many shingles, and each document counts a thousand more than it has.
 _BLOCK_SHINGLES = 1_000_000
@@ -76,8 +76,9 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     )
     suspects = scratch.store(_sharing_a_bucket(distinct, scratch))
     scratch.release(signatures, equal_sets)
+    candidates, _ = split_by(texts, suspects, "doc_id")
     sets = scratch.store(
-        texts.join(suspects, "doc_id", "left_semi").mapInArrow(
+        candidates.join(suspects, "doc_id", "left_semi").mapInArrow(
             partial(_list_shingles, similarity), "doc_id long, shingles array<long>"
         )
     )
@@ -164,16 +165,22 @@ class _Search:
         if members.isEmpty():
             return None
 
-        # A large component keeps to blocks of its own, which then need not meet each other.
-        leads_crowd = ~F.col("outsider") & (F.col("leaders") >= _CROWD)
-        home = F.when(leads_crowd, F.col("component")).otherwise(F.col("bucket"))
+        # A large component keeps to blocks of its own, which then need not meet each other, and the
+        # documents around it share blocks, so that it is sent to few tiles.
+        home = F.xxhash64("leading", ~F.col("outsider") & (F.col("leaders") >= _CROWD))
         docs = self._in_blocks(
             members.groupBy("doc_id", "component")
-            .agg(F.max_by(home, F.struct("size", "bucket")).alias("home"))
+            .agg(
+                F.collect_set("bucket").alias("buckets"),
+                F.max_by(home, F.struct("size", "bucket")).alias("home"),
+            )
             .join(self.suspects.select("doc_id", "n_shingles", "sketch"), "doc_id")
         )
-        tiles = self._tiles(members.join(docs.select("doc_id", "block"), "doc_id"))
-        tiled = docs.join(tiles, "block").select("tile", "block", "doc_id", "component", "sketch")
+        tiled = (
+            docs.join(self._tiles(members.join(docs.select("doc_id", "block"), "doc_id")), "block")
+            .where(F.arrays_overlap("buckets", "tile_buckets"))
+            .select("tile", "block", "doc_id", "component", "sketch")
+        )
         screen = partial(_screen_tile, self.similarity.max_differing_bits)
         links = self._confirmed(_per_tile(tiled, screen, _REQUESTS))
         return None if links.isEmpty() else links
@@ -230,13 +237,17 @@ class _Search:
         return self.store(members.where(~crowded).unionByName(remaining))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """``tile, block``: a block with an outsider of a bucket meets each block of that bucket."""
+        """``tile, block, tile_buckets``: a block with an outsider meets each block of that bucket."""
         cells = self.store(members.groupBy("bucket", "block").agg(F.max("outsider").alias("open")))
         visitors = cells.where("open").select("bucket", F.col("block").alias("visitor"))
         hosts = cells.select("bucket", F.col("block").alias("host"))
         meetings = plan_spread(["bucket"], visitors, hosts).join(visitors, hosts)
         blocks = F.explode(F.array("visitor", "host")).alias("block")
-        return meetings.select(_tile_of("visitor", "host"), blocks).distinct()
+        return (
+            meetings.select(_tile_of("visitor", "host"), blocks, "bucket")
+            .groupBy("tile", "block")
+            .agg(F.collect_set("bucket").alias("tile_buckets"))
+        )
 
     def _confirmed(self, requests: DataFrame) -> DataFrame:
         confirm = partial(_confirm_tile, self.similarity)
