@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from simtally.functions.ids import drop_last_char, is_identified
 from simtally.functions.text import canonical_label, category_or_unknown, has_label
 from simtally.operators.frames import computed_once
-from simtally.operators.joins import narrow_to, plan_spread
+from simtally.operators.joins import can_narrow, narrow_to, plan_spread, summed, with_heavy_summed
+from simtally.session import together
+from simtally.sources.files import materialize
 
 # The columns that name a card, and those that name one activation within a market.
 CARD = ("market", "sim_no")
@@ -27,7 +29,8 @@ def pair_with(rows: DataFrame, table: DataFrame) -> DataFrame:
 
     Repeats on either side multiply, and a row without a partner stays once, with nulls.
     """
-    return plan_spread(["sim_no"], rows, table).join(rows, narrow_to(table, rows), "left")
+    spread = plan_spread(["sim_no"], rows, table)
+    return spread.join(rows, narrow_to(table, rows, spread.left_rows), "left")
 
 
 def pair_counts_with(
@@ -35,14 +38,28 @@ def pair_counts_with(
 ) -> DataFrame:
     """Like :func:`pair_with`, for rows that will only be counted.
 
-    Rows that agree in all but their ``counts`` columns are added up before the join, so an id
-    that was activated a billion times meets its partners once per date. Set ``selective`` to
-    false if ``rows`` touch most of ``table``.
+    Equal rows of a frequent id are added up on both sides, and ``counts`` are multiplied by the
+    number of equal partners. An id that was activated a billion times and is listed a million times
+    thus gives one row per date. Set ``selective`` to false if ``rows`` touch most of ``table``.
     """
-    keys = [name for name in rows.columns if name not in counts]
-    summed = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
-    candidates = narrow_to(table, rows) if selective else table
-    return plan_spread(["sim_no"], right=table).join(summed, candidates, "left")
+    if selective:
+        rows = materialize(summed(rows, counts))
+    else:
+        rows = with_heavy_summed(rows, "sim_no", counts)
+    pairs = rows.join(_counted_partners(table, rows if selective else None), "sim_no", "left")
+    return pairs.withColumns({name: _times_partners(name) for name in counts}).drop("partners")
+
+
+def _counted_partners(table: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """The rows that may have a wanted id, each standing for so many equal ``partners``."""
+    partners = table.withColumn("partners", F.lit(1))
+    if wanted is not None and can_narrow(table.sparkSession, wanted_rows := wanted.count()):
+        return summed(narrow_to(partners, wanted, wanted_rows), ["partners"])
+    return with_heavy_summed(partners, "sim_no", ["partners"])
+
+
+def _times_partners(count: str) -> Column:
+    return F.col(count).cast("long") * F.coalesce("partners", F.lit(1))
 
 
 def with_segment(rows: DataFrame, segment_label: str) -> DataFrame:
@@ -87,8 +104,8 @@ def look_up_both_forms(
     """
     short_id = drop_last_char("sim_no")
     asked = rows.select(*on).withColumn("sim_no", F.explode(F.array(F.col("sim_no"), short_id)))
-    spread = plan_spread(on, left=asked)
-    candidates = narrow_to(table, asked) if selective else table
+    spread = plan_spread(on, asked)
+    candidates = narrow_to(table, asked, spread.left_rows) if selective else table
     known = (
         spread.right(candidates.where(F.col("sim_no").isNotNull()))
         .groupBy(spread.join_keys())
@@ -125,8 +142,13 @@ def date_from_history(feed: DataFrame, master: DataFrame, history: DataFrame) ->
 
     A feed row that was never booked stays once, with ``booked`` and ``activation_date`` null.
     """
-    bookings = narrow_to(history, feed).withColumn("booked", F.lit(True))
-    return plan_spread(CARD, feed, history).join(resolve_countries(feed, master), bookings, "left")
+    spread, resolved = together(
+        feed.sparkSession,
+        lambda: plan_spread(CARD, feed, history),
+        lambda: resolve_countries(feed, master),
+    )
+    bookings = narrow_to(history, feed, spread.left_rows).withColumn("booked", F.lit(True))
+    return spread.join(resolved, bookings, "left")
 
 
 def count_dated_from_history(feed: DataFrame, master: DataFrame, history: DataFrame) -> DataFrame:
@@ -134,14 +156,15 @@ def count_dated_from_history(feed: DataFrame, master: DataFrame, history: DataFr
 
     The feed is reduced to one row per id, and each booking adds the number of its feed rows.
     """
-    cards = (
-        resolve_countries(feed.select(*CARD), master)
-        .groupBy(*CARD, "country")
-        .agg(F.count("*").alias("feed_rows"))
+    resolved, bookings = together(
+        feed.sparkSession,
+        lambda: resolve_countries(feed.select(*CARD), master),
+        lambda: _counted_partners(history, feed),
     )
     return (
-        plan_spread(CARD, right=history)
-        .join(cards, narrow_to(history, feed), "left")
+        resolved.groupBy(*CARD, "country")
+        .agg(F.count("*").alias("feed_rows"))
+        .join(bookings, list(CARD), "left")
         .groupBy("market", "activation_date", "country")
-        .agg(F.sum("feed_rows").alias("activations"))
+        .agg(F.sum(_times_partners("feed_rows")).alias("activations"))
     )

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.operators.frames import estimated_bytes, union_all
+from simtally.operators.frames import union_all
 from simtally.session import shuffle_partitions
 
 _CELL = "join_cell"
@@ -25,8 +25,6 @@ _CELL = "join_cell"
 _DEFAULTS = {
     # The most ids that are broadcast, as 8-byte hashes, to narrow the other side of a join.
     "broadcastIds": 4_000_000,
-    # Inputs of up to this many bytes fit one task, so they are not searched for heavy keys.
-    "smallInputBytes": 2 << 20,
     # The share of rows looked at to estimate how heavy each key is.
     "sampleFraction": 0.01,
     # A key is split if it would put more joined rows than this through one task.
@@ -35,6 +33,8 @@ _DEFAULTS = {
 # Keys beyond the heaviest thousand each hold under 0.1% of the work and are joined unsplit.
 _MAX_SPLIT_KEYS = 1000
 _CELLS_PER_PARTITION = 4
+# Rows that will only be counted are added up first if their key fills this share of a task.
+_SUMMED_SHARE = 0.01
 _NULL_KEY = ""
 _LEFT, _RIGHT = 0, 1
 
@@ -43,22 +43,30 @@ def _setting(spark: SparkSession, name: str) -> float:
     return float(spark.conf.get(f"spark.simtally.join.{name}", str(_DEFAULTS[name])))
 
 
-def split_by(table: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def can_narrow(spark: SparkSession, wanted_rows: int) -> bool:
+    """Whether so many keys are few enough to be broadcast."""
+    return wanted_rows <= _setting(spark, "broadcastIds")
+
+
+def split_by(
+    table: DataFrame, wanted: DataFrame, key: str, wanted_rows: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle: the rows of ``table`` whose key may be in ``wanted``, and the others.
 
     If ``wanted`` is counted to be small, its hashed keys are broadcast and filter the scan.
-    Otherwise every row is a candidate, and the shuffle that follows does the work.
+    Otherwise every row is a candidate, and the shuffle that follows does the work. Pass
+    ``wanted_rows`` if they have been counted already.
     """
-    if wanted.count() > _setting(table.sparkSession, "broadcastIds"):
+    if not can_narrow(table.sparkSession, wanted.count() if wanted_rows is None else wanted_rows):
         return table, table.where(F.lit(False))
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("wanted_hash")))
     same_hash = F.xxhash64(key) == F.col("wanted_hash")
     return table.join(hashes, same_hash, "left_semi"), table.join(hashes, same_hash, "left_anti")
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
+def narrow_to(table: DataFrame, wanted: DataFrame, wanted_rows: int | None = None) -> DataFrame:
     """The rows that may have a wanted id. A month's feed touches only a sliver of a master."""
-    return split_by(table, wanted, "sim_no")[0]
+    return split_by(table, wanted, "sim_no", wanted_rows)[0]
 
 
 def _key_text(columns: Sequence[str]) -> Column:
@@ -75,11 +83,13 @@ class Spread:
     grid row and is copied across it; each right row falls in one grid column and is copied down
     it. So every pair meets in exactly one cell, and the cell number joins the shuffle key. All
     other keys have the single cell 0. ``multiplies`` says that some heavy key has many right rows.
+    ``left_rows`` is the exact size of the left side that the spread was planned on.
     """
 
     on: Sequence[str]
     grids: Mapping[str, tuple[int, int]] = field(default_factory=dict)
     multiplies: bool = False
+    left_rows: int = 0
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """The ``inner`` or ``left`` join of the two tables.
@@ -145,45 +155,61 @@ class Spread:
 
 
 def plan_spread(
-    on: Sequence[str], left: DataFrame | None = None, right: DataFrame | None = None
+    on: Sequence[str],
+    left: DataFrame,
+    right: DataFrame | None = None,
+    task_share: float = 1.0,
 ) -> Spread:
-    """Estimate which keys would overload a task when ``left`` is joined to ``right``.
+    """Count ``left``, and estimate which keys would fill ``task_share`` of a task in the join.
 
-    Pass the plain scans that the join's inputs come from, and leave out a side that has been
-    reduced to a few rows per key.
+    This is one job. Pass the plain scans that the join's inputs come from, and leave out a right
+    side that has been reduced to a few rows per key.
     """
-    sides = [
-        rows.select(*on, F.lit(rows_are_left).alias("is_left"))
-        for rows, rows_are_left in ((left, True), (right, False))
+    spark, is_left, key = left.sparkSession, F.col("is_left"), F.col("key")
+    fraction = _setting(spark, "sampleFraction")
+    rows_per_task = max(_setting(spark, "rowsPerTask") * task_share, 1)
+    samples = [
+        rows.sample(fraction, seed=0).select(_key_text(on).alias("key"), F.lit(side).alias("is_left"))
+        for rows, side in ((left, True), (right, False))
         if rows is not None
     ]
-    spark = sides[0].sparkSession
-    size = sum(estimated_bytes(side.select(on[-1])) for side in sides)
-    if size <= _setting(spark, "smallInputBytes"):
-        return Spread(on)
-
-    fraction, rows_per_task = _setting(spark, "sampleFraction"), _setting(spark, "rowsPerTask")
-    is_left = F.col("is_left")
-    heaviest = (
-        union_all(side.sample(fraction, seed=0) for side in sides)
-        .select(_key_text(on).alias("key"), is_left)
-        .where(is_left | (F.col("key") != _NULL_KEY))
-        .groupBy("key")
+    # Rows without any column are counted from the files' footers. They make the group without a key.
+    groups = (
+        union_all([*samples, left.select()])
+        .where(key.isNull() | is_left | (key != _NULL_KEY))
+        .groupBy(key)
         .agg(
+            F.count("*").alias("rows"),
             F.greatest(F.count_if(is_left) / fraction, F.lit(1)).alias("left_rows"),
             F.greatest(F.count_if(~is_left) / fraction, F.lit(1)).alias("right_rows"),
         )
         .withColumn("pairs", F.col("left_rows") * F.col("right_rows"))
-        .where(F.col("pairs") > rows_per_task)
-        .orderBy(F.desc("pairs"), "key")
-        .take(_MAX_SPLIT_KEYS)
+        .where(key.isNull() | (F.col("pairs") > rows_per_task))
+        .orderBy(key.isNotNull(), F.desc("pairs"), key)
+        .take(_MAX_SPLIT_KEYS + 1)
     )
+    heaviest = [row for row in groups if row.key is not None]
     max_cells = _CELLS_PER_PARTITION * shuffle_partitions(spark)
     grids = {
         row.key: _grid(row.left_rows, row.right_rows, min(row.pairs / rows_per_task, max_cells))
         for row in heaviest
     }
-    return Spread(on, grids, multiplies=any(row.right_rows > 1 for row in heaviest))
+    left_rows = sum(row.rows for row in groups if row.key is None)
+    return Spread(on, grids, any(row.right_rows > 1 for row in heaviest), left_rows)
+
+
+def summed(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Add up the ``counts`` of the rows that agree in all other columns."""
+    keys = [name for name in rows.columns if name not in counts]
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def with_heavy_summed(rows: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
+    """:func:`summed` for frequent keys only. The rest would not shrink, and is spared a shuffle."""
+    spread = plan_spread([key], rows, task_share=_SUMMED_SHARE)
+    if not spread.grids:
+        return rows
+    return rows.where(~spread.is_heavy()).unionByName(summed(rows.where(spread.is_heavy()), counts))
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -73,4 +73,6 @@ def awkward_tables(seed=0):
         tables[f"{market}_history"] = history(as_time=market == "tha")
     sheets = [[(any_id(), date_text()) for _ in range(rows)] for rows in (40, 0, 5)]
     files = [feed_workbook(rows, usa=[any_id()], tha=[any_id(), any_id()]) for rows in sheets]
-    return tables | {"feed_workbooks": uploads(*files, files[0], files[2][:-30], b"")}
+    sent = uploads(*files, files[0], files[2][:-30], b"")
+    from_outlets = [(*file, outlet) for file, outlet in zip(sent, [1, 1, None, 2, 2, 3])]
+    return tables | {"feed_workbooks": sent, "outlet_workbooks": from_outlets}

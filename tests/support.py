@@ -16,6 +16,7 @@ _TEXT, _LONG, _TIME = pa.string(), pa.int64(), pa.timestamp("us")
 _FEED = {"row_id": _LONG, "iccid": _TEXT, "received_at": _TIME}
 _MASTER = {"load_seq": _LONG, "sim_no": _TEXT, "country": _TEXT}
 _HISTORY = {"sim_no": _TEXT, "activation_date": pa.date32()}
+_FILES = {"file_id": _LONG, "file_name": _TEXT, "received_at": _TIME, "xlsx": pa.binary()}
 SCHEMAS = {
     "eu_feed": {"row_id": _LONG, "iccid": _TEXT, "ga_date": _TEXT, "received_at": _TIME},
     "usa_feed": _FEED,
@@ -26,16 +27,14 @@ SCHEMAS = {
     "eu_history": _HISTORY,
     "usa_history": _HISTORY,
     "tha_history": {"sim_no": _TEXT, "activation_date": _TIME},
-    "feed_workbooks": {
-        "file_id": _LONG, "file_name": _TEXT, "received_at": _TIME, "xlsx": pa.binary(),
-    },
+    "feed_workbooks": _FILES,
+    "outlet_workbooks": _FILES | {"outlet_id": _LONG},
 }
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 # With these, small tables take the routes that huge ones do: nothing broadcast, heavy keys split.
 AS_IF_HUGE = {
     "spark.simtally.join.broadcastIds": "0",
-    "spark.simtally.join.smallInputBytes": "0",
     "spark.simtally.join.sampleFraction": "1",
     "spark.simtally.join.rowsPerTask": "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -95,6 +94,22 @@ def plan_text(rows):
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that is filled, after the block, with the plan of every query that ran inside it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).count()
+    before = newest()
+    yield plans
+    for number in range(before + 1, newest() + 1):
+        plans.append(store.execution(number).get().physicalPlanDescription())
+
+
 def _database(folder):
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from simtally.operators.enrichment import pair_counts_with
 from simtally.operators.joins import Spread, narrow_to, plan_spread
 from tests.support import AS_IF_HUGE, bag, session_conf
 
@@ -36,7 +37,7 @@ def test_a_spread_join_has_the_rows_of_a_plain_one(spark, how):
     right = table(spark, "b", {key: pair[1] for key, pair in sizes.items()})
     with session_conf(spark, AS_IF_HUGE | {"spark.simtally.join.rowsPerTask": "4"}):
         spread = plan_spread(ON, left, right)
-        assert len(spread.grids) == 7
+        assert (len(spread.grids), spread.left_rows) == (7, left.count())
         assert bag(spread.join(left, right, how)) == bag(left.join(right, ON, how))
 
 
@@ -91,3 +92,24 @@ def test_ids_are_broadcast_only_up_to_the_limit(spark):
         assert bag(narrow_to(master, wanted)) == bag(master.where("sim_no = '1'"))
     with session_conf(spark, {"spark.simtally.join.broadcastIds": "2"}):
         assert narrow_to(master, wanted) is master
+
+
+def test_a_heavy_id_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(1_000_000).select(F.lit("1").alias("sim_no")).write.parquet(str(tmp_path / "ids"))
+    assert plan_spread(["sim_no"], spark.read.parquet(str(tmp_path / "ids"))).grids
+
+
+@pytest.mark.parametrize("selective, broadcast_ids", [(False, 0), (True, 0), (True, 10**6)])
+def test_equal_master_rows_change_the_weights_but_not_the_joined_rows(spark, selective, broadcast_ids):
+    history = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, '0', string(id)) AS sim_no", "id % 800 AS day", "1 AS activations"
+    )
+
+    def joined(copies):
+        master = spark.range(1 - copies, 30_000).selectExpr("string(greatest(id, 0)) AS sim_no")
+        pairs = pair_counts_with(history, master, ["activations"], selective)
+        return pairs.agg(F.count("*"), F.sum("activations")).first()
+
+    with session_conf(spark, {"spark.simtally.join.broadcastIds": str(broadcast_ids)}):
+        assert joined(1) == (20_800, 30_000)
+        assert joined(20_000) == (20_800, 20_000 + 10_000 * 20_000)

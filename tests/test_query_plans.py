@@ -1,15 +1,18 @@
 """The shapes of plan that the jobs depend on at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from simtally import Tables
 from simtally.history.cube import activation_cube
 from simtally.history.estimates import approx_master_coverage
+from simtally.history.facts import primary_history_pairs
 from simtally.models.sampling import audit_sample
 from simtally.plans import cleaning, primary, secondary
 from simtally.quality.identity import unmatched_id_suggestions
-from tests.support import AS_IF_HUGE, plan_text, session_conf
+from tests.support import AS_IF_HUGE, executed_plans, plan_text, session_conf
 
 
 @pytest.fixture
@@ -25,13 +28,36 @@ def count_nodes(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_last_years_range_reaches_the_scan(plan):
+def test_last_years_range_reaches_the_scan(spark, plan):
     pushed = "GreaterThanOrEqual(activation_date,2024-03-01), LessThan(activation_date,2024-03-10)"
-    assert pushed in plan(primary.country_yoy)
+    with session_conf(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with executed_plans(spark) as plans:
+            plan(primary.country_yoy)
+    assert [pushed in text for text in plans if "eu_history" in text] == [True]
 
 
 def test_both_years_share_one_pass_over_the_master(plan):
-    assert plan(primary.country_yoy).count("eu_master.parquet") == 1
+    no_heavy_ids = {"spark.simtally.join.rowsPerTask": "1e9"}
+    assert plan(primary.country_yoy, **no_heavy_ids).count("eu_master.parquet") == 1
+    assert count_nodes(plan(primary.country_yoy), "SortMergeJoin") == 1
+
+
+@pytest.mark.parametrize("broadcast_ids, master_scans", [("1000000", 1), ("0", 2)])
+def test_the_country_comparison_scans_each_table_at_most_twice(
+    spark, data_dir, broadcast_ids, master_scans
+):
+    conf = {"spark.simtally.join.broadcastIds": broadcast_ids, "spark.sql.adaptive.enabled": "false"}
+    with session_conf(spark, conf), executed_plans(spark) as plans:
+        primary.country_yoy(spark, data_dir / "sf0.001").collect()
+    scans = re.findall(r"Location: .*/(\w+)\.parquet]\n(?:Pushed.*\n)?ReadSchema: struct<\w", "".join(plans))
+    assert Counter(scans) == {"eu_feed": 2, "eu_history": 1, "eu_master": master_scans}
+
+
+def test_the_facts_join_shuffles_each_table_once_and_sums_only_heavy_ids_before(plan):
+    text = plan(lambda spark, folder: primary_history_pairs(Tables.open(spark, folder)))
+    keys = [re.sub(r"#\d+|, 8", "", found) for found in re.findall(r"hashpartitioning\((.*?)\)", text)]
+    assert Counter(keys) == {"sim_no": 2, "sim_no, activation_date": 1, "sim_no, country, group_name": 1}
+    assert count_nodes(text, "Union") == 2
 
 
 def test_scans_read_only_the_columns_needed(plan):
@@ -53,8 +79,11 @@ def test_the_fallback_lookup_shuffles_each_master_once(plan, rows_per_task):
 
 
 def test_a_crosstab_shuffles_the_history_once(plan):
-    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan(secondary.market_pivot_fixed), re.M)
-    assert sum("sim_no" in columns and "activation_date" in columns for columns in shuffled) == 1
+    text = plan(secondary.market_pivot_fixed)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput(.*)", text, re.M)
+    of_history = [columns for columns in shuffled if "sim_no" in columns and "activation_date" in columns]
+    # The other shuffle holds only the partial sums of the heavy ids.
+    assert sorted("sum#" in columns for columns in of_history) == [False, True]
 
 
 def test_the_sample_is_cut_down_before_the_shuffle(plan):
