@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from simtally.functions.dates import month_start
 from simtally.functions.text import category_or_unknown
 from simtally.operators.enrichment import resolve_countries
+from simtally.operators.joins import split_by, summed
 from simtally.plans.primary import count_with_master
 from simtally.settings import EU, SECONDARY_MARKETS
+from simtally.sources.batch_tables import BatchTable
 from simtally.sources.files import Folder, materialize, output_folder, replace_table
 from simtally.sources.tables import HISTORIES, MASTERS, Source, Tables
 
@@ -52,22 +54,45 @@ def activation_facts(tables: Tables) -> DataFrame:
     return facts.withColumn("month_start", month_start("activation_date"))
 
 
-def with_stored_facts(tables: Tables, folder: Folder) -> Tables:
-    """The same tables, with the facts that :func:`history_facts_build` wrote to ``folder``."""
-    stored = tables.spark.read.schema(_STORED_SCHEMA).parquet(f"{os.fspath(folder)}/facts")
-    return Tables(tables.spark, tables.raw, tables.settings, stored)
+def fact_changes(spark: SparkSession, folder: Folder) -> BatchTable:
+    """The rows that refreshes have added to the facts in ``folder``; negative ones take facts back.
 
+    They lie inside the facts' own folder, so building the facts again starts afresh.
+    """
+    path = f"{os.fspath(folder)}/facts/_changes"
+    return BatchTable(spark, path, f"{_STORED_SCHEMA}, change string")
 
-def daily_series(tables: Tables) -> DataFrame:
-    """Facts per market, country and date, each row with its market's ``latest_date``.
 
-    Days without facts have no row. The size follows the calendar, not the histories.
-    """
-    daily = materialize(
+def stored_facts(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The facts that :func:`history_facts_build` wrote to ``folder``, with all later changes."""
+    built = spark.read.schema(_STORED_SCHEMA).parquet(f"{os.fspath(folder)}/facts")
+    log = fact_changes(spark, folder)
+    if not log.batches():
+        return built
+    changes, activations = log.read().drop("change"), F.col("activations")
+    restated, others = split_by(built.unionByName(changes), changes.where(activations < 0), "sim_no")
+    return others.unionByName(summed(restated, ["activations"]).where(activations > 0))
+
+
+def with_stored_facts(tables: Tables, folder: Folder) -> Tables:
+    """The same tables, with the facts that are stored in ``folder``."""
+    tables = tables.replacing({})
+    tables.facts = stored_facts(tables.spark, folder)
+    return tables
+
+
+def daily_counts(tables: Tables) -> DataFrame:
+    """Facts per market, country and date. The size follows the calendar, not the histories."""
+    return materialize(
         activation_facts(tables)
         .groupBy(*SERIES, "activation_date")
         .agg(F.sum("activations").alias("activations"))
     )
+
+
+def daily_series(tables: Tables) -> DataFrame:
+    """The :func:`daily_counts`, each row with its market's ``latest_date``."""
+    daily = daily_counts(tables)
     one_per_market = daily.groupBy("market").agg(F.max("activation_date").alias("latest_date"))
     return daily.join(F.broadcast(one_per_market), "market")
 
