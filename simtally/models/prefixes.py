@@ -16,8 +16,6 @@ from simtally.sources.files import materialize
 _PREFIX_LENGTHS = (0, 7, 8, 9, 16)
 # What a shorter beginning says weighs as much as this many cards under the next longer one.
 _PRIOR_CARDS = 2.0
-# Labels that rank below this under a beginning count as unseen there.
-_LABELS_PER_PREFIX = 4
 
 
 def _prefixes(sim_no: str) -> Column:
@@ -34,7 +32,7 @@ def _count_labels(training: DataFrame) -> DataFrame:
         .groupBy("prefix", "label")
         .agg(F.sum("count").alias("cards"))
         .groupBy("prefix")
-        .agg(F.sum("cards").alias("cards"), F.slice(ranked, 1, _LABELS_PER_PREFIX).alias("top"))
+        .agg(F.sum("cards").alias("cards"), ranked.alias("ranked"))
     )
 
 
@@ -47,7 +45,7 @@ def with_evidence(cards: DataFrame) -> DataFrame:
     cards = materialize(cards)
     model = _count_labels(cards.where(~F.col("is_target") & F.col("label").isNotNull()))
     asked = cards.where("is_target").select("sim_no", "label", _prefixes("sim_no"))
-    level = F.when(F.col("cards") > 0, F.struct(F.length("prefix"), "cards", "top"))
+    level = F.when(F.col("cards") > 0, F.struct(F.length("prefix"), "cards", "ranked"))
     return (
         plan_spread(["prefix"], asked)
         .join(asked, model, "left")
@@ -60,7 +58,7 @@ def probability_of(label: Column, prior: float = 0.0) -> Column:
     """The probability of ``label`` given the ``evidence``, or ``prior`` if there is none."""
 
     def refine(belief: Column, level: Column) -> Column:
-        seen = F.map_from_arrays(level["top"]["label"], level["top"]["cards"])[label]
+        seen = F.map_from_arrays(level["ranked"]["label"], level["ranked"]["cards"])[label]
         in_favour = F.coalesce(seen, F.lit(0)) + belief * _PRIOR_CARDS
         return in_favour / (level["cards"] + _PRIOR_CARDS)
 
@@ -71,7 +69,7 @@ def likeliest_label() -> Column:
     """The ``(probability, label)`` that the ``evidence`` favours, or null if there is none."""
 
     def leader(level: Column) -> Column:
-        label = level["top"][0]["label"]
+        label = level["ranked"][0]["label"]
         return F.struct(probability_of(label).alias("probability"), label.alias("label"))
 
     return F.array_max(F.transform("evidence", leader))

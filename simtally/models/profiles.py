@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,37 @@ from simtally.sources.tables import Source, Tables
 SHARES = [f"{day}_share" for day in ("mon", "tue", "wed", "thu", "fri", "sat", "sun")]
 # K-means picks its starting points by partition and position, so both are pinned.
 _PARTITIONS = 4
-_SEEDS = range(20)
 
+Centres = list[list[float]]
 
-def _fit(profiles: DataFrame, clusters: int) -> KMeansModel:
-    """Run k-means until no centre moves, from the first seed that leaves no cluster empty."""
-    for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, tol=1e-12, maxIter=1000).fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+
+def _with_nearest(profiles: DataFrame, centres: Centres) -> DataFrame:
+    distances = [
+        F.struct(
+            F.sqrt(sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre))).alias("distance"),
+            F.lit(number).alias("number"),
+        )
+        for number, centre in enumerate(centres, start=1)
+    ]
+    nearest = F.array_min(F.array(distances))
+    return profiles.withColumns({"cluster_no": nearest.number, "centre_distance": nearest.distance})
+
+
+def settle_clusters(profiles: DataFrame, centres: Centres, clusters: int) -> DataFrame:
+    """Assign profiles to the nearest of ``clusters`` centres, each the mean of its profiles.
+
+    K-means can leave a cluster empty. The profile furthest from its centre then founds it anew.
+    """
+    while True:
+        assigned = _with_nearest(profiles, centres)
+        means = assigned.groupBy("cluster_no").agg(*(F.round(F.avg(name), 12) for name in SHARES))
+        moved = [list(row[1:]) for row in sorted(means.take(clusters))]
+        if len(moved) < clusters:
+            furthest = assigned.orderBy(F.desc("centre_distance"), *SHARES).select(*SHARES)
+            moved.append(list(furthest.first()))
+        elif np.shape(moved) == np.shape(centres) and np.allclose(moved, centres, 0, 1e-9):
+            return assigned
+        centres = moved
 
 
 def country_profile_clusters(
@@ -54,11 +76,5 @@ def country_profile_clusters(
 
     in_fixed_order = profiles.repartition(_PARTITIONS, *SERIES).sortWithinPartitions(*SERIES)
     points = in_fixed_order.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = _fit(points, clusters)
-    centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("prediction")]
-    squares = sum((F.col(name) - centre[number]) ** 2 for number, name in enumerate(SHARES))
-    return model.transform(points).select(
-        *profiles.columns,
-        (F.col("prediction") + 1).alias("cluster_no"),
-        F.sqrt(squares).alias("centre_distance"),
-    )
+    model = KMeans(k=clusters, seed=0, tol=1e-12, maxIter=1000).fit(points)
+    return settle_clusters(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters)

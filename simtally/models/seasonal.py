@@ -11,9 +11,14 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-LOOKBACK_DAYS = 730
 _YEAR = 365.25
 _HALF_LIFE_DAYS = 270
+# Every recorded day keeps some weight, and the trend levels off this far from the present.
+_LEAST_WEIGHT, _TREND_YEARS = 1e-12, 10
+# When a whole market is silent for longer than this, it is not out of order but unrecorded.
+_LONGEST_OUTAGE = 28
+# At either end of a stretch, days with less than this share of the usual volume are stray dates.
+_STRAY_SHARE = 0.05
 # A day further from its usual level than this many standard deviations is an outlier.
 _OUTLIER_LIMIT = 2.5
 # Besides Poisson noise, days vary by about this share, however large the counts.
@@ -42,19 +47,46 @@ class Shift(NamedTuple):
         return np.log(self.level_after / self.level_before)
 
 
-def on_calendar(days: np.ndarray, counts: np.ndarray, first: int, last: int) -> np.ndarray:
-    """The counts of every day from ``first`` to ``last``, 0 where there are none."""
-    inside = (days >= first) & (days <= last)
-    return np.bincount(days[inside] - first, counts[inside], minlength=last - first + 1)
+class Series(NamedTuple):
+    """The days that have activations, rising and numbered from 1970, and their counts."""
+
+    days: np.ndarray
+    counts: np.ndarray
+
+    def between(self, first: int, last: int) -> np.ndarray:
+        """The counts of every day from ``first`` to ``last``, 0 where there are none."""
+        inside = (self.days >= first) & (self.days <= last)
+        return np.bincount(self.days[inside] - first, self.counts[inside], last - first + 1)
+
+    def without_stray_ends(self, first: int, last: int) -> tuple[int, int]:
+        """Narrow a stretch to the days between which its volume lies."""
+        totals = self.between(first, last)
+        busy = np.flatnonzero(totals >= _STRAY_SHARE * np.median(totals[totals > 0]))
+        return first + busy[0], first + busy[-1]
+
+    def forecast(self, market: Series, today: int, horizon: int) -> np.ndarray:
+        """The expected counts after ``today``, from all days until then that the market recorded."""
+        stretches = recorded_stretches(np.append(market.days[market.days < today], today))
+        days = np.concatenate([np.arange(first, last + 1) for first, last in stretches])
+        past = np.concatenate([self.between(*stretch) for stretch in stretches])
+        return forecast(past, horizon, days - today - 1)
+
+
+def recorded_stretches(active_days: np.ndarray) -> list[tuple[int, int]]:
+    """The first and last day of each stretch in which a market with these active days was recorded."""
+    days = np.unique(active_days)
+    parts = np.split(days, np.flatnonzero(np.diff(days) > _LONGEST_OUTAGE) + 1)
+    return [(part[0], part[-1]) for part in parts]
 
 
 def _features(days: np.ndarray, *steps: int) -> np.ndarray:
     """The level, one column per change of level, and then trend, season and weekdays."""
     years = days / _YEAR
+    trend = np.clip(years, -_TREND_YEARS, _TREND_YEARS)
     levels = [np.ones_like(years), *(days >= days[step] for step in steps)]
     # The half-yearly wave is scaled down, so that the penalty holds it more tightly.
     season = [wave(2 * np.pi * k * years) / k**2 for k in (1, 2) for wave in (np.sin, np.cos)]
-    return np.column_stack([*levels, years, *season, np.eye(7)[days % 7]])
+    return np.column_stack([*levels, trend, *season, np.eye(7)[days % 7]])
 
 
 def _fit(features: np.ndarray, counts: np.ndarray, weights: np.ndarray, steps: int = 0):
@@ -82,18 +114,29 @@ def _tolerance(expected: np.ndarray) -> np.ndarray:
     return _OUTLIER_LIMIT * np.sqrt(1 + expected + (_DAILY_NOISE * expected) ** 2)
 
 
-def forecast(past: np.ndarray, horizon: int) -> np.ndarray:
+def _since_launch(counts: np.ndarray, ago: np.ndarray) -> np.ndarray:
+    """Which days to learn from. The quiet ones before a launch say nothing about the level after it."""
+    usable = np.cumsum(counts) > 0
+    for stretch in np.split(np.arange(len(ago)), np.flatnonzero(np.diff(ago) > 1) + 1):
+        if (own := counts[stretch]).any():
+            # For a series of only a few activations the quiet days before them are evidence, though.
+            launch = np.flatnonzero(own)[0] - int(_YEAR / own.sum())
+            usable[stretch] = np.arange(len(own)) >= launch
+    return usable
+
+
+def forecast(past: np.ndarray, horizon: int, ago: np.ndarray | None = None) -> np.ndarray:
     """The expected counts of the ``horizon`` days after ``past``.
 
-    Recent days weigh more. Promotions, batch activations and outages weigh less.
+    ``ago`` numbers the past days, the last being -1, if some between them were not recorded. Every
+    activation counts, recent ones more. Promotions, batch activations and outages weigh less.
     """
     if horizon == 0 or not past.any():
         return np.zeros(horizon)
-    # The days before a launch say nothing about the level after it. For a series of only a few
-    # activations the quiet days before the first one are evidence, though.
-    counts = past[max(0, np.flatnonzero(past)[0] - int(_YEAR / past.sum())):]
-    ago = np.arange(-len(counts), 0)
-    features, recency = _features(ago), 0.5 ** (-ago / _HALF_LIFE_DAYS)
+    ago = np.arange(-len(past), 0) if ago is None else ago
+    usable = _since_launch(past, ago)
+    counts, features = past[usable], _features(ago[usable])
+    recency = np.maximum(0.5 ** (-ago[usable] / _HALF_LIFE_DAYS), _LEAST_WEIGHT)
     expected = np.exp(features @ _fit(features, counts, recency)[0])
     robust = recency / np.maximum(1, np.abs(counts - expected) / _tolerance(expected))
     return np.exp(_features(np.arange(horizon)) @ _fit(features, counts, robust)[0])

@@ -6,60 +6,61 @@ longer than the calendar, and is fitted on its own in whichever task it is dealt
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.history.facts import SERIES, daily_series
+from simtally.history.facts import SERIES, daily_counts
 from simtally.models import seasonal
+from simtally.models.seasonal import Series
 from simtally.sources.tables import Source, Tables
 
 # Send the arithmetic along with the tasks, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(seasonal)
 
-# A market without any activation for longer than this was not being recorded yet.
-_MAX_SILENT_DAYS = 365
 
-Fit = Callable[[np.ndarray, np.ndarray, pd.Series], Iterable[tuple]]
+def _per_series(
+    tables: Tables, fit: Callable[[Series, Series], Iterable[tuple]], result: str
+) -> DataFrame:
+    """Call ``fit`` with each country's series and that of its whole market."""
+    daily = daily_counts(tables).withColumn("day", F.unix_date("activation_date"))
 
+    def as_arrays(name: str, *keys: str) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct("day", "activations")))
+        totals = daily.groupBy(*keys, "day").agg(F.sum("activations").alias("activations"))
+        return totals.groupBy(*keys).agg(F.array(entries.day, entries.activations).alias(name))
 
-def _per_series(daily: DataFrame, fit: Fit, result: str) -> DataFrame:
-    """Call ``fit(days, counts, any row)`` for each series. Days are numbered from 1970."""
-
-    def apply(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        rows = fit(series["day"].to_numpy(), series["activations"].to_numpy(), series.iloc[0])
-        return pd.DataFrame([(*key, *row) for row in rows])
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                if fitted := list(fit(Series(*row.own), Series(*row.whole))):
+                    yield pd.DataFrame([(row.market, row.country, *values) for values in fitted])
 
     # Fitting is slow for the few bytes involved, so name the number of tasks.
-    tasks = daily.sparkSession.sparkContext.defaultParallelism
     return (
-        daily.withColumn("day", F.unix_date("activation_date"))
-        .withColumn("latest_day", F.unix_date("latest_date"))
-        .drop("activation_date", "latest_date")
-        .repartition(tasks, *SERIES)
-        .groupBy(*SERIES)
-        .applyInPandas(apply, f"market string, country string, {result}")
+        as_arrays("own", *SERIES)
+        .repartition(tables.spark.sparkContext.defaultParallelism, *SERIES)
+        .join(F.broadcast(as_arrays("whole", "market")), "market")
+        .mapInPandas(apply, f"market string, country string, {result}")
     )
 
 
 def daily_volume_forecast(spark: SparkSession, source: Source, horizon: int = 28) -> DataFrame:
     """Forecast each country's last ``horizon`` days from the days before, beside what happened."""
 
-    def fit(days: np.ndarray, counts: np.ndarray, market: pd.Series) -> Iterable[tuple]:
-        start = market.latest_day - horizon + 1
-        if days.min() >= start:
+    def fit(own: Series, market: Series) -> Iterable[tuple]:
+        start = market.days[-1] - horizon + 1
+        if own.days[0] >= start:
             return []
-        past = seasonal.on_calendar(days, counts, start - seasonal.LOOKBACK_DAYS, start - 1)
-        actual = seasonal.on_calendar(days, counts, start, market.latest_day).astype("int64")
-        return zip(range(start, start + horizon), actual, seasonal.forecast(past, horizon))
+        actual = own.between(start, market.days[-1]).astype("int64")
+        return zip(range(start, start + horizon), actual, own.forecast(market, start - 1, horizon))
 
-    daily = daily_series(Tables.open(spark, source))
     result = "forecast_date int, actual_count bigint, predicted_count double"
-    forecasts = _per_series(daily, fit, result)
+    forecasts = _per_series(Tables.open(spark, source), fit, result)
     return forecasts.withColumn("forecast_date", F.date_from_unix_date("forecast_date"))
 
 
@@ -70,21 +71,18 @@ def month_end_projection(spark: SparkSession, source: Source, test_months: int =
     ``actual_count`` shows how far the projection can be trusted.
     """
 
-    def fit(days: np.ndarray, counts: np.ndarray, market: pd.Series) -> Iterable[tuple]:
-        latest_month = np.datetime64(int(market.latest_day), "D").astype("datetime64[M]")
+    def fit(own: Series, market: Series) -> Iterable[tuple]:
+        latest_month = np.datetime64(int(market.days[-1]), "D").astype("datetime64[M]")
         starts = (latest_month + np.arange(-test_months, 2)).astype("datetime64[D]").astype(int)
-        days_in = market.latest_day - starts[-2]
+        days_in = market.days[-1] - starts[-2]
         for start, end in zip(starts[:-1], starts[1:] - 1):
             cutoff = min(start + days_in, end)
-            so_far = counts[(days >= start) & (days <= cutoff)].sum()
-            if so_far:
-                past = seasonal.on_calendar(days, counts, cutoff - seasonal.LOOKBACK_DAYS, cutoff)
-                whole = counts[(days >= start) & (days <= end)].sum()
-                projected = so_far + seasonal.forecast(past, end - cutoff).sum()
-                yield start, so_far, whole, projected, start < starts[-2]
+            if so_far := int(own.between(start, cutoff).sum()):
+                projected = so_far + own.forecast(market, cutoff, end - cutoff).sum()
+                yield start, so_far, int(own.between(start, end).sum()), projected, start < starts[-2]
 
     result = "start int, mtd_count bigint, whole bigint, projected_count double, is_past boolean"
-    return _per_series(daily_series(Tables.open(spark, source)), fit, result).select(
+    return _per_series(Tables.open(spark, source), fit, result).select(
         *SERIES,
         F.date_from_unix_date("start").alias("month_start"),
         "mtd_count",
@@ -97,26 +95,17 @@ def volume_level_shifts(spark: SparkSession, source: Source, min_ratio: float =
     """The dates on which a country's level changed for good: a launch, withdrawal, rise or fall.
 
     Levels are activations per day, and ``score`` is the evidence in standard deviations. A shift
-    is reported once twelve weeks have confirmed it. The start of a market's records is no launch,
-    even if a few placeholder dates lie decades before it.
+    is reported once twelve weeks have confirmed it. Every stretch in which the market was recorded
+    is searched on its own, so the start of the records is no launch and their end no withdrawal,
+    whatever placeholder or mistyped dates lie before or after them.
     """
 
-    def fit(days: np.ndarray, counts: np.ndarray, market: pd.Series) -> Iterable[tuple]:
-        series = seasonal.on_calendar(days, counts, market.first_day, market.latest_day)
-        for day, *figures in seasonal.level_shifts(series, min_ratio):
-            yield market.first_day + day, *figures
-
-    daily = daily_series(Tables.open(spark, source))
-    day = F.col("day")
-    silence = day - F.lag(day).over(Window.partitionBy("market").orderBy(day))
-    one_per_market = (
-        daily.select("market", F.unix_date("activation_date").alias("day"))
-        .distinct()
-        .withColumn("continues", silence <= _MAX_SILENT_DAYS)
-        .where(~F.col("continues").eqNullSafe(True))
-        .groupBy("market")
-        .agg(F.max(day).alias("first_day"))
-    )
+    def fit(own: Series, market: Series) -> Iterable[tuple]:
+        for stretch in seasonal.recorded_stretches(market.days):
+            first, last = market.without_stray_ends(*stretch)
+            for day, *figures in seasonal.level_shifts(own.between(first, last), min_ratio):
+                yield first + day, *figures
+
     result = "day int, level_before double, level_after double, score double"
     before, after = F.col("level_before"), F.col("level_after")
     kind = (
@@ -125,9 +114,9 @@ def volume_level_shifts(spark: SparkSession, source: Source, min_ratio: float =
         .when(after > before, "rise")
         .otherwise("fall")
     )
-    return _per_series(daily.join(F.broadcast(one_per_market), "market"), fit, result).select(
+    return _per_series(Tables.open(spark, source), fit, result).select(
         *SERIES,
-        F.date_from_unix_date(day).alias("shift_date"),
+        F.date_from_unix_date("day").alias("shift_date"),
         kind.alias("kind"),
         before,
         after,

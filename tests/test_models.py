@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from simtally import Tables
-from simtally.history.facts import activation_facts
+from simtally.history.facts import activation_facts, daily_counts
 from simtally.models import predictions, seasonal, volumes
-from simtally.models.profiles import SHARES, country_profile_clusters
+from simtally.models.profiles import SHARES, country_profile_clusters, settle_clusters
 from simtally.models.sampling import audit_sample
 from simtally.sources.files import materialize
 from tests.support import bag, session_conf, sql_rows
@@ -107,6 +107,17 @@ def test_a_card_is_not_scored_by_its_own_label(spark):
     assert (scores("TLSVCAS"), scores("Retail")) == ((True, 0.5), (False, 0.5))
 
 
+def test_a_country_that_is_rare_under_a_prefix_keeps_its_count(spark):
+    common = [(f"{number}{copy}", name, "") for number, name in enumerate("ABCDE", 1) for copy in "1234"]
+    master = [*common, *((f"8900000{copy}", "Rare", "") for copy in "123")]
+    tables = {
+        "eu_feed": spark.createDataFrame([("89000009", "")], ["iccid", "ga_date"]),
+        "eu_master": spark.createDataFrame(master, ["sim_no", "country", "group_name"]),
+    }
+    guess = predictions.country_imputation(spark, tables).first()
+    assert guess[2:] == ("Rare", pytest.approx((3 + 2 * 3 / 25) / 5))
+
+
 def test_reactivation_propensity(spark, folder, sample):
     cards = sql_rows(folder, """
         WITH dated AS (
@@ -230,6 +241,40 @@ def test_level_shifts_are_dated_and_named(spark):
     ]
 
 
+def test_stray_dates_change_no_level_shift(spark, data_dir):
+    daily = daily_counts(Tables.open(spark, data_dir / "sf0.1"))
+    shifts = bag(volumes.volume_level_shifts(spark, only(daily)))
+    assert len(shifts) == 6
+    for day in (date(1970, 1, 1), date(2025, 4, 3), date(2025, 12, 3), date(2052, 3, 1)):
+        stray = spark.createDataFrame([("EU", "Peru", day, 1)], daily.schema)
+        assert bag(volumes.volume_level_shifts(spark, only(daily.union(stray)))) == shifts
+
+
+def facts_of(spark, *stretches):
+    rows = [
+        ("EU", "Peru", start + timedelta(days=day), int(count))
+        for start, counts in stretches
+        for day, count in enumerate(counts)
+    ]
+    return only(spark.createDataFrame(rows, ["market", "country", "activation_date", "activations"]))
+
+
+def test_every_recorded_stretch_is_searched_for_shifts(spark):
+    starts, counts = (date(2015, 1, 1), date(2022, 1, 1)), simulated(1 + 2 * (DAYS >= 400))
+    found = volumes.volume_level_shifts(spark, facts_of(spark, *((start, counts) for start in starts)))
+    assert bag(found.select("shift_date")) == bag((start + timedelta(days=400),) for start in starts)
+
+
+def test_facts_of_any_age_reach_the_forecast_and_unrecorded_years_do_not(spark):
+    def forecast(*earlier):
+        facts = facts_of(spark, (date(2022, 1, 1), [100] * 1100), *earlier)
+        return volumes.daily_volume_forecast(spark, facts).agg(F.avg("predicted_count")).first()[0]
+
+    assert forecast() == pytest.approx(100, rel=1e-4)
+    assert forecast((date(2022, 1, 1), [100] * 200)) < 99
+    assert forecast((date(2020, 1, 1), [100] * 30), (date(1970, 1, 1), [3])) == pytest.approx(100, rel=1e-4)
+
+
 @pytest.mark.parametrize(
     "past",
     [
@@ -271,6 +316,14 @@ def test_fewer_profiles_than_clusters(spark):
     assert a.cluster_no == b.cluster_no == 3 - c.cluster_no
 
 
+def test_a_cluster_that_k_means_left_empty_is_founded_anew(spark):
+    shares = [(monday, 1 - monday, 0.0, 0.0, 0.0, 0.0, 0.0) for monday in (0.0, 0.1, 0.5, 0.9, 1.0)]
+    useless = [[0.5] * 7, [9.0] * 7, [9.0] * 7]
+    rows = sorted(settle_clusters(spark.createDataFrame(shares, SHARES), useless, 3).collect())
+    assert {row.cluster_no for row in rows} == {1, 2, 3}
+    assert [row.centre_distance**2 for row in rows] == pytest.approx([0.005, 0.005, 0, 0.005, 0.005])
+
+
 def test_the_audit_sample_is_fair_and_repeatable(spark, folder):
     strata = defaultdict(list)
     lookups = "SELECT market, match_kind, row_id, sim_no, country FROM resolved_feeds"
