@@ -6,47 +6,45 @@ JVM's calendar. Run the JVMs in UTC, and expect timestamps from before 1582 to m
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime, time, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from simtally.operators.conform import find_column
 from simtally.settings import Settings
-from simtally.sources.tables import Tables
+from simtally.sources.tables import Days, Tables
 
 # Columns by whose range a table can be read in parts, the preferred one first.
-_RANGE_COLUMNS = ("activation_date", "load_seq")
+_RANGE_COLUMNS = ("activation_date", "load_seq", "sim_no")
 # Placeholder dates such as 1970-01-01 would stretch the range until all real rows are in one part.
 _FIRST_REAL = {"date": "1971-01-01", "timestamp_ntz": "1971-01-01 00:00:00"}
 
 
-def range_predicates(column: str, lowest, highest, parts: int) -> list[str]:
-    """SQL conditions that cut numbers, dates or timestamps into parts of equal width.
+def _literal(value: object) -> str:
+    quoted = "'" + str(value).replace("'", "''") + "'"
+    return quoted if isinstance(value, str | date) else str(value)
 
-    The outer parts are open-ended, and the first also takes nulls. Spark's own partition options
-    would do the same, but refuse timestamps without a time zone.
-    """
-    cuts = [lowest + (highest - lowest) * part // parts for part in range(1, parts)]
-    cuts = [f"'{cut}'" if isinstance(cut, date) else cut for cut in cuts]
-    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
-    return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+
+def even_cuts(lowest, highest, parts: int) -> list:
+    """The distinct values that cut a range of numbers, dates or timestamps into equal parts."""
+    return sorted({lowest + (highest - lowest) * part // parts for part in range(1, parts)})
 
 
-def last_digit_predicates(column: str, parts: int) -> list[str]:
-    """SQL conditions that deal rows into at most ten parts by the last character of a text id.
+def range_predicates(column: str, cuts: Sequence) -> list[str] | None:
+    """SQL conditions for the parts between rising ``cuts``, which an index on ``column`` can serve.
 
-    Ranges would not do, because ids share their first digits. Check digits are spread evenly.
-    The first part also takes nulls and ids that do not end in a digit.
+    The outer parts are open-ended, and the first also takes nulls. Spark's own partition options
+    would do the same, but refuse text and timestamps without a time zone.
     """
-    parts = min(parts, 10)
-    by_digit = [
-        " OR ".join(f"{column} LIKE '%{digit}'" for digit in range(part, 10, parts))
-        for part in range(1, parts)
-    ]
-    return [f"{column} IS NULL OR NOT ({' OR '.join(by_digit)})", *by_digit]
+    if not cuts:
+        return None
+    cuts = list(map(_literal, cuts))
+    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+    return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
 
 
 @dataclass(frozen=True)
@@ -58,6 +56,8 @@ class Database:
         options: Further options of Spark's JDBC source, such as ``user`` and ``password``.
         table_names: The database's name for a table, where it is not ``eu_master`` and so on.
         connections: How many parts of one table are read at the same time.
+        divide_by: The column or SQL expression by whose range a table is divided, where that is
+            not its date, its load order or else its id. It should have an index.
         quote: The character that the database puts around a column name.
     """
 
@@ -65,31 +65,62 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
+    divide_by: Mapping[str, str] = field(default_factory=dict)
     quote: str = '"'
 
     def tables(self, spark: SparkSession, settings: Settings = Settings()) -> Tables:
         """The database as a source for any job. Column lists and date ranges are pushed to it."""
-        return Tables(spark, lambda name: self.read(spark, name), settings)
+        read = partial(self.read, spark)
+        return Tables(spark, read, settings, load_days=read)
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """One table, divided so that every row, also one with nulls, is in exactly one part."""
-        table = self.table_names.get(name, name)
-        whole = self._scan(spark, table)
-        index = find_column(whole.columns, [*_RANGE_COLUMNS, "sim_no"])
-        if index is None or self.connections <= 1:
-            return whole
+    def read(self, spark: SparkSession, name: str, days: Days | None = None) -> DataFrame:
+        """One whole table. Say which ``days`` of a history will be kept, to have those divided."""
+        return self._scan(spark, self.table_names.get(name, name), self.predicates(spark, name, days))
 
-        column, kind = whole.dtypes[index]
-        quoted = f"{self.quote}{column}{self.quote}"
+    def predicates(self, spark: SparkSession, name: str, days: Days | None = None) -> list[str] | None:
+        """The conditions of the parts. Every row, also one with nulls, meets exactly one of them."""
+        table = self.table_names.get(name, name)
+        if (column := self.divide_by.get(name)) is None:
+            columns = self._scan(spark, table).columns
+            index = find_column(columns, _RANGE_COLUMNS)
+            column = None if index is None else f"{self.quote}{columns[index]}{self.quote}"
+        if column is None or self.connections <= 1:
+            return None
+
+        ((_, kind),) = self._query(spark, f"SELECT {column} AS cut FROM {table}").dtypes
         if kind == "string":
-            return self._scan(spark, table, last_digit_predicates(quoted, self.connections))
-
-        real = f" WHERE {quoted} >= '{_FIRST_REAL[kind]}'" if kind in _FIRST_REAL else ""
-        bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}{real}"
-        lowest, highest = self._scan(spark, f"({bounds}) bounds").first()
-        if lowest is None:
-            return whole
-        return self._scan(spark, table, range_predicates(quoted, lowest, highest, self.connections))
+            return range_predicates(column, list(self._quantiles(spark, table, column)))
+        if days and kind in _FIRST_REAL:
+            bounds = [days[0], days[1] + timedelta(days=1)]
+            bounds = bounds if kind == "date" else [datetime.combine(day, time()) for day in bounds]
+        else:
+            real = f" WHERE {column} >= '{_FIRST_REAL[kind]}'" if kind in _FIRST_REAL else ""
+            ends = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}{real}"
+            bounds = self._query(spark, ends).first()
+        if bounds[0] is None:
+            return None
+        return range_predicates(column, even_cuts(*bounds, self.connections))
+
+    def _quantiles(self, spark: SparkSession, table: str, column: str) -> Iterator[str]:
+        """Texts that leave equally many rows between them, found by one walk along the column.
+
+        Parts of equal width would not do, because ids share their first digits.
+        """
+        (rows,) = self._query(spark, f"SELECT COUNT({column}) AS filled FROM {table}").first()
+        # Some databases read a backslash in a literal as an escape, so no cut may hold one.
+        beyond, passed_over = f"{column} IS NOT NULL", 0
+        while rows > self.connections:
+            step = f"OFFSET {rows // self.connections + passed_over} ROWS FETCH NEXT 1 ROW ONLY"
+            ahead = f"SELECT {column} AS cut FROM {table} WHERE {beyond} ORDER BY 1 {step}"
+            if (row := self._query(spark, ahead).first()) is None:
+                return
+            passed_over = passed_over + 1 if "\\" in row[0] else 0
+            if not passed_over:
+                beyond = f"{column} > {_literal(row[0])}"
+                yield row[0]
+
+    def _query(self, spark: SparkSession, statement: str) -> DataFrame:
+        return self._scan(spark, f"({statement}) answer")
 
     def _scan(self, spark: SparkSession, table: str, parts: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}

@@ -17,7 +17,9 @@ from simtally.operators.frames import union_all
 from simtally.session import in_parallel
 from simtally.settings import EU, MARKETS, Settings
 
-WORKBOOKS = "feed_workbooks"
+WORKBOOKS, OUTLET_WORKBOOKS = "feed_workbooks", "outlet_workbooks"
+# A first and a last day, both included.
+Days = tuple[date, date]
 
 
 def table_name(market: str, kind: str) -> str:
@@ -82,6 +84,8 @@ class Tables:
         settings: Accepted headings, the segment and the fixed cross-tab's columns.
         facts: The stored activation facts, if they have been built. Analyses then read them
             instead of joining histories and masters again.
+        load_days: Like ``load``, for a history of which only some days are wanted. A database
+            divides its reading by them. It may return other days too.
     """
 
     def __init__(
@@ -90,11 +94,13 @@ class Tables:
         load: Callable[[str], DataFrame],
         settings: Settings = Settings(),
         facts: DataFrame | None = None,
+        load_days: Callable[[str, Days], DataFrame] | None = None,
     ):
         self.spark = spark
         self.settings = settings
         self.facts = facts
         self._load = load
+        self._load_days = load_days
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -106,13 +112,18 @@ class Tables:
             return cls(spark, source.__getitem__, settings)
         return cls(spark, lambda name: spark.read.parquet(table_path(source, name)), settings)
 
-    def replacing(self, frames: Mapping[str, DataFrame]) -> Tables:
-        """The same tables, except for those in ``frames``."""
+    def replacing(self, frames: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> Tables:
+        """The same tables, except for those in ``frames``. A function is called only if needed."""
 
         def load(name: str) -> DataFrame:
-            return frames[name] if name in frames else self.raw(name)
+            if name not in frames:
+                return self.raw(name)
+            return frames[name]() if callable(frames[name]) else frames[name]
 
-        return Tables(self.spark, load, self.settings, self.facts)
+        def load_days(name: str, days: Days) -> DataFrame:
+            return load(name) if name in frames else self._load_days(name, days)
+
+        return Tables(self.spark, load, self.settings, self.facts, self._load_days and load_days)
 
     def raw(self, name: str) -> DataFrame:
         """A table with its values as stored, under canonical column names."""
@@ -120,6 +131,10 @@ class Tables:
             self._opened[name] = conform(self._load(name), *self._columns_of(name), name)
         return self._opened[name]
 
+    def has_opened(self, *names: str) -> bool:
+        """Whether any of these tables has been asked for."""
+        return any(name in self._opened for name in names)
+
     def raws(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several raw tables by name, their files listed and their schemas read at once."""
         unopened = [name for name in names if name not in self._opened]
@@ -135,19 +150,26 @@ class Tables:
         """The markets' masters in one table; see :func:`clean_master`."""
         return self._stack("master", markets, clean_master)
 
-    def history(self, *markets: str, days: tuple[date, date] | None = None) -> DataFrame:
+    def history(self, *markets: str, days: Days | None = None) -> DataFrame:
         """The markets' histories in one table. The source is asked only for ``days``, if given."""
-
-        def clean(raw: DataFrame, market: str) -> DataFrame:
-            return clean_history(_dated_within(raw, *days) if days else raw, market)
-
-        return self._stack("history", markets, clean)
+        if days is None:
+            return self._stack("history", markets, clean_history)
+        return union_all(
+            clean_history(self._raw_days(table_name(market, "history"), days), market)
+            for market in markets
+        )
 
     def market(self, *markets: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The markets' feed, master and history, opened together."""
         self.raws([table_name(m, kind) for m in markets for kind in ("feed", "master", "history")])
         return self.feed(*markets), self.master(*markets), self.history(*markets)
 
+    def _raw_days(self, name: str, days: Days) -> DataFrame:
+        if self._load_days is None:
+            return _dated_within(self.raw(name), *days)
+        divided = conform(self._load_days(name, days), *self._columns_of(name), name)
+        return _dated_within(divided, *days)
+
     def _stack(
         self, kind: str, markets: Sequence[str], clean: Callable[[DataFrame, str], DataFrame]
     ) -> DataFrame:
@@ -168,7 +190,10 @@ class Tables:
         elif name in HISTORIES:
             columns, optional = ("sim_no", "activation_date"), ()
         elif name == WORKBOOKS:
-            columns, optional = ("file_id", "file_name", "received_at", "xlsx"), ()
+            columns, optional = ("file_id", "file_name", "received_at", "xlsx"), ("path",)
+        elif name == OUTLET_WORKBOOKS:
+            columns = ("file_id", "outlet_id", "file_name", "received_at", "xlsx")
+            optional = ("path",)
         else:
             raise KeyError(f"There is no input table named {name}")
         return {column: (column,) for column in columns}, optional

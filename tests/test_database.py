@@ -1,6 +1,7 @@
 """The JDBC source, against the in-memory Derby library that ships with Spark. No server is run."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,7 +50,6 @@ def test_every_row_is_copied_once_however_the_reading_is_divided(
 ):
     source = Database(URL, table_names=NAMES, connections=connections).tables(spark)
     assert source.raw("eu_history").rdd.getNumPartitions() == connections
-    assert source.raw("eu_master").rdd.getNumPartitions() == min(connections, 10)
     summary = database_extract(spark, source, tmp_path)
     assert_matches_definition(database_extract, summary, awkward_dir)
     for name, copy in Tables.open(spark, tmp_path).raws(list(NAMES)).items():
@@ -73,6 +73,33 @@ def test_the_database_is_asked_only_for_last_years_days(spark, originals, awkwar
     assert_matches_definition(country_yoy, country_yoy(spark, source), awkward_dir)
 
 
+@pytest.mark.parametrize("market", ["EU", "THA"])
+def test_the_wanted_days_are_divided_among_all_connections(spark, originals, market):
+    database, days = Database(URL, table_names=NAMES), (date(2024, 2, 20), date(2024, 3, 12))
+    predicates = database.predicates(spark, f"{market.lower()}_history", days)
+    cuts = set(re.findall(r"'([\d-]{10})", " ".join(predicates)))
+    assert len(cuts) == 7 and str(days[0]) < min(cuts) and max(cuts) <= str(days[1])
+    rows = database.tables(spark).history(market, days=days)
+    assert rows.select(F.spark_partition_id()).distinct().count() >= 7
+    assert bag(rows) == bag(originals.history(market, days=days))
+
+
+def test_ids_are_divided_into_any_number_of_even_ranges(spark, originals):
+    cards = ", ".join(f"('89{number}''{chr(92) * (number % 7 == 0)}')" for number in range(320))
+    table = f"(VALUES {cards}) AS t (sim_no)"
+    database = Database(URL, table_names={"eu_master": table}, connections=16)
+    assert not any("LIKE" in predicate for predicate in database.predicates(spark, "eu_master"))
+    sizes = database.read(spark, "eu_master").groupBy(F.spark_partition_id()).count()
+    parts, rows, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    assert parts >= 15 and rows == 320 and largest <= 25
+
+
+def test_the_caller_can_name_what_a_table_is_divided_by(spark, originals):
+    database = Database(URL, table_names=NAMES, divide_by={"eu_master": "MOD(LENGTH(sim_no), 8)"})
+    assert all("LENGTH" in predicate for predicate in database.predicates(spark, "eu_master"))
+    assert bag(database.tables(spark).raw("eu_master")) == bag(originals.raw("eu_master"))
+
+
 def test_a_missing_column_stops_the_extract_before_it_writes(spark, originals, tmp_path):
     mixed_up = Database(URL, table_names=NAMES | {"tha_history": "ops_tha_master"})
     with pytest.raises(MissingColumnError, match="tha_history lacks the column activation_date"):
