@@ -2,39 +2,110 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache, partial
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from simtally.functions.dates import hour_start
 from simtally.operators.frames import union_all
 from simtally.session import in_parallel
-from simtally.settings import MARKETS
-from simtally.sources.files import Folder, is_stored_at, output_folder, replace_table
+from simtally.settings import EU, MARKETS
+from simtally.sources.files import Folder, is_stored_at, materialize, output_folder, replace_table
 from simtally.sources.tables import (
+    FEEDS,
     HISTORIES,
     MASTERS,
+    OUTLET_WORKBOOKS,
     WORKBOOKS,
     Source,
     Tables,
     table_name,
     table_path,
 )
-from simtally.sources.workbooks import ingesting, sheet_layouts, workbook_files
+from simtally.sources.upload_folder import UploadFolder
+from simtally.sources.workbooks import Ingested, ingesting, sheet_layouts
+
+# A landed row's id is its file's number times this, plus its row number in the sheet.
+_ROW_IDS_PER_FILE = 10_000_000
 
 
 def with_workbook_folder(
     tables: Tables, folder: Folder | None, id_pattern: str | None = None
 ) -> Tables:
-    """The same tables, with the workbooks taken from the ``.xlsx`` files of a folder, if given."""
+    """The same tables, with the workbooks taken from the files of a folder, if one is given."""
     if folder is None:
         return tables
-    return tables.replacing({WORKBOOKS: workbook_files(tables.spark.read, folder, id_pattern)})
+    files = UploadFolder(tables.spark, folder, id_pattern).read
+    return tables.replacing({WORKBOOKS: files, OUTLET_WORKBOOKS: files})
+
+
+def with_feeds_from_workbooks(tables: Tables) -> Tables:
+    """The same tables, except that the workbooks are landed as the feeds when one is first read."""
+    landing = Lock()
+    landed = cache(lambda: land_feeds(tables, output_folder(tables.spark, None, "feeds"))[0])
+
+    def feed(name: str) -> DataFrame:
+        with landing:
+            return landed()[name]
+
+    return tables.replacing({name: partial(feed, name) for name in FEEDS})
+
+
+def ingest_files(tables: Tables, name: str, folder: str) -> Ingested:
+    """Store the raw rows of a table of workbooks as ``feed_rows``, and log the files."""
+    with ingesting(tables.raw(name), tables.settings) as ingested:
+        rows = replace_table(ingested.rows, f"{folder}/feed_rows", "sheet")
+        return Ingested(rows, _log_files(ingested.files, folder))
+
+
+def _log_files(files: DataFrame, folder: str) -> DataFrame:
+    """Store every file's verdict as ``file_log``, and the bad ones again as ``rejected_files``."""
+    logs = {"file_log": files, "rejected_files": files.where(~F.col("accepted")).drop("accepted")}
 
+    def write(name: str) -> DataFrame:
+        return replace_table(logs[name].hint("rebalance"), f"{folder}/{name}")
 
-def with_ingested_feeds(tables: Tables, feed_rows: DataFrame) -> Tables:
-    """The same tables, with the three feeds taken from the result of :func:`workbook_ingest`."""
-    return tables.replacing({
-        table_name(market, "feed"): feed_rows.where(F.col("sheet") == market) for market in MARKETS
-    })
+    return in_parallel(files.sparkSession, write, logs)[0]
+
+
+def land_feeds(tables: Tables, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Store the workbooks' rows as the three feed tables. Returns those by name, and the file log.
+
+    ``row_id`` rises with ``received_at``, then ``file_id``, then the row's number in its sheet.
+    """
+    with ingesting(tables.raw(WORKBOOKS), tables.settings) as ingested:
+        file_log = _log_files(_in_arrival_order(materialize(ingested.files)), folder)
+        row_id = (F.col("file_no") * _ROW_IDS_PER_FILE + F.col("row_no")).alias("row_id")
+        rows = ingested.rows.join(file_log.select("file_id", "file_no"), "file_id")
+
+        def land(market: str) -> DataFrame:
+            cells = ("iccid", "ga_date") if market == EU else ("iccid",)
+            feed = rows.where(F.col("sheet") == market).select(row_id, *cells, "received_at")
+            return replace_table(feed, table_path(folder, table_name(market, "feed")))
+
+        return dict(zip(FEEDS, in_parallel(tables.spark, land, MARKETS))), file_log
+
+
+def _in_arrival_order(files: DataFrame) -> DataFrame:
+    """Add ``file_no``. Files are ranked within their hour, so that no task sorts all of them."""
+    files, count = files.withColumn("hour", hour_start("received_at")), F.col("count")
+    earlier = (F.sum(count).over(Window.orderBy("hour")) - count).alias("earlier")
+    rank = F.row_number().over(Window.partitionBy("hour").orderBy("received_at", "file_id"))
+    return (
+        files.join(files.groupBy("hour").count().select("hour", earlier), "hour")
+        .withColumn("file_no", F.col("earlier") + rank)
+        .drop("hour", "earlier")
+    )
+
+
+def with_origin(rows: DataFrame, file_log: DataFrame) -> DataFrame:
+    """Add to landed rows the ``file_id``, ``file_name``, ``path`` and ``row_no`` of their ``row_id``."""
+    file_no = F.expr(f"row_id DIV {_ROW_IDS_PER_FILE}")
+    row_no = (F.col("row_id") % _ROW_IDS_PER_FILE).cast("int")
+    files = file_log.select("file_no", "file_id", "file_name", "path")
+    return rows.withColumns({"file_no": file_no, "row_no": row_no}).join(files, "file_no").drop("file_no")
 
 
 def conform_columns(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,15 +123,11 @@ def workbook_ingest(
     """Load the workbooks into one raw feed table, each row traceable to file, sheet and row.
 
     The files are those in ``workbook_folder``, or else the rows of the table ``feed_workbooks``.
-    Writes ``feed_rows`` and, with a reason for each, ``rejected_files``. A bad file never stops
-    the job. Returns the stored rows.
+    Writes ``feed_rows``, a ``file_log`` with every file's id, path and verdict, and, with a reason
+    for each, ``rejected_files``. A bad file never stops the job. Returns the stored rows.
     """
     tables = with_workbook_folder(Tables.open(spark, source), workbook_folder)
-    folder = output_folder(spark, output, "ingest")
-    with ingesting(tables.raw(WORKBOOKS), tables.settings) as ingested:
-        rows = replace_table(ingested.rows, f"{folder}/feed_rows", "sheet")
-        rejected = ingested.files.where(~F.col("accepted")).drop("accepted")
-        replace_table(rejected.hint("rebalance"), f"{folder}/rejected_files")
+    rows, _ = ingest_files(tables, WORKBOOKS, output_folder(spark, output, "ingest"))
     return rows.select("file_id", "sheet", "row_no", "iccid", "ga_date")
 
 

@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from simtally.functions.dates import feed_date, month_start
-from simtally.functions.ids import check_digit_verdict, clean_id
+from simtally.functions.dates import month_start
+from simtally.functions.ids import check_digit_verdict
 from simtally.operators.enrichment import CARD, identified, look_up_both_forms
 from simtally.operators.frames import cached, union_all
-from simtally.operators.joins import plan_spread
 from simtally.operators.period import find_period
-from simtally.plans.ingest import workbook_ingest
 from simtally.plans.secondary import resolved_feeds
 from simtally.settings import EU, MARKETS, SECONDARY_MARKETS
-from simtally.sources.files import Folder, materialize, output_folder, replace_table
+from simtally.sources.files import Folder, output_folder, replace_table
 from simtally.sources.tables import Source, Tables
 
 
-def _feed_status(tables: Tables) -> DataFrame:
+def feed_status(tables: Tables) -> DataFrame:
     """Every feed row with its raw cells and the first problem found, or ``ok``."""
     feeds = tables.feed(*MARKETS)
     period = find_period(tables.feed(EU))
@@ -51,7 +49,7 @@ def feed_validation(spark: SparkSession, source: Source, output: Folder | None =
     month (EU), no master row, or no dated booking (USA, THA). Returns every stored row's status.
     """
     folder, passes = output_folder(spark, output, "validation"), F.col("status") == "ok"
-    with cached(_feed_status(Tables.open(spark, source))) as judged:
+    with cached(feed_status(Tables.open(spark, source))) as judged:
         accepted = replace_table(judged.where(passes), f"{folder}/accepted")
         quarantine = replace_table(judged.where(~passes), f"{folder}/quarantine")
     return accepted.unionByName(quarantine).select("market", "row_id", "sim_no", "status")
@@ -75,32 +73,6 @@ def repeated_feed_sims(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def duplicate_uploads(spark: SparkSession, source: Source) -> DataFrame:
-    """The accepted workbooks that repeat another one, and whose rows the report counts again.
-
-    Files are compared by their cleaned rows in any order, so a copy is found even if it was
-    renamed, sorted or saved by another program. The lowest ``file_id`` is taken as the original.
-    """
-    tables = Tables.open(spark, source)
-    rows = workbook_ingest(spark, tables)
-    dated = feed_date(F.col("ga_date"), tables.settings.extra_date_formats)
-    content = F.xxhash64("sheet", clean_id(F.col("iccid")), dated)
-    files = materialize(
-        rows.groupBy("file_id").agg(
-            F.count("*").alias("repeated_rows"),
-            F.sum(content.cast("decimal(20)")).alias("fingerprint"),
-        )
-    )
-    same = ["repeated_rows", "fingerprint"]
-    originals = files.groupBy(same).agg(F.min("file_id").alias("original_file_id"))
-    return (
-        plan_spread(same, files)
-        .join(files, originals)
-        .where(F.col("file_id") != F.col("original_file_id"))
-        .select("file_id", "original_file_id", "repeated_rows")
-    )
-
-
 def late_row_restatement(spark: SparkSession, source: Source) -> DataFrame:
     """How each day's EU count grew as late rows came in, and so when a figure can be trusted."""
     day, added = Window.partitionBy("activation_date"), F.sum("added_rows")

@@ -56,6 +56,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: Folder) -> str:
+    """A path in full, with the scheme of its file system."""
+    file_system, location = locate(spark, os.fspath(path))
+    return file_system.makeQualified(location).toString()
+
+
 def is_stored_at(table: DataFrame, path: str) -> bool:
     """Whether a table is read from ``path``, so that overwriting it there would destroy it."""
     spark, files = table.sparkSession, table._jdf.inputFiles()

@@ -1,34 +1,32 @@
 """Turn uploaded workbooks into feed rows.
 
-A table of files has the columns ``file_id``, ``file_name``, ``received_at`` and ``xlsx``. It comes
-from a folder through :func:`workbook_files`, or from any table that holds the files' bytes.
+A table of files has the columns ``file_id``, ``file_name``, ``received_at`` and ``xlsx``, and
+perhaps ``path`` and ``outlet_id``. It comes from an ``UploadFolder``, or from any table that holds
+the files' bytes.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from simtally.functions.dates import feed_date
+from simtally.functions.ids import clean_id
 from simtally.operators.conform import find_column_in_row
 from simtally.operators.frames import cached, estimated_bytes
 from simtally.settings import EU, MARKETS, Settings
 from simtally.sources import xlsx
-from simtally.sources.files import Folder
 
 # Send the unpacking code along with the tasks, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_FILE_COLUMNS = ("file_id", "file_name", "received_at")
 # Unpacking is slow per byte, so tasks should get far less input than a scan gives them.
 _BYTES_PER_TASK = 256 << 10
 _SCAN_BYTES_PER_TASK = 128 << 20
@@ -41,36 +39,10 @@ class Ingested(NamedTuple):
     files: DataFrame
 
 
-def workbook_files(
-    reader: DataFrameReader | DataStreamReader, folder: Folder, id_pattern: str | None = None
-) -> DataFrame:
-    """The ``.xlsx`` files in and below ``folder``, read by ``spark.read`` or ``spark.readStream``.
-
-    ``file_id`` is a hash of the path. Where an upload number is part of the file name,
-    ``id_pattern`` can name it instead, as the first group of a regular expression. Spark does not
-    list empty files, nor those whose name starts with a dot or an underscore.
-    """
-    found = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-        .load(os.fspath(folder))
-    )
-    name, file_id = F.substring_index("path", "/", -1), F.xxhash64("path")
-    if id_pattern:
-        file_id = F.coalesce(F.regexp_extract(name, id_pattern, 1).try_cast("long"), file_id)
-    return found.select(
-        file_id.alias("file_id"),
-        name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("xlsx"),
-    )
-
-
 def _unpack(files: DataFrame, with_rows: bool) -> DataFrame:
-    files = files.select(*_FILE_COLUMNS, "xlsx")
     size, cores = estimated_bytes(files), files.sparkSession.sparkContext.defaultParallelism
-    if size < cores * _SCAN_BYTES_PER_TASK:
+    # The files of a folder, which have a path, were dealt to tasks before they were read.
+    if "path" not in files.columns and size < cores * _SCAN_BYTES_PER_TASK:
         files = files.repartition(min(cores, 1 + size // _BYTES_PER_TASK), "file_id")
     schema = StructType([*files.drop("xlsx").schema, *StructType.fromDDL(xlsx.BLOCK_FIELDS)])
     return files.mapInArrow(partial(xlsx.unpack, wanted=MARKETS, with_rows=with_rows), schema)
@@ -130,16 +102,19 @@ def ingesting(files: DataFrame, settings: Settings = Settings()) -> Iterator[Ing
         ),
     )
     accepted = F.size("problems") == 0
-    reason = F.when(F.col("headers").isNull(), "unreadable").when(
-        ~accepted, F.array_join("problems", ", ")
+    reason = (
+        F.when(F.col("bytes") == 0, "empty")
+        .when(F.col("headers").isNull(), "unreadable")
+        .when(~accepted, F.array_join("problems", ", "))
     )
+    sender = ["outlet_id"] if "outlet_id" in files.columns else []
+    path = F.col("path") if "path" in files.columns else F.col("file_name").alias("path")
     blocks = (
-        _unpack(files, with_rows=True)
+        _unpack(files.withColumn("bytes", F.length("xlsx")), with_rows=True)
         .withColumn("layouts", _layouts(settings))
         .withColumns({"problems": problems, "layout": own_layout})
         .select(
-            *_FILE_COLUMNS,
-            "sheet",
+            *("file_id", *sender, "file_name", path, "received_at", "sheet"),
             accepted.alias("accepted"),
             reason.alias("reason"),
             F.when(accepted, picked).alias("rows"),
@@ -147,6 +122,14 @@ def ingesting(files: DataFrame, settings: Settings = Settings()) -> Iterator[Ing
     )
     with cached(blocks):
         yield Ingested(
-            rows=blocks.select("file_id", "sheet", F.inline("rows"), "received_at"),
+            rows=blocks.select("file_id", "sheet", F.inline("rows"), "received_at", *sender),
             files=blocks.where(F.col("sheet").isNull()).drop("sheet", "rows"),
         )
+
+
+def clean_rows(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Add the cleaned ``sim_no`` to ingested rows, and ``activation_date``, which only EU rows have."""
+    return rows.withColumns({
+        "sim_no": clean_id(F.col("iccid")),
+        "activation_date": feed_date(F.col("ga_date"), settings.extra_date_formats),
+    })

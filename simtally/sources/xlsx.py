@@ -181,7 +181,7 @@ def unpack(
         schema = pa.schema([*files.schema, *_BLOCK_TYPES.items()])
         pending, size = [], 0
         for file, content in zip(files.to_pylist(), batch["xlsx"]):
-            for block in _blocks(content.as_py(), wanted, with_rows):
+            for block in _blocks(content.as_py() or b"", wanted, with_rows):
                 pending.append(file | block)
                 size += 1 + len(block["rows"])
                 if size >= _ROWS_PER_BLOCK:

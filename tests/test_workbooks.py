@@ -1,14 +1,19 @@
 """Reading uploads. The files, the broken ones too, are made up for the tests."""
 
+import io
 import random
-from datetime import date
+import re
+import zipfile
+from collections import Counter
+from datetime import date, datetime, timedelta
+from xml.dom import minidom
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from simtally.plans.ingest import conform_columns, workbook_ingest
 from simtally.plans.publish import mtd_report_from_workbooks, mtd_report_publish
-from simtally.quality.feeds import duplicate_uploads
 from simtally.sources.xlsx import read_sheets, unpack
 from simtally.streaming.runner import StreamOptions
 from simtally.streaming.uploads import stream_workbook_ingest
@@ -141,15 +146,76 @@ def test_the_report_from_a_folder_is_that_of_the_same_rows_landed(spark, awkward
     published = mtd_report_from_workbooks(spark, awkward_dir, output, tmp_path / "uploads")
     assert_matches_definition(mtd_report_publish, published, awkward_dir)
     rejected = spark.read.parquet(str(output / "ingest/rejected_files"))
-    assert [row.file_name for row in rejected.collect()] == ["cut off.XLSX"]
-
-
-def test_uploads_are_duplicates_by_their_rows(spark, tmp_path):
-    resaved = feed_workbook([("'8902", "2025-03-04"), ("8901", "3/2/2025")], ["7001"], shared=False)
-    other_market = feed_workbook([("8901", "2025-03-02"), ("8902", "3/4/2025")], tha=["7001"])
-    files = uploads(other_market, GOOD, resaved, GOOD, feed_workbook(), feed_workbook())
-    found = duplicate_uploads(spark, write_tables(tmp_path, feed_workbooks=files))
-    assert bag(found) == bag([(3, 2, 3), (4, 2, 3)])
+    assert sorted(row.file_name for row in rejected.collect()) == ["cut off.XLSX", "notes.txt"]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_every_file_of_a_folder_gets_a_verdict(spark, tmp_path, streamed):
+    # The old file starts with the signature of the binary format that came before .xlsx.
+    files = {
+        "_march.xlsx": (GOOD, None),
+        ".hidden/_outlet [7] 100%/no extension": (GOOD, None),
+        "copy.xlsx.gz": (GOOD, None),
+        "empty.xlsx": (b"", "empty"),
+        "old.xls": (b"\xd0\xcf\x11\xe0" + bytes(600), "unreadable"),
+    }
+    folder, output = tmp_path / "my uploads", tmp_path / "out"
+    for path, (content, _) in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    if streamed:
+        stream_workbook_ingest(spark, tmp_path, output, StreamOptions(workbook_folder=folder))
+    else:
+        workbook_ingest(spark, {}, output, folder)
+    log, rows = (spark.read.parquet(str(output / name)) for name in ("file_log", "feed_rows"))
+    assert bag(log.select("path", "reason")) == bag((path, why) for path, (_, why) in files.items())
+    assert bag(rows.join(log, "file_id").select("path")) == bag((path,) for path in list(files)[:3] * 3)
+
+
+def cells_in_xml(content, kinds):
+    """The cells of a workbook's sheets by another parser, counting in ``kinds`` how they are stored."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def tags(where, name):
+        if isinstance(where, str):
+            where = minidom.parseString(archive.read(where) if where in archive.namelist() else "<x/>")
+        return where.getElementsByTagNameNS("*", name)
+
+    def text(element, name):
+        parts = (part for part in tags(element, name) if part.parentNode.localName != "rPh")
+        return "".join(node.data for part in parts for node in part.childNodes)
+
+    strings = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
+    codes = {f.getAttribute("numFmtId"): f.getAttribute("formatCode") for f in tags("xl/styles.xml", "numFmt")}
+    formats = [xf.getAttribute("numFmtId") for xfs in tags("xl/styles.xml", "cellXfs") for xf in tags(xfs, "xf")]
+    links = tags("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
+    for sheet in tags("xl/workbook.xml", "sheet"):
+        for cell in tags("xl/" + targets[sheet.getAttribute("r:id")].removeprefix("/xl/"), "c"):
+            kind, value = cell.getAttribute("t") or "n", text(cell, "v") or text(cell, "t")
+            shown = formats[int(cell.getAttribute("s") or 0)]
+            if kind == "s":
+                value = strings[int(value)]
+            elif value and kind == "n" and (14 <= int(shown) <= 22 or "yy" in codes.get(shown, "")):
+                seconds = round(float(value) * 86_400)
+                kind, value = "date", str(datetime(1899, 12, 30) + timedelta(seconds=seconds))
+            if value:
+                kinds[kind] += 1
+                letter, row_no = re.fullmatch(r"([A-Z])(\d+)", cell.getAttribute("r")).groups()
+                yield sheet.getAttribute("name"), int(row_no), ord(letter) - 64, value
+
+
+def test_the_sample_workbooks_give_the_cells_in_their_xml(data_dir):
+    kinds, markets = Counter(), ["EU", "USA", "THA"]
+    for content in pq.read_table(data_dir / "sf0.01/feed_workbooks.parquet")["xlsx"].to_pylist():
+        if zipfile.is_zipfile(io.BytesIO(content)) and (cells := set(cells_in_xml(content, kinds))):
+            assert {cell for cell in cells if cell[0] in markets} == {
+                (name, row_no, *cell)
+                for name, sheet in read_sheets(content, markets).items()
+                for row_no, row in sheet.items()
+                for cell in row.items()
+            }
+    assert min(kinds[kind] for kind in ("s", "inlineStr", "n", "date")) > 10
 
 
 def test_a_stream_takes_each_file_once(spark, tmp_path):
