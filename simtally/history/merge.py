@@ -9,7 +9,7 @@ from simtally.functions.dates import month_start
 from simtally.operators.enrichment import ACTIVATION
 from simtally.operators.frames import union_all
 from simtally.settings import EU
-from simtally.sources.batch_tables import BatchTable, in_months_of
+from simtally.sources.batch_tables import BatchTable, near_days
 from simtally.sources.files import Folder, output_folder
 from simtally.sources.tables import Source, Tables
 
@@ -31,7 +31,8 @@ def merge_feed(target: BatchTable, feed: DataFrame) -> int:
     Only the months that the feed touches are read, and nothing stored is rewritten.
     """
     reported = feed.select(*ACTIVATION).dropna()
-    stored = in_months_of(target.read(), reported.select("activation_date")).select(*ACTIVATION)
+    days = reported.select("activation_date")
+    stored = near_days(target.read(), "activation_date", days).select(*ACTIVATION)
     missing = reported.distinct().join(stored.distinct(), list(ACTIVATION), "left_anti")
     batch_id = target.last_batch() + 1
     target.write(_by_month(missing), batch_id)

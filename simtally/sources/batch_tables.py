@@ -74,10 +74,15 @@ class BatchTable:
         return stored.select(*self.schema.names)
 
 
-def in_months_of(stored: DataFrame, days: DataFrame) -> DataFrame:
-    """Prune a table partitioned by ``month_start`` to the months of a one-column table of dates."""
-    months = days.agg(F.collect_set(month_start(days[0]).cast("string"))).first()[0]
-    return stored.where(F.col("month_start").cast("string").isin(months))
+def near_days(stored: DataFrame, column: str, days: DataFrame) -> DataFrame:
+    """Prune a table partitioned by the ``month_start`` of ``column`` to a one-column table of dates.
+
+    Other months are not opened, and row groups outside the dates' range are skipped.
+    """
+    ends = (F.unix_date(end(days[0])) for end in (F.min, F.max))
+    months, *ends = days.agg(F.collect_set(month_start(days[0]).cast("string")), *ends).first()
+    in_range = F.col(column).between(*(F.date_from_unix_date(F.lit(end)) for end in ends))
+    return stored.where(F.col("month_start").cast("string").isin(months) & in_range)
 
 
 class SnapshotTable:

@@ -11,8 +11,9 @@ from simtally.operators.frames import cached, union_all
 from simtally.operators.joins import narrow_to, plan_spread
 from simtally.plans.primary import pair_with_master
 from simtally.settings import EU, SECONDARY_MARKETS
-from simtally.sources.batch_tables import BatchTable, MergedTable, in_months_of
+from simtally.sources.batch_tables import BatchTable, MergedTable, near_days
 from simtally.sources.files import Folder
+from simtally.streaming.lookups import primary_master_for
 from simtally.streaming.runner import StreamJob, StreamOptions
 
 _ROUTES = {"primary_detail": outside_segment, "segment_detail": in_segment}
@@ -35,7 +36,7 @@ def stream_segment_routing(
     tables = {name: BatchTable(spark, f"{job.output}/{name}", schema) for name in _ROUTES}
 
     def store(feed: DataFrame, batch_id: int) -> None:
-        with cached(pair_with_master(job.static_tables(), feed)) as pairs:
+        with cached(pair_with_master(primary_master_for(job, feed), feed)) as pairs:
             for name, route in _ROUTES.items():
                 tables[name].write(route(pairs), batch_id)
 
@@ -91,13 +92,22 @@ def _confirm(reports: DataFrame, bookings: DataFrame, how: str) -> DataFrame:
     """
     window = F.array(F.col("feed_date"), F.date_add("feed_date", _CONFIRMATION_DAYS))
     booked = F.col("activation_date")
+    spread = plan_spread(["feed_date", "sim_no"], reports)
+    in_time = near_days(bookings, "activation_date", reports.select(F.explode(window)))
     earliest = (
-        narrow_to(in_months_of(bookings, reports.select(F.explode(window))), reports)
+        narrow_to(in_time, reports, spread.left_rows)
         .withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit(_CONFIRMATION_DAYS))))
         .groupBy("sim_no", F.date_sub(booked, "delay").alias("feed_date"))
         .agg(F.min(booked).alias("confirmed_date"))
     )
-    return plan_spread(["feed_date", "sim_no"], reports).join(reports, earliest, how)
+    return spread.join(reports, earliest, how)
+
+
+def confirmable(reports: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The stored feed rows that new bookings may confirm. Only their months are read."""
+    booked = F.col("activation_date")
+    window = F.array(F.date_sub(booked, _CONFIRMATION_DAYS), booked)
+    return narrow_to(near_days(reports, "feed_date", bookings.select(F.explode(window))), bookings)
 
 
 def stream_feed_confirmation(
@@ -110,16 +120,17 @@ def stream_feed_confirmation(
 
     Either side may come first, by any margin. A stream-to-stream outer join would hold back the
     unconfirmed rows until a watermark gave up on them. So both sides are stored, and each batch
-    matches new feed rows with all bookings, and new bookings with the earlier feed rows.
+    matches its feed rows with the bookings of their days, and its bookings with the earlier feed
+    rows of theirs.
     """
     job = StreamJob(spark, source, output, options)
     report_schema = "row_id bigint, sim_no string, feed_date date"
-    reports = BatchTable(spark, f"{job.output}/reports", report_schema)
-    bookings = BatchTable(
-        spark,
-        f"{job.output}/bookings",
-        "sim_no string, activation_date date, month_start date",
-        partition_by=["month_start"],
+    reports, bookings = (
+        BatchTable(spark, f"{job.output}/{name}", f"{schema}, month_start date", ["month_start"])
+        for name, schema in (
+            ("reports", report_schema),
+            ("bookings", "sim_no string, activation_date date"),
+        )
     )
     confirmations = MergedTable(
         spark,
@@ -138,9 +149,11 @@ def stream_feed_confirmation(
         bookings.write(dated.where(~reported), batch_id)
         changes = _confirm(reports.read(batch_id), bookings.read(), "left")
         if batch_id > 0:
-            late = _confirm(reports.read(last=batch_id - 1), bookings.read(batch_id), "inner")
-            changes = changes.unionByName(late)
-        confirmations.write(changes, batch_id)
+            with cached(confirmable(reports.read(last=batch_id - 1), bookings.read(batch_id))) as old:
+                late = _confirm(old, bookings.read(batch_id), "inner")
+                confirmations.write(changes.unionByName(late), batch_id)
+        else:
+            confirmations.write(changes, batch_id)
 
     both = union_all([job.feed(EU), job.primary_history()]).select("row_id", *ACTIVATION)
     job.run(both.dropna(subset=ACTIVATION), store)

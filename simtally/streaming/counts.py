@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from simtally.functions.dates import hour_start
 from simtally.functions.ids import is_identified
-from simtally.operators.enrichment import count_dated_from_history
+from simtally.operators.enrichment import CARD
+from simtally.operators.joins import narrow_to
 from simtally.operators.period import Period, find_period, through_cutoff
 from simtally.operators.summaries import compare_by_country, side_by_side
 from simtally.plans.primary import count_with_master
@@ -17,6 +18,7 @@ from simtally.settings import EU, MARKETS, SECONDARY_MARKETS
 from simtally.sources.batch_tables import MergedTable, SnapshotTable
 from simtally.sources.files import Folder
 from simtally.sources.tables import Tables
+from simtally.streaming.lookups import primary_master_for, secondary_bookings_for
 from simtally.streaming.runner import StreamJob, StreamOptions
 
 _COUNTRY_DAY = ("activation_date", "country")
@@ -27,12 +29,14 @@ _COMPARISON = (
 )
 
 
-def _store_running_totals(job: StreamJob, totals: DataFrame, keys: list[str]) -> DataFrame:
+def _store_running_totals(
+    spark: SparkSession, job: StreamJob, totals: DataFrame, keys: list[str]
+) -> DataFrame:
     """Upsert a streaming aggregate whose figures only grow, so that the greatest is the latest."""
     greatest = {name: F.max(name) for name in totals.columns if name not in keys}
     schema = totals.schema.toNullable()
-    table = MergedTable(job.spark, f"{job.output}/totals", schema, keys, greatest)
-    job.run(totals, table.write, stateful=True)
+    table = MergedTable(spark, f"{job.output}/totals", schema, keys, greatest)
+    job.run(totals, table.write)
     return table.read()
 
 
@@ -43,14 +47,14 @@ def stream_daily_summary(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """The EU feed's rows per date. A late row corrects the day that it belongs to."""
-    job = StreamJob(spark, source, output, options)
+    job = StreamJob(spark, source, output, options, stateful=True)
     daily = (
         job.feed(EU)
         .where(F.col("activation_date").isNotNull())
         .groupBy("activation_date")
         .agg(F.count("*").alias("activations"), F.max("received_at").alias("last_received"))
     )
-    return _store_running_totals(job, daily, ["activation_date"])
+    return _store_running_totals(spark, job, daily, ["activation_date"])
 
 
 def stream_feed_quality_windows(
@@ -60,7 +64,7 @@ def stream_feed_quality_windows(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Rows and faults per market and hour of receipt, to catch a broken upload early."""
-    job = StreamJob(spark, source, output, options)
+    job = StreamJob(spark, source, output, options, stateful=True)
     bad_id = ~is_identified("sim_no")
     bad_date = (F.col("market") == EU) & F.col("activation_date").isNull()
     hourly = (
@@ -73,7 +77,7 @@ def stream_feed_quality_windows(
             F.count_if(bad_id | bad_date).alias("bad_rows"),
         )
     )
-    stored = _store_running_totals(job, hourly, ["market", "hour_start"])
+    stored = _store_running_totals(spark, job, hourly, ["market", "hour_start"])
     return stored.withColumn("bad_share", F.col("bad_rows") / F.col("feed_rows")).drop("bad_rows")
 
 
@@ -94,11 +98,9 @@ def stream_market_counts(
     )
 
     def store(feed: DataFrame, batch_id: int) -> None:
-        tables = job.static_tables()
-        counts = count_dated_from_history(
-            feed, tables.master(*SECONDARY_MARKETS), tables.history(*SECONDARY_MARKETS)
-        )
-        table.write(counts.where(F.col("activation_date").isNotNull()), batch_id)
+        bookings = narrow_to(secondary_bookings_for(job, feed), feed)
+        pairs = feed.groupBy(*CARD).count().join(bookings, list(CARD))
+        table.write(pairs.withColumn("activations", F.col("count") * F.col("bookings")), batch_id)
 
     job.run(job.feed(*SECONDARY_MARKETS).select("market", "sim_no"), store)
     return table.read()
@@ -140,11 +142,10 @@ def stream_country_yoy(
     comparison = SnapshotTable(spark, f"{job.output}/comparison", _COMPARISON)
 
     def store(feed: DataFrame, batch_id: int) -> None:
-        tables = job.static_tables()
-        current.write(_country_days(tables, feed), batch_id)
+        current.write(_country_days(primary_master_for(job, feed), feed), batch_id)
         so_far = current.read()
         if period := find_period(so_far):
-            prior = through_cutoff(_prior_month(job, tables, period), period)
+            prior = through_cutoff(_prior_month(job, job.static_tables(), period), period)
             compared = compare_by_country(side_by_side(so_far, prior, "activations"), period)
             stamped = compared.withColumn("report_date", F.lit(period.report_date))
             comparison.write(stamped, batch_id)

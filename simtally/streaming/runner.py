@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import os
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from simtally.operators.frames import union_all
 from simtally.session import shuffle_partitions
 from simtally.settings import EU, Settings
-from simtally.sources.files import Folder, escape_glob, output_folder
+from simtally.sources.files import Folder, escape_glob, locate, output_folder
 from simtally.sources.tables import (
+    OUTLET_WORKBOOKS,
     WORKBOOKS,
     Tables,
     clean_feed,
@@ -23,8 +23,9 @@ from simtally.sources.tables import (
     clean_master,
     table_name,
 )
-from simtally.sources.workbooks import workbook_files
+from simtally.sources.upload_folder import LISTING, UploadFolder
 
+_FILES = "file_id bigint, file_name string, received_at timestamp_ntz, xlsx binary"
 SCHEMAS = {
     "eu_feed": "row_id bigint, iccid string, ga_date string, received_at timestamp_ntz",
     "usa_feed": "row_id bigint, iccid string, received_at timestamp_ntz",
@@ -32,23 +33,23 @@ SCHEMAS = {
     "usa_master": "load_seq bigint, sim_no string, country string",
     "tha_master": "load_seq bigint, sim_no string, country string",
     "eu_history": "sim_no string, activation_date date",
-    WORKBOOKS: "file_id bigint, file_name string, received_at timestamp_ntz, xlsx binary",
+    WORKBOOKS: _FILES,
+    OUTLET_WORKBOOKS: f"{_FILES}, outlet_id bigint",
 }
 # State is kept per date or hour only, and each of its partitions writes a file in every batch.
 _STATE_PARTITIONS = 4
-_STARTING = threading.Lock()
 
+Store = Callable[[DataFrame, int], None]
 
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream takes its number of state partitions from the session at the moment it starts."""
-    with _STARTING:
-        usual = shuffle_partitions(spark)
-        spark.conf.set("spark.sql.shuffle.partitions", min(usual, _STATE_PARTITIONS))
-        try:
-            yield
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+def _with_few_partitions(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream with state, which takes its number of partitions from it."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), _STATE_PARTITIONS))
+    return own
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,11 @@ class StreamOptions:
         interval: Keep running and look for new files this often, such as ``5 minutes``. Without
             it the job stops once it has caught up.
         files_per_batch: The most new files of one table to take in one micro-batch.
-        workbook_folder: Take workbooks from the ``.xlsx`` files here, not from their table.
+        workbook_folder: Take workbooks from the files here, not from their table.
         settings: Accepted headings and the segment.
         read_only: Take nothing in, and only return the stored table. This is safe while the job
             itself is running elsewhere.
+        on_start: Gets the running query, to watch or stop it.
     """
 
     interval: str | None = None
@@ -70,15 +72,25 @@ class StreamOptions:
     workbook_folder: Folder | None = None
     settings: Settings = Settings()
     read_only: bool = False
+    on_start: Callable[[StreamingQuery], None] | None = None
 
 
 class StreamJob:
-    """One streaming job over a folder of tables, in which new Parquet files keep arriving."""
+    """One streaming job over a folder of tables, in which new Parquet files keep arriving.
+
+    The stream of a ``stateful`` job is an aggregate, and its batches hold the rows that changed.
+    """
 
     def __init__(
-        self, spark: SparkSession, source: Folder, output: Folder | None, options: StreamOptions
+        self,
+        spark: SparkSession,
+        source: Folder,
+        output: Folder | None,
+        options: StreamOptions,
+        stateful: bool = False,
     ):
-        self.spark = spark
+        self.spark = _with_few_partitions(spark) if stateful else spark
+        self.stateful = stateful
         self.source = os.fspath(source)
         self.output = output_folder(spark, output, "stream")
         self.options = options
@@ -104,39 +116,61 @@ class StreamJob:
         """The cleaned EU history as a stream."""
         return clean_history(self._read(table_name(EU, "history")), EU)
 
-    def workbooks(self) -> DataFrame:
-        """The uploaded files as a stream."""
-        folder = self.options.workbook_folder
-        return workbook_files(self._reader(), folder) if folder else self._read(WORKBOOKS)
+    def run(self, stream: DataFrame, store: Store) -> None:
+        """Hand each micro-batch to ``store``. After a stop the last one may come again."""
+        if self.options.workbook_folder is not None:
+            raise ValueError("This job streams tables, not a folder of workbooks")
+        self._run(stream, store)
 
-    def run(
-        self, stream: DataFrame, store: Callable[[DataFrame, int], None], stateful: bool = False
-    ) -> None:
-        """Hand each micro-batch to ``store``. After a stop the last one may come again.
+    def run_on_workbooks(self, name: str, store: Store) -> None:
+        """Like :meth:`run`, for the files of the workbook folder, or else those of the table ``name``.
 
-        A ``stateful`` stream is an aggregate, and its batches hold the rows that changed.
+        A folder's new files are noted in the table ``arrivals``, and that is what Spark streams.
         """
+        if self.options.workbook_folder is None:
+            return self._run(self._read(name), store)
+        uploads = UploadFolder(self.spark, self.options.workbook_folder)
+        arrivals, most = f"{self.output}/arrivals", self.options.files_per_batch
+        file_system, location = locate(self.spark, arrivals)
+        file_system.mkdirs(location)
+
+        def note_arrivals() -> None:
+            noted = self.spark.read.schema(LISTING).parquet(arrivals)
+            new = uploads.listing().join(noted, "file_id", "left_anti").hint("rebalance")
+            if not new.isEmpty():
+                new.write.option("maxRecordsPerFile", most or 0).parquet(arrivals, "append")
+
+        reader = self.spark.readStream.options(**({"maxFilesPerTrigger": 1} if most else {}))
+        return self._run(
+            reader.schema(LISTING).parquet(arrivals),
+            lambda listed, batch_id: store(uploads.read(listed), batch_id),
+            note_arrivals,
+        )
+
+    def _run(self, stream: DataFrame, store: Store, poll: Callable[[], None] = lambda: None) -> None:
         if self.options.read_only:
             return
         interval = self.options.interval
-        writer = (
-            stream.writeStream.outputMode("update" if stateful else "append")
+        pause = interval and self.spark.range(1).select(F.expr(f"INTERVAL {interval}")).first()[0]
+        poll()
+        query = (
+            stream.writeStream.outputMode("update" if self.stateful else "append")
             .foreachBatch(store)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+            .start()
         )
-        with _few_state_partitions(self.spark) if stateful else nullcontext():
-            query = writer.start()
         try:
+            if self.options.on_start:
+                self.options.on_start(query)
+            while pause and not query.awaitTermination(pause.total_seconds()):
+                poll()
             query.awaitTermination()
         finally:
             query.stop()
 
-    def _reader(self) -> DataStreamReader:
-        reader, most = self.spark.readStream, self.options.files_per_batch
-        return reader.option("maxFilesPerTrigger", most) if most else reader
-
     def _read(self, name: str) -> DataFrame:
+        most = self.options.files_per_batch
+        reader = self.spark.readStream.options(**({"maxFilesPerTrigger": most} if most else {}))
         # The braces make the path a pattern, which may match a single file as well as a folder.
-        pattern = f"{escape_glob(self.source)}/{{{name}.parquet}}"
-        return self._reader().schema(SCHEMAS[name]).parquet(pattern)
+        return reader.schema(SCHEMAS[name]).parquet(f"{escape_glob(self.source)}/{{{name}.parquet}}")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from simtally.functions.dates import feed_date
 from simtally.operators.frames import union_all
+from simtally.operators.joins import look_up
 from simtally.settings import MARKETS
-from simtally.sources.batch_tables import BatchTable
+from simtally.sources.batch_tables import BatchTable, MergedTable
 from simtally.sources.files import Folder
-from simtally.sources.workbooks import ingesting
+from simtally.sources.tables import OUTLET_WORKBOOKS, WORKBOOKS
+from simtally.sources.workbooks import clean_rows, ingesting
 from simtally.streaming.runner import StreamJob, StreamOptions
 
 _FEED_ROWS = (
@@ -18,7 +20,12 @@ _FEED_ROWS = (
     "received_at timestamp_ntz"
 )
 _FILE_LOG = (
-    "file_id bigint, file_name string, received_at timestamp_ntz, accepted boolean, reason string"
+    "file_id bigint, file_name string, path string, received_at timestamp_ntz, accepted boolean, "
+    "reason string"
+)
+_CURRENT_FILES = (
+    "sender string, outlet_id bigint, file_id bigint, received_at timestamp_ntz, "
+    "rows array<struct<sheet: string, row_no: int, sim_no: string, activation_date: date>>"
 )
 
 
@@ -41,7 +48,7 @@ def stream_workbook_ingest(
             feed_rows.write(ingested.rows, batch_id)
             file_log.write(ingested.files.hint("rebalance"), batch_id)
 
-    job.run(job.workbooks(), store)
+    job.run_on_workbooks(WORKBOOKS, store)
     dated = feed_date(F.col("ga_date"), options.settings.extra_date_formats)
     return (
         union_all([file_log.read(), feed_rows.read()])
@@ -52,3 +59,49 @@ def stream_workbook_ingest(
             F.max(dated).alias("latest_date"),
         )
     )
+
+
+def outlet_file_log(spark: SparkSession, output: Folder) -> MergedTable:
+    """The log of :func:`stream_outlet_supersession`. A file is current, replaced or rejected."""
+    schema = f"{_FILE_LOG}, outlet_id bigint, sender string, status string"
+    keys = ["file_id", "file_name", "path", "received_at", "accepted", "reason", "outlet_id", "sender"]
+    # The only change of status is from current to replaced, which is also the greater word.
+    return MergedTable(spark, f"{output}/file_log", schema, keys, {"status": F.max("status")})
+
+
+def stream_outlet_supersession(
+    spark: SparkSession,
+    source: Folder,
+    output: Folder | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Keep one month-to-date feed in which each outlet's newest usable file replaces its others.
+
+    The newest is the accepted file received last, or among those the highest ``file_id``, in whatever
+    order they are read and even if it has no rows. A file of an unknown outlet stands on its own.
+    An outlet's rows are stored as one record, so the feed can never show two of its files.
+    """
+    job = StreamJob(spark, source, output, options)
+    recency, accepted = F.struct("received_at", "file_id"), F.col("accepted")
+    newest = {name: F.max_by(name, recency) for name in ("outlet_id", "file_id", "received_at", "rows")}
+    feed = MergedTable(spark, f"{job.output}/feed", _CURRENT_FILES, ["sender"], newest)
+    file_log = outlet_file_log(spark, job.output)
+    sender = F.coalesce(F.concat(F.lit("outlet "), "outlet_id"), F.concat(F.lit("file "), "file_id"))
+    status = F.when(~accepted, "rejected").when(recency < F.col("latest"), "replaced")
+
+    def store(workbooks: DataFrame, batch_id: int) -> None:
+        with ingesting(workbooks, options.settings) as ingested:
+            files = ingested.files.withColumn("sender", sender)
+            row = F.struct("sheet", "row_no", "sim_no", "activation_date")
+            rows = clean_rows(ingested.rows, options.settings).groupBy("file_id")
+            contents = rows.agg(F.collect_list(row).alias("rows"))
+            feed.write(files.where(accepted).join(contents, "file_id", "left"), batch_id)
+
+            current = file_log.read().where(F.col("status") == "current").drop("status")
+            rivals = files.unionByName(current.join(files.select("sender").distinct(), "sender"))
+            latest = rivals.where(accepted).groupBy("sender").agg(F.max(recency).alias("latest"))
+            judged = look_up(rivals, latest, "sender", "left")
+            file_log.write(judged.withColumn("status", status.otherwise("current")), batch_id)
+
+    job.run_on_workbooks(OUTLET_WORKBOOKS, store)
+    return feed.read().select("outlet_id", "file_id", F.inline("rows"))

@@ -4,6 +4,9 @@ import random
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import date, datetime
+from queue import Queue
 from types import SimpleNamespace
 
 import pytest
@@ -13,16 +16,19 @@ from pyspark.sql import functions as F
 from simtally.jobs import JOBS
 from simtally.sources import batch_tables, files
 from simtally.sources.batch_tables import BatchTable, MergedTable, SnapshotTable
+from simtally.streaming import lookups
 from simtally.streaming.runner import StreamOptions
 from tests.awkward import awkward_tables
 from tests.support import (
     AS_IF_HUGE,
     assert_matches_definition,
     bag,
+    executed_plans,
     run_together,
     session_conf,
     write_file,
 )
+from tests.workbook_files import feed_workbook
 
 # Each job's streamed tables, and the last table that it writes for a batch.
 STREAMS = {
@@ -107,6 +113,21 @@ def test_the_live_comparison_follows_the_report_date(spark, tmp_path):
         assert_matches_definition(job, job(spark, source, tmp_path / "out"), source)
 
 
+@contextmanager
+def running(job, spark, source, output, **options):
+    """The query of a job that keeps running in another thread until the block ends."""
+    started = Queue()
+    with ThreadPoolExecutor(1) as pool:
+        options = StreamOptions(interval="1 second", on_start=started.put, **options)
+        finished = pool.submit(job, spark, source, output, options)
+        query = started.get(timeout=120)
+        try:
+            yield query
+        finally:
+            query.stop()
+    finished.result()
+
+
 def test_a_running_stream_picks_up_files_and_can_be_read_meanwhile(spark, tmp_path):
     job, feed = JOBS["stream_daily_summary"], awkward_tables()["eu_feed"]
     source, output = tmp_path / "in", tmp_path / "out"
@@ -114,21 +135,66 @@ def test_a_running_stream_picks_up_files_and_can_be_read_meanwhile(spark, tmp_pa
         write_file(source / f"{table}.parquet", table, [])
     write_file(source / "eu_feed.parquet/0.parquet", "eu_feed", feed[:70])
     write_file(tmp_path / "1.parquet", "eu_feed", feed[70:])
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(job, spark, source, output, StreamOptions(interval="1 second"))
-        while not (spark.streams.active or running.done()):
-            time.sleep(0.1)
-        (query,) = spark.streams.active
-        try:
-            query.processAllAvailable()
-            (tmp_path / "1.parquet").rename(source / "eu_feed.parquet/1.parquet")
-            query.processAllAvailable()
-            stored = job(spark, source, output, StreamOptions(read_only=True))
-            assert_matches_definition(job, stored, source)
-            assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 4
-        finally:
-            query.stop()
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    with running(job, spark, source, output) as query:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8" and not spark.streams.active
+        query.processAllAvailable()
+        (tmp_path / "1.parquet").rename(source / "eu_feed.parquet/1.parquet")
+        query.processAllAvailable()
+        stored = job(spark, source, output, StreamOptions(read_only=True))
+        assert_matches_definition(job, stored, source)
+        assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 4
+
+
+def test_a_running_stream_notices_new_uploads(spark, tmp_path):
+    job, folder, output = JOBS["stream_workbook_ingest"], tmp_path / "uploads", tmp_path / "out"
+    folder.mkdir()
+    (tmp_path / "late").write_bytes(feed_workbook())
+    with running(job, spark, tmp_path, output, workbook_folder=folder):
+        (tmp_path / "late").rename(folder / "_late.xlsx")
+        deadline = time.monotonic() + 120
+        while job(spark, tmp_path, output, StreamOptions(read_only=True)).isEmpty():
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+
+
+def test_a_new_booking_reads_only_the_months_that_it_can_confirm(spark, tmp_path):
+    job, source, output = JOBS["stream_feed_confirmation"], tmp_path / "in", tmp_path / "out"
+    days = [date(2025, month, 28) for month in (1, 2, 3, 4)]
+    write_file(source / "eu_history.parquet/0.parquet", "eu_history", [])
+    for day in days:
+        row = (day.month, "1", str(day), datetime(2025, 5, 1))
+        write_file(source / f"eu_feed.parquet/{day}.parquet", "eu_feed", [row])
+    job(spark, source, output, StreamOptions(files_per_batch=1))
+
+    other_months = list(output.glob("reports/*/month_start=2025-0[14]-01/*.parquet"))
+    assert len(other_months) == 2
+    for file in other_months:
+        file.write_bytes(b"Spoiled by the test, so that reading this file fails.")
+    write_file(source / "eu_history.parquet/1.parquet", "eu_history", [("1", date(2025, 3, 2))])
+    confirmed = [row.confirmed_date for row in sorted(job(spark, source, output).collect())]
+    assert confirmed == [None, date(2025, 3, 2), None, None]
+
+
+def test_static_tables_are_prepared_once_per_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "_BUCKET_BYTES", 1000)
+    job, source, day = JOBS["stream_market_counts"], tmp_path / "in", date(2025, 3, 1)
+    for table in ("tha_feed", "tha_master", "tha_history"):
+        write_file(source / f"{table}.parquet", table, [])
+    write_file(source / "usa_history.parquet", "usa_history", [(str(n), day) for n in range(1, 40)])
+    write_file(source / "usa_master.parquet", "usa_master", [(1, "7", "Peru")])
+
+    def deliver(row_id):
+        rows = [(row_id, "7", datetime(2025, 3, 1))]
+        write_file(source / f"usa_feed.parquet/{row_id}.parquet", "usa_feed", rows)
+        with executed_plans(spark) as plans:
+            counts = dict(job(spark, source, tmp_path / "out").select("country", "activations").collect())
+        return counts, any("load_seq" in plan for plan in plans)
+
+    assert deliver(1) == ({"Peru": 1}, True)
+    assert deliver(2) == ({"Peru": 2}, False)
+    assert len(list((tmp_path / "out/lookups").glob("*/bucket=*"))) > 2
+    write_file(source / "usa_master.parquet", "usa_master", [(1, "7", "Chile")])
+    assert deliver(3) == ({"Peru": 2, "Chile": 1}, True)
 
 
 def test_a_stop_between_rows_and_log_doubles_no_upload(spark, awkward_dir, tmp_path, stops):
