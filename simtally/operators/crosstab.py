@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from simtally.functions.dates import show_date
 from simtally.functions.measures import blank_if_zero, label_or_total, total
 from simtally.operators.frames import with_blank_row
-from simtally.operators.summaries import row_no, with_headings
+from simtally.operators.summaries import headings, row_no, with_headings
 from simtally.settings import GRAND_TOTAL, UNKNOWN
 
 _FIXED_COLUMNS = ("row_no", "ga_date", "grand_total")
@@ -106,3 +106,9 @@ def crosstab(counts: DataFrame, countries: Sequence[str]) -> DataFrame:
         lines.selectExpr("row_no", "ga_date", *columns, "grand_total"),
         {"ga_date": "Date", **dict(zip(names, countries)), "grand_total": GRAND_TOTAL},
     )
+
+
+def without_empty_unknown(fixed: DataFrame) -> DataFrame:
+    """A fixed cross-tab always has an ``Unknown`` column, for a stable schema. Drop it if empty."""
+    name = next(name for name, heading in headings(fixed).items() if heading == UNKNOWN)
+    return fixed.drop(name) if fixed.where(F.col(name) > 0).isEmpty() else fixed

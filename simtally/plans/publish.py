@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.operators.frames import cached, union_all
-from simtally.operators.period import find_period, require_period
+from simtally.operators.frames import cached
+from simtally.operators.period import Period, find_period, require_period
 from simtally.operators.summaries import summarize_by_date
-from simtally.plans.ingest import with_ingested_feeds, workbook_ingest
+from simtally.plans.ingest import land_feeds, with_workbook_folder
 from simtally.plans.primary import feed_pairs
-from simtally.plans.report import primary_details, report_tables, secondary_details, summary_tables
-from simtally.plans.secondary import market_pairs
-from simtally.session import in_parallel
-from simtally.settings import EU, SECONDARY_MARKETS
+from simtally.plans.report import primary_details, report_tables
+from simtally.settings import EU
 from simtally.sources.files import Folder, output_folder
 from simtally.sources.report_store import ReportStore
-from simtally.sources.tables import FEEDS, HISTORIES, MASTERS, Source, Tables, table_name
-from simtally.sources.text_files import read_csv, read_printed, write_csv, write_printed
+from simtally.sources.tables import FEEDS, HISTORIES, MASTERS, Source, Tables
 
-DETAIL_COLUMNS = ("sim_no", "ga_date", "country")
+
+def with_feeds_received_by(tables: Tables, moment: datetime | str | None) -> Tables:
+    """The same tables, without the feed rows that were received after ``moment``, if one is given."""
+    if moment is None:
+        return tables
+    in_time = F.col("received_at") <= F.lit(str(moment)).cast("timestamp_ntz")
+    feeds = {name: partial(lambda feed: tables.raw(feed).where(in_time), name) for name in FEEDS}
+    return tables.replacing(feeds)
+
+
+def publish_report(tables: Tables, period: Period, store: ReportStore) -> None:
+    """Build the ten tables and publish them. All columns are checked before anything is written."""
+    tables.raws([*FEEDS, *MASTERS, *HISTORIES])
+    with report_tables(tables, period) as report:
+        store.publish(period, report)
 
 
 def mtd_report_publish(
@@ -33,11 +45,9 @@ def mtd_report_publish(
     published table, counted from the stored files.
     """
     tables = Tables.open(spark, source)
-    tables.raws([*FEEDS, *MASTERS, *HISTORIES])
     period = require_period(tables.feed(EU))
     store = ReportStore(spark, output_folder(spark, output, "reports"))
-    with report_tables(tables, period) as report:
-        store.publish(period, report)
+    publish_report(tables, period, store)
     return store.inventory(period.report_date)
 
 
@@ -49,11 +59,12 @@ def mtd_report_from_workbooks(
 ) -> DataFrame:
     """The whole job: from uploaded workbooks, masters and histories to the published report.
 
-    The feed rows and the list of rejected files are kept in ``<output>/ingest``.
+    The landed feeds, the log of all files and the rejected ones are kept in ``<output>/ingest``.
     """
-    tables, folder = Tables.open(spark, source), output_folder(spark, output, "reports")
-    feed_rows = workbook_ingest(spark, tables, f"{folder}/ingest", workbook_folder)
-    return mtd_report_publish(spark, with_ingested_feeds(tables, feed_rows), folder)
+    tables = with_workbook_folder(Tables.open(spark, source), workbook_folder)
+    folder = output_folder(spark, output, "reports")
+    feeds, _ = land_feeds(tables, f"{folder}/ingest")
+    return mtd_report_publish(spark, tables.replacing(feeds), folder)
 
 
 def interim_report_publish(
@@ -68,65 +79,10 @@ def interim_report_publish(
     report of its own date; without any dated row it publishes nothing. Give it a folder of its
     own, apart from the full reports. Returns the tables of all reports now in the folder.
     """
-    tables, name = Tables.open(spark, source), table_name(EU, "feed")
-    if received_by is not None:
-        in_time = F.col("received_at") <= F.lit(str(received_by)).cast("timestamp_ntz")
-        tables = tables.replacing({name: tables.raw(name).where(in_time)})
+    tables = with_feeds_received_by(Tables.open(spark, source), received_by)
     store, feed = ReportStore(spark, output_folder(spark, output, "reports")), tables.feed(EU)
     if period := find_period(feed):
         with cached(feed_pairs(tables)) as pairs:
             report = primary_details(pairs) | {"daily_summary": summarize_by_date(feed)}
             store.publish(period, report)
     return store.inventory().select("report_date", "table_name", "row_count")
-
-
-def detail_text_export(
-    spark: SparkSession, source: Source, output: Folder | None = None
-) -> DataFrame:
-    """Write the four detail tables as comma-separated files for spreadsheet users.
-
-    Returns control totals per table and country, counted by reading the files back.
-    """
-    tables, folder = Tables.open(spark, source), output_folder(spark, output, "export")
-    primary, secondary = feed_pairs(tables), market_pairs(tables, *SECONDARY_MARKETS)
-    with cached(primary), cached(secondary):
-        details = primary_details(primary) | secondary_details(secondary)
-
-        def export(name: str) -> DataFrame:
-            write_csv(details[name].select(*DETAIL_COLUMNS), f"{folder}/{name}")
-            stored = read_csv(spark, f"{folder}/{name}", DETAIL_COLUMNS)
-            return stored.withColumn("table_name", F.lit(name))
-
-        exported = union_all(in_parallel(spark, export, details))
-    return exported.groupBy("table_name", "country").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("sim_no").alias("distinct_ids"),
-        F.count("ga_date").alias("dated_rows"),
-    )
-
-
-def summary_text_export(
-    spark: SparkSession, source: Source, output: Folder | None = None
-) -> DataFrame:
-    """Write the six summaries as spreadsheet users read them: in order, under printed headings.
-
-    Returns each table's size, heading line and total line, read back from the files.
-    """
-    tables, folder = Tables.open(spark, source), output_folder(spark, output, "export")
-    summaries = summary_tables(tables, require_period(tables.feed(EU)))
-
-    def export(name: str) -> DataFrame:
-        write_printed(summaries[name], f"{folder}/{name}")
-        stored = read_printed(spark, f"{folder}/{name}", len(summaries[name].columns) - 1)
-        return stored.withColumn("table_name", F.lit(name))
-
-    line = F.array_join("cells", " | ")
-    return (
-        union_all(in_parallel(spark, export, summaries))
-        .groupBy("table_name")
-        .agg(
-            (F.count("*") - 1).alias("row_count"),
-            F.min_by(line, "line_no").alias("heading_line"),
-            F.max_by(line, "line_no").alias("total_line"),
-        )
-    )

@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
-from operator import call
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simtally.operators.enrichment import in_segment, outside_segment
-from simtally.operators.frames import cached, union_all
-from simtally.operators.period import Period, require_period
+from simtally.operators.frames import cached
+from simtally.operators.period import Period
 from simtally.operators.summaries import (
     compare_by_country,
     compare_by_day,
-    grid_cells,
     sum_both_counts,
     summarize_by_date,
 )
@@ -29,18 +26,10 @@ from simtally.plans.secondary import (
     market_pairs,
     of_market,
 )
-from simtally.session import in_parallel
-from simtally.settings import EU, SECONDARY_MARKETS, THA, UNKNOWN, USA
+from simtally.session import together
+from simtally.settings import EU, SECONDARY_MARKETS, THA, USA
 from simtally.sources.files import materialize
-from simtally.sources.tables import Source, Tables, table_name
-
-DASHBOARD_SECTIONS = (
-    "daily_summary",
-    "daily_yoy",
-    "segment_daily_summary",
-    "market_pivot_fixed",
-    "market_pivot_dynamic",
-)
+from simtally.sources.tables import Tables, table_name
 
 
 def primary_details(pairs: DataFrame) -> dict[str, DataFrame]:
@@ -83,52 +72,29 @@ def secondary_summaries(tables: Tables, counts: DataFrame) -> dict[str, DataFram
 @contextmanager
 def report_tables(tables: Tables, period: Period) -> Iterator[dict[str, DataFrame]]:
     """All ten tables by name. Inside the block the details and summaries share their joins."""
-    joins = [
-        partial(listed_and_prior, tables, period),
-        partial(market_pairs, tables, *SECONDARY_MARKETS),
-    ]
-    primary, secondary = in_parallel(tables.spark, call, joins)
+    primary, secondary = together(
+        tables.spark,
+        lambda: listed_and_prior(tables, period),
+        lambda: market_pairs(tables, *SECONDARY_MARKETS),
+    )
     with cached(primary), cached(secondary):
         counts = secondary.groupBy("market", "activation_date", "country").agg(
             F.count("*").alias("activations")
         )
-        summaries = [
-            partial(primary_summaries, tables, period, primary),
-            partial(secondary_summaries, tables, counts),
-        ]
-        comparisons, crosstabs = in_parallel(tables.spark, call, summaries)
+        comparisons, crosstabs = together(
+            tables.spark,
+            lambda: primary_summaries(tables, period, primary),
+            lambda: secondary_summaries(tables, counts),
+        )
         listed = primary.where(F.col("current_count") > 0)
         yield primary_details(listed) | secondary_details(secondary) | comparisons | crosstabs
 
 
 def summary_tables(tables: Tables, period: Period) -> dict[str, DataFrame]:
     """The six summaries by name. Without the details, no pair of rows has to be made at all."""
-    summaries = [
+    comparisons, crosstabs = together(
+        tables.spark,
         lambda: primary_summaries(tables, period, both_years(tables, period)),
         lambda: secondary_summaries(tables, market_counts(tables, *SECONDARY_MARKETS)),
-    ]
-    comparisons, crosstabs = in_parallel(tables.spark, call, summaries)
-    return comparisons | crosstabs
-
-
-def _without_empty_unknown(cells: DataFrame) -> DataFrame:
-    """The fixed cross-tab always has an Unknown column, for a stable schema. Hide it if empty."""
-    return (
-        cells.withColumn("column_total", F.max("cell_value").over(Window.partitionBy("col_no")))
-        .where((F.col("measure") != UNKNOWN) | (F.col("column_total") > 0))
-        .withColumn("col_no", F.row_number().over(Window.partitionBy("row_no").orderBy("col_no")))
-        .drop("column_total")
-    )
-
-
-def summary_dashboard(spark: SparkSession, source: Source) -> DataFrame:
-    """The cells of five summaries in one long table, each under its printed heading."""
-    tables = Tables.open(spark, source)
-    summaries = summary_tables(tables, require_period(tables.feed(EU)))
-    cells = {name: grid_cells(summaries[name]) for name in DASHBOARD_SECTIONS}
-    if UNKNOWN not in tables.settings.fixed_countries:
-        cells["market_pivot_fixed"] = _without_empty_unknown(cells["market_pivot_fixed"])
-    return union_all(
-        cells[name].select(F.lit(number).alias("section_no"), F.lit(name).alias("section"), "*")
-        for number, name in enumerate(DASHBOARD_SECTIONS, start=1)
     )
+    return comparisons | crosstabs

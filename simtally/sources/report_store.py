@@ -19,7 +19,7 @@ from simtally.sources.files import Folder, find_files, read_text, replace_table,
 
 _MANIFEST = "manifest.json"
 _DATE_PREFIX = "report_date="
-# The column whose total row says how many activations a summary covers.
+_STANDBY = "_standby"
 _TOTAL_COLUMNS = ("grand_total", "current_count", "activations")
 _INVENTORY = "table_name string, report_date date, row_count bigint, activations bigint"
 
@@ -36,8 +36,9 @@ class Report:
 class ReportStore:
     """Publishes reports and reads them back.
 
-    A report exists once its ``manifest.json`` is filled. Publishing blanks the manifest first and
-    fills it last, so a run that stops halfway never shows a mixture of old and new tables, and
+    A report exists once its ``manifest.json`` is filled, which is done last. A rerun first completes
+    its tables in the date's hidden ``_standby`` folder, and only then copies them into place; in the
+    meantime readers get the standby. So wherever a run stops, one whole report stays readable, and
     running it again is all the repair it needs. One run at a time may publish a given date.
     """
 
@@ -52,28 +53,14 @@ class ReportStore:
     def publish(self, period: Period, tables: Mapping[str, DataFrame]) -> None:
         """Replace the report of the period's date, even by empty tables. Other dates stay."""
         folder = self.folder(period.report_date)
-        write_text(self.spark, f"{folder}/{_MANIFEST}", "")
-        in_parallel(
-            self.spark, lambda name: replace_table(tables[name], f"{folder}/{name}"), tables
-        )
-        manifest = {
-            "period": asdict(period),
-            "tables": {name: table.schema.jsonValue() for name, table in tables.items()},
-        }
-        write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, default=str, indent=1))
+        if self._read(folder, period.report_date):
+            tables = self._write(f"{folder}/{_STANDBY}", period, tables)
+        self._write(folder, period, tables)
 
     def read(self, report_date: date) -> Report | None:
         """The report of a date, or None if none was published completely."""
         folder = self.folder(report_date)
-        try:
-            manifest = json.loads(read_text(self.spark, f"{folder}/{_MANIFEST}") or "")
-        except json.JSONDecodeError:
-            return None
-        tables = {
-            name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
-            for name, schema in manifest["tables"].items()
-        }
-        return Report(report_date, manifest["period"], tables)
+        return self._read(folder, report_date) or self._read(f"{folder}/{_STANDBY}", report_date)
 
     def dates(self) -> list[date]:
         """The dates for which a report was at least begun, oldest first."""
@@ -93,12 +80,42 @@ class ReportStore:
         ]
         return union_all(counted) if counted else self.spark.createDataFrame([], _INVENTORY)
 
+    def _write(
+        self, folder: str, period: Period, tables: Mapping[str, DataFrame]
+    ) -> dict[str, DataFrame]:
+        write_text(self.spark, f"{folder}/{_MANIFEST}", "")
+        stored = in_parallel(
+            self.spark, lambda name: replace_table(tables[name], f"{folder}/{name}"), tables
+        )
+        manifest = {
+            "period": asdict(period),
+            "tables": {name: table.schema.jsonValue() for name, table in tables.items()},
+        }
+        write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, default=str, indent=1))
+        return dict(zip(tables, stored))
+
+    def _read(self, folder: str, report_date: date) -> Report | None:
+        try:
+            manifest = json.loads(read_text(self.spark, f"{folder}/{_MANIFEST}") or "")
+        except json.JSONDecodeError:
+            return None
+        tables = {
+            name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
+            for name, schema in manifest["tables"].items()
+        }
+        return Report(report_date, manifest["period"], tables)
+
+
+def total_column(table: DataFrame) -> str | None:
+    """The column whose total row says how many activations a summary covers; None for a detail."""
+    return next((name for name in _TOTAL_COLUMNS if name in table.columns), None)
+
 
 def _count_table(name: str, report_date: date, table: DataFrame) -> DataFrame:
-    totals = [F.max_by(column, "row_no") for column in _TOTAL_COLUMNS if column in table.columns]
+    column = total_column(table)
     return table.agg(
         F.lit(name).alias("table_name"),
         F.lit(report_date).alias("report_date"),
         F.count("*").alias("row_count"),
-        (totals[0] if totals else F.count("*")).alias("activations"),
+        (F.max_by(column, "row_no") if column else F.count("*")).alias("activations"),
     )

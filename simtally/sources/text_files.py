@@ -56,8 +56,10 @@ def write_printed(summary: DataFrame, path: str) -> None:
 
 
 def read_printed(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The lines of a file made by :func:`write_printed`: ``line_no`` and an array of ``cells``."""
+    """All lines of exported files, headings too: the ``file``, a rising ``line_no`` and ``cells``."""
     columns = [f"c{number}" for number in range(width)]
     return read_csv(spark, path, columns, header=False).select(
-        F.monotonically_increasing_id().alias("line_no"), F.array(columns).alias("cells")
+        F.col("_metadata.file_name").alias("file"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.array(columns).alias("cells"),
     )

@@ -60,3 +60,8 @@ def test_on_awkward_tables_with_the_plans_for_huge_ones(on_awkward_tables, name)
 @pytest.mark.parametrize("name", JOBS)
 def test_on_tables_that_hold_nothing_but_a_report_date(on_empty_tables, name):
     on_empty_tables[name].result()
+
+
+def test_the_dashboard_has_no_limit_on_countries(spark, awkward_dir):
+    with session_conf(spark, {"spark.sql.pivotMaxValues": "5"}):
+        check(spark, awkward_dir, "summary_dashboard")

@@ -1,25 +1,38 @@
 """Publishing, rerunning, stopping halfway, and exporting."""
 
 import csv
+import io
 from datetime import date, datetime
 from itertools import product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from simtally import Tables
-from simtally.history.facts import history_facts_build, with_stored_facts
+from simtally.history.facts import activation_facts, history_facts_build, stored_facts, with_stored_facts
 from simtally.history.merge import history_merge_feed, merged_history
+from simtally.history.refresh import history_facts_refresh
 from simtally.history.trends import monthly_country_trend
 from simtally.operators.conform import MissingColumnError
+from simtally.operators.joins import summed
 from simtally.operators.period import NoReportDateError, require_period
 from simtally.operators.summaries import headings
-from simtally.plans import primary, publish, secondary
+from simtally.plans import export, primary, publish, secondary
 from simtally.quality.feeds import feed_validation
+from simtally.sources import batch_tables, files, report_store
 from simtally.sources.report_store import ReportStore
+from simtally.sources.tables import HISTORIES
 from simtally.sources.text_files import read_csv, write_csv
-from tests.support import assert_matches_definition, bag, in_order, session_conf, write_tables
+from tests.support import (
+    AS_IF_HUGE,
+    assert_matches_definition,
+    bag,
+    in_order,
+    session_conf,
+    write_tables,
+)
 
 REPORT_DATE = date(2025, 3, 9)
 
@@ -69,7 +82,7 @@ def test_labels_and_row_order_are_stored(store):
 
 
 def test_printed_summaries_read_like_the_published_ones(spark, store, awkward_dir, tmp_path):
-    exported = publish.summary_text_export(spark, awkward_dir, tmp_path).collect()
+    exported = export.summary_text_export(spark, awkward_dir, tmp_path).collect()
     assert len(exported) == 6
     for name, row_count, heading_line, total_line in exported:
         table = store.read(REPORT_DATE).tables[name]
@@ -113,18 +126,59 @@ def test_a_rerun_replaces_its_own_date_only(spark, tmp_path):
     assert run(regrouped, None) == [(1, 2), (1, 0), (1, 2), (2, 3), (2, 4), (2, 0)]
 
 
-def test_a_report_that_stopped_halfway_is_not_shown(spark, awkward_dir, tmp_path):
+def test_wherever_a_run_stops_only_a_whole_report_is_shown(spark, awkward_dir, tmp_path, monkeypatch):
     store, rows = ReportStore(spark, tmp_path), spark.range(3)
     period = require_period(Tables.open(spark, awkward_dir).feed("EU"))
-    store.publish(period, {"a": rows, "b": rows})
     failing = rows.where(F.assert_true(F.col("id") < 2, "stopped").isNull())
-    with pytest.raises(Exception, match="stopped"):
-        store.publish(period, {"a": rows.limit(1), "b": failing})
-    assert store.read(REPORT_DATE) is None
-    assert store.inventory().isEmpty()
 
-    store.publish(period, {"a": rows.limit(1), "b": rows.limit(2)})
-    assert bag(store.inventory()) == bag([("a", REPORT_DATE, 1, 1), ("b", REPORT_DATE, 2, 2)])
+    def sizes_after_stop(b):
+        with pytest.raises(Exception, match="stopped"):
+            store.publish(period, {"a": rows.limit(1), "b": b})
+        return [row.row_count for row in sorted(store.inventory().collect())]
+
+    def stop_when_copying(table, path):
+        assert "_standby" in path or path.endswith("a"), "stopped"
+        return files.replace_table(table, path)
+
+    assert sizes_after_stop(failing) == []
+    store.publish(period, {"a": rows, "b": rows})
+    assert sizes_after_stop(failing) == [3, 3]
+    with monkeypatch.context() as patch:
+        patch.setattr(report_store, "replace_table", stop_when_copying)
+        assert sizes_after_stop(rows.limit(2)) == [1, 2]
+    assert sizes_after_stop(failing) == [1, 2]
+
+    store.publish(period, {"a": rows.limit(0), "b": rows})
+    assert bag(store.inventory()) == bag([("a", REPORT_DATE, 0, 0), ("b", REPORT_DATE, 3, 3)])
+
+
+def test_a_stored_report_is_exported_without_its_inputs(spark, store):
+    exported = export.dated_report_export(spark, {}, store.root, report_date="2025-03-09")
+    assert bag(exported.select(store.inventory().columns)) == bag(store.inventory())
+    for row in exported.collect():
+        folder = Path(store.root, "exports/activation_report_09.03.2025", row.table_name)
+        texts = [file.read_text(encoding="utf-8") for file in folder.glob("*.csv")]
+        tables = [list(csv.reader(io.StringIO(text))) for text in texts]
+        assert {"|".join(lines[0]) for lines in tables} == {row.headings}
+        assert sum(len(lines) - 1 for lines in tables) == row.row_count
+    with pytest.raises(NoReportDateError, match="No report of 2025-03-10"):
+        export.dated_report_export(spark, {}, store.root, report_date="2025-03-10")
+
+
+def test_each_date_keeps_its_own_export_with_empty_tables_too(spark, tmp_path):
+    feed = [(day, "1", f"2025-03-0{day}", datetime(2025, 3, day, 18)) for day in (1, 2)]
+    source = write_tables(tmp_path / "in", eu_feed=feed)
+
+    def run(received_by):
+        rows = export.dated_report_export(spark, source, tmp_path / "out", received_by).collect()
+        return {(row.file_stamp, row.table_name): row[3:] for row in rows}
+
+    assert run("2025-03-01 12:00") == {}
+    first, both = run("2025-03-01 18:00"), run(None)
+    assert len(first) == 10 and len(both) == 20 and first.items() < both.items()
+    assert both["02.03.2025", "daily_yoy"] == ("Day|Mar-25|Mar-24|Diff", 3, 2)
+    assert both["02.03.2025", "usa_detail"] == ("sim_no|ga_date|country", 0, 0)
+    assert both["02.03.2025", "market_pivot_fixed"][0].endswith("|Chile|Grand Total")
 
 
 def test_text_files_read_back_without_loss(spark, tmp_path):
@@ -135,7 +189,7 @@ def test_text_files_read_back_without_loss(spark, tmp_path):
         "\ufeffx", "\0x", "sim_no",
     ]
     rows = [(one, other, one) for one, other in product(values, repeat=2)] * 2
-    columns = publish.DETAIL_COLUMNS
+    columns = export.DETAIL_COLUMNS
     table = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in columns))
     write_csv(table, str(tmp_path / "rows"))
     assert bag(read_csv(spark, str(tmp_path / "rows"), columns)) == bag(rows)
@@ -176,3 +230,30 @@ def test_merging_in_pieces_or_twice_gives_the_same_history(spark, awkward_dir, t
     assert again.where("inserted_rows > 0").isEmpty()
     whole, pieces = (merged_history(spark, str(tmp_path / name)) for name in ("whole", "pieces"))
     assert bag(pieces.read()) == bag(whole.read())
+
+
+@pytest.mark.parametrize("conf", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_refreshed_facts_equal_rebuilt_ones(spark, awkward_dir, tmp_path, monkeypatch, conf):
+    tables = Tables.open(spark, awkward_dir)
+    masters = tables.raws(["usa_master", "tha_master"])
+
+    def parts(names, *wanted):
+        return {n: tables.raw(n).where(F.pmod(F.hash("*"), F.lit(3)).isin(*wanted)) for n in names}
+
+    def refresh(part):
+        known = parts(masters, *range(part)) | tables.raws(["eu_master"])
+        return history_facts_refresh(spark, known, tmp_path, parts([*masters, *HISTORIES], part)).collect()
+
+    history_facts_build(spark, tables.replacing(parts([*masters, *HISTORIES], 0)), tmp_path)
+    with session_conf(spark, conf):
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(batch_tables, "write_text", None)
+            refresh(1)
+        first, second = refresh(1), refresh(2)
+        assert bag(refresh(2)) == bag(second)
+        rebuilt = summed(activation_facts(tables), ["activations"])
+        assert bag(summed(stored_facts(spark, tmp_path), ["activations"])) == bag(rebuilt)
+    assert sum(row.moved_in for row in second) == sum(row.moved_out for row in second) > 0
+    assert bag((*row[:3], row.facts_after) for row in first if row.facts_after) == bag(
+        row[:4] for row in second if row.facts_before
+    )
