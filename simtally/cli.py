@@ -15,12 +15,13 @@ from simtally.history.facts import with_stored_facts
 from simtally.jobs import JOBS
 from simtally.operators.conform import MissingColumnError
 from simtally.operators.period import NoReportDateError
-from simtally.plans.ingest import with_workbook_folder
+from simtally.plans.ingest import with_feeds_from_workbooks, with_workbook_folder
 from simtally.session import build_session
 from simtally.settings import Settings
 from simtally.sources.database import Database
 from simtally.sources.files import replace_table
-from simtally.sources.tables import HISTORIES, MASTERS, Tables, table_path
+from simtally.sources.tables import HISTORIES, MASTERS, OUTLET_WORKBOOKS, WORKBOOKS, Tables, table_path
+from simtally.streaming import uploads
 from simtally.streaming.runner import StreamOptions
 
 
@@ -39,7 +40,8 @@ def _add_job(commands, name: str, job: Callable) -> None:
     parameters, option = inspect.signature(job).parameters, command.add_argument
     streaming = "options" in parameters
     option("--tables", metavar="DIR", required=streaming, help="folder of <table>.parquet")
-    option("--workbooks", metavar="DIR", help="folder of uploaded .xlsx files")
+    if not streaming or job.__module__ == uploads.__name__:
+        option("--workbooks", metavar="DIR", help="take the feeds from the uploads in this folder")
     option("--config", metavar="FILE", help="TOML file with [settings] and [database]")
     option("--result", metavar="DIR", help="write the result to DIR/<job>.parquet, not the screen")
     option("--master", help="Spark master, such as local[8]; leave out under spark-submit")
@@ -53,6 +55,10 @@ def _add_job(commands, name: str, job: Callable) -> None:
         option("--facts", metavar="DIR", help="read the facts that history_facts_build wrote here")
     if "received_by" in parameters:
         option("--received-by", metavar="TIME", help="ignore later rows, e.g. '2025-03-18 06:00'")
+    if "report_date" in parameters:
+        option("--report-date", metavar="DATE", help="only export the report stored for this date")
+    if "new_rows" in parameters:
+        option("--new-rows", metavar="DIR", required=True, help="folder of tables with the new rows")
     for parameter in parameters.values():
         if type(parameter.default) in (int, float):
             flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
@@ -107,14 +113,18 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     parameters = inspect.signature(job).parameters
     given = {name: value for name, value in vars(args).items() if name in parameters}
+    workbooks = getattr(args, "workbooks", None)
     if "options" in parameters:
         settings, _ = read_config(args.config)
         options = StreamOptions(
-            args.interval, args.files_per_batch, args.workbooks, settings, args.read_only
+            args.interval, args.files_per_batch, workbooks, settings, args.read_only
         )
         result = job(spark, args.tables, options=options, **given)
     else:
-        result = job(spark, _open_tables(spark, args), **given)
+        tables = _open_tables(spark, args)
+        result = job(spark, with_feeds_from_workbooks(tables) if workbooks else tables, **given)
+        if workbooks and not tables.has_opened(WORKBOOKS, OUTLET_WORKBOOKS):
+            raise UsageError(f"{args.job} reads no feed, so --workbooks has no effect on it")
     if args.result:
         replace_table(result, table_path(args.result, args.job))
     else:

@@ -7,8 +7,10 @@ the input tables as views under their own names.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 
 def with_shared_views(statement: str) -> str:
@@ -19,5 +21,5 @@ def with_shared_views(statement: str) -> str:
 
 def sql_definition(job: Callable) -> str | None:
     """The statement for ``job``, or None if SQL cannot state its result."""
-    file = resources.files(job.__module__.rpartition(".")[0]).joinpath(f"{job.__name__}.sql")
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return with_shared_views(file.read_text(encoding="utf-8")) if file.is_file() else None

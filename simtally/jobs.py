@@ -7,16 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from simtally.history import cube, estimates, facts, lifecycle, merge, trends
+from simtally.history import cube, estimates, facts, lifecycle, merge, refresh, trends
 from simtally.models import predictions, profiles, sampling, volumes
-from simtally.plans import cleaning, comparisons, ingest, primary, publish, report, secondary
-from simtally.quality import feeds, identity, masters, reconciliation
+from simtally.plans import cleaning, comparisons, dashboard, export, ingest, primary, publish, secondary
+from simtally.quality import feeds, identity, masters, outlets, reconciliation
 from simtally.streaming import cards, counts, uploads
 
 _MODULES = (
-    *(publish, ingest, primary, secondary, report, comparisons, cleaning),
-    *(feeds, reconciliation, masters, identity),
-    *(facts, merge, trends, cube, lifecycle, estimates),
+    *(publish, export, ingest, primary, secondary, dashboard, comparisons, cleaning),
+    *(feeds, outlets, reconciliation, masters, identity),
+    *(facts, refresh, merge, trends, cube, lifecycle, estimates),
     *(volumes, predictions, profiles, sampling),
     *(uploads, counts, cards),
 )

@@ -4,7 +4,8 @@ import pytest
 
 from simtally import cli
 from simtally.jobs import JOBS
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, bag
+from tests.workbook_files import feed_workbook
 
 
 def run(spark, *arguments):
@@ -53,3 +54,16 @@ def test_the_password_comes_from_the_environment(tmp_path, monkeypatch):
         cli.read_config(config)
     monkeypatch.setenv("CARDS_PASSWORD", "sesame")
     assert cli.read_config(config)[1].options == {"user": "reports", "password": "sesame"}
+
+
+def test_workbooks_feed_any_job_that_reads_a_feed_and_are_refused_by_others(spark, awkward_dir, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads/a.xlsx").write_bytes(feed_workbook([("1", "2025-03-02"), (None, "x")]))
+    options = ("--tables", awkward_dir, "--workbooks", tmp_path / "uploads", "--result", tmp_path)
+    run(spark, "feed_validation", *options, "--output", tmp_path / "out")
+    statuses = spark.read.parquet(str(tmp_path / "feed_validation.parquet")).select("status")
+    assert bag(statuses) == bag([("not_in_master",), ("missing_id",)])
+    with pytest.raises(cli.UsageError, match="reads no feed"):
+        run(spark, "unactivated_stock", *options)
+    with pytest.raises(SystemExit):
+        run(spark, "stream_feed_dedup", *options, "--output", tmp_path / "out")
