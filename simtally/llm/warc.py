@@ -16,7 +16,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,8 @@ from simtally.llm.arrays import SLICE_BYTES, records
 from simtally.llm.scratch import Scratch
 from simtally.llm.warc_format import labelled_sha1, read_archive, record_bytes, write_archive
 from simtally.operators.joins import look_up
-from simtally.sources.files import Folder, escape_glob, find_files, locate
+from simtally.sources.files import Folder, escape_glob, find_files, locate, qualified
+from simtally.sources.task_files import open_location
 
 _SUFFIX = ".warc.zst"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -107,7 +107,7 @@ def write_archives(
     )
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    task = partial(_write_file, file_system.makeQualified(location).toString(), date, level)
+    task = partial(_write_file, qualified(spark, folder), date, level)
     files = captures.join(revisits, "page_id", "left").mapInArrow(task, "records long")
     written = files.agg(F.sum("records")).first()[0]
     scratch.release(digests, originals)
@@ -119,12 +119,6 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")
 
 
-def _open_location(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified Hadoop path, which is not percent-encoded."""
-    scheme, _, rest = path.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 def _page_record(date: str, page: dict) -> bytes:
     url = _NOT_IN_FIELD.sub(lambda found: quote(found[0]), page["url"] or "about:blank")
     fields = {
@@ -153,7 +147,7 @@ def _write_file(
     first = next(pages, None)
     if first is None:
         return
-    file_system, path = _open_location(folder)
+    file_system, path = open_location(folder)
     unfinished = f"{path}/_{uuid.uuid4().hex}.unfinished"
     with file_system.open_output_stream(unfinished, None, SLICE_BYTES) as stream:
         written = write_archive(stream, map(partial(_page_record, date), chain([first], pages)), level)
@@ -173,7 +167,7 @@ def _read_files(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _read_file(path: str, payloads: bool) -> Iterator[dict]:
-    file_system, location = _open_location(path)
+    file_system, location = open_location(path)
     with file_system.open_input_file(location) as file:
         for record in read_archive(io.BufferedReader(file, SLICE_BYTES), file.size()):
             yield {
