@@ -1,7 +1,7 @@
 """Learn from labelled documents which texts are toxic, and score a corpus with the result.
 
-The features of a text are the hashes of its words, word pairs, pairs that skip a word, and word
-stems. Shards of the examples run FTRL-proximal side by side and average their sums after each pass
+The features of a text are the hashes of its words, its word pairs, and its pairs that skip a word.
+Shards of the examples run FTRL-proximal side by side and average their sums after each pass
 (McDonald et al., "Distributed Training Strategies for the Structured Perceptron", 2010). The L1
 penalty leaves few weights, so scoring is one pass with a small broadcast and no shuffle.
 """
@@ -20,15 +20,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.llm.arrays import Spans, Texts, grams, lists_of, mix, slices, starts_run
+from simtally.llm.arrays import Texts, grams, lists_of, slices, starts_run
 from simtally.llm.ftrl import Ftrl, sigmoid
 from simtally.llm.scratch import Scratch
 from simtally.operators.frames import cached
 
 # The distances of the words in a feature: unigrams, bigrams and skip-grams.
 _PATTERNS = ((0,), (0, 1), (0, 2))
-# Inflected forms of a word share a stem, taken to be this many leading bytes.
-_STEM_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -155,9 +153,6 @@ def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for pattern in _PATTERNS:
         combined, firsts = grams(hashes, words.rows, pattern)
         yield combined.view(np.int64), words.rows[firsts]
-    longer = words.ends - words.starts > _STEM_BYTES
-    stems = Spans(words.starts[longer], words.starts[longer] + _STEM_BYTES, words.rows[longer])
-    yield mix(texts.hashes(stems)).view(np.int64), stems.rows
     # The intercept is a feature of every text.
     yield np.zeros(len(texts), np.int64), np.arange(len(texts))
 
