@@ -1,7 +1,7 @@
 """Group values that are linked over any number of steps.
 
 Both algorithms take a number of passes that grows with the logarithm of the longest chain. Each
-pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
+pass replaces the last in the shared folder, so plans stay short and a lost executor costs one pass.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simtally.operators.joins import look_up, plan_spread
-from simtally.sources.files import materialize
+from simtally.sources.files import Steps
 
 
 def tree_roots(links: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def tree_roots(links: DataFrame) -> DataFrame:
     Every pass moves a node's pointer to where its ancestor points, doubling the distance covered.
     Roots have no link and so no row.
     """
-    pointers = materialize(
+    passes = Steps(links.sparkSession, "roots")
+    pointers = passes.store(
         links.toDF("node", "root").withColumns({"steps": F.lit(1), "settled": F.lit(False)})
     )
     while not pointers.where(~F.col("settled")).isEmpty():
@@ -32,7 +33,7 @@ def tree_roots(links: DataFrame) -> DataFrame:
             (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
             F.coalesce("onward.settled", F.lit(True)).alias("settled"),
         )
-        pointers = materialize(pointers.where("settled").unionByName(moved))
+        pointers = passes.supersede(pointers.where("settled").unionByName(moved))
     return pointers.drop("settled")
 
 
@@ -44,8 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
     node, root, least = F.col("node"), F.col("root"), F.col("least")
+    passes = Steps(edges.sparkSession, "components")
     # Every edge points from the greater node to the lesser.
-    stars = materialize(
+    stars = passes.store(
         ends.select(F.greatest("one", "other"), F.least("one", "other"))
         .toDF("node", "root")
         .distinct()
@@ -65,4 +67,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Small star: a node and its lesser neighbours all move to the least of those.
         lesser = spread.join(large, large.groupBy(node).agg(F.min(root).alias("least")))
         moved = F.when(root == least, node).otherwise(root)
-        stars = materialize(lesser.select(moved.alias("node"), least.alias("root")).distinct())
+        stars = passes.supersede(lesser.select(moved.alias("node"), least.alias("root")).distinct())

@@ -5,14 +5,14 @@ from __future__ import annotations
 from functools import cache, partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.functions.dates import hour_start
 from simtally.operators.frames import union_all
+from simtally.operators.ranking import with_rank
 from simtally.session import in_parallel
 from simtally.settings import EU, MARKETS
-from simtally.sources.files import Folder, is_stored_at, materialize, output_folder, replace_table
+from simtally.sources.files import Folder, is_stored_at, output_folder, replace_table
 from simtally.sources.tables import (
     FEEDS,
     HISTORIES,
@@ -76,7 +76,8 @@ def land_feeds(tables: Tables, folder: str) -> tuple[dict[str, DataFrame], DataF
     ``row_id`` rises with ``received_at``, then ``file_id``, then the row's number in its sheet.
     """
     with ingesting(tables.raw(WORKBOOKS), tables.settings) as ingested:
-        file_log = _log_files(_in_arrival_order(materialize(ingested.files)), folder)
+        numbered = with_rank(ingested.files, "file_no", "received_at", "file_id")
+        file_log = _log_files(numbered, folder)
         row_id = (F.col("file_no") * _ROW_IDS_PER_FILE + F.col("row_no")).alias("row_id")
         rows = ingested.rows.join(file_log.select("file_id", "file_no"), "file_id")
 
@@ -88,24 +89,13 @@ def land_feeds(tables: Tables, folder: str) -> tuple[dict[str, DataFrame], DataF
         return dict(zip(FEEDS, in_parallel(tables.spark, land, MARKETS))), file_log
 
 
-def _in_arrival_order(files: DataFrame) -> DataFrame:
-    """Add ``file_no``. Files are ranked within their hour, so that no task sorts all of them."""
-    files, count = files.withColumn("hour", hour_start("received_at")), F.col("count")
-    earlier = (F.sum(count).over(Window.orderBy("hour")) - count).alias("earlier")
-    rank = F.row_number().over(Window.partitionBy("hour").orderBy("received_at", "file_id"))
-    return (
-        files.join(files.groupBy("hour").count().select("hour", earlier), "hour")
-        .withColumn("file_no", F.col("earlier") + rank)
-        .drop("hour", "earlier")
-    )
-
-
 def with_origin(rows: DataFrame, file_log: DataFrame) -> DataFrame:
     """Add to landed rows the ``file_id``, ``file_name``, ``path`` and ``row_no`` of their ``row_id``."""
     file_no = F.expr(f"row_id DIV {_ROW_IDS_PER_FILE}")
     row_no = (F.col("row_id") % _ROW_IDS_PER_FILE).cast("int")
     files = file_log.select("file_no", "file_id", "file_name", "path")
-    return rows.withColumns({"file_no": file_no, "row_no": row_no}).join(files, "file_no").drop("file_no")
+    placed = rows.withColumns({"file_no": file_no, "row_no": row_no})
+    return placed.join(files, "file_no").drop("file_no")
 
 
 def conform_columns(spark: SparkSession, source: Source) -> DataFrame:

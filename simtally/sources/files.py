@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import tempfile
@@ -42,6 +43,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return replace_table(rows, output_folder(rows.sparkSession, None, "step"))
 
 
+class Steps:
+    """The intermediate tables of one run of an algorithm, in a new folder of their own.
+
+    Like :func:`materialize`, for tables that can be given up once later steps have been stored.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = output_folder(spark, None, purpose)
+        self._numbers = itertools.count(1)
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now and return them as a stored table."""
+        path = f"{self.folder}/step-{next(self._numbers)}"
+        rows.write.parquet(path, compression="zstd")
+        table = self.spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables that :meth:`store` made."""
+        for table in tables:
+            file_system, location = locate(self.spark, self._paths.pop(table))
+            file_system.delete(location, True)
+
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, and release every table that was stored before them."""
+        earlier, table = list(self._paths), self.store(rows)
+        self.release(*earlier)
+        return table
+
+
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the whole Parquet table at ``path`` and return the stored table."""
     # Dynamic overwrite, if the session asks for it, would keep partitions that are now empty.
