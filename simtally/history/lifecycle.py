@@ -12,7 +12,7 @@ from simtally.functions.ids import card_digits, drop_last_char, is_identified
 from simtally.functions.measures import total
 from simtally.functions.text import category_or_unknown
 from simtally.operators.enrichment import CARD, identified, last_loaded
-from simtally.operators.frames import computed_once
+from simtally.operators.frames import computed_once, union_all
 from simtally.operators.runs import consecutive_runs
 from simtally.settings import EU, MARKETS, SECONDARY_MARKETS
 from simtally.sources.tables import Source, Tables
@@ -40,21 +40,21 @@ def dates_per_card(
 
 def new_vs_repeat_activations(spark: SparkSession, source: Source) -> DataFrame:
     """Split each month's rows into new cards, reactivations, same-day duplicates and junk ids."""
-    day, rows, card = F.col("activation_date"), F.col("rows"), is_identified("sim_no")
+    history = Tables.open(spark, source).history(*MARKETS).dropna(subset="activation_date")
+    rows = history.select("market", "activation_date", is_identified("sim_no").alias("has_card"))
+    # Only the cards' distinct dates are shuffled by id. The rows are just counted per month.
+    card_days = dates_per_card(history).select(
+        "market", F.posexplode("dates").alias("earlier_days", "activation_date")
+    )
     return (
-        Tables.open(spark, source)
-        .history(*MARKETS)
-        .where(day.isNotNull())
-        .groupBy(*CARD, day)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("is_first", day == F.min(day).over(Window.partitionBy(*CARD)))
-        .groupBy("market", month_start(day).alias("month_start"))
+        union_all([rows, card_days])
+        .groupBy("market", month_start("activation_date").alias("month_start"))
         .agg(
-            F.sum(rows).alias("gross_rows"),
-            total(F.when(~card, rows)).alias("unidentified_rows"),
-            F.count_if(card & F.col("is_first")).alias("new_sims"),
-            F.count_if(card & ~F.col("is_first")).alias("reactivations"),
-            total(F.when(card, rows - 1)).alias("duplicate_rows"),
+            F.count("has_card").alias("gross_rows"),
+            F.count_if(~F.col("has_card")).alias("unidentified_rows"),
+            F.count_if(F.col("earlier_days") == 0).alias("new_sims"),
+            F.count_if(F.col("earlier_days") > 0).alias("reactivations"),
+            (F.count_if("has_card") - F.count("earlier_days")).alias("duplicate_rows"),
         )
     )
 

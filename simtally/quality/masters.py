@@ -25,16 +25,14 @@ def master_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables.open(spark, source)
     masters = with_segment(tables.master(*MARKETS), tables.settings.segment_label)
-    rows = F.col("rows")
+    rows = F.count("*")
     repeated = (
         masters.where(F.col("sim_no").isNotNull())
-        .groupBy(*CARD, "country")
-        .agg(F.count("*").alias("rows"), F.count_if("is_vcas").alias("vcas_rows"))
         .groupBy(*CARD)
         .agg(
-            F.sum(rows).alias("master_rows"),
-            F.count("*").alias("countries"),
-            F.sum("vcas_rows").between(1, F.sum(rows) - 1).alias("segment_conflict"),
+            rows.alias("master_rows"),
+            F.size(F.collect_set(F.struct("country"))).cast("long").alias("countries"),
+            F.count_if("is_vcas").between(1, rows - 1).alias("segment_conflict"),
         )
         .where(F.col("master_rows") > 1)
     )

@@ -39,13 +39,19 @@ class Ingested(NamedTuple):
     files: DataFrame
 
 
-def _unpack(files: DataFrame, with_rows: bool) -> DataFrame:
+def _unpack(files: DataFrame, settings: Settings, with_rows: bool) -> DataFrame:
+    def letters(heading: str) -> str:
+        return "".join(filter(str.isalnum, heading.upper()))
+
+    # A loose test that spares the JVM most columns. It picks the right ones among those that pass.
+    likely = set(map(letters, (*settings.id_headers, *settings.date_headers)))
+    options = {"wanted": MARKETS, "keep": lambda text: letters(text) in likely, "with_rows": with_rows}
     size, cores = estimated_bytes(files), files.sparkSession.sparkContext.defaultParallelism
     # The files of a folder, which have a path, were dealt to tasks before they were read.
     if "path" not in files.columns and size < cores * _SCAN_BYTES_PER_TASK:
         files = files.repartition(min(cores, 1 + size // _BYTES_PER_TASK), "file_id")
     schema = StructType([*files.drop("xlsx").schema, *StructType.fromDDL(xlsx.BLOCK_FIELDS)])
-    return files.mapInArrow(partial(xlsx.unpack, wanted=MARKETS, with_rows=with_rows), schema)
+    return files.mapInArrow(partial(xlsx.unpack, **options), schema)
 
 
 def _layout(sheet: str, settings: Settings) -> Column:
@@ -78,7 +84,7 @@ def _layouts(settings: Settings) -> Column:
 
 def sheet_layouts(files: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row per file and required sheet: its status, and its id and date columns."""
-    return _unpack(files, with_rows=False).select("file_id", F.inline(_layouts(settings)))
+    return _unpack(files, settings, with_rows=False).select("file_id", F.inline(_layouts(settings)))
 
 
 @contextmanager
@@ -110,7 +116,7 @@ def ingesting(files: DataFrame, settings: Settings = Settings()) -> Iterator[Ing
     sender = ["outlet_id"] if "outlet_id" in files.columns else []
     path = F.col("path") if "path" in files.columns else F.col("file_name").alias("path")
     blocks = (
-        _unpack(files.withColumn("bytes", F.length("xlsx")), with_rows=True)
+        _unpack(files.withColumn("bytes", F.length("xlsx")), settings, with_rows=True)
         .withColumn("layouts", _layouts(settings))
         .withColumns({"problems": problems, "layout": own_layout})
         .select(

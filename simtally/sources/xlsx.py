@@ -12,7 +12,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
@@ -43,6 +43,7 @@ _DAMAGE = (
 )
 
 Sheet = dict[int, dict[int, str]]
+Keep = Callable[[str], bool]
 
 
 def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator:
@@ -112,8 +113,14 @@ def _column_number(address: str) -> int:
     return number
 
 
-def read_sheets(content: bytes, wanted: Sequence[str]) -> dict[str, Sheet]:
-    """The wanted sheets that a workbook has: their non-empty cells by row and column number."""
+def read_sheets(
+    content: bytes, wanted: Sequence[str], keep: Keep | None = None, with_rows: bool = True
+) -> dict[str, Sheet]:
+    """The wanted sheets that a workbook has: their non-empty cells by row and column number.
+
+    Below row 1, only columns whose heading passes ``keep`` are held, and nothing at all without
+    ``with_rows``. The rest is still read, so that damage anywhere is noticed.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book_part = _links(archive, "")["officeDocument"]
         book, links = ElementTree.fromstring(archive.read(book_part)), _links(archive, book_part)
@@ -137,51 +144,56 @@ def read_sheets(content: bytes, wanted: Sequence[str]) -> dict[str, Sheet]:
 
         def read_sheet(entry: ElementTree.Element) -> Sheet:
             attributes = {name.rpartition("}")[2]: value for name, value in entry.items()}
-            sheet, row_no = {}, 0
+            sheet, row_no, kept_columns = {}, 0, set()
             for row in _elements(archive, links[attributes["id"]], "row"):
                 row_no, column_no = int(row.get("r", row_no + 1)), 0
-                namespace = _namespace(row)
+                namespace, cells = _namespace(row), {}
                 for cell in row.findall(f"{namespace}c"):
                     column_no = _column_number(cell.get("r", "")) or column_no + 1
                     if not (0 < row_no <= MAX_ROWS and 0 < column_no <= _MAX_COLUMNS):
                         raise ValueError("A cell lies outside the sheet")
                     if text := cell_text(cell, namespace):
-                        sheet.setdefault(row_no, {})[column_no] = text
+                        cells[column_no] = text
+                if keep and row_no == 1:
+                    kept_columns |= {number for number, heading in cells.items() if keep(heading)}
+                if cells and (with_rows or row_no == 1):
+                    held = kept_columns & cells.keys() if keep and row_no > 1 else cells
+                    sheet.setdefault(row_no, {}).update((number, cells[number]) for number in held)
             return sheet
 
         entries = book.findall("{*}sheets/{*}sheet")
         return {e.get("name"): read_sheet(e) for e in entries if e.get("name") in wanted}
 
 
-def _blocks(content: bytes, wanted: Sequence[str], with_rows: bool) -> Iterator[dict]:
+def _blocks(content: bytes, wanted: Sequence[str], **options) -> Iterator[dict]:
     try:
-        sheets = read_sheets(content, wanted)
+        sheets = read_sheets(content, wanted, **options)
     except _DAMAGE:
         yield {"headers": None, "sheet": None, "rows": []}
         return
     headers = {name: sheet.pop(1, {}) for name, sheet in sheets.items()}
     yield {"headers": headers, "sheet": None, "rows": []}
-    for name, sheet in sheets.items() if with_rows else ():
+    for name, sheet in sheets.items():
         rows = list(sheet.items())
         for start in range(0, len(rows), _ROWS_PER_BLOCK):
             yield {"headers": headers, "sheet": name, "rows": rows[start:start + _ROWS_PER_BLOCK]}
 
 
 def unpack(
-    batches: Iterator[pa.RecordBatch], wanted: Sequence[str], with_rows: bool
+    batches: Iterator[pa.RecordBatch], wanted: Sequence[str], **options
 ) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: replace the ``xlsx`` column by :data:`BLOCK_FIELDS`.
 
     Each file gives one record with a null ``sheet``, then one per block of rows. Every record has
     the header rows of all wanted sheets, or null if the file is unreadable, so it can be judged
-    without a shuffle. A task holds one unpacked workbook at a time.
+    without a shuffle. A task holds one workbook at a time. ``options`` go to :func:`read_sheets`.
     """
     for batch in batches:
         files = batch.drop_columns("xlsx")
         schema = pa.schema([*files.schema, *_BLOCK_TYPES.items()])
         pending, size = [], 0
         for file, content in zip(files.to_pylist(), batch["xlsx"]):
-            for block in _blocks(content.as_py() or b"", wanted, with_rows):
+            for block in _blocks(content.as_py() or b"", wanted, **options):
                 pending.append(file | block)
                 size += 1 + len(block["rows"])
                 if size >= _ROWS_PER_BLOCK:
