@@ -1,53 +1,27 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables for operators whose shuffles are as large as the corpus."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from simtally.sources.files import locate, output_folder
+from simtally.sources.files import Steps
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class Scratch:
-    """The intermediate tables of one run of an operator, in a new folder of their own.
+class Scratch(Steps):
+    """Steps in the shared folder whose shuffle files go as soon as their result is stored.
 
-    A stored table cuts the lineage: when an executor is lost, only the current step is repeated.
+    Otherwise those stay until a garbage collection happens to find them. The setting that does this
+    is on only while a step runs, and changes no plan and no result.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._spark = spark
-        self._paths: dict[DataFrame, str] = {}
-        self._stored = 0
-        self.folder = output_folder(spark, None, purpose)
-
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and return them as a stored table."""
-        self._stored += 1
-        path = f"{self.folder}/step-{self._stored}"
-        with self._cleaning_up_shuffles():
-            rows.write.parquet(path, compression="zstd")
-        table = self._spark.read.schema(rows.schema).parquet(path)
-        self._paths[table] = path
-        return table
-
-    def release(self, *tables: DataFrame) -> None:
-        """Free the disk held by these tables, which :meth:`store` made."""
-        for table in tables:
-            file_system, location = locate(self._spark, self._paths.pop(table))
-            file_system.delete(location, True)
-
-    @contextmanager
-    def _cleaning_up_shuffles(self) -> Iterator[None]:
-        """Otherwise a step's shuffle files stay until a garbage collection happens to find them."""
-        conf = self._spark.conf
-        before = conf.get(_SHUFFLE_CLEANUP)
+        conf = self.spark.conf
+        if conf.get(_SHUFFLE_CLEANUP) == "true":
+            return super().store(rows)
         conf.set(_SHUFFLE_CLEANUP, True)
         try:
-            yield
+            return super().store(rows)
         finally:
-            if before != "true":
-                conf.set(_SHUFFLE_CLEANUP, before)
+            conf.set(_SHUFFLE_CLEANUP, False)
