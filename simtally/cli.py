@@ -20,7 +20,14 @@ from simtally.session import build_session
 from simtally.settings import Settings
 from simtally.sources.database import Database
 from simtally.sources.files import replace_table
-from simtally.sources.tables import HISTORIES, MASTERS, OUTLET_WORKBOOKS, WORKBOOKS, Tables, table_path
+from simtally.sources.tables import (
+    HISTORIES,
+    MASTERS,
+    OUTLET_WORKBOOKS,
+    WORKBOOKS,
+    Tables,
+    table_path,
+)
 from simtally.streaming import uploads
 from simtally.streaming.runner import StreamOptions
 
@@ -58,7 +65,9 @@ def _add_job(commands, name: str, job: Callable) -> None:
     if "report_date" in parameters:
         option("--report-date", metavar="DATE", help="only export the report stored for this date")
     if "new_rows" in parameters:
-        option("--new-rows", metavar="DIR", required=True, help="folder of tables with the new rows")
+        option(
+            "--new-rows", metavar="DIR", required=True, help="folder of tables with the new rows"
+        )
     for parameter in parameters.values():
         if type(parameter.default) in (int, float):
             flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default

@@ -70,7 +70,9 @@ def stored_facts(spark: SparkSession, folder: Folder) -> DataFrame:
     if not log.batches():
         return built
     changes, activations = log.read().drop("change"), F.col("activations")
-    restated, others = split_by(built.unionByName(changes), changes.where(activations < 0), "sim_no")
+    restated, others = split_by(
+        built.unionByName(changes), changes.where(activations < 0), "sim_no"
+    )
     return others.unionByName(summed(restated, ["activations"]).where(activations > 0))
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from simtally.functions.dates import month_start
 from simtally.functions.ids import card_digits, drop_last_char, is_identified
-from simtally.functions.measures import total
 from simtally.functions.text import category_or_unknown
 from simtally.operators.enrichment import CARD, identified, last_loaded
 from simtally.operators.frames import computed_once, union_all

@@ -19,14 +19,18 @@ _LOADED_MASTERS = tuple(table_name(market, "master") for market in SECONDARY_MAR
 
 
 def history_facts_refresh(
-    spark: SparkSession, source: Source, output: Folder | None = None, new_rows: Source | None = None
+    spark: SparkSession,
+    source: Source,
+    output: Folder | None = None,
+    new_rows: Source | None = None,
 ) -> DataFrame:
     """Apply new bookings and master loads to the facts in ``output``, and show what they change.
 
-    ``new_rows`` holds the new rows of the three histories and of the USA and THA masters. ``source``
-    holds the tables without them; its histories are read only if no facts are stored yet. A new
-    master row can move old facts to another country. The changes are committed at once and under a
-    digest of the new rows, so a repeated or interrupted refresh loses and doubles nothing.
+    ``new_rows`` holds the new rows of the three histories and of the USA and THA masters.
+    ``source`` holds the tables without them; its histories are read only if no facts are stored
+    yet. A new master row can move old facts to another country. The changes are committed at once
+    and under a digest of the new rows, so a repeated or interrupted refresh loses and doubles
+    nothing.
 
     Returns the facts before and after per market, month and country, and those added and moved.
     """
@@ -50,11 +54,12 @@ def history_facts_refresh(
     def changed(kind: str | None) -> Column:
         return total(F.when(F.col("change").eqNullSafe(kind), F.col("activations")))
 
+    net_change = sum(map(changed, ("added", "moved_in", "moved_out")))
     return (
         union_all([stored_facts(spark, folder), log.read(refresh_id, refresh_id)])
         .groupBy("market", "month_start", "country")
         .agg(
-            (changed(None) - sum(map(changed, ("added", "moved_in", "moved_out")))).alias("facts_before"),
+            (changed(None) - net_change).alias("facts_before"),
             changed("added").alias("added"),
             changed("moved_in").alias("moved_in"),
             (-changed("moved_out")).alias("moved_out"),
@@ -71,11 +76,13 @@ def _digest(new: Tables) -> int:
 
 
 def _moves(facts: DataFrame, new: Tables, current: Tables) -> DataFrame:
-    """For each old fact whose country has changed, a row that takes it back and one that restates it."""
+    """For each old fact with a new country, a row that takes it back and one that restates it."""
     loaded = new.master(*SECONDARY_MARKETS).select("sim_no")
     count = loaded.count()
     old = facts.where(F.col("market").isin(*SECONDARY_MARKETS))
-    exact, others = split_by(old.withColumn("short_id", drop_last_char("sim_no")), loaded, "sim_no", count)
+    exact, others = split_by(
+        old.withColumn("short_id", drop_last_char("sim_no")), loaded, "sim_no", count
+    )
     shortened, _ = split_by(others, loaded.toDF("short_id"), "short_id", count)
     affected = exact.union(shortened).drop("short_id").withColumnRenamed("country", "old_country")
 

@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame
 
 from simtally.history import cube, estimates, facts, lifecycle, merge, refresh, trends
 from simtally.models import predictions, profiles, sampling, volumes
-from simtally.plans import cleaning, comparisons, dashboard, export, ingest, primary, publish, secondary
+from simtally.plans import (
+    cleaning,
+    comparisons,
+    dashboard,
+    export,
+    ingest,
+    primary,
+    publish,
+    secondary,
+)
 from simtally.quality import feeds, identity, masters, outlets, reconciliation
 from simtally.streaming import cards, counts, uploads
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simtally.functions.measures import total
@@ -21,14 +21,11 @@ Centres = list[list[float]]
 
 
 def _with_nearest(profiles: DataFrame, centres: Centres) -> DataFrame:
-    distances = [
-        F.struct(
-            F.sqrt(sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre))).alias("distance"),
-            F.lit(number).alias("number"),
-        )
-        for number, centre in enumerate(centres, start=1)
-    ]
-    nearest = F.array_min(F.array(distances))
+    def distance_to(number: int, centre: list[float]) -> Column:
+        squares = sum((F.col(name) - share) ** 2 for name, share in zip(SHARES, centre))
+        return F.struct(F.sqrt(squares).alias("distance"), F.lit(number).alias("number"))
+
+    nearest = F.array_min(F.array(*(distance_to(*each) for each in enumerate(centres, start=1))))
     return profiles.withColumns({"cluster_no": nearest.number, "centre_distance": nearest.distance})
 
 
@@ -77,4 +74,6 @@ def country_profile_clusters(
     in_fixed_order = profiles.repartition(_PARTITIONS, *SERIES).sortWithinPartitions(*SERIES)
     points = in_fixed_order.withColumn("features", array_to_vector(F.array(*SHARES)))
     model = KMeans(k=clusters, seed=0, tol=1e-12, maxIter=1000).fit(points)
-    return settle_clusters(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters)
+    return settle_clusters(
+        profiles, [centre.tolist() for centre in model.clusterCenters()], clusters
+    )

@@ -65,7 +65,7 @@ class Series(NamedTuple):
         return first + busy[0], first + busy[-1]
 
     def forecast(self, market: Series, today: int, horizon: int) -> np.ndarray:
-        """The expected counts after ``today``, from all days until then that the market recorded."""
+        """The expected counts after ``today``, from all the market's recorded days until then."""
         stretches = recorded_stretches(np.append(market.days[market.days < today], today))
         days = np.concatenate([np.arange(first, last + 1) for first, last in stretches])
         past = np.concatenate([self.between(*stretch) for stretch in stretches])
@@ -73,7 +73,7 @@ class Series(NamedTuple):
 
 
 def recorded_stretches(active_days: np.ndarray) -> list[tuple[int, int]]:
-    """The first and last day of each stretch in which a market with these active days was recorded."""
+    """The first and last day of each recorded stretch of a market with these active days."""
     days = np.unique(active_days)
     parts = np.split(days, np.flatnonzero(np.diff(days) > _LONGEST_OUTAGE) + 1)
     return [(part[0], part[-1]) for part in parts]
@@ -115,11 +115,11 @@ def _tolerance(expected: np.ndarray) -> np.ndarray:
 
 
 def _since_launch(counts: np.ndarray, ago: np.ndarray) -> np.ndarray:
-    """Which days to learn from. The quiet ones before a launch say nothing about the level after it."""
+    """Which days to learn from. Quiet ones before a launch say nothing about the later level."""
     usable = np.cumsum(counts) > 0
     for stretch in np.split(np.arange(len(ago)), np.flatnonzero(np.diff(ago) > 1) + 1):
         if (own := counts[stretch]).any():
-            # For a series of only a few activations the quiet days before them are evidence, though.
+            # If there are only a few activations, the quiet days before them are evidence, though.
             launch = np.flatnonzero(own)[0] - int(_YEAR / own.sum())
             usable[stretch] = np.arange(len(own)) >= launch
     return usable

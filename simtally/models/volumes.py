@@ -79,7 +79,8 @@ def month_end_projection(spark: SparkSession, source: Source, test_months: int =
             cutoff = min(start + days_in, end)
             if so_far := int(own.between(start, cutoff).sum()):
                 projected = so_far + own.forecast(market, cutoff, end - cutoff).sum()
-                yield start, so_far, int(own.between(start, end).sum()), projected, start < starts[-2]
+                whole = int(own.between(start, end).sum())
+                yield start, so_far, whole, projected, start < starts[-2]
 
     result = "start int, mtd_count bigint, whole bigint, projected_count double, is_past boolean"
     return _per_series(Tables.open(spark, source), fit, result).select(

@@ -169,11 +169,13 @@ def plan_spread(
     fraction = _setting(spark, "sampleFraction")
     rows_per_task = max(_setting(spark, "rowsPerTask") * task_share, 1)
     samples = [
-        rows.sample(fraction, seed=0).select(_key_text(on).alias("key"), F.lit(side).alias("is_left"))
+        rows.sample(fraction, seed=0).select(
+            _key_text(on).alias("key"), F.lit(side).alias("is_left")
+        )
         for rows, side in ((left, True), (right, False))
         if rows is not None
     ]
-    # Rows without any column are counted from the files' footers. They make the group without a key.
+    # Rows without any column are counted from the files' footers, in the group without a key.
     groups = (
         union_all([*samples, left.select()])
         .where(key.isNull() | is_left | (key != _NULL_KEY))

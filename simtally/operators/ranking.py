@@ -15,7 +15,9 @@ def with_rank(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     ranges, and only the ranges' sizes are added up in one.
     """
     # The ranges come from a sample, so they are stored before they are used twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    )
     earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     one_per_range = ranged.groupBy("range").count().select("range", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy("range").orderBy(*order))

@@ -1,7 +1,7 @@
 """The cells of five summaries in one long table, built without ever making the wide ones.
 
-Every count becomes an *entry*: a section, a row, a column and a value. One aggregate adds entries up
-per cell and per column, so the number of countries has no limit.
+Every count becomes an *entry*: a section, a row, a column and a value. One aggregate adds entries
+up per cell and per column, so the number of countries has no limit.
 """
 
 from __future__ import annotations
@@ -68,7 +68,11 @@ def summary_dashboard(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _entry(
-    section: Column | int, row: Column | None, place: Column | int, measure: Column | str, value: Column
+    section: Column | int,
+    row: Column | None,
+    place: Column | int,
+    measure: Column | str,
+    value: Column,
 ) -> Column:
     """An entry without a row only makes its column appear, and one without a value is dropped."""
     return F.struct(

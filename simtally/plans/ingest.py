@@ -90,7 +90,7 @@ def land_feeds(tables: Tables, folder: str) -> tuple[dict[str, DataFrame], DataF
 
 
 def with_origin(rows: DataFrame, file_log: DataFrame) -> DataFrame:
-    """Add to landed rows the ``file_id``, ``file_name``, ``path`` and ``row_no`` of their ``row_id``."""
+    """Add the ``file_id``, ``file_name``, ``path`` and ``row_no`` behind each landed ``row_id``."""
     file_no = F.expr(f"row_id DIV {_ROW_IDS_PER_FILE}")
     row_no = (F.col("row_id") % _ROW_IDS_PER_FILE).cast("int")
     files = file_log.select("file_no", "file_id", "file_name", "path")

@@ -21,7 +21,7 @@ from simtally.sources.tables import FEEDS, HISTORIES, MASTERS, Source, Tables
 
 
 def with_feeds_received_by(tables: Tables, moment: datetime | str | None) -> Tables:
-    """The same tables, without the feed rows that were received after ``moment``, if one is given."""
+    """The same tables, without the feed rows received after ``moment``, if one is given."""
     if moment is None:
         return tables
     in_time = F.col("received_at") <= F.lit(str(moment)).cast("timestamp_ntz")

@@ -1,4 +1,4 @@
-"""Checks that trace faults in the feeds back to the uploaded files and the outlets that sent them."""
+"""Trace faults in the feeds back to the uploaded files and the outlets that sent them."""
 
 from __future__ import annotations
 

@@ -75,7 +75,7 @@ class BatchTable:
 
 
 def near_days(stored: DataFrame, column: str, days: DataFrame) -> DataFrame:
-    """Prune a table partitioned by the ``month_start`` of ``column`` to a one-column table of dates.
+    """Prune a table partitioned by the ``month_start`` of ``column`` to the dates in ``days``.
 
     Other months are not opened, and row groups outside the dates' range are skipped.
     """

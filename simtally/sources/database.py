@@ -75,10 +75,14 @@ class Database:
 
     def read(self, spark: SparkSession, name: str, days: Days | None = None) -> DataFrame:
         """One whole table. Say which ``days`` of a history will be kept, to have those divided."""
-        return self._scan(spark, self.table_names.get(name, name), self.predicates(spark, name, days))
-
-    def predicates(self, spark: SparkSession, name: str, days: Days | None = None) -> list[str] | None:
-        """The conditions of the parts. Every row, also one with nulls, meets exactly one of them."""
+        return self._scan(
+            spark, self.table_names.get(name, name), self.predicates(spark, name, days)
+        )
+
+    def predicates(
+        self, spark: SparkSession, name: str, days: Days | None = None
+    ) -> list[str] | None:
+        """The conditions of the parts. Every row, also one with nulls, meets exactly one."""
         table = self.table_names.get(name, name)
         if (column := self.divide_by.get(name)) is None:
             columns = self._scan(spark, table).columns

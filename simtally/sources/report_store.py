@@ -36,10 +36,11 @@ class Report:
 class ReportStore:
     """Publishes reports and reads them back.
 
-    A report exists once its ``manifest.json`` is filled, which is done last. A rerun first completes
-    its tables in the date's hidden ``_standby`` folder, and only then copies them into place; in the
-    meantime readers get the standby. So wherever a run stops, one whole report stays readable, and
-    running it again is all the repair it needs. One run at a time may publish a given date.
+    A report exists once its ``manifest.json`` is filled, which is done last. A rerun first
+    completes its tables in the date's hidden ``_standby`` folder, and only then copies them into
+    place; in the meantime readers get the standby. So wherever a run stops, one whole report stays
+    readable, and running it again is all the repair it needs. One run at a time may publish a given
+    date.
     """
 
     def __init__(self, spark: SparkSession, root: Folder):

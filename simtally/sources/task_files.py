@@ -16,7 +16,9 @@ from pyspark import cloudpickle
 # Send this code along with the tasks, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LISTING = pa.schema({"path": pa.string(), "bytes": pa.int64(), "modified": pa.timestamp("us", "UTC")})
+_LISTING = pa.schema(
+    {"path": pa.string(), "bytes": pa.int64(), "modified": pa.timestamp("us", "UTC")}
+)
 _BATCH_BYTES = 16 << 20
 
 
@@ -27,7 +29,7 @@ def open_location(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(folder_uri: str) -> pa.Table:
-    """Every file in and below a folder: its ``path`` within the folder, ``bytes`` and ``modified``."""
+    """Every file in and below a folder: its relative ``path``, ``bytes`` and ``modified``."""
     file_system, folder = open_location(folder_uri)
     files = [
         {"path": info.path[len(folder) :].lstrip("/"), "bytes": info.size, "modified": info.mtime}

@@ -56,7 +56,7 @@ def write_printed(summary: DataFrame, path: str) -> None:
 
 
 def read_printed(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """All lines of exported files, headings too: the ``file``, a rising ``line_no`` and ``cells``."""
+    """All lines of exported files, headings too: ``file``, a rising ``line_no`` and ``cells``."""
     columns = [f"c{number}" for number in range(width)]
     return read_csv(spark, path, columns, header=False).select(
         F.col("_metadata.file_name").alias("file"),

@@ -1,7 +1,8 @@
 """A folder of uploads as a table of files.
 
 Spark's own file sources skip empty files and names that start with a dot or an underscore, so such
-an upload would vanish without a verdict. Here the folder is listed in full and tasks open the files.
+an upload would vanish without a verdict. Here the folder is listed in full and tasks open the
+files.
 """
 
 from __future__ import annotations
@@ -33,11 +34,14 @@ class UploadFolder:
 
         ``file_id`` is a hash of path, size and time, so a file that is overwritten is a new upload.
         Where an upload number is part of the file name, ``id_pattern`` can name it instead, as the
-        first group of a regular expression. A first subfolder that is a number is the ``outlet_id``.
+        first group of a regular expression. A first subfolder that is a number is the
+        ``outlet_id``.
         """
         name, file_id = F.substring_index("path", "/", -1), F.xxhash64("path", "bytes", "modified")
         if self.id_pattern:
-            file_id = F.coalesce(F.regexp_extract(name, self.id_pattern, 1).try_cast("long"), file_id)
+            file_id = F.coalesce(
+                F.regexp_extract(name, self.id_pattern, 1).try_cast("long"), file_id
+            )
         return self.spark.createDataFrame(list_files(self.uri)).select(
             file_id.alias("file_id"),
             F.regexp_extract("path", r"^(\d+)/", 1).try_cast("long").alias("outlet_id"),

@@ -45,7 +45,9 @@ def _unpack(files: DataFrame, settings: Settings, with_rows: bool) -> DataFrame:
 
     # A loose test that spares the JVM most columns. It picks the right ones among those that pass.
     likely = set(map(letters, (*settings.id_headers, *settings.date_headers)))
-    options = {"wanted": MARKETS, "keep": lambda text: letters(text) in likely, "with_rows": with_rows}
+    options = {
+        "wanted": MARKETS, "keep": lambda text: letters(text) in likely, "with_rows": with_rows
+    }
     size, cores = estimated_bytes(files), files.sparkSession.sparkContext.defaultParallelism
     # The files of a folder, which have a path, were dealt to tasks before they were read.
     if "path" not in files.columns and size < cores * _SCAN_BYTES_PER_TASK:
@@ -134,7 +136,7 @@ def ingesting(files: DataFrame, settings: Settings = Settings()) -> Iterator[Ing
 
 
 def clean_rows(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Add the cleaned ``sim_no`` to ingested rows, and ``activation_date``, which only EU rows have."""
+    """Add the cleaned ``sim_no`` and the ``activation_date``, which only EU rows have."""
     return rows.withColumns({
         "sim_no": clean_id(F.col("iccid")),
         "activation_date": feed_date(F.col("ga_date"), settings.extra_date_formats),

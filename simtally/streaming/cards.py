@@ -12,7 +12,7 @@ from simtally.operators.joins import narrow_to, plan_spread
 from simtally.plans.primary import pair_with_master
 from simtally.settings import EU, SECONDARY_MARKETS
 from simtally.sources.batch_tables import BatchTable, MergedTable, near_days
-from simtally.sources.files import Folder
+from simtally.sources.files import Folder, Steps
 from simtally.streaming.lookups import primary_master_for
 from simtally.streaming.runner import StreamJob, StreamOptions
 
@@ -124,6 +124,7 @@ def stream_feed_confirmation(
     rows of theirs.
     """
     job = StreamJob(spark, source, output, options)
+    steps = Steps(spark, "confirmable")
     report_schema = "row_id bigint, sim_no string, feed_date date"
     reports, bookings = (
         BatchTable(spark, f"{job.output}/{name}", f"{schema}, month_start date", ["month_start"])
@@ -149,11 +150,10 @@ def stream_feed_confirmation(
         bookings.write(dated.where(~reported), batch_id)
         changes = _confirm(reports.read(batch_id), bookings.read(), "left")
         if batch_id > 0:
-            with cached(confirmable(reports.read(last=batch_id - 1), bookings.read(batch_id))) as old:
-                late = _confirm(old, bookings.read(batch_id), "inner")
-                confirmations.write(changes.unionByName(late), batch_id)
-        else:
-            confirmations.write(changes, batch_id)
+            booked = bookings.read(batch_id)
+            earlier = steps.supersede(confirmable(reports.read(last=batch_id - 1), booked))
+            changes = changes.unionByName(_confirm(earlier, booked, "inner"))
+        confirmations.write(changes, batch_id)
 
     both = union_all([job.feed(EU), job.primary_history()]).select("row_id", *ACTIVATION)
     job.run(both.dropna(subset=ACTIVATION), store)

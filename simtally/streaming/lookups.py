@@ -38,7 +38,9 @@ def secondary_bookings_for(job: StreamJob, rows: DataFrame) -> DataFrame:
         counted = with_heavy_summed(dated, "sim_no", ["bookings"])
         return resolve_countries(counted, tables.master(*SECONDARY_MARKETS), selective=False)
 
-    sources = [table_name(market, kind) for market in SECONDARY_MARKETS for kind in ("master", "history")]
+    sources = [
+        table_name(market, kind) for market in SECONDARY_MARKETS for kind in ("master", "history")
+    ]
     schema = "market string, sim_no string, activation_date date, country string, bookings bigint"
     return _lookup(job, "secondary_bookings", schema, sources, prepare, rows)
 
@@ -52,9 +54,8 @@ def _lookup(
     wanted: DataFrame,
 ) -> DataFrame:
     spark, path = job.spark, f"{job.output}/lookups/{name}"
-    files = spark.read.load(
-        [table_path(job.source, source) for source in sources], "binaryFile", recursiveFileLookup=True
-    )
+    folders = [table_path(job.source, source) for source in sources]
+    files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
     version = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     snapshot, size = files.agg(version, total("length")).first()
     buckets = 1 + size // _BUCKET_BYTES

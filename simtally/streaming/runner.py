@@ -43,7 +43,7 @@ Store = Callable[[DataFrame, int], None]
 
 
 def _with_few_partitions(spark: SparkSession) -> SparkSession:
-    """A copy of the session for a stream with state, which takes its number of partitions from it."""
+    """A copy of the session, from which a stream takes its number of state partitions."""
     own = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if own.conf.get(key, None) != value:
@@ -123,7 +123,7 @@ class StreamJob:
         self._run(stream, store)
 
     def run_on_workbooks(self, name: str, store: Store) -> None:
-        """Like :meth:`run`, for the files of the workbook folder, or else those of the table ``name``.
+        """Like :meth:`run`, for the files of the workbook folder, or else of the table ``name``.
 
         A folder's new files are noted in the table ``arrivals``, and that is what Spark streams.
         """
@@ -147,7 +147,9 @@ class StreamJob:
             note_arrivals,
         )
 
-    def _run(self, stream: DataFrame, store: Store, poll: Callable[[], None] = lambda: None) -> None:
+    def _run(
+        self, stream: DataFrame, store: Store, poll: Callable[[], None] = lambda: None
+    ) -> None:
         if self.options.read_only:
             return
         interval = self.options.interval
@@ -173,4 +175,6 @@ class StreamJob:
         most = self.options.files_per_batch
         reader = self.spark.readStream.options(**({"maxFilesPerTrigger": most} if most else {}))
         # The braces make the path a pattern, which may match a single file as well as a folder.
-        return reader.schema(SCHEMAS[name]).parquet(f"{escape_glob(self.source)}/{{{name}.parquet}}")
+        return reader.schema(SCHEMAS[name]).parquet(
+            f"{escape_glob(self.source)}/{{{name}.parquet}}"
+        )

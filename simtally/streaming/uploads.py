@@ -64,7 +64,9 @@ def stream_workbook_ingest(
 def outlet_file_log(spark: SparkSession, output: Folder) -> MergedTable:
     """The log of :func:`stream_outlet_supersession`. A file is current, replaced or rejected."""
     schema = f"{_FILE_LOG}, outlet_id bigint, sender string, status string"
-    keys = ["file_id", "file_name", "path", "received_at", "accepted", "reason", "outlet_id", "sender"]
+    keys = [
+        "file_id", "file_name", "path", "received_at", "accepted", "reason", "outlet_id", "sender"
+    ]
     # The only change of status is from current to replaced, which is also the greater word.
     return MergedTable(spark, f"{output}/file_log", schema, keys, {"status": F.max("status")})
 
@@ -77,16 +79,20 @@ def stream_outlet_supersession(
 ) -> DataFrame:
     """Keep one month-to-date feed in which each outlet's newest usable file replaces its others.
 
-    The newest is the accepted file received last, or among those the highest ``file_id``, in whatever
-    order they are read and even if it has no rows. A file of an unknown outlet stands on its own.
-    An outlet's rows are stored as one record, so the feed can never show two of its files.
+    The newest is the accepted file received last, or among those the highest ``file_id``, in
+    whatever order they are read and even if it has no rows. A file of an unknown outlet stands on
+    its own. An outlet's rows are stored as one record, so the feed can never show two of its files.
     """
     job = StreamJob(spark, source, output, options)
     recency, accepted = F.struct("received_at", "file_id"), F.col("accepted")
-    newest = {name: F.max_by(name, recency) for name in ("outlet_id", "file_id", "received_at", "rows")}
+    newest = {
+        name: F.max_by(name, recency) for name in ("outlet_id", "file_id", "received_at", "rows")
+    }
     feed = MergedTable(spark, f"{job.output}/feed", _CURRENT_FILES, ["sender"], newest)
     file_log = outlet_file_log(spark, job.output)
-    sender = F.coalesce(F.concat(F.lit("outlet "), "outlet_id"), F.concat(F.lit("file "), "file_id"))
+    sender = F.coalesce(
+        F.concat(F.lit("outlet "), "outlet_id"), F.concat(F.lit("file "), "file_id")
+    )
     status = F.when(~accepted, "rejected").when(recency < F.col("latest"), "replaced")
 
     def store(workbooks: DataFrame, batch_id: int) -> None:

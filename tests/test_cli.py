@@ -56,7 +56,7 @@ def test_the_password_comes_from_the_environment(tmp_path, monkeypatch):
     assert cli.read_config(config)[1].options == {"user": "reports", "password": "sesame"}
 
 
-def test_workbooks_feed_any_job_that_reads_a_feed_and_are_refused_by_others(spark, awkward_dir, tmp_path):
+def test_workbooks_serve_as_feeds_or_are_refused(spark, awkward_dir, tmp_path):
     (tmp_path / "uploads").mkdir()
     (tmp_path / "uploads/a.xlsx").write_bytes(feed_workbook([("1", "2025-03-02"), (None, "x")]))
     options = ("--tables", awkward_dir, "--workbooks", tmp_path / "uploads", "--result", tmp_path)

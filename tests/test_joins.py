@@ -100,7 +100,9 @@ def test_a_heavy_id_is_found_however_well_it_compresses(spark, tmp_path):
 
 
 @pytest.mark.parametrize("selective, broadcast_ids", [(False, 0), (True, 0), (True, 10**6)])
-def test_equal_master_rows_change_the_weights_but_not_the_joined_rows(spark, selective, broadcast_ids):
+def test_equal_master_rows_change_the_weights_but_not_the_joined_rows(
+    spark, selective, broadcast_ids
+):
     history = spark.range(30_000).selectExpr(
         "if(id % 3 = 0, '0', string(id)) AS sim_no", "id % 800 AS day", "1 AS activations"
     )

@@ -108,7 +108,9 @@ def test_a_card_is_not_scored_by_its_own_label(spark):
 
 
 def test_a_country_that_is_rare_under_a_prefix_keeps_its_count(spark):
-    common = [(f"{number}{copy}", name, "") for number, name in enumerate("ABCDE", 1) for copy in "1234"]
+    common = [
+        (f"{number}{copy}", name, "") for number, name in enumerate("ABCDE", 1) for copy in "1234"
+    ]
     master = [*common, *((f"8900000{copy}", "Rare", "") for copy in "123")]
     tables = {
         "eu_feed": spark.createDataFrame([("89000009", "")], ["iccid", "ga_date"]),
@@ -256,13 +258,19 @@ def facts_of(spark, *stretches):
         for start, counts in stretches
         for day, count in enumerate(counts)
     ]
-    return only(spark.createDataFrame(rows, ["market", "country", "activation_date", "activations"]))
+    return only(
+        spark.createDataFrame(rows, ["market", "country", "activation_date", "activations"])
+    )
 
 
 def test_every_recorded_stretch_is_searched_for_shifts(spark):
     starts, counts = (date(2015, 1, 1), date(2022, 1, 1)), simulated(1 + 2 * (DAYS >= 400))
-    found = volumes.volume_level_shifts(spark, facts_of(spark, *((start, counts) for start in starts)))
-    assert bag(found.select("shift_date")) == bag((start + timedelta(days=400),) for start in starts)
+    found = volumes.volume_level_shifts(
+        spark, facts_of(spark, *((start, counts) for start in starts))
+    )
+    assert bag(found.select("shift_date")) == bag(
+        (start + timedelta(days=400),) for start in starts
+    )
 
 
 def test_facts_of_any_age_reach_the_forecast_and_unrecorded_years_do_not(spark):
@@ -272,7 +280,8 @@ def test_facts_of_any_age_reach_the_forecast_and_unrecorded_years_do_not(spark):
 
     assert forecast() == pytest.approx(100, rel=1e-4)
     assert forecast((date(2022, 1, 1), [100] * 200)) < 99
-    assert forecast((date(2020, 1, 1), [100] * 30), (date(1970, 1, 1), [3])) == pytest.approx(100, rel=1e-4)
+    before_gaps = (date(2020, 1, 1), [100] * 30), (date(1970, 1, 1), [3])
+    assert forecast(*before_gaps) == pytest.approx(100, rel=1e-4)
 
 
 @pytest.mark.parametrize(
@@ -321,7 +330,9 @@ def test_a_cluster_that_k_means_left_empty_is_founded_anew(spark):
     useless = [[0.5] * 7, [9.0] * 7, [9.0] * 7]
     rows = sorted(settle_clusters(spark.createDataFrame(shares, SHARES), useless, 3).collect())
     assert {row.cluster_no for row in rows} == {1, 2, 3}
-    assert [row.centre_distance**2 for row in rows] == pytest.approx([0.005, 0.005, 0, 0.005, 0.005])
+    assert [row.centre_distance**2 for row in rows] == pytest.approx(
+        [0.005, 0.005, 0, 0.005, 0.005]
+    )
 
 
 def test_the_audit_sample_is_fair_and_repeatable(spark, folder):

@@ -10,10 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from simtally import Tables
+from simtally.plans.ingest import with_workbook_folder
 from simtally.plans.publish import mtd_report_from_workbooks, mtd_report_publish
 from simtally.quality.feeds import feed_validation
 from simtally.quality.outlets import duplicate_uploads, outlet_scorecard, workbook_feed_landing
-from simtally.plans.ingest import with_workbook_folder
 from simtally.sources import batch_tables, files
 from simtally.sources.tables import FEEDS
 from simtally.streaming.runner import StreamOptions
@@ -25,7 +25,12 @@ from tests.workbook_files import feed_workbook, uploads
 GOOD = feed_workbook([("8901", "2025-03-02"), ("8902", "3/4/2025")], usa=["7001"])
 # Cells as they are typed, and what they clean to.
 IDS = {"81": "81", "'081": "81", "82": "82", "0": ""}
-DATES = {"2025-03-02": date(2025, 3, 2), "3/2/2025": date(2025, 3, 2), "3/5/2025": date(2025, 3, 5), "x": None}
+DATES = {
+    "2025-03-02": date(2025, 3, 2),
+    "3/2/2025": date(2025, 3, 2),
+    "3/5/2025": date(2025, 3, 5),
+    "x": None,
+}
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +46,9 @@ def sent():
         else:
             cleaned[file_id] = [("EU", no, IDS.get(i), DATES[d]) for no, (i, d) in enumerate(eu, 2)]
             cleaned[file_id] += [("USA", no, IDS[i], None) for no, i in enumerate(usa, 2)]
-        table.append((file_id, "MTD.xlsx", datetime(2025, 3, rng.randint(3, 6), 23), content, outlet))
+        table.append(
+            (file_id, "MTD.xlsx", datetime(2025, 3, rng.randint(3, 6), 23), content, outlet)
+        )
     return table, cleaned
 
 
@@ -63,7 +70,8 @@ def test_the_scorecard(spark, sent, tmp_path):
 
     def expected(outlet):
         delays = [(sent_on - row[2]).days for row, sent_on in first_sent[outlet].items() if row[2]]
-        return outlet, *counts[outlet].values(), len(first_sent[outlet]), mean(delays) if delays else None
+        days_late = mean(delays) if delays else None
+        return outlet, *counts[outlet].values(), len(first_sent[outlet]), days_late
 
     assert sum(figures[2] for figures in counts.values()) > 3
     scorecard = outlet_scorecard(spark, write_tables(tmp_path, outlet_workbooks=table))
@@ -79,15 +87,20 @@ def test_each_outlets_newest_file_is_current_after_every_batch(spark, sent, tmp_
         files.write_text(session, path, text)
 
     for end in (20, 40, 60):
-        write_file(source / f"outlet_workbooks.parquet/{end}.parquet", "outlet_workbooks", table[end - 20 : end])
+        path = source / f"outlet_workbooks.parquet/{end}.parquet"
+        write_file(path, "outlet_workbooks", table[end - 20 : end])
         if end == 40:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="stopped"
+            ):
                 patch.setattr(batch_tables, "write_text", stop_before_the_log)
                 stream_outlet_supersession(spark, source, output)
         accepted = [file for file in by_arrival(table[:end]) if file[0] in cleaned]
         current = dict({file[4] or -1 - file[0]: (file[0], file[4]) for file in accepted}.values())
         assert bag(stream_outlet_supersession(spark, source, output)) == bag(
-            (outlet, file_id, *row) for file_id, outlet in current.items() for row in cleaned[file_id]
+            (outlet, file_id, *row)
+            for file_id, outlet in current.items()
+            for row in cleaned[file_id]
         )
         statuses = dict.fromkeys(cleaned, "replaced") | dict.fromkeys(current, "current")
         assert bag(outlet_file_log(spark, output).read().select("file_id", "status")) == bag(
@@ -118,7 +131,9 @@ def test_the_original_is_the_file_that_came_first(spark, tmp_path):
         (tmp_path / name).write_bytes(GOOD)
         os.utime(tmp_path / name, (time + 1, time + 1))
     found = duplicate_uploads(spark, with_workbook_folder(Tables.open(spark, {}), tmp_path))
-    assert bag(found.select("file_name", "original_file_name")) == bag((name, "c") for name in "abdef")
+    assert bag(found.select("file_name", "original_file_name")) == bag(
+        (name, "c") for name in "abdef"
+    )
 
 
 def test_landed_feeds_serve_the_other_jobs_and_stay_traceable(spark, sent, tmp_path):
@@ -132,14 +147,22 @@ def test_landed_feeds_serve_the_other_jobs_and_stay_traceable(spark, sent, tmp_p
     relisted = source.replacing({"feed_workbooks": source.raw("feed_workbooks").repartition(5)})
     landed = workbook_feed_landing(spark, relisted, output)
     assert bag(landed) == bag(rows)
-    assert all(Tables.open(spark, output).raw(name).dtypes == source.raw(name).dtypes for name in FEEDS)
-    assert_matches_definition(feed_validation, landed.select("market", "row_id", "sim_no", "status"), output)
+    assert all(
+        Tables.open(spark, output).raw(name).dtypes == source.raw(name).dtypes for name in FEEDS
+    )
+    assert_matches_definition(
+        feed_validation, landed.select("market", "row_id", "sim_no", "status"), output
+    )
     assert_matches_definition(mtd_report_publish, mtd_report_from_workbooks(spark, source), output)
 
-    assert bag((row.file_id - 10, row.market, row.row_no, row.sim_no) for row in rows if row.file_id >= 10) == bag(
+    assert bag(
+        (row.file_id - 10, row.market, row.row_no, row.sim_no) for row in rows if row.file_id >= 10
+    ) == bag(
         (file_id, *row[:3]) for file_id, own in sent[1].items() for row in own
     )
-    assert {(row.file_id, *row[4:6]) for row in rows} <= {file[:3] for file in tables["feed_workbooks"]}
+    assert {(row.file_id, *row[4:6]) for row in rows} <= {
+        file[:3] for file in tables["feed_workbooks"]
+    }
     rows.sort(key=lambda row: (row.market, row.received_at, row.file_id, row.row_no))
     keys = [(row.market, row.row_id) for row in rows]
     assert keys == sorted(set(keys))

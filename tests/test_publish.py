@@ -11,7 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from simtally import Tables
-from simtally.history.facts import activation_facts, history_facts_build, stored_facts, with_stored_facts
+from simtally.history.facts import (
+    activation_facts,
+    history_facts_build,
+    stored_facts,
+    with_stored_facts,
+)
 from simtally.history.merge import history_merge_feed, merged_history
 from simtally.history.refresh import history_facts_refresh
 from simtally.history.trends import monthly_country_trend
@@ -126,7 +131,9 @@ def test_a_rerun_replaces_its_own_date_only(spark, tmp_path):
     assert run(regrouped, None) == [(1, 2), (1, 0), (1, 2), (2, 3), (2, 4), (2, 0)]
 
 
-def test_wherever_a_run_stops_only_a_whole_report_is_shown(spark, awkward_dir, tmp_path, monkeypatch):
+def test_wherever_a_run_stops_only_a_whole_report_is_shown(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     store, rows = ReportStore(spark, tmp_path), spark.range(3)
     period = require_period(Tables.open(spark, awkward_dir).feed("EU"))
     failing = rows.where(F.assert_true(F.col("id") < 2, "stopped").isNull())
@@ -242,7 +249,9 @@ def test_refreshed_facts_equal_rebuilt_ones(spark, awkward_dir, tmp_path, monkey
 
     def refresh(part):
         known = parts(masters, *range(part)) | tables.raws(["eu_master"])
-        return history_facts_refresh(spark, known, tmp_path, parts([*masters, *HISTORIES], part)).collect()
+        return history_facts_refresh(
+            spark, known, tmp_path, parts([*masters, *HISTORIES], part)
+        ).collect()
 
     history_facts_build(spark, tables.replacing(parts([*masters, *HISTORIES], 0)), tmp_path)
     with session_conf(spark, conf):

@@ -46,17 +46,25 @@ def test_both_years_share_one_pass_over_the_master(plan):
 def test_the_country_comparison_scans_each_table_at_most_twice(
     spark, data_dir, broadcast_ids, master_scans
 ):
-    conf = {"spark.simtally.join.broadcastIds": broadcast_ids, "spark.sql.adaptive.enabled": "false"}
+    conf = {
+        "spark.simtally.join.broadcastIds": broadcast_ids, "spark.sql.adaptive.enabled": "false"
+    }
     with session_conf(spark, conf), executed_plans(spark) as plans:
         primary.country_yoy(spark, data_dir / "sf0.001").collect()
-    scans = re.findall(r"Location: .*/(\w+)\.parquet]\n(?:Pushed.*\n)?ReadSchema: struct<\w", "".join(plans))
+    scans = re.findall(
+        r"Location: .*/(\w+)\.parquet]\n(?:Pushed.*\n)?ReadSchema: struct<\w", "".join(plans)
+    )
     assert Counter(scans) == {"eu_feed": 2, "eu_history": 1, "eu_master": master_scans}
 
 
 def test_the_facts_join_shuffles_each_table_once_and_sums_only_heavy_ids_before(plan):
     text = plan(lambda spark, folder: primary_history_pairs(Tables.open(spark, folder)))
-    keys = [re.sub(r"#\d+|, 8", "", found) for found in re.findall(r"hashpartitioning\((.*?)\)", text)]
-    assert Counter(keys) == {"sim_no": 2, "sim_no, activation_date": 1, "sim_no, country, group_name": 1}
+    keys = [
+        re.sub(r"#\d+|, 8", "", found) for found in re.findall(r"hashpartitioning\((.*?)\)", text)
+    ]
+    assert Counter(keys) == {
+        "sim_no": 2, "sim_no, activation_date": 1, "sim_no, country, group_name": 1
+    }
     assert count_nodes(text, "Union") == 2
 
 
@@ -81,7 +89,9 @@ def test_the_fallback_lookup_shuffles_each_master_once(plan, rows_per_task):
 def test_a_crosstab_shuffles_the_history_once(plan):
     text = plan(secondary.market_pivot_fixed)
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput(.*)", text, re.M)
-    of_history = [columns for columns in shuffled if "sim_no" in columns and "activation_date" in columns]
+    of_history = [
+        columns for columns in shuffled if "sim_no" in columns and "activation_date" in columns
+    ]
     # The other shuffle holds only the partial sums of the heavy ids.
     assert sorted("sum#" in columns for columns in of_history) == [False, True]
 

@@ -187,7 +187,9 @@ def test_static_tables_are_prepared_once_per_snapshot(spark, tmp_path, monkeypat
         rows = [(row_id, "7", datetime(2025, 3, 1))]
         write_file(source / f"usa_feed.parquet/{row_id}.parquet", "usa_feed", rows)
         with executed_plans(spark) as plans:
-            counts = dict(job(spark, source, tmp_path / "out").select("country", "activations").collect())
+            counts = dict(
+                job(spark, source, tmp_path / "out").select("country", "activations").collect()
+            )
         return counts, any("load_seq" in plan for plan in plans)
 
     assert deliver(1) == ({"Peru": 1}, True)

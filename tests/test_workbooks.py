@@ -169,16 +169,20 @@ def test_every_file_of_a_folder_gets_a_verdict(spark, tmp_path, streamed):
         workbook_ingest(spark, {}, output, folder)
     log, rows = (spark.read.parquet(str(output / name)) for name in ("file_log", "feed_rows"))
     assert bag(log.select("path", "reason")) == bag((path, why) for path, (_, why) in files.items())
-    assert bag(rows.join(log, "file_id").select("path")) == bag((path,) for path in list(files)[:3] * 3)
+    assert bag(rows.join(log, "file_id").select("path")) == bag(
+        (path,) for path in list(files)[:3] * 3
+    )
 
 
 def cells_in_xml(content, kinds):
-    """The cells of a workbook's sheets by another parser, counting in ``kinds`` how they are stored."""
+    """A workbook's cells by another parser, counting in ``kinds`` how they are stored."""
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def tags(where, name):
         if isinstance(where, str):
-            where = minidom.parseString(archive.read(where) if where in archive.namelist() else "<x/>")
+            where = minidom.parseString(
+                archive.read(where) if where in archive.namelist() else "<x/>"
+            )
         return where.getElementsByTagNameNS("*", name)
 
     def text(element, name):
@@ -186,8 +190,9 @@ def cells_in_xml(content, kinds):
         return "".join(node.data for part in parts for node in part.childNodes)
 
     strings = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
-    codes = {f.getAttribute("numFmtId"): f.getAttribute("formatCode") for f in tags("xl/styles.xml", "numFmt")}
-    formats = [xf.getAttribute("numFmtId") for xfs in tags("xl/styles.xml", "cellXfs") for xf in tags(xfs, "xf")]
+    custom, styles = tags("xl/styles.xml", "numFmt"), tags("xl/styles.xml", "cellXfs")
+    codes = {each.getAttribute("numFmtId"): each.getAttribute("formatCode") for each in custom}
+    formats = [style.getAttribute("numFmtId") for group in styles for style in tags(group, "xf")]
     links = tags("xl/_rels/workbook.xml.rels", "Relationship")
     targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     for sheet in tags("xl/workbook.xml", "sheet"):
