@@ -63,7 +63,7 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 
 
 def binaries_of(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """As :func:`lists_of`, with each slice as raw bytes, which Spark moves without looking inside."""
+    """As :func:`lists_of`, with each slice as raw bytes, which Spark moves unopened."""
     ends = pa.array(offsets * values.itemsize, pa.int32())
     buffers = [None, ends.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -147,7 +147,7 @@ def _best_leaves(messages: DataFrame, to_root: DataFrame, branches: int) -> Data
 
 
 def _unfold(leaves: DataFrame, reaches: list[DataFrame]) -> DataFrame:
-    """Add the rest of each leaf's path. Every join fills in the messages halfway between the known."""
+    """Add the rest of each leaf's path. Every join adds the messages halfway between the known."""
     steps = leaves
     for power, reach in reversed(list(enumerate(reaches))):
         jumps = reach.where(F.isnotnull("ancestor")).select(*_MESSAGE, "ancestor")

@@ -31,8 +31,8 @@ _BYTE_LIMITS = np.array([1 << 8 * width for width in range(SYMBOL_BYTES)], np.ui
 class CollectionIndex:
     """One entry for each suffix that is not empty, in sorted order.
 
-    ``suffixes`` is where it starts among all symbols, ``bwt`` the symbol before it (0 at the start of
-    a string), and ``lcp`` the number of leading bytes that it shares with the entry before.
+    ``suffixes`` is where it starts among all symbols, ``bwt`` the symbol before it (0 at the start
+    of a string), and ``lcp`` the number of leading bytes that it shares with the entry before.
     """
 
     suffixes: np.ndarray
@@ -94,7 +94,9 @@ def build_index(
             # An insertion sets the common prefix of its own entry and of the one after it.
             changed = np.flatnonzero(~is_old[strings:] | ~is_old[strings - 1 : -1])
             prefixes = lcp.merged(is_old, places, 0)
-            prefixes[strings + changed] = _common_prefixes(changed, first_column, lcp.read(), alphabet)
+            prefixes[strings + changed] = _common_prefixes(
+                changed, first_column, lcp.read(), alphabet
+            )
             lcp.write(prefixes)
 
             unfinished = cursors > starts
@@ -115,7 +117,7 @@ def _occurrences(codes: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 def _first_column(bwt: np.ndarray) -> np.ndarray:
-    """The transform's symbols with their positions, sorted: entry ``k`` begins the ``k``-th suffix."""
+    """The transform's symbols and positions, sorted: entry ``k`` begins the ``k``-th suffix."""
     occurrences = np.sort(_occurrences(bwt, np.arange(len(bwt))))
     return occurrences[np.count_nonzero(bwt == _END_MARKER) :]
 

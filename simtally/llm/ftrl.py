@@ -38,7 +38,11 @@ class Ftrl:
         return np.copysign(excess, -z) / ((self.beta + root) / self.alpha + self.l2)
 
     def learn(
-        self, z: np.ndarray, n: np.ndarray, offset: float, examples: Iterable[tuple[np.ndarray, int]]
+        self,
+        z: np.ndarray,
+        n: np.ndarray,
+        offset: float,
+        examples: Iterable[tuple[np.ndarray, int]],
     ) -> None:
         """Update the sums in place from examples of distinct coordinates and a label of 0 or 1."""
         for coordinates, label in examples:

@@ -32,7 +32,8 @@ class Similarity:
     sketch_words: int = 8
 
     def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.samples, self.sketch_words) < 1:
+        sizes = (self.shingle_words, self.samples, self.sketch_words)
+        if not 0 < self.percent <= 100 or min(sizes) < 1:
             raise ValueError("percent must be from 1 to 100, and all sizes positive")
 
     @property
@@ -75,7 +76,7 @@ class Similarity:
         return 100 * shared >= self.percent * (len(merged) - shared)
 
     def shingle_sets(self, column: pa.Array) -> list[np.ndarray]:
-        """The sorted 64-bit hashes of each text's distinct shingles. A shorter text is one shingle."""
+        """The sorted hashes of each text's distinct shingles. A shorter text is one shingle."""
         hashes, rows = lowered_words(column)
         shingles, firsts = grams(hashes, rows, tuple(range(self.shingle_words)))
         words = offsets_of(np.bincount(rows, minlength=len(column)))

@@ -12,7 +12,7 @@ Output = tuple[int, float, int, "Output | None"]
 
 
 class PieceAutomaton(NamedTuple):
-    """A trie of all pieces with failure links, and for each state the longest piece ending there."""
+    """A trie of all pieces with failure links, and the longest piece ending in each state."""
 
     edges: list[dict[int, int]]
     failures: list[int]
@@ -47,7 +47,7 @@ class PieceAutomaton(NamedTuple):
         return cls(edges, failures, outputs)
 
     def best_pieces(self, text: bytes) -> list[int]:
-        """The ids of the division with the highest total score. A tie goes to the longer last piece.
+        """The ids of the division with the highest score. A tie goes to the longer last piece.
 
         After each byte the output links list the pieces that end there, and each relaxes the best
         score of the text so far.

@@ -35,8 +35,8 @@ class QualityRules:
     """The limits that a document must keep.
 
     Each of ``bands`` is a length in bytes with the lowest and the highest accepted ratio of
-    compressed to original size; limits in between are interpolated over the logarithm of the length.
-    At most ``max_bad_share`` of a text's bytes may lie in chunks outside their band.
+    compressed to original size; limits in between are interpolated over the logarithm of the
+    length. At most ``max_bad_share`` of a text's bytes may lie in chunks outside their band.
     """
 
     min_words: int = 50
@@ -132,7 +132,8 @@ def _compression(
         return np.where(sizes > 0, (compressed - _FRAME_BYTES) / np.maximum(sizes, 1), 1.0)
 
     chunks = -(-lengths // rules.chunk_bytes)
-    rows, skipped = np.repeat(np.arange(len(texts)), chunks), steps_within(chunks) * rules.chunk_bytes
+    rows = np.repeat(np.arange(len(texts)), chunks)
+    skipped = steps_within(chunks) * rules.chunk_bytes
     sizes = np.minimum(lengths[rows] - skipped, rules.chunk_bytes)
     chunk_ratios, (low, high) = ratios(texts.offsets[rows] + skipped, sizes), rules.band(sizes)
 

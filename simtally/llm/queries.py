@@ -1,7 +1,8 @@
 """The corpus operators applied to a folder of tables, each giving one row per input row.
 
-The tables are ``documents`` (``doc_id, text, source``), ``labels`` (``doc_id, toxic``) and ``pages``
-(``page_id, url, html``). The results are for audits, so they hold digests in place of texts.
+The tables are ``documents`` (``doc_id, text, source``), ``labels`` (``doc_id, toxic``) and
+``pages`` (``page_id, url, html``). The results are for audits, so they hold digests in place of
+texts.
 """
 
 from __future__ import annotations

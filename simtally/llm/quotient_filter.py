@@ -24,7 +24,8 @@ class CountingQuotientFilter:
     """A multiset of fingerprints. Whole remainders are kept, so nothing is lost in a merge.
 
     ``occupieds`` marks the home slots that have a run and ``runends`` the last slot of each run. A
-    remainder that occurs more than once is followed by a slot with its count, marked in ``counters``.
+    remainder that occurs more than once is followed by a slot with its count, marked in
+    ``counters``.
     """
 
     quotient_bits: int

@@ -35,7 +35,7 @@ _DECODED_ROWS = 256
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes that each id stands for, and the id and score of each piece that encoding may use."""
+    """The bytes that each id stands for, and the id and score of each piece used to encode."""
 
     surfaces: list[bytes]
     pieces: dict[bytes, tuple[int, float]]
@@ -81,9 +81,9 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, piece_ids, n_pieces, round_trip``.
 
-    ``round_trip`` says that decoding the ids gave the text back exactly. Characters without a piece,
-    and the space mark U+2581 itself, become byte pieces; control pieces are never produced. Null and
-    empty texts have no pieces. Other columns of ``docs`` are ignored.
+    ``round_trip`` says that decoding the ids gave the text back exactly. Characters without a
+    piece, and the space mark U+2581 itself, become byte pieces; control pieces are never produced.
+    Null and empty texts have no pieces. Other columns of ``docs`` are ignored.
     """
     joinable = np.zeros((256, 256), bool)
     for first, second in {pair for piece in vocabulary.pieces for pair in pairwise(piece)}:
@@ -153,7 +153,9 @@ def _encode_batches(
 
     for batch in slices(batches, max_bytes=2 * SLICE_BYTES):
         texts = Texts.of(batch["text"])
-        piece_ids = _encode(_spaced(texts) if decoder.leading_space else texts, joinable, packed_ids)
+        piece_ids = _encode(
+            _spaced(texts) if decoder.leading_space else texts, joinable, packed_ids
+        )
         originals = binaries_of(texts.data, texts.offsets).to_pylist()
         yield pa.record_batch({
             "doc_id": batch["doc_id"],

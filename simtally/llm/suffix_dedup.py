@@ -58,8 +58,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_segments: int = 20
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that also starts
     anywhere else, in the same document or another; all occurrences go. ``spans`` lists the maximal
     removed ranges as ``start, end``, and ``kept`` is the rest. It is binary, as a cut can divide a
-    character. Null is the empty text, other columns are ignored, and a repeated row repeats its text.
-    ``max_segments`` bounds the distinct segments of an anchor in one task, and changes no result.
+    character. Null is the empty text, other columns are ignored, and a repeated row repeats its
+    text. ``max_segments`` bounds the distinct segments of an anchor in one task, and changes no
+    result.
     """
     if min_bytes < 2 * SYMBOL_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * SYMBOL_BYTES}")
@@ -91,7 +92,7 @@ class _Division:
 
 
 def _repeated_windows(texts: DataFrame, division: _Division, scratch: Scratch) -> DataFrame:
-    """For texts ``owner, data, copies``: ranges ``owner, first, last`` of repeated windows' starts."""
+    """For texts ``owner, data, copies``: ranges ``owner, first, last`` of repeated windows."""
     owner = texts.schema["owner"].dataType.simpleString()
     segments = scratch.store(
         texts.mapInArrow(
@@ -161,7 +162,7 @@ def _search(
 
 
 def _file_opener(folder: str) -> Callable[[], BinaryIO]:
-    """Nameless files in the shared folder. Where it is not mounted, a block's files stay in memory."""
+    """Nameless files in the shared folder. Where it is not mounted, they stay in memory."""
     location = urlparse(folder)
     if location.scheme in ("", "file"):
         return partial(tempfile.TemporaryFile, dir=location.path)
@@ -182,6 +183,7 @@ def _divide(division: _Division, batches: Iterator[pa.RecordBatch]) -> Iterator[
         firsts = np.flatnonzero(starts_run(segments.rows, digests))
         repeats = np.diff(firsts, append=len(digests))
         rows, starts, anchors = segments.rows[firsts], segments.starts[firsts], anchors[firsts]
+        anchor_hashes = texts.hashes(Spans(anchors, anchors + division.anchor_bytes, rows))
         yield pa.record_batch({
             "owner": batch["owner"].take(rows),
             "start": starts - texts.offsets[rows],
@@ -189,7 +191,7 @@ def _divide(division: _Division, batches: Iterator[pa.RecordBatch]) -> Iterator[
             "repeats": repeats,
             "copies": repeats * batch["copies"].to_numpy()[rows],
             "anchor_at": anchors - starts,
-            "anchor": texts.hashes(Spans(anchors, anchors + division.anchor_bytes, rows)).view(np.int64),
+            "anchor": anchor_hashes.view(np.int64),
             "digest": digests[firsts].view(np.int64),
         })
 
@@ -229,7 +231,8 @@ def _fetch(window_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for batch in slices(batches, "data"):
         texts = Texts.of(batch["data"])
         requests = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
-        starts = np.repeat(texts.offsets[:-1], batch["requests"].value_lengths()) + requests["start"]
+        text_starts = np.repeat(texts.offsets[:-1], batch["requests"].value_lengths())
+        starts = text_starts + requests["start"]
         ends, data = starts + requests["windows"] + window_bytes - 1, texts.data.tobytes()
         strings = pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
         yield requests.drop_columns(["start", "windows"]).append_column("data", strings)
@@ -257,7 +260,7 @@ def _repeats_in_block(
     def column(name: str) -> np.ndarray:
         return np.array([segment[name] for segment in block])
 
-    # Padding puts every anchor at the start of a symbol, so equal windows are cut into symbols alike.
+    # Padding puts every anchor at the start of a symbol, so that equal windows are cut alike.
     sizes = np.array([len(segment["data"]) for segment in block])
     before = -column("anchor_at") % SYMBOL_BYTES
     after = -(before + sizes) % SYMBOL_BYTES

@@ -158,7 +158,7 @@ def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _coordinates(column: pa.Array, index: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the position in ``index`` of one of its features, in order."""
+    """The distinct, sorted pairs of a row and the place in ``index`` of one of its features."""
     pairs = []
     for hashes, rows in _features(column):
         positions = index.get_indexer(hashes)

@@ -55,12 +55,12 @@ def read_archives(spark: SparkSession, folder: Folder, payloads: bool = True) ->
 
     ``path``, ``offset`` and ``length`` locate the record's frame. ``payload`` is its block without
     any HTTP head, and is left null if ``payloads`` is false. A revisit has no payload, but states
-    ``payload_bytes`` and ``payload_sha1``. Frame checksums, required fields, lengths and digests are
-    all checked. Damage never stops the job: each damaged range gives a row with its ``problem``.
+    ``payload_bytes`` and ``payload_sha1``. Frame checksums, required fields, lengths and digests
+    are all checked. Damage never stops the job: each damaged range gives a row with its
+    ``problem``.
     """
-    files = spark.read.load(
-        escape_glob(str(folder)), "binaryFile", pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True
-    )
+    reader = spark.read.options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
+    files = reader.load(escape_glob(str(folder)), "binaryFile")
     return files.select("path").mapInArrow(
         partial(_read_files, payloads), from_arrow_schema(_RECORD_SCHEMA)
     )
@@ -76,9 +76,10 @@ def write_archives(
     """Write one record per row of ``page_id, url, html``, and return how many were written.
 
     Of pages with the same html of ``min_revisit_bytes`` or more, the one with the largest
-    ``page_id`` is a response and the others revisit it. Null html is an empty payload, and a null or
-    empty URL is ``about:blank``. Other columns are ignored. The folder must hold no archives yet.
-    Each task writes one file and names it when it is complete, so a repeated task doubles nothing.
+    ``page_id`` is a response and the others revisit it. Null html is an empty payload, and a null
+    or empty URL is ``about:blank``. Other columns are ignored. The folder must hold no archives
+    yet. Each task writes one file and names it when it is complete, so a repeated task doubles
+    nothing.
     """
     spark, folder = pages.sparkSession, str(folder)
     if find_files(spark, folder, f"*{_SUFFIX}"):
@@ -150,7 +151,9 @@ def _write_file(
     file_system, path = open_location(folder)
     unfinished = f"{path}/_{uuid.uuid4().hex}.unfinished"
     with file_system.open_output_stream(unfinished, None, SLICE_BYTES) as stream:
-        written = write_archive(stream, map(partial(_page_record, date), chain([first], pages)), level)
+        written = write_archive(
+            stream, map(partial(_page_record, date), chain([first], pages)), level
+        )
     file_system.move(unfinished, f"{path}/part-{TaskContext.get().partitionId():06d}{_SUFFIX}")
     yield pa.record_batch({"records": [written]})
 

@@ -21,7 +21,9 @@ fingerprints = st.integers(0, 5) | st.integers(2**64 - 6, 2**64 - 1) | st.intege
 @given(st.lists(st.lists(fingerprints, max_size=60), min_size=1, max_size=4))
 def test_filters_merge_without_loss(parts):
     stored = [CountingQuotientFilter.of(np.array(part, np.uint64)).to_bytes() for part in parts]
-    values, counts = CountingQuotientFilter.merge(map(CountingQuotientFilter.from_bytes, stored)).items()
+    values, counts = CountingQuotientFilter.merge(
+        map(CountingQuotientFilter.from_bytes, stored)
+    ).items()
     assert list(zip(values.tolist(), counts.tolist())) == sorted(Counter(sum(parts, [])).items())
 
 
@@ -39,13 +41,17 @@ def test_a_large_filter_stores_only_remainders_and_a_large_group_takes_two_slots
 )
 def test_groups_equal_brute_force(spark, fingerprint):
     long = prose(1, 100_000)
-    texts = [*ODD_TEXTS, long, long.replace(" ", "\n"), long + "x", "é é", "éé  ", *["hot", "h ot"] * 40]
+    texts = [
+        *ODD_TEXTS, long, long.replace(" ", "\n"), long + "x", "é é", "éé  ", *["hot", "h ot"] * 40
+    ]
     contents = [b"".join(words(text)) for text in texts]
     expected = []
     for doc_id, content in enumerate(contents):
         group = [other for other, same in enumerate(contents) if same == content]
         keep = min(group, key=lambda other: (-len(texts[other] or ""), other))
-        expected.append((doc_id, keep, len(group), keep == doc_id, hashlib.sha256(content).hexdigest()))
+        expected.append(
+            (doc_id, keep, len(group), keep == doc_id, hashlib.sha256(content).hexdigest())
+        )
     with session_conf(spark, AS_IF_HUGE):
         assert bag(exact_copies(documents(spark, texts), fingerprint=fingerprint)) == bag(expected)
 

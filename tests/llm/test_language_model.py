@@ -21,7 +21,7 @@ QUICK = PitmanYor(burn_in=1, samples=2)
 
 
 def table_weights(customers, discount):
-    """The total weight of all seatings by their number of tables, found by listing every seating."""
+    """The total weight of all seatings by their number of tables, found by listing them all."""
     seatings = [()]
     for _ in range(customers):
         joined = [(*s[:k], s[k] + 1, *s[k + 1 :]) for s in seatings for k in range(len(s))]
@@ -54,7 +54,9 @@ def test_sweeps_reach_the_posterior_of_a_restaurant():
     tables = np.ones(len(SEEDS), np.int64)
     for sweep in range(12):
         weights = parent * RESTAURANTS.draw_openness(tables, reseed(SEEDS, sweep, 0))
-        tables = RESTAURANTS.draw_tables(np.full(len(SEEDS), customers), weights, reseed(SEEDS, sweep, 1))
+        tables = RESTAURANTS.draw_tables(
+            np.full(len(SEEDS), customers), weights, reseed(SEEDS, sweep, 1)
+        )
     opening = [math.prod((2.0 + 0.6 * k) * parent for k in range(count)) for count in range(8)]
     posterior = table_weights(customers, 0.6) * opening
     assert frequencies(tables, 8) == pytest.approx(posterior / posterior.sum(), abs=0.01)
@@ -67,7 +69,9 @@ def test_the_limit_for_large_dishes_is_close_to_the_exact_distribution(customers
     logits = RESTAURANTS.log_stirling(customers)[customers] + counts * np.log(weight)
     exact = np.exp(logits - np.logaddexp.reduce(logits))
     mean = exact @ counts
-    drawn = RESTAURANTS.draw_tables(np.full(len(SEEDS), customers), np.full(len(SEEDS), weight), SEEDS)
+    drawn = RESTAURANTS.draw_tables(
+        np.full(len(SEEDS), customers), np.full(len(SEEDS), weight), SEEDS
+    )
     assert drawn.mean() == pytest.approx(mean, rel=0.03)
     assert drawn.std() == pytest.approx(math.sqrt(exact @ (counts - mean) ** 2), rel=0.15)
 
@@ -99,7 +103,9 @@ def test_counts_and_base_scores_equal_brute_force(texts, scores):
     counts = Counter(token for own in tokens[4:] for token in own)
     assert len(scores) == len(texts)
     for doc_id, own in enumerate(tokens):
-        base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in own)
+        base = sum(
+            math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in own
+        )
         known = sum(token in counts for token in own)
         assert scores[doc_id][:5] == (doc_id, doc_id >= 4, len(own), known, counts.total())
         assert scores[doc_id].base_score == pytest.approx(base)
@@ -115,17 +121,22 @@ def test_held_out_perplexity_is_near_that_of_the_source_and_depends_on_word_orde
 def test_scores_do_not_depend_on_partitions_or_blocks(spark, texts, scores):
     docs = documents(spark, texts).repartition(7)
     again = by_id(score_texts(docs, F.col("doc_id") >= 4, replace(QUICK, block_tokens=1)))
-    assert [again[doc].score for doc in scores] == pytest.approx([row.score for row in scores.values()])
+    assert [again[doc].score for doc in scores] == pytest.approx(
+        [row.score for row in scores.values()]
+    )
 
 
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
-    # With one known word and the unknown one, texts of up to twelve words hold nearly all probability.
+    # With one known word and the unknown one, texts of up to twelve words hold nearly all
+    # probability.
     level, every = [""], []
     for _ in range(13):
         every += level
         level = [f"{text} {word}" for text in level for word in ("a", "unknown")]
     training = [(-1, "a")] * 70 + [(-2, "")] * 90 + [(-3, "a a")] * 9
-    scored = score_texts(documents(spark, training + list(enumerate(every))), F.col("doc_id") < 0, QUICK)
+    scored = score_texts(
+        documents(spark, training + list(enumerate(every))), F.col("doc_id") < 0, QUICK
+    )
     rows = scored.collect()
     assert len(rows) == len(training) + len(every) and rows[0].train_tokens == 257
     assert sum(10**row.score for row in rows if not row.learned) == pytest.approx(1, abs=1e-4)

@@ -61,10 +61,14 @@ def test_the_mix_depends_on_the_seed_but_not_on_partitions_or_the_join(spark, do
 
 
 def test_named_weights_and_a_budget_beyond_all_caps(spark):
-    docs = documents(spark, ["a b", "a " * 100_000, "a b c", "a"], ["small", "large", None, "unnamed"])
+    docs = documents(
+        spark, ["a b", "a " * 100_000, "a b c", "a"], ["small", "large", None, "unnamed"]
+    )
 
     def targets(**options):
-        table = source_targets(docs, Mixture({"small": 1, "large": 4, None: 1}, **options), word_count())
+        table = source_targets(
+            docs, Mixture({"small": 1, "large": 4, None: 1}, **options), word_count()
+        )
         return {row.source: row.target for row in table.collect()}
 
     assert targets() == {"small": 6, "large": 99_991, None: 9, "unnamed": 0}

@@ -60,7 +60,8 @@ def test_sketches_screen_out_distant_pairs():
 def test_odd_texts_chains_and_the_exact_threshold(spark):
     long = prose(1, 60_000)
     chain = [numbered(1000 + 8 * step, 1100 + 8 * step) for step in (3, 0, 5, 1, 4, 2)]
-    at_threshold, below = [numbered(0, 103), numbered(0, 83)], [numbered(200, 303), numbered(200, 282)]
+    at_threshold = [numbered(0, 103), numbered(0, 83)]
+    below = [numbered(200, 303), numbered(200, 282)]
     texts = [*ODD_TEXTS, long, edited(long, 1, 500).upper(), *chain, *at_threshold, *below]
     expected = brute_force(texts, 4)
     assert [row[3] for row in expected[-10:]] == [True, *[False] * 5, True, False, True, True]

@@ -12,7 +12,9 @@ from tests.support import bag
 
 def run(spark, folder, docs, labels):
     docs.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
+        str(folder / "labels.parquet")
+    )
     result = corpus_pipeline.run(spark, folder, folder / "out")
     stages = [spark.read.parquet(str(folder / "out" / name)) for name, _ in corpus_pipeline.STAGES]
     assert all(stage.dtypes == docs.dtypes for stage in stages[:-1])
@@ -20,7 +22,8 @@ def run(spark, folder, docs, labels):
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
-    clean = {doc_id: prose(doc_id, 100) for doc_id in range(200)} | {200: None, 201: prose(201, 90_000)}
+    clean = {doc_id: prose(doc_id, 100) for doc_id in range(200)}
+    clean |= {200: None, 201: prose(201, 90_000)}
     toxic = {doc_id: f"{prose(doc_id, 100)} zorgul" for doc_id in range(300, 360)}
     exact = {400: clean[1].replace(" ", "", 3), 401: "", 402: clean[2]}
     near = {500: edited(clean[3], 0, 1), 501: clean[4].upper().replace("Ü", "ü")}

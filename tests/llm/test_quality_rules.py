@@ -14,7 +14,9 @@ def base_counts(text):
     own = words(text)
     windows = list(zip(own, own[1:], own[2:]))
     seen = Counter(windows)
-    repeats = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeats = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     lines = [line for line in (text or "").split("\n") if words(line)]
     return {
         "n_words": len(own),

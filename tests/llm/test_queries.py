@@ -16,8 +16,8 @@ def sample(data_dir):
 
 
 @pytest.fixture(scope="module")
-def texts(sample):
-    return {row["doc_id"]: row["text"] for row in pq.read_table(sample / "documents.parquet").to_pylist()}
+def doc_ids(sample):
+    return set(pq.read_table(sample / "documents.parquet")["doc_id"].to_pylist())
 
 
 @pytest.mark.parametrize(
@@ -36,13 +36,13 @@ def test_against_sql(spark, sample, query):
         queries.quality_verdicts,
     ],
 )
-def test_every_document_has_one_row(spark, sample, texts, query):
-    assert by_id(query(spark, sample)).keys() == texts.keys()
+def test_every_document_has_one_row(spark, sample, doc_ids, query):
+    assert by_id(query(spark, sample)).keys() == doc_ids
 
 
-def test_the_language_model_beats_word_counts_on_the_held_out_fold(spark, sample, texts):
+def test_the_language_model_beats_word_counts_on_the_held_out_fold(spark, sample, doc_ids):
     rows = by_id(queries.document_perplexities(spark, sample))
-    folds = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
+    folds = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in doc_ids}
     assert {doc_id: row.held_out for doc_id, row in rows.items()} == folds
     held_out = [row for row in rows.values() if row.held_out]
     assert sum(row.score for row in held_out) > 0.95 * sum(row.base_score for row in held_out)
@@ -50,9 +50,11 @@ def test_the_language_model_beats_word_counts_on_the_held_out_fold(spark, sample
 
 def test_toxicity_is_recognized_in_the_held_out_fold(spark, data_dir):
     rows = by_id(queries.toxicity_scores(spark, data_dir / "sf0.1"))
-    assert all(row.held_out == (zlib.crc32(str(doc).encode()) % 5 == 0) for doc, row in rows.items())
+    assert all(
+        row.held_out == (zlib.crc32(str(doc).encode()) % 5 == 0) for doc, row in rows.items()
+    )
     labels = pq.read_table(data_dir / "sf0.1/labels.parquet").to_pylist()
-    # Some of the sample's toxic words occur in fewer than five labelled texts, too few to learn from.
+    # Some of the sample's toxic words occur in fewer than five labelled texts, too few to learn.
     for toxic, least in ((1, 0.8), (0, 0.995)):
         own = [rows[label["doc_id"]] for label in labels if label["toxic"] == toxic]
         hits = [row.predicted == toxic for row in own if row.held_out]

@@ -41,7 +41,8 @@ def model_file(path, scores, byte_pieces=True):
     normal, unknown, byte = 1, 2, 6
     pieces = [piece("<unk>", 0, unknown), *(piece(*item, normal) for item in scores.items())]
     pieces += [piece(f"<0x{value:02X}>", 0, byte) for value in range(256 * byte_pieces)]
-    byte_fallback, keep_white_space = message(2, bytes([0x98, 2, byte_pieces])), message(3, b"\x20\0")
+    byte_fallback = message(2, bytes([0x98, 2, byte_pieces]))
+    keep_white_space = message(3, b"\x20\0")
     path.write_bytes(b"".join([*pieces, byte_fallback, keep_white_space]))
     return str(path)
 
@@ -52,7 +53,9 @@ def model_file(path, scores, byte_pieces=True):
     st.text("abcd", max_size=30),
 )
 def test_the_automaton_finds_the_best_division(scores, text):
-    scores = {bytes([value]): -20 for value in range(256)} | {k.encode(): v for k, v in scores.items()}
+    scores = {bytes([value]): -20 for value in range(256)} | {
+        k.encode(): v for k, v in scores.items()
+    }
     pieces = {piece: (number, score) for number, (piece, score) in enumerate(scores.items())}
     found = [list(pieces)[each] for each in PieceAutomaton.build(pieces).best_pieces(text.encode())]
     assert b"".join(found) == text.encode()
@@ -67,7 +70,9 @@ def test_texts_come_back_exactly_also_through_the_library(spark, vocabulary):
     for doc_id, row in by_id(encoded).items():
         assert row.round_trip and row.n_pieces == len(row.piece_ids)
         assert library.decode(row.piece_ids or [library.bos_id()]) == (TEXTS[doc_id] or "")
-        assert not any(library.is_control(each) or library.is_unknown(each) for each in row.piece_ids)
+        assert not any(
+            library.is_control(each) or library.is_unknown(each) for each in row.piece_ids
+        )
     assert row.n_pieces < 1.05 * len(library.encode(TEXTS[doc_id]))
 
 
@@ -82,7 +87,9 @@ def test_searching_stretches_apart_gives_the_best_score_of_the_whole_text(spark,
 def test_a_unigram_model_gives_the_ids_of_the_library(spark, tmp_path):
     rng, source = random.Random(3), prose(3, 300).replace(" ", "▁")
     parts = {source[at : at + rng.randint(1, 6)] for at in range(len(source))} | set(source)
-    path = model_file(tmp_path / "unigram.model", {part: rng.uniform(-9, -2) for part in sorted(parts)})
+    path = model_file(
+        tmp_path / "unigram.model", {part: rng.uniform(-9, -2) for part in sorted(parts)}
+    )
     texts = [prose(seed, 30) + " 汉!" for seed in range(20)]
     rows = by_id(encode(documents(spark, texts), Vocabulary.load(path)))
     library = sentencepiece.SentencePieceProcessor(model_file=path)

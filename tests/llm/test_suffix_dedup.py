@@ -34,7 +34,9 @@ def test_the_index_is_that_of_the_sorted_suffixes(strings):
     index = build_index(np.array(sum(strings, []), np.uint64), lengths, io.BytesIO)
     assert index.suffixes.tolist() == list(places)
     assert index.bwt.tolist() == list(preceding)
-    assert index.lcp.tolist() == [len(commonprefix(pair)) for pair in zip((b"", *suffixes), suffixes)]
+    assert index.lcp.tolist() == [
+        len(commonprefix(pair)) for pair in zip((b"", *suffixes), suffixes)
+    ]
 
 
 def assert_equals_brute_force(spark, texts, size, **options):

@@ -67,7 +67,9 @@ def test_the_update_is_that_of_the_definition():
 
 def test_held_out_texts_are_classified_by_few_weights(docs, model):
     held_out = scores(model, docs.where(f"doc_id >= {LEARNED}"))
-    assert np.mean([(score >= 0.5) == (doc_id % 4 == 0) for doc_id, score in held_out.items()]) > 0.99
+    assert np.mean(
+        [(score >= 0.5) == (doc_id % 4 == 0) for doc_id, score in held_out.items()]
+    ) > 0.99
     assert len(model.weights) < 100
 
 

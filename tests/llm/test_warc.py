@@ -41,7 +41,9 @@ def archive():
 
 
 def test_pages_read_back_and_copies_revisit_the_last_one(spark, tmp_path):
-    htmls = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", prose(1, 300_000), *["é" * 500, "x" * 999] * 30]
+    htmls = [
+        *ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", prose(1, 300_000), *["é" * 500, "x" * 999] * 30
+    ]
     urls = [None, "http://example.org/a b\r\nWARC-Type: x", *["http://example.org/é"] * len(htmls)]
     folder = tmp_path / "crawl [1] 100%"
     with session_conf(spark, AS_IF_HUGE):
@@ -69,7 +71,9 @@ def test_repeated_rows_and_no_rows(spark, tmp_path, rows):
     write_archives(pages(spark, rows), tmp_path / "out")
     records = read_archives(spark, tmp_path / "out", payloads=False)
     found = records.select(page_id_of("record_id"), "record_type", "payload")
-    assert bag(found) == bag((row[0], "revisit" if row[0] == 1 else "response", None) for row in rows)
+    assert bag(found) == bag(
+        (row[0], "revisit" if row[0] == 1 else "response", None) for row in rows
+    )
 
 
 def test_a_file_is_a_dictionary_and_then_frames_that_each_decode_alone(archive):
@@ -89,8 +93,12 @@ def test_a_file_is_a_dictionary_and_then_frames_that_each_decode_alone(archive):
 def test_other_writers_spellings_are_accepted():
     hex_digest = b"SHA-256:" + hashlib.sha256(b"body").hexdigest().encode()
     content = GOOD.replace(b"WARC/1.1", b"WARC/1.0\r\nnote: one\r\n\ttwo\r\nNote:three")
-    (record,) = read(zstandard.compress(content.replace(labelled_sha1(b"body").encode(), hex_digest)))
-    assert (record.problem, record.fields["note"], record.payload) == (None, "one two, three", b"body")
+    (record,) = read(
+        zstandard.compress(content.replace(labelled_sha1(b"body").encode(), hex_digest))
+    )
+    assert (record.problem, record.fields["note"], record.payload) == (
+        None, "one two, three", b"body"
+    )
 
 
 @pytest.mark.parametrize(
