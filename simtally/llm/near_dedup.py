@@ -1,4 +1,4 @@
-"""Group near copies: MinHash bands propose links, odd sketches screen them, whole sets confirm them.
+"""Group near copies: MinHash bands propose links, odd sketches screen them, whole sets decide.
 
 A bucket may hold a third of the corpus, so its pairs are never listed. Equal sets are first reduced
 to one. Each member of a bucket is then tried against a single pivot, which joins most of a group of
@@ -47,55 +47,34 @@ _LINKS = pa.schema({"node": pa.int64(), "root": pa.int64()})
 def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
-    Shingles are made of words with A to Z in lower case. ``component_id`` is the smallest ``doc_id``
-    reachable over links, and that document is kept. Every link is confirmed on the whole sets; one
-    exactly at the threshold is missed about once in 100,000 times, a closer one far more rarely.
-    A null text or one without words has no shingles and links to nothing. Other columns of ``docs``
-    are ignored, and a repeated row is returned as often as it occurs.
+    Shingles are made of words with A to Z in lower case. ``component_id`` is the smallest
+    ``doc_id`` reachable over links, and that document is kept. Every link is confirmed on the whole
+    sets; one exactly at the threshold is missed about once in 100,000 times, a closer one far more
+    rarely. A null text or one without words has no shingles and links to nothing. Other columns of
+    ``docs`` are ignored, and a repeated row is returned as often as it occurs.
     """
     scratch = Scratch(docs.sparkSession, "near-copies")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signatures = scratch.store(
-        texts.mapInArrow(
-            partial(_sign, similarity),
-            "doc_id long, n_shingles long, digest string, buckets array<long>, sketch array<long>",
-        )
-    )
-    equal_sets = scratch.store(
-        signatures.where(F.col("n_shingles") > 0)
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    nodes = scratch.store(
-        look_up(signatures.select("doc_id", "n_shingles", "digest"), equal_sets, "digest", "left")
-        .select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
-    )
-    distinct = signatures.where(F.col("n_shingles") > 0).join(
-        nodes.where(F.col("node") != F.col("doc_id")), "doc_id", "left_anti"
-    )
+    signatures = _signatures(texts, similarity, scratch)
+    nodes = scratch.store(signatures.select("doc_id", "n_shingles", "node"))
+    distinct = signatures.where((F.col("n_shingles") > 0) & (F.col("node") == F.col("doc_id")))
     suspects = scratch.store(_sharing_a_bucket(distinct, scratch))
-    scratch.release(signatures, equal_sets)
-    candidates, _ = split_by(texts, suspects, "doc_id")
-    sets = scratch.store(
-        candidates.join(suspects, "doc_id", "left_semi").mapInArrow(
-            partial(_list_shingles, similarity), "doc_id long, shingles array<long>"
-        )
-    )
+    scratch.release(signatures)
+    texts = scratch.store(_with_texts(suspects.select("doc_id"), texts).dropDuplicates(["doc_id"]))
 
-    search = _Search(similarity, scratch, suspects, sets)
+    search = _Search(similarity, scratch, suspects, texts)
     components = connected_components(search.links_to_pivots())
     if (missed := search.remaining_links(components)) is not None:
         components = connected_components(components.unionByName(missed))
-    scratch.release(suspects, sets)
 
     component_id = F.coalesce("root", "node")
-    return look_up(nodes, components, "node", "left").select(
+    verdicts = look_up(nodes, components, "node", "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
         (component_id == F.col("doc_id")).alias("kept"),
     )
+    return scratch.supersede(verdicts)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -103,6 +82,31 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return kept_rows(docs, near_copies(docs, similarity))
 
 
+def _signatures(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each document's ``buckets`` and ``sketch``, and as its ``node`` the least id with its set."""
+    signed = scratch.store(
+        texts.mapInArrow(
+            partial(_sign, similarity),
+            "doc_id long, n_shingles long, digest string, buckets array<long>, sketch array<long>",
+        )
+    )
+    equal_sets = scratch.store(
+        signed.where(F.col("n_shingles") > 0)
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    with_nodes = look_up(signed, equal_sets, "digest", "left").drop("digest", "copies")
+    signatures = scratch.store(with_nodes.withColumn("node", F.coalesce("node", "doc_id")))
+    scratch.release(signed, equal_sets)
+    return signatures
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join on ``doc_id``. If ``rows`` are few, the other texts are kept out of the shuffle."""
+    return rows.join(split_by(texts, rows, "doc_id")[0], "doc_id")
+
+
 def _memberships(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(F.explode("buckets").alias("bucket"), *columns)
 
@@ -119,6 +123,7 @@ def _sharing_a_bucket(signatures: DataFrame, scratch: Scratch) -> DataFrame:
             F.max_by("bucket", F.struct("count", "bucket")).alias("home"),
         )
         .join(signatures.select("doc_id", "n_shingles", "sketch"), "doc_id")
+        .dropDuplicates(["doc_id"])
     )
 
 
@@ -126,10 +131,10 @@ class _Search:
     """The two searches for links among the documents that share buckets."""
 
     def __init__(
-        self, similarity: Similarity, scratch: Scratch, suspects: DataFrame, sets: DataFrame
+        self, similarity: Similarity, scratch: Scratch, suspects: DataFrame, texts: DataFrame
     ) -> None:
         self.similarity, self.store = similarity, scratch.store
-        self.suspects, self.sets = suspects, sets
+        self.suspects, self.texts = suspects, texts
 
     def links_to_pivots(self) -> DataFrame:
         """Try each document against one member of each of its buckets, another one in each band."""
@@ -186,7 +191,7 @@ class _Search:
         return None if links.isEmpty() else links
 
     def _in_blocks(self, docs: DataFrame) -> DataFrame:
-        """Add the ``block``. Documents with the same ``home`` are dealt over as few as hold them."""
+        """Add the ``block``. Documents with the same ``home`` fill as few blocks as they can."""
         load = F.sum(F.col("n_shingles") + _DOCUMENT_SHINGLES) / _BLOCK_SHINGLES
         homes = docs.groupBy("home").agg(F.ceil(load).alias("blocks"))
         large = self.store(homes.where(F.col("blocks") > 1))
@@ -195,7 +200,7 @@ class _Search:
         return self.store(dealt.withColumn("block", F.xxhash64("home", part)))
 
     def _in_mixed_buckets(self, members: DataFrame) -> DataFrame:
-        """The members of buckets with several components. Those not in the largest are outsiders."""
+        """The members of buckets with several components. Outsiders are not in the largest."""
         members = members.select("bucket", "doc_id", "component")
         mixed = self.store(
             members.groupBy("bucket", "component")
@@ -214,14 +219,17 @@ class _Search:
     def _without_bystanders(self, members: DataFrame) -> DataFrame:
         """Take out of crowded buckets the documents that provably link to no other component there.
 
-        A common passage crowds buckets with texts that share nothing else. A text can only reach the
-        threshold if at least that share of its shingles occurs in other components at all.
+        A common passage crowds buckets with texts that share nothing else. A text can only reach
+        the threshold if at least that share of its shingles occurs in other components at all.
         """
         crowded = F.col("size") >= _CROWD
         crowd = members.where(crowded).select("doc_id", "component").distinct()
-        shingles = crowd.join(self.sets, "doc_id").select(
-            "doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("hash")
+        sets = _with_texts(crowd, self.texts).mapInArrow(
+            partial(_list_shingles, self.similarity),
+            "doc_id long, component long, shingles array<long>",
         )
+        sized = self.store(sets).withColumn("n", F.size("shingles").cast("long"))
+        shingles = sized.select("doc_id", "component", "n", F.explode("shingles").alias("hash"))
         common = self.store(
             shingles.groupBy("hash")
             .agg((F.min("component") < F.max("component")).alias("common"))
@@ -231,13 +239,13 @@ class _Search:
             look_up(shingles.drop("component"), common, "hash")
             .groupBy("doc_id", "n")
             .count()
-            .where(100 * F.col("count") >= self.similarity.percent * F.col("n").cast("long"))
+            .where(100 * F.col("count") >= self.similarity.percent * F.col("n"))
         )
         remaining = members.where(crowded).join(hopeful, "doc_id", "left_semi")
         return self.store(members.where(~crowded).unionByName(remaining))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """``tile, block, tile_buckets``: a block with an outsider meets each block of that bucket."""
+        """``tile, block, tile_buckets``: a block with an outsider meets all of that bucket."""
         cells = self.store(members.groupBy("bucket", "block").agg(F.max("outsider").alias("open")))
         visitors = cells.where("open").select("bucket", F.col("block").alias("visitor"))
         hosts = cells.select("bucket", F.col("block").alias("host"))
@@ -250,8 +258,8 @@ class _Search:
         )
 
     def _confirmed(self, requests: DataFrame) -> DataFrame:
-        confirm = partial(_confirm_tile, self.similarity)
-        return self.store(_per_tile(requests.join(self.sets, "doc_id"), confirm, _LINKS))
+        requests = _with_texts(self.store(requests), self.texts)
+        return self.store(_per_tile(requests, partial(_confirm_tile, self.similarity), _LINKS))
 
 
 def _tile_of(one: Column | str, other: Column | str) -> Column:
@@ -301,12 +309,15 @@ def _screen_tile(max_differing_bits: int, docs: list[dict]) -> Iterator[dict]:
     right_ids = columns("doc_id")[1]
     partners = dict.fromkeys(right_ids[close.any(axis=0)].tolist(), ())
     partners |= {doc["doc_id"]: right_ids[row] for doc, row in zip(left, close) if row.any()}
-    return (doc | {"partners": partners[doc["doc_id"]]} for doc in docs if doc["doc_id"] in partners)
+    return (
+        doc | {"partners": partners[doc["doc_id"]]} for doc in docs if doc["doc_id"] in partners
+    )
 
 
 def _confirm_tile(similarity: Similarity, docs: list[dict]) -> Iterator[dict]:
     """Test requested pairs on their whole sets, skipping those that are connected already."""
-    by_id = {doc["doc_id"]: doc for doc in docs}
+    sets = similarity.shingle_sets(pa.array([doc["text"] for doc in docs], pa.large_string()))
+    by_id = {doc["doc_id"]: doc | {"shingles": own} for doc, own in zip(docs, sets)}
     parents = {doc["component"]: doc["component"] for doc in docs}
 
     def root(node: int) -> int:
@@ -315,7 +326,7 @@ def _confirm_tile(similarity: Similarity, docs: list[dict]) -> Iterator[dict]:
             node = parents[node]
         return node
 
-    for doc in docs:
+    for doc in by_id.values():
         for partner in map(by_id.get, doc["partners"].tolist()):
             low, high = sorted((root(doc["component"]), root(partner["component"])))
             if low != high and similarity.links(doc["shingles"], partner["shingles"]):
@@ -346,4 +357,4 @@ def _list_shingles(
     for batch in slices(batches):
         sets = similarity.shingle_sets(batch["text"])
         shingles = lists_of(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
+        yield batch.drop_columns("text").append_column("shingles", shingles)
