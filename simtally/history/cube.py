@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from simtally.functions.measures import total
 from simtally.history.facts import activation_facts
 from simtally.operators.frames import with_blank_row
+from simtally.operators.joins import frequent_keys
+from simtally.settings import MARKETS
 from simtally.sources.tables import Source, Tables
 
 DIMENSIONS = ("market", "country", "month_start", "is_vcas")
@@ -20,17 +22,27 @@ def activation_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     Distinct counts do not add up, so a plain cube would shuffle every id sixteen times. But cards
     with the same activations in the same cells are interchangeable, and most have one activation.
-    So cards are first counted per such footprint, and only the footprints are expanded.
+    So cards are first counted per such footprint, and only the footprints are expanded. A frequent
+    id is a footprint of its own, and is added up per cell in the same shuffle.
     """
+    tables = Tables.open(spark, source)
+    ids = tables.history(*MARKETS) if tables.facts is None else tables.facts
+    frequent, cell = frequent_keys(ids, "sim_no").is_heavy(), F.struct(*DIMENSIONS, "activations")
     footprints = (
-        activation_facts(Tables.open(spark, source))
-        .groupBy("sim_no", *DIMENSIONS)
-        .agg(F.sum("activations").alias("activations"))
-        .groupBy("sim_no")
-        .agg(F.sort_array(F.collect_list(F.struct(*DIMENSIONS, "activations"))).alias("cells"))
-        .groupBy("cells")
+        activation_facts(tables)
+        .groupBy("sim_no", F.when(frequent, F.struct(*DIMENSIONS)).alias("own"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(~frequent, cell))).alias("cells"),
+            F.sum("activations").alias("activations"),
+        )
+        .select("sim_no", "own.*", "activations", "cells")
+        .groupBy(
+            F.when(frequent, F.array(cell)).otherwise(F.col("cells")).alias("cells"),
+            F.when(frequent, F.struct("sim_no")).alias("frequent_id"),
+        )
         .agg(F.count("*").alias("owners"), F.count("sim_no").alias("cards"))
-        .withColumn("footprint", F.unhex(F.sha2(F.to_json("cells"), 256)))
+        .withColumn("footprint", F.coalesce(F.to_json("frequent_id"), F.to_json("cells")))
+        .withColumn("footprint", F.unhex(F.sha2("footprint", 256)))
         .select("footprint", "owners", "cards", F.inline("cells"))
     )
     groupings = [

@@ -206,9 +206,14 @@ def summed(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
 
 
+def frequent_keys(rows: DataFrame, key: str) -> Spread:
+    """The keys whose rows are worth adding up before they are shuffled."""
+    return plan_spread([key], rows, task_share=_SUMMED_SHARE)
+
+
 def with_heavy_summed(rows: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
     """:func:`summed` for frequent keys only. The rest would not shrink, and is spared a shuffle."""
-    spread = plan_spread([key], rows, task_share=_SUMMED_SHARE)
+    spread = frequent_keys(rows, key)
     if not spread.grids:
         return rows
     return rows.where(~spread.is_heavy()).unionByName(summed(rows.where(spread.is_heavy()), counts))

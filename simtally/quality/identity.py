@@ -12,6 +12,7 @@ from simtally.operators.frames import union_all
 from simtally.operators.graphs import tree_roots
 from simtally.operators.joins import narrow_to, plan_spread
 from simtally.operators.neighbours import distinct_lengths, one_edit_pairs
+from simtally.plans.secondary import resolved_feeds
 from simtally.settings import EU, MARKETS, SECONDARY_MARKETS
 from simtally.sources.files import materialize
 from simtally.sources.tables import Source, Tables
@@ -48,29 +49,27 @@ def longest_prefix_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Rescue unmatched USA and THA rows by the longest beginning of their id that is a card.
 
     This finds cards with a filler or a remark typed after them. An id is cut only to the lengths
-    that occur in the masters, so even a very long one costs a handful of lookups. The same join
-    shows which rows the ordinary lookup matches, by dropping at most one character.
+    that occur in the masters, so even a very long one costs a handful of lookups.
     """
     tables = Tables.open(spark, source)
     masters, size = tables.master(*SECONDARY_MARKETS), F.length("feed_id")
-    # Only the ordinary lookup may arrive at the empty id.
-    cuts = F.filter("lengths", lambda length: (length <= size) & ((length > 0) | (size <= 1)))
+    cuts = F.filter("lengths", lambda length: length.between(1, size - 2))
     beginnings = materialize(
-        tables.feed(*SECONDARY_MARKETS)
-        .where(F.col("sim_no").isNotNull())
+        resolved_feeds(tables)
+        .where(F.col("sim_no").isNotNull() & (F.col("match_kind") == "none"))
         .withColumns({"feed_id": F.col("sim_no"), "lengths": distinct_lengths(masters, "sim_no")})
         .select("market", "row_id", "feed_id", F.explode_outer(cuts).alias("length"))
         .withColumn("sim_no", F.left("feed_id", F.col("length")))
     )
-    cards = narrow_to(masters, beginnings).groupBy(*CARD).agg(last_loaded().alias("card"))
+    spread = plan_spread(CARD, beginnings)
+    listed = narrow_to(masters, beginnings, spread.left_rows)
+    cards = listed.groupBy(*CARD).agg(last_loaded().alias("card"))
     hit = F.when(F.col("card").isNotNull(), F.struct("length", "sim_no", "card.country"))
     dropped = size - F.col("best.length")
     return (
-        plan_spread(CARD, beginnings)
-        .join(beginnings, cards, "left")
+        spread.join(beginnings, cards, "left")
         .groupBy("market", "row_id", "feed_id")
         .agg(F.max(hit).alias("best"))
-        .where(dropped.isNull() | (dropped > 1))
         .select(
             "market",
             "row_id",
