@@ -23,7 +23,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "&#10;"))
 _MESSAGE = ["conv_id", "message_id"]
-_PATH = ["conv_id", "branch", "path_score"]
+_BRANCH = ["conv_id", "branch"]
+_PATH = [*_BRANCH, "path_score"]
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
@@ -108,7 +109,8 @@ def _double_reaches(messages: DataFrame, scratch: Scratch) -> list[DataFrame]:
         F.col("score").alias("total"),
     )
     while True:
-        reaches.append(reach := scratch.store(reach))
+        # These tables compress so well that Spark would broadcast even large ones.
+        reaches.append(reach := scratch.store(reach).hint("merge"))
         unfinished = reach.where(ancestor.isNotNull())
         # Unless they go in circles, some of the climbing messages reach their root in every join.
         before, climbing = climbing, unfinished.count()
@@ -172,7 +174,7 @@ def _render(turns: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
         F.concat(head, _escape(F.col("text"), _TEXT_ESCAPES), F.lit(TURN_END)).alias("turn"),
     )
     size = F.octet_length("turn")
-    end = F.sum(size).over(Window.partitionBy(*_PATH).orderBy("position")).cast("int")
+    end = F.sum(size).over(Window.partitionBy(*_BRANCH).orderBy("position")).cast("int")
     span = F.struct(
         (end - size + F.col("head_bytes")).alias("start"),
         (size - F.col("head_bytes") - len(TURN_END)).alias("length"),
@@ -180,8 +182,9 @@ def _render(turns: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("position", "turn")))
     return (
         escaped.withColumn("span", F.when(F.col("in_loss"), span))
-        .groupBy(*_PATH)
+        .groupBy(*_BRANCH)
         .agg(
+            F.max("path_score").alias("path_score"),
             F.count("*").alias("n_turns"),
             F.array_join(in_order.turn, "").alias("text"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
