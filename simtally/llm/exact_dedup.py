@@ -45,21 +45,18 @@ def exact_copies(
     ``docs`` are ignored, and a repeated row is counted and returned as often as it occurs.
     """
     scratch = Scratch(docs.sparkSession, "exact-copies")
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.length(text).alias("length"), normalize(text).alias("content"))
-    digests = scratch.store(
-        texts.select(
-            "doc_id",
-            fingerprint(F.col("content")).alias("fingerprint"),
-            F.sha2("content", 256).alias("text_sha256"),
-        )
-    )
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+    def fingerprinted(rows: DataFrame) -> DataFrame:
+        length, content = F.length("text").alias("length"), normalize(F.col("text"))
+        contents = rows.select("doc_id", length, content.alias("content"))
+        return contents.withColumn("fingerprint", fingerprint(F.col("content")))
+
+    text_sha256 = F.sha2("content", 256).alias("text_sha256")
+    digests = scratch.store(fingerprinted(texts).select("doc_id", "fingerprint", text_sha256))
     repeated = scratch.store(_repeated_fingerprints(digests.select("fingerprint")))
-    suspects = scratch.store(
-        texts.join(look_up(digests, repeated, "fingerprint"), "doc_id", "left_semi").withColumn(
-            "fingerprint", fingerprint(F.col("content"))
-        )
-    )
+    routed = look_up(digests, repeated, "fingerprint")
+    suspects = scratch.store(fingerprinted(texts.join(routed, "doc_id", "left_semi")))
     groups = scratch.store(
         suspects.groupBy("fingerprint", F.col("content").alias("group_content")).agg(
             F.min_by("doc_id", F.struct(-F.col("length"), "doc_id")).alias("keep_id"),
