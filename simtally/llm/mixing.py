@@ -10,15 +10,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from simtally.functions.measures import total
 from simtally.operators.joins import look_up
+from simtally.operators.ranking import with_rank
 from simtally.sources.files import materialize
 
 # A source's row is four numbers, so this many make a broadcast of some tens of megabytes.
 _BROADCAST_SOURCES = 1_000_000
 
+Weights = Mapping[str | None, float] | Sequence[float]
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -30,7 +34,7 @@ class Mixture:
     size; the excess goes to the other sources by weight.
     """
 
-    weights: Mapping[str | None, float] | Sequence[float] = (1, 2, 3)
+    weights: Weights = (1, 2, 3)
     budget: float = 1.0
     max_repeats: float = 3.0
     seed: int = 0
@@ -52,27 +56,26 @@ def source_targets(docs: DataFrame, mixture: Mixture, size: Column) -> DataFrame
     Null is a source like any other. A source of size 0 has target and rate 0.
     """
     sources = docs.groupBy("source").agg(F.coalesce(F.sum(size), F.lit(0)).alias("source_size"))
+    sources = _with_weights(materialize(sources), mixture.weights)
     weight, cap = F.col("weight"), F.col("source_size") * float(mixture.max_repeats)
-    usable_cap = F.when(weight > 0, cap).otherwise(0.0)
-
-    # Sources reach their caps in this order. Supposing that just those before a source are capped
-    # gives a target per unit of weight that is never too high, and right for the first uncapped one.
-    filling = Window.orderBy(F.try_divide(cap, weight), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-
-    def left_of(total: Column, part: Column) -> Column:
-        return total - F.coalesce(F.sum(part).over(earlier), F.lit(0.0))
 
-    budget = F.sum("source_size").over(everything) * float(mixture.budget)
-    level = left_of(budget, usable_cap) / left_of(F.sum(weight).over(everything), weight)
-    return (
-        sources.withColumn("weight", _weight(mixture.weights))
-        .withColumn("level", F.when(weight > 0, level).otherwise(0.0))
-        .withColumn("target", F.least(cap, F.max("level").over(everything) * weight))
-        .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-        .drop("level")
-    )
+    # The level is the target per unit of weight. Capping some sources raises it for the others.
+    level, capped_before = 0.0, -1
+    while True:
+        is_capped = cap < weight * level
+        capped, corpus_size, taken, free_weight = sources.agg(
+            F.count_if(is_capped),
+            total("source_size"),
+            total(F.when(is_capped, cap)),
+            total(F.when(~is_capped, weight)),
+        ).first()
+        if capped <= capped_before or not free_weight:
+            break
+        level, capped_before = (mixture.budget * corpus_size - taken) / free_weight, capped
+
+    target = F.least(cap, weight * level)
+    rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
+    return sources.withColumns({"target": target, "rate": rate})
 
 
 def repetitions(
@@ -81,9 +84,10 @@ def repetitions(
     """One row per row of ``docs``: ``document, source_size, target, copies``.
 
     ``document`` is the whole input row, so its columns cannot clash. ``docs`` needs a ``source``.
-    ``size`` measures a document, by default in words. Repeated rows each count and get equal copies.
+    ``size`` measures a document, by default in words. Repeated rows each count and get equal
+    copies.
     """
-    targets = materialize(source_targets(docs, mixture, word_count() if size is None else size))
+    targets = source_targets(docs, mixture, word_count() if size is None else size)
     key = F.xxhash64("source", F.isnull("source")).alias("source_key")
     rates = targets.select(key, "source_size", "target", "rate")
     rows = docs.select(F.struct("*").alias("document"), key)
@@ -103,17 +107,18 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as often as :func:`repetitions` says."""
     copies = F.array_repeat(F.lit(True), F.col("copies").cast("int"))
-    return repetitions(docs, mixture, size).select("document", F.explode(copies)).select("document.*")
+    repeated = repetitions(docs, mixture, size).select("document", F.explode(copies))
+    return repeated.select("document.*")
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     source = F.col("source")
     if isinstance(weights, Mapping):
         named = {name: float(weight) for name, weight in weights.items() if name is not None}
-        listed = F.map_from_arrays(
-            F.lit(list(named)).cast("array<string>"), F.lit(list(named.values()))
-        )
-        weight = F.when(source.isNull(), float(weights.get(None, 0))).otherwise(listed[source])
-        return F.coalesce(weight, F.lit(0.0))
-    rank = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[rank % len(weights)]
+        names, values = F.lit(list(named)).cast("array<string>"), F.lit(list(named.values()))
+        listed = F.coalesce(F.map_from_arrays(names, values)[source], F.lit(0.0))
+        return sources.withColumn("weight", F.nvl2(source, listed, F.lit(weights.get(None, 0))))
+    cycle = F.lit([float(weight) for weight in weights])
+    ranked = with_rank(sources, "rank", source.asc_nulls_last())
+    weight = cycle[((F.col("rank") - 1) % len(weights)).cast("int")]
+    return materialize(ranked.select(*sources.columns, weight.alias("weight")))
