@@ -1,6 +1,6 @@
 """Add up counts by key over a table of blocks, and hand each block the totals of its own keys.
 
-This is a ``groupBy(key).sum()`` joined back to its input, for inputs with millions of keys in a row.
+This is a ``groupBy(key).sum()`` joined back to its input, for inputs with a million keys in a row.
 Keys cross the shuffle as arrays, and totals come back in the same order without their keys, at a
 fraction of the bytes and time of a row per key. A block sends each key once, so no key is heavy.
 """
@@ -8,7 +8,7 @@ fraction of the bytes and time of a row per key. A block sends each key once, so
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +21,22 @@ from simtally.llm.arrays import Texts, binaries_of, records, starts_run
 Contribution = Callable[[dict], tuple[np.ndarray, list[np.ndarray]]]
 Derivation = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# A key's high bits choose its shard. Among the keys of one shard, this many low bytes tell it
+# apart.
+_KEY_BYTES = 6
+
 
 def pack(values: np.ndarray | list[np.ndarray]) -> bytes:
     """Compress whole numbers, or several equally long rows of them, byte plane by byte plane."""
     numbers = np.ascontiguousarray(values).astype("<u8", copy=False).reshape(-1, 1)
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + zstandard.compress(numbers.view(np.uint8)[:, :width].T.tobytes(), 1)
+    planes = np.concatenate([numbers.view(np.uint8)[:, place] for place in range(width)])
+    return bytes([width]) + zstandard.compress(planes, 1)
 
 
-def unpack(data: bytes, rows: int | None = None) -> np.ndarray:
-    """The numbers given to :func:`pack`, as signed 64-bit values, in so many ``rows`` if given."""
+def unpack(data: bytes | None, rows: int | None = None) -> np.ndarray:
+    """The numbers given to :func:`pack`, in so many ``rows`` if given. Null holds no numbers."""
+    data = data or pack([])
     planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
     numbers = np.zeros((planes.shape[1], 8), np.uint8)
     for place, plane in enumerate(planes):
@@ -38,89 +44,104 @@ def unpack(data: bytes, rows: int | None = None) -> np.ndarray:
     return numbers.view("<i8").reshape((rows, -1) if rows else -1)
 
 
-def sum_by_key(
-    blocks: DataFrame, contribute: Contribution, shards: int, derive: Derivation | None = None
-) -> DataFrame:
-    """One row per block: ``block, totals, owned, owned_totals``.
-
-    ``contribute`` turns a row of ``blocks`` into rising, evenly spread 64-bit keys and some arrays of
-    counts for them. ``totals`` packs the sums of each array over all blocks, and after them what
-    ``derive`` makes of the keys and sums. Exactly one of the blocks that send a key *owns* it;
-    ``owned`` packs those flags, and ``owned_totals`` adds up the totals of the owned keys.
-    """
-    return (
-        blocks.mapInArrow(
-            partial(_send, contribute, shards), "shard long, block long, keys binary, counts binary"
-        )
-        .groupBy("shard")
-        .applyInArrow(
-            lambda parcels: _add_up(parcels, derive),
-            "shard long, block long, totals binary, owned binary",
+@dataclass(frozen=True)
+class KeyedSums:
+    """Sums in so many ``shards`` of the key space. No count or total may exceed ``largest``."""
+
+    shards: int
+    largest: int
+
+    def of(
+        self, blocks: DataFrame, contribute: Contribution, derive: Derivation | None = None
+    ) -> DataFrame:
+        """One row per block that has keys: ``block, totals, owned, owned_totals``.
+
+        ``contribute`` turns a row of ``blocks`` into rising, evenly spread 64-bit keys and some
+        arrays of counts for them. ``totals`` packs the sums of each array over all blocks, and then
+        what ``derive`` makes of the keys and sums. Exactly one of the blocks that send a key *owns*
+        it; ``owned`` packs those flags, and ``owned_totals`` adds up the totals of the owned keys.
+        """
+        return (
+            blocks.mapInArrow(
+                lambda batches: self._send(batches, contribute),
+                "shard long, block long, keys binary, counts binary",
+            )
+            .groupBy("shard")
+            .applyInArrow(
+                lambda parcels: self._add_up(parcels, derive),
+                "shard long, block long, totals binary, owned binary",
+            )
+            .groupBy("block")
+            .applyInArrow(
+                lambda parcels: self._receive(parcels),
+                "block long, totals binary, owned binary, owned_totals array<long>",
+            )
         )
-        .groupBy("block")
-        .applyInArrow(_receive, "block long, totals binary, owned binary, owned_totals array<long>")
-    )
+
+    @property
+    def _dtype(self) -> type:
+        return np.int32 if self.largest <= np.iinfo(np.int32).max else np.int64
+
+    def _send(
+        self, batches: Iterator[pa.RecordBatch], contribute: Contribution
+    ) -> Iterator[pa.RecordBatch]:
+        for block in records(batches):
+            keys, counts = contribute(block)
+            shard = ((keys >> np.uint64(33)).view(np.int64) * self.shards) >> 31
+            firsts = np.flatnonzero(starts_run(shard))
+            offsets = np.append(firsts, len(keys))
+            low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+            yield pa.record_batch({
+                "shard": shard[firsts],
+                "block": np.full(len(firsts), block["block"]),
+                "keys": binaries_of(low_bytes, offsets * _KEY_BYTES),
+                "counts": binaries_of(np.array(counts, self._dtype).T, offsets * len(counts)),
+            })
+
+    def _add_up(self, parcels: pa.Table, derive: Derivation | None) -> pa.Table:
+        # The owner must not depend on the order of arrival, which differs when a task is repeated.
+        parcels = parcels.sort_by("block")
+        sent = Texts.of(parcels["keys"].combine_chunks())
+        keys = sent.eights()[::_KEY_BYTES] & np.uint64((1 << 8 * _KEY_BYTES) - 1)
+        counts = _joined(parcels, "counts", self._dtype).reshape(len(keys), -1)
+
+        order = np.argsort(keys)
+        is_first = starts_run(keys[order])
+        firsts, rank = np.flatnonzero(is_first), np.empty(len(keys), np.int64)
+        rank[order] = np.cumsum(is_first) - 1
+        sums = np.add.reduceat(counts.take(order, axis=0), firsts)
+        if derive:
+            sums = np.column_stack((sums, derive(keys[order[firsts]], sums.T)))
+
+        # The first sender after a place that the key picks owns it, which spreads the owners
+        # evenly.
+        distance = (np.arange(len(keys)) - keys.view(np.int64)) % len(keys)
+        owned = distance == np.minimum.reduceat(distance[order], firsts)[rank]
+        totals, offsets = sums.astype(self._dtype).take(rank, axis=0), sent.offsets // _KEY_BYTES
+        return pa.table({
+            "shard": parcels["shard"],
+            "block": parcels["block"],
+            "totals": binaries_of(totals, offsets * totals.shape[1]),
+            "owned": binaries_of(owned, offsets),
+        })
+
+    def _receive(self, parcels: pa.Table) -> pa.Table:
+        parcels = parcels.sort_by("shard")
+        owned = _joined(parcels, "owned", np.bool_)
+        totals = _joined(parcels, "totals", self._dtype).reshape(len(owned), -1).T
+        return pa.table({
+            "block": parcels["block"][:1],
+            "totals": [pack(totals)],
+            "owned": [pack(owned)],
+            "owned_totals": [totals[:, owned].sum(axis=1, dtype=np.int64)],
+        })
 
 
 def grand_totals(sums: DataFrame, width: int) -> list[int]:
-    """The totals in a result of :func:`sum_by_key`, added up over all distinct keys."""
+    """The totals in a result of :meth:`KeyedSums.of`, added up over all distinct keys."""
     row = sums.agg(*(F.sum(F.col("owned_totals")[index]) for index in range(width))).first()
     return [total or 0 for total in row]
 
 
-def _send(
-    contribute: Contribution, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in records(batches):
-        keys, counts = contribute(block)
-        shard = ((keys >> np.uint64(33)).view(np.int64) * shards) >> 31
-        firsts = np.flatnonzero(starts_run(shard))
-        offsets = np.append(firsts, len(keys))
-        yield pa.record_batch({
-            "shard": shard[firsts],
-            "block": np.full(len(firsts), block["block"]),
-            "keys": binaries_of(keys, offsets),
-            "counts": binaries_of(np.column_stack(counts).astype(np.uint32), offsets * len(counts)),
-        })
-
-
-def _joined(parcels: pa.Table, name: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values in a binary column end to end, and the offsets between its rows."""
-    column = Texts.of(parcels[name].combine_chunks())
-    return column.data.view(dtype), column.offsets // np.dtype(dtype).itemsize
-
-
-def _add_up(parcels: pa.Table, derive: Derivation | None) -> pa.Table:
-    # The owner must not depend on the order of arrival, which differs when a task is repeated.
-    parcels = parcels.sort_by("block")
-    keys, offsets = _joined(parcels, "keys", np.uint64)
-    counts = _joined(parcels, "counts", np.uint32)[0].reshape(len(keys), -1)
-
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(starts_run(keys[order]))
-    distinct, senders = keys[order[firsts]], np.diff(firsts, append=len(keys))
-    sums = np.add.reduceat(counts.take(order, axis=0), firsts, dtype=np.int64)
-    if derive:
-        sums = np.column_stack((sums, derive(distinct, sums.T)))
-
-    rank, owned = np.empty(len(keys), np.int64), np.zeros(len(keys), bool)
-    rank[order] = np.repeat(np.arange(len(firsts)), senders)
-    owned[order[firsts + distinct.view(np.int64) % senders]] = True
-    return pa.table({
-        "shard": parcels["shard"],
-        "block": parcels["block"],
-        "totals": binaries_of(sums.take(rank, axis=0), offsets * sums.shape[1]),
-        "owned": binaries_of(owned, offsets),
-    })
-
-
-def _receive(parcels: pa.Table) -> pa.Table:
-    parcels = parcels.sort_by("shard")
-    owned, _ = _joined(parcels, "owned", np.bool_)
-    totals = _joined(parcels, "totals", np.int64)[0].reshape(len(owned), -1).T
-    return pa.table({
-        "block": parcels["block"][:1],
-        "totals": [pack(totals)],
-        "owned": [pack(owned)],
-        "owned_totals": [totals @ owned],
-    })
+def _joined(parcels: pa.Table, name: str, dtype: type) -> np.ndarray:
+    return Texts.of(parcels[name].combine_chunks()).data.view(dtype)

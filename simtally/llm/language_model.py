@@ -7,15 +7,16 @@ evenly from the known words and one unknown word. The seating is sampled by Gibb
 predictive probabilities of the last sweeps are averaged.
 
 Every training token is counted, and neither words nor word pairs are ever collected or broadcast.
-The corpus is held as blocks of numbered tokens. Each block seats the pairs it owns, and a sweep ends
-with one exchange of totals per word (:mod:`simtally.llm.keyed_sums`).
+The corpus is held as blocks of numbered tokens. Each block seats the repeated pairs it owns, and a
+sweep ends with one exchange of totals for their words (:mod:`simtally.llm.keyed_sums`). What occurs
+only once has one table in every seating, and takes no part in the sweeps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from simtally.functions.measures import total
 from simtally.llm.arrays import combine, lowered_words, offsets_of, records, slices, starts_run
-from simtally.llm.keyed_sums import grand_totals, pack, sum_by_key, unpack
+from simtally.llm.keyed_sums import KeyedSums, grand_totals, pack, unpack
 from simtally.llm.scratch import Scratch
 from simtally.llm.seating import Restaurants, gamma, reseed
 
 # The hash of the token that ends a text. It is also the context of the next text's first word.
 _END = 0
-_SHARDS_PER_BLOCK = 2
+_PAIRS_AT_ONCE = 1 << 18
 _OPENNESS, _WORD_SHARE, _TABLES = range(3)
-_BLOCKS = "block long, documents binary, words binary, tokens binary"
+_BLOCKS = "block long, n_tokens long, documents binary, words binary, tokens binary"
+_SEATS = "block long, words binary, other_words binary, owned_counts binary, dishes binary"
 _SCORES = """
     doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double
@@ -51,7 +54,7 @@ class PitmanYor:
     burn_in: int = 4
     samples: int = 3
     seed: int = 0
-    block_tokens: int = 2_000_000
+    block_tokens: int = 1_000_000
 
     def __post_init__(self) -> None:
         if min(self.samples - 1, self.burn_in, self.seed) < 0:
@@ -64,47 +67,58 @@ def score_texts(
     """Learn from the rows where ``learn`` is true, by default all, and score every row.
 
     Tokens are the words, with A to Z in lower case, and one end token; a null or empty text is just
-    that. Returns ``doc_id, learned, n_tokens, n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` (log10 probability under add-one word counts), ``score`` (log10 probability under
-    the model) and ``perplexity``. Other columns are ignored, and a repeated row counts each time.
-    With nothing to learn from, all scores are 0. Words are told apart by 64-bit hashes. Scores do
-    not depend on how ``docs`` is partitioned.
+    that. Returns ``doc_id, learned, n_tokens, n_known`` (tokens seen in training),
+    ``train_tokens``, ``base_score`` (log10 probability under add-one word counts), ``score`` (log10
+    probability under the model) and ``perplexity``. Other columns are ignored, and a repeated row
+    counts each time. With nothing to learn from, all scores are 0. Words are told apart by 64-bit
+    hashes. Scores do not depend on how ``docs`` is partitioned.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
     learned = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), learned.alias("learned"), "text")
     blocks = scratch.store(texts.mapInArrow(partial(_make_blocks, model.block_tokens), _BLOCKS))
-    shards = _SHARDS_PER_BLOCK * blocks.count()
-
-    pair_counts = scratch.store(sum_by_key(blocks, _count_pairs, shards))
-    word_counts = scratch.store(sum_by_key(blocks, _count_words, shards, lambda _, n: n[0] > 0))
-    train_tokens, known_words = grand_totals(word_counts, 2)
-    dishes = scratch.store(
-        blocks.join(pair_counts, "block").mapInArrow(
-            _owned_dishes, "block long, words binary, lone_tables binary, dishes binary"
-        )
-    )
-
-    sweep = _Sweep(model, 0, known_words, 0, known_words)
-    kept: list[tuple[_Sweep, DataFrame]] = []
+    sums = KeyedSums(*blocks.agg(F.count("*"), total("n_tokens")).first())
+
+    pairs = scratch.store(sums.of(blocks, _count_pairs))
+    words = scratch.store(sums.of(blocks, _count_words, _is_known_and_single))
+    train_tokens, known_words, single_words = grand_totals(words, 3)
+    seats = scratch.store(_beside(blocks, word=words, pair=pairs).mapInArrow(_owned_seats, _SEATS))
+    start = _Sweep(model, 0, known_words, train_tokens, known_words)
+    sweeps, samples = _sample_seatings(seats, start, single_words, sums, scratch)
+    scratch.release(seats)
+
+    gathered = _beside(blocks, word=words, pair=pairs, **samples)
+    scores = scratch.supersede(gathered.mapInArrow(partial(_score, sweeps, train_tokens), _SCORES))
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _beside(blocks: DataFrame, **others: DataFrame) -> DataFrame:
+    """Join tables of one row per block. The columns of each of the others get its name in front.
+
+    A block that had no key to send has no row in a table of sums, and so gets nulls.
+    """
+    for prefix, table in others.items():
+        renamed = {name: f"{prefix}_{name}" for name in table.columns if name != "block"}
+        blocks = blocks.join(table.withColumnsRenamed(renamed), "block", "left")
+    return blocks
+
+
+def _sample_seatings(
+    seats: DataFrame, sweep: _Sweep, single_words: int, sums: KeyedSums, scratch: Scratch
+) -> tuple[list[_Sweep], dict[str, DataFrame]]:
+    """Run the sampler. Returns the sampled sweeps with the one before them, and their totals."""
+    model, sweeps, kept = sweep.model, [], []
     for number in range(1, model.burn_in + model.samples + 2):
-        seated = dishes.join(kept[-1][1].select("block", "totals"), "block") if kept else dishes
-        totals = scratch.store(sum_by_key(seated, sweep.reseat, shards, sweep.reseat_root))
-        sweep = _Sweep(model, number, known_words, *grand_totals(totals, 3)[1:])
-        kept.append((sweep, totals))
+        # A block needs the totals of its other words only for scoring.
+        seated = seats if number > model.burn_in else seats.drop("other_words")
+        seated = _beside(seated, last=kept[-1]) if kept else seated
+        kept.append(scratch.store(sums.of(seated, sweep.reseat, sweep.reseat_root)))
+        _, customers, tables = (count + single_words for count in grand_totals(kept[-1], 3))
+        sweeps.append(sweep := _Sweep(model, number, sweep.known_words, customers, tables))
         # A sample's tables are drawn again from the totals before it, so one more sweep is kept.
         if len(kept) > model.samples + 1:
-            scratch.release(kept.pop(0)[1])
-    scratch.release(dishes)
-
-    inputs = {"word_counts": word_counts, "pair_counts": pair_counts}
-    inputs |= {f"sweep_{sweep.number}": totals for sweep, totals in kept}
-    renamed = (sums.select("block", F.col("totals").alias(name)) for name, sums in inputs.items())
-    gathered = reduce(lambda rows, sums: rows.join(sums, "block"), renamed, blocks)
-    score = partial(_score_blocks, [sweep for sweep, _ in kept], train_tokens)
-    scores = scratch.store(gathered.mapInArrow(score, _SCORES))
-    scratch.release(blocks, *inputs.values())
-    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+            scratch.release(kept.pop(0))
+    return sweeps[-len(kept) :], {f"sweep{place}": totals for place, totals in enumerate(kept)}
 
 
 @dataclass(frozen=True)
@@ -123,28 +137,42 @@ class _Sweep:
 
     def reseat(self, block: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         """Seat a block's own dishes, and count their tables by context and by word."""
-        words, lone_tables = _words(block), unpack(block["lone_tables"], 2)
-        context, word, customers = dishes = unpack(block["dishes"], 3)
+        words, others = _words(block), np.frombuffer(block.get("other_words", b""), np.uint64)
+        asked = np.sort(np.concatenate((words, others)))
+        places = np.searchsorted(asked, words)
+        context, word, customers = unpack(block["dishes"], 3)
         if self.number:
-            tables = self.next_tables(words, unpack(block["totals"], 3), dishes)
+            totals = _seated(block["last_totals"])
+            totals = totals[:, places] if self.number > self.model.burn_in else totals
+            tables = self.next_tables(words, totals)(context, word, customers)
         else:
             tables = np.ceil(customers**self.model.contexts.discount)
-        drawn = [np.bincount(side, tables, len(words)) for side in (context, word)]
-        return words, list(lone_tables + drawn)
+
+        # On either side, a word has a table for each occurrence, less the customers who share one.
+        sharing = [np.bincount(side, customers - tables, len(words)) for side in (context, word)]
+        counts = np.zeros((2, len(asked)), np.int64)
+        counts[:, places] = unpack(block["owned_counts"]) - sharing
+        return asked, list(counts)
 
     def reseat_root(self, words: np.ndarray, sums: np.ndarray) -> np.ndarray:
         """Seat the customers that the new tables send to the root."""
         root, seed = self.model.root, self._seeds(np.ones(1, np.uint64), _OPENNESS)
         weight = root.draw_openness(np.array([self.root_tables]), seed) / (self.known_words + 1)
-        return root.draw_tables(sums[1], weight.repeat(len(words)), self._seeds(words, _TABLES))
+        customers = np.maximum(sums[1], 1)
+        return root.draw_tables(customers, weight.repeat(len(words)), self._seeds(words, _TABLES))
 
-    def next_tables(self, words: np.ndarray, totals: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-        """The tables of ``(context, word, customers)`` dishes in the sweep after this one."""
-        (context, word, customers), contexts = dishes, self.model.contexts
+    def next_tables(self, words: np.ndarray, totals: np.ndarray) -> Callable[..., np.ndarray]:
+        """The function that gives dishes their tables in the sweep after this one."""
+        contexts = self.model.contexts
         openness = contexts.draw_openness(totals[0], self._seeds(words, _OPENNESS))
         share = gamma(self._root_mass(totals), self._seeds(words, _WORD_SHARE)) / self._root_size
-        seeds = self._seeds(combine(words[context], ~words[word]), _TABLES)
-        return contexts.draw_tables(customers, openness[context] * share[word], seeds)
+        word_seeds = self._seeds(~words, _TABLES)
+
+        def draw(context: np.ndarray, word: np.ndarray, customers: np.ndarray) -> np.ndarray:
+            seeds = combine(words[context], word_seeds[word])
+            return contexts.draw_tables(customers, openness[context] * share[word], seeds)
+
+        return draw
 
     def root_probabilities(self, totals: np.ndarray) -> np.ndarray:
         return self._root_mass(totals) / self._root_size
@@ -166,6 +194,11 @@ def _words(block: dict) -> np.ndarray:
     return np.frombuffer(block["words"], np.uint64)
 
 
+def _seated(totals: bytes | None) -> np.ndarray:
+    """A sweep's totals. Only two pairs that share a hash could bring one below 1."""
+    return np.maximum(unpack(totals, 3), 1)
+
+
 def _number(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A position of each distinct hash, in rising order of the hashes, and every hash's rank."""
     order = np.argsort(hashes)
@@ -198,6 +231,7 @@ def _make_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         places, ranks = _number(tokens)
         return pa.record_batch({
             "block": [block],
+            "n_tokens": [len(tokens)],
             "documents": [pack(np.hstack(documents))],
             "words": [tokens[places].tobytes()],
             "tokens": [pack(ranks)],
@@ -226,30 +260,42 @@ def _count_pairs(block: dict) -> tuple[np.ndarray, list[np.ndarray]]:
     return pairs.hashes, [np.bincount(learned, minlength=len(pairs.hashes))]
 
 
-def _owned_dishes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the sweeps need of a block. A dish with one customer has one table, and is only counted."""
+def _is_known_and_single(_: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.column_stack((counts[0] > 0, counts[0] == 1))
+
+
+def _word_counts(block: dict) -> np.ndarray:
+    return unpack(block["word_totals"], 3)[0]
+
+
+def _owned_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the sweeps need of a block: the repeated words and pairs that it owns, numbered anew."""
     for block in records(batches):
-        pairs, size = _Pairs(block), len(_words(block))
-        customers = unpack(block["totals"]) * unpack(block["owned"])
-        lone, shared = customers == 1, customers > 1
-        sides = (pairs.context, pairs.word)
+        pairs, customers = _Pairs(block), unpack(block["pair_totals"])
+        own = np.flatnonzero((customers > 1) & (unpack(block["pair_owned"]) > 0))
+        sides = np.array([pairs.context[own], pairs.word[own]])
+        counts = _word_counts(block)
+        owned_counts = counts * unpack(block["word_owned"])
+        needed = owned_counts > 1
+        needed[sides] = True
         yield pa.record_batch({
             "block": [block["block"]],
-            "words": [block["words"]],
-            "lone_tables": [pack([np.bincount(side[lone], minlength=size) for side in sides])],
-            "dishes": [pack([values[shared] for values in (*sides, customers)])],
+            "words": [_words(block)[needed].tobytes()],
+            "other_words": [_words(block)[(counts > 1) & ~needed].tobytes()],
+            "owned_counts": [pack(owned_counts[needed])],
+            "dishes": [pack([*(np.cumsum(needed)[sides] - 1), customers[own]])],
         })
 
 
-def _score_blocks(
+def _score(
     sweeps: list[_Sweep], train_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in records(batches):
-        pairs, counts = _Pairs(block), unpack(block["word_counts"], 2)[0]
+        pairs, counts = _Pairs(block), _word_counts(block)
         doc_ids, learned, lengths = unpack(block["documents"], 3)
         add_one = (counts + 1) / (train_tokens + sweeps[0].known_words + 1)
-        starts, tokens = offsets_of(lengths)[:-1], pairs.word[pairs.of_token]
         log_probabilities = np.log10(_mean_probabilities(block, pairs, counts, sweeps))
+        starts, tokens = offsets_of(lengths)[:-1], pairs.word[pairs.of_token]
         yield pa.record_batch({
             "doc_id": doc_ids,
             "learned": learned > 0,
@@ -265,15 +311,24 @@ def _mean_probabilities(
     block: dict, pairs: _Pairs, word_counts: np.ndarray, sweeps: list[_Sweep]
 ) -> np.ndarray:
     """The probability of each pair's word after its context, averaged over the sampled seatings."""
-    contexts, customers = sweeps[0].model.contexts, unpack(block["pair_counts"])
-    shared = np.flatnonzero(customers > 1)
-    dishes = (pairs.context[shared], pairs.word[shared], customers[shared])
-    tables, mass = np.minimum(customers, 1), np.zeros(len(customers))
-    totals = unpack(block[f"sweep_{sweeps[0].number}"], 3)
-    for before, sweep in zip(sweeps, sweeps[1:]):
-        tables[shared] = before.next_tables(_words(block), totals, dishes)
-        totals = unpack(block[f"sweep_{sweep.number}"], 3)
-        parent = sweep.root_probabilities(totals)[pairs.word]
-        mass += contexts.mass(customers, tables, totals[0][pairs.context], parent)
+
+    def totals_of(place: int) -> np.ndarray:
+        totals = np.tile(word_counts, (3, 1))
+        totals[:, word_counts > 1] = _seated(block[f"sweep{place}_totals"])
+        return totals
+
+    contexts, customers = sweeps[0].model.contexts, unpack(block["pair_totals"])
+    mass = np.zeros(len(customers))
+    for place, sweep in enumerate(sweeps[1:]):
+        draw = sweeps[place].next_tables(_words(block), totals_of(place))
+        totals = totals_of(place + 1)
+        parent = sweep.root_probabilities(totals)
+        for start in range(0, len(mass), _PAIRS_AT_ONCE):
+            part = slice(start, start + _PAIRS_AT_ONCE)
+            context, word, seated = pairs.context[part], pairs.word[part], customers[part]
+            tables, shared = np.minimum(seated, 1), np.flatnonzero(seated > 1)
+            tables[shared] = draw(context[shared], word[shared], seated[shared])
+            mass[part] += contexts.mass(seated, tables, totals[0][context], parent[word])
     # A word's restaurant has one customer for each time the word occurs.
-    return mass / (len(sweeps) - 1) / (word_counts[pairs.context] + contexts.concentration)
+    mass /= ((word_counts + contexts.concentration) * (len(sweeps) - 1))[pairs.context]
+    return mass

@@ -2,7 +2,8 @@
 
 Predictions depend on a seating only through the number of tables that serve each dish. Given two
 auxiliary gamma variables, one for the restaurant and one for the parent's probability of the dish,
-those numbers are independent of each other, so the customers of all dishes can be seated anew at once.
+those numbers are independent of each other, so the customers of all dishes can be seated anew at
+once.
 
 A draw is a function of a 64-bit seed and of nothing else. Every task that holds a dish therefore
 draws the same tables for it, and so does a task that is run again.
@@ -20,7 +21,7 @@ from simtally.llm.arrays import combine
 # Up to this many customers, a dish's tables are drawn from their exact distribution.
 EXACT_CUSTOMERS = 64
 _POISSON_MEAN = 15
-_NEWTON_STEPS = 8
+_NEWTON_STEPS = 5
 
 
 def reseed(seeds: np.ndarray, *numbers: int) -> np.ndarray:
@@ -41,7 +42,7 @@ def normal(seeds: np.ndarray) -> np.ndarray:
 
 
 def gamma(shapes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Gamma draws by the rejection method of Marsaglia and Tsang (2000), for any positive shapes."""
+    """Gamma draws by the rejection method of Marsaglia and Tsang (2000), for positive shapes."""
     draws, pending = np.empty(len(shapes)), np.arange(len(shapes))
     for attempt in count(step=2):
         if not len(pending):
@@ -69,15 +70,15 @@ class Restaurants:
     def mass(
         self, customers: np.ndarray, tables: np.ndarray, all_tables: np.ndarray, parent: np.ndarray
     ) -> np.ndarray:
-        """A dish's predictive probability, times its restaurant's customers plus the concentration."""
+        """A dish's predictive probability, times its restaurant's customers plus concentration."""
         unseated = self.concentration + self.discount * all_tables
         return customers - self.discount * tables + unseated * parent
 
     def draw_openness(self, all_tables: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """The weight of a new table in each restaurant, before the parent's probability of its dish.
+        """The weight of a new table in each restaurant, before its dish's parent probability.
 
-        The product of ``concentration + discount * k`` over the tables is a gamma integral, and this
-        is a draw of the variable of integration.
+        The product of ``concentration + discount * k`` over the tables is a gamma integral, and
+        this is a draw of the variable of integration.
         """
         return self.discount * gamma(self.concentration / self.discount + all_tables, seeds)
 
@@ -87,7 +88,8 @@ class Restaurants:
         """Seat all customers of each dish anew, and return its number of tables.
 
         ``t`` tables have the probability ``S(customers, t) * table_weight ** t`` up to a factor,
-        where the generalized Stirling number ``S`` adds up the weights of all seatings at ``t`` tables.
+        where the generalized Stirling number ``S`` adds up the weights of all seatings at ``t``
+        tables.
         """
         tables, log_weights = np.minimum(customers, 1), np.log(table_weights)
         classes = np.minimum(customers, EXACT_CUSTOMERS + 1).astype(np.uint8)
@@ -100,7 +102,9 @@ class Restaurants:
             cumulative = np.cumsum(np.exp(logits - logits.max(axis=0)), axis=0)
             tables[dishes] += (cumulative < uniform(seeds[dishes]) * cumulative[-1]).sum(axis=0)
         crowds = by_class[-1]
-        tables[crowds] += self._more_tables(customers[crowds] - 1, log_weights[crowds], seeds[crowds])
+        tables[crowds] += self._more_tables(
+            customers[crowds] - 1, log_weights[crowds], seeds[crowds]
+        )
         return tables
 
     def log_stirling(self, most: int) -> np.ndarray:
@@ -121,9 +125,10 @@ class Restaurants:
         At the saddle point ``z``, ``weight * z * (1 - z) ** (discount - 1)`` equals the customers.
         """
         discount, excess = self.discount, np.log(customers) - log_weights
-        logit = excess.copy()
+        logit = np.maximum(excess, excess / (1 - discount))
         for _ in range(_NEWTON_STEPS):
-            log_z, log_rest = -np.logaddexp(0, -logit), -np.logaddexp(0, logit)
+            log_z = np.minimum(logit, 0) - np.log1p(np.exp(-np.abs(logit)))
+            log_rest = log_z - logit
             slope = 1 - discount * np.exp(log_z)
             logit -= (log_z + (discount - 1) * log_rest - excess) / slope
         mean = -np.exp(log_weights) * np.expm1(discount * log_rest) / discount
