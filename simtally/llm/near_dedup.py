@@ -31,7 +31,7 @@ from simtally.operators.joins import look_up, plan_spread, split_by
 # A block holds about this many shingles, and each document counts a thousand more than it has.
 _BLOCK_SHINGLES = 1_000_000
 _DOCUMENT_SHINGLES = 1_000
-# From this size on, a bucket is pruned before it is searched and a component gets its own blocks.
+# A bucket with this many outsiders is pruned first, and a component this large gets its own blocks.
 _CROWD = 200
 _OUTPUT_ROWS = 1000
 
@@ -165,8 +165,9 @@ class _Search:
         placed = self.suspects.join(components, F.col("doc_id") == F.col("node"), "left")
         component = F.coalesce("root", "doc_id").alias("component")
         members = self._in_mixed_buckets(_memberships(placed, "doc_id", component))
-        if not members.where(F.col("size") >= _CROWD).isEmpty():
-            members = self._in_mixed_buckets(self._without_bystanders(members))
+        crowded = F.col("size") - F.col("leaders") >= _CROWD
+        if not members.where(crowded).isEmpty():
+            members = self._in_mixed_buckets(self._without_bystanders(members, crowded))
         if members.isEmpty():
             return None
 
@@ -216,13 +217,12 @@ class _Search:
         outsider = F.col("component") != F.col("leading")
         return self.store(look_up(members, mixed, "bucket").withColumn("outsider", outsider))
 
-    def _without_bystanders(self, members: DataFrame) -> DataFrame:
+    def _without_bystanders(self, members: DataFrame, crowded: Column) -> DataFrame:
         """Take out of crowded buckets the documents that provably link to no other component there.
 
         A common passage crowds buckets with texts that share nothing else. A text can only reach
         the threshold if at least that share of its shingles occurs in other components at all.
         """
-        crowded = F.col("size") >= _CROWD
         crowd = members.where(crowded).select("doc_id", "component").distinct()
         sets = _with_texts(crowd, self.texts).mapInArrow(
             partial(_list_shingles, self.similarity),
