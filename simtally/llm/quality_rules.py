@@ -3,7 +3,9 @@
 Repeated words and lines shrink to almost nothing, and encoded or random data hardly shrinks. How
 far prose shrinks depends on its length, so the band of accepted ratios does too. Fixed chunks are
 judged beside the whole text, since a repetitive half and a random half average to a normal ratio.
-This is one pass over the documents, with no shuffle.
+
+The fixed bands are wide enough for any script. For whole texts they are narrowed to what is typical
+of the corpus at that length. Texts are read once, and only their measures are ever shuffled.
 """
 
 from __future__ import annotations
@@ -19,15 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simtally.llm.arrays import Texts, combine, grams, is_repeated, slices, steps_within
+from simtally.operators.joins import look_up
+from simtally.sources.files import materialize
 
 _MEASURES = """
-    doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long,
-    n_repeat_words long, ratio double, lowest_ratio double, highest_ratio double,
+    doc_id long, peers long, n_words long, word_chars long, n_symbols long, n_dup_lines long,
+    n_repeat_words long, n_bytes long, ratio double, lowest_ratio double, highest_ratio double,
     repetitive_share double, incompressible_share double
 """
 _SYMBOLS = b"#*$%&|<>"
 # The frame header and the first block header, which say nothing about the text.
 _FRAME_BYTES = 9
+_CLASSES_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,9 @@ class QualityRules:
     Each of ``bands`` is a length in bytes with the lowest and the highest accepted ratio of
     compressed to original size; limits in between are interpolated over the logarithm of the
     length. At most ``max_bad_share`` of a text's bytes may lie in chunks outside their band.
+
+    A whole text's ratio must also lie within ``typical_range`` times the typical one of its peers,
+    provided that they have ``min_peer_lengths`` different lengths near its own.
     """
 
     min_words: int = 50
@@ -52,6 +60,8 @@ class QualityRules:
     )
     chunk_bytes: int = 1024
     max_bad_share: float = 0.3
+    typical_range: tuple[float, float] = (0.9, 1.25)
+    min_peer_lengths: int = 20
     level: int = 3
 
     def band(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,18 +71,26 @@ class QualityRules:
         return np.interp(at, knots, lowest), np.interp(at, knots, highest)
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), peers: Column | str | None = None
+) -> DataFrame:
     """One row per row of ``docs``, with its measures, ``base_failed``, ``kept`` and ``reason``.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` the characters ``#*$%&|<>``.
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
     words in three-word windows that occur twice or more. A text fails the base rules if it is short
     or mostly such repeats. ``reason`` names the first rule broken. Null and empty texts have all
-    counts 0 and ratio 1, and are too short. Other columns of ``docs`` are ignored.
+    counts 0 and ratio 1, and are too short. Texts are compared with those of the same ``peers``,
+    such as their language, and by default with all. Other columns of ``docs`` are ignored.
     """
-    measured = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_measure, rules), _MEASURES
+    group = F.xxhash64(F.lit(0) if peers is None else peers).alias("peers")
+    texts = docs.select(F.col("doc_id").cast("long"), group, "text")
+    length_class = F.floor(_CLASSES_PER_DOUBLING * F.log2("n_bytes"))
+    measured = materialize(
+        texts.mapInArrow(partial(_measure, rules), _MEASURES)
+        .withColumn("peers", F.xxhash64("peers", length_class))
     )
+
     short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     bad_share = F.col("repetitive_share") + F.col("incompressible_share")
@@ -83,8 +101,24 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         .when(F.col("ratio") > F.col("highest_ratio"), "incompressible")
         .when(bad_share > rules.max_bad_share, "bad_chunks")
     )
-    return measured.withColumns(
-        {"base_failed": short | repeats, "kept": reason.isNull(), "reason": reason}
+    typical = materialize(_typical_ratios(measured.where(reason.isNull()), rules.min_peer_lengths))
+    low, high = (factor * F.col("typical_ratio") for factor in rules.typical_range)
+    return (
+        look_up(measured, typical, "peers", "left")
+        .drop("peers")
+        .withColumn("lowest_ratio", F.greatest("lowest_ratio", low))
+        .withColumn("highest_ratio", F.least("highest_ratio", high))
+        .withColumns({"base_failed": short | repeats, "kept": reason.isNull(), "reason": reason})
+    )
+
+
+def _typical_ratios(plausible: DataFrame, min_lengths: int) -> DataFrame:
+    """Each exact length has one vote, so that a large group of copies cannot set the standard."""
+    return (
+        plausible.groupBy("peers", "n_bytes")
+        .agg(F.avg(F.col("ratio").cast("decimal(9, 6)")).alias("ratio"))
+        .groupBy("peers")
+        .agg(F.when(F.count("*") >= min_lengths, F.median("ratio")).alias("typical_ratio"))
     )
 
 
@@ -93,7 +127,7 @@ def _measure(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in slices(batches):
         texts = Texts.of(batch["text"])
         measures = _base_counts(texts) | _compression(texts, rules, compressor)
-        yield pa.record_batch({"doc_id": batch["doc_id"], **measures})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "peers": batch["peers"], **measures})
 
 
 def _base_counts(texts: Texts) -> dict[str, np.ndarray]:
@@ -142,6 +176,7 @@ def _compression(
 
     lowest, highest = rules.band(lengths)
     return {
+        "n_bytes": lengths,
         "ratio": ratios(texts.offsets[:-1], lengths),
         "lowest_ratio": lowest,
         "highest_ratio": highest,

@@ -1,6 +1,6 @@
 """The corpus operators applied to a folder of tables, each giving one row per input row.
 
-The tables are ``documents`` (``doc_id, text, source``), ``labels`` (``doc_id, toxic``) and
+The tables are ``documents`` (``doc_id, text, lang, source``), ``labels`` (``doc_id, toxic``) and
 ``pages`` (``page_id, url, html``). The results are for audits, so they hold digests in place of
 texts.
 """
@@ -105,8 +105,8 @@ def exact_copy_groups(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Measure every document, and judge it by the base rules and the compression bands."""
-    verdicts = judge_quality(read_table(spark, folder, "documents"))
+    """Judge every document by the base rules and by its language's compression bands."""
+    verdicts = judge_quality(read_table(spark, folder, "documents"), peers="lang")
     leading = [
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept"),

@@ -69,6 +69,18 @@ def test_prose_of_any_length_stays_and_junk_goes(spark):
     ]
 
 
+def test_the_band_follows_the_peers_of_a_text_but_not_a_flood_of_copies(spark):
+    def padded(seed):
+        return prose(seed, 400).replace(" ", "##### ")[:2100 + seed % 300]
+
+    plain = [prose(seed, 500)[:2100 + seed] for seed in range(200)]
+    texts = [*plain, *[padded(0)] * 500, *map(padded, range(200))]
+    sources = ["prose"] * 700 + [None] * 200
+    rows = by_id(judge_quality(documents(spark, texts, sources), peers="source"))
+    reasons = [rows[doc_id].reason for doc_id in range(len(texts))]
+    assert reasons == [None] * 200 + ["repetitive"] * 500 + [None] * 200
+
+
 def test_repeated_rows_and_no_rows(spark):
     one, again = judge_quality(documents(spark, [(1, prose(3, 80))] * 2).coalesce(1)).collect()
     assert one == again and one.kept
