@@ -52,7 +52,7 @@ _SEGMENT = ["anchor", "digest"]
 _FOUND = "anchor long, digest long, first long, last long"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_segments: int = 2000) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_segments: int = 500) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, spans, kept``.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that also starts
