@@ -78,9 +78,7 @@ def stored_facts(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def with_stored_facts(tables: Tables, folder: Folder) -> Tables:
     """The same tables, with the facts that are stored in ``folder``."""
-    tables = tables.replacing({})
-    tables.facts = stored_facts(tables.spark, folder)
-    return tables
+    return tables.with_facts(stored_facts(tables.spark, folder))
 
 
 def daily_counts(tables: Tables) -> DataFrame:

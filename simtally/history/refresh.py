@@ -43,8 +43,7 @@ def history_facts_refresh(
         new = Tables.open(spark, new_rows, tables.settings)
 
     masters = {name: union_all([tables.raw(name), new.raw(name)]) for name in _LOADED_MASTERS}
-    booked = tables.replacing(masters | new.raws(HISTORIES))
-    booked.facts = None
+    booked = tables.replacing(masters | new.raws(HISTORIES)).with_facts(None)
     log, refresh_id = fact_changes(spark, folder), _digest(new)
     if refresh_id not in log.batches():
         added = activation_facts(booked).withColumn("change", F.lit("added"))

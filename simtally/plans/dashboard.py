@@ -13,8 +13,7 @@ from simtally.functions.dates import show_date
 from simtally.functions.measures import label_or_total
 from simtally.operators.crosstab import listed_countries
 from simtally.operators.frames import union_all
-from simtally.operators.period import require_period
-from simtally.plans.primary import both_years
+from simtally.plans.primary import both_years, comparison_period
 from simtally.plans.secondary import market_counts
 from simtally.session import together
 from simtally.settings import EU, GRAND_TOTAL, SECONDARY_MARKETS, USA
@@ -94,7 +93,7 @@ def _always_shown(spark: SparkSession, *columns: tuple[int, int, str]) -> DataFr
 
 
 def _primary_entries(tables: Tables) -> DataFrame:
-    period = require_period(tables.feed(EU))
+    period = comparison_period(tables)
     date, day = F.unix_date("activation_date"), F.dayofmonth("activation_date")
     current, prior, in_segment = F.col("current_count"), F.col("prior_count"), F.col("is_vcas")
     compared = ~in_segment & (day <= period.cutoff_day)

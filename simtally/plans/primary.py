@@ -29,6 +29,7 @@ from simtally.operators.summaries import (
     side_by_side,
     summarize_by_date,
 )
+from simtally.session import together
 from simtally.settings import EU
 from simtally.sources.files import materialize
 from simtally.sources.tables import Source, Tables
@@ -50,6 +51,14 @@ def count_with_master(
     return with_segment(pairs, tables.settings.segment_label)
 
 
+def comparison_period(tables: Tables) -> Period:
+    """The reporting period. The master is opened meanwhile, since a comparison needs it next."""
+    period, _ = together(
+        tables.spark, lambda: require_period(tables.feed(EU)), lambda: tables.master(EU)
+    )
+    return period
+
+
 def both_years(tables: Tables, period: Period, dated: bool = True) -> DataFrame:
     """The feed and last year's same days, counted with country and segment by one master join.
 
@@ -144,7 +153,7 @@ def country_yoy(spark: SparkSession, source: Source) -> DataFrame:
     Undated feed rows count. Rows without a country do not.
     """
     tables = Tables.open(spark, source)
-    period = require_period(tables.feed(EU))
+    period = comparison_period(tables)
     return compare_by_country(outside_segment(both_years(tables, period, dated=False)), period)
 
 
@@ -154,5 +163,5 @@ def daily_yoy(spark: SparkSession, source: Source) -> DataFrame:
     Rows without a country count. Undated rows, and days after the cutoff, do not.
     """
     tables = Tables.open(spark, source)
-    period = require_period(tables.feed(EU))
+    period = comparison_period(tables)
     return compare_by_day(outside_segment(both_years(tables, period)), period)

@@ -102,6 +102,7 @@ class Tables:
         self._load = load
         self._load_days = load_days
         self._opened: dict[str, DataFrame] = {}
+        self._cleaned: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, settings: Settings = Settings()) -> Tables:
@@ -125,6 +126,10 @@ class Tables:
 
         return Tables(self.spark, load, self.settings, self.facts, self._load_days and load_days)
 
+    def with_facts(self, facts: DataFrame | None) -> Tables:
+        """The same tables, with these stored facts or with none."""
+        return Tables(self.spark, self.raw, self.settings, facts, self._load_days)
+
     def raw(self, name: str) -> DataFrame:
         """A table with its values as stored, under canonical column names."""
         if name not in self._opened:
@@ -174,7 +179,10 @@ class Tables:
         self, kind: str, markets: Sequence[str], clean: Callable[[DataFrame, str], DataFrame]
     ) -> DataFrame:
         raws = self.raws([table_name(market, kind) for market in markets])
-        return union_all(clean(raw, market) for raw, market in zip(raws.values(), markets))
+        for (name, raw), market in zip(raws.items(), markets):
+            if name not in self._cleaned:
+                self._cleaned[name] = clean(raw, market)
+        return union_all(self._cleaned[name] for name in raws)
 
     def _columns_of(self, name: str) -> tuple[dict[str, Sequence[str]], Sequence[str]]:
         """A table's required columns with their accepted headings, and its optional columns."""
