@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from simtally.llm.arrays import starts_run
 from simtally.llm.quotient_filter import CountingQuotientFilter
 from simtally.llm.scratch import Scratch
-from simtally.operators.joins import look_up
+from simtally.operators.joins import can_narrow, look_up
 from simtally.session import shuffle_partitions
+from simtally.sources.files import materialize
 
 _FINGERPRINTS_PER_SHARD = 1_000_000
 
@@ -87,10 +88,21 @@ def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``doc_id`` whose verdict is ``kept``."""
-    dropped = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    remaining = docs.join(dropped, F.col("doc_id") == dropped["dropped_id"], "left_anti")
-    return remaining.dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each ``doc_id`` whose verdict is ``kept``.
+
+    The texts are shuffled only if too many ids are dropped to broadcast them, or if rows repeat.
+    """
+    rows = F.count("*").alias("rows")
+    unusual = materialize(
+        verdicts.groupBy(F.col("doc_id").alias("judged_id"))
+        .agg(F.bool_and("kept").alias("kept"), rows)
+        .where(~F.col("kept") | (F.col("rows") > 1))
+    )
+    dropped = unusual.where(~F.col("kept")).select("judged_id")
+    if can_narrow(docs.sparkSession, dropped.count()):
+        dropped = F.broadcast(dropped)
+    remaining = docs.join(dropped, F.col("doc_id") == dropped["judged_id"], "left_anti")
+    return remaining if unusual.where("kept").isEmpty() else remaining.dropDuplicates(["doc_id"])
 
 
 def _repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Names that the operators use themselves, given to extra columns of the input.
 CLASHING_NAMES = (
     *("score", "kept", "size", "copies", "document", "block", "tile", "digest", "data", "length"),
-    *("fingerprint", "label", "learned", "dropped_id", "source_key", "rate", "col", "owner"),
+    *("fingerprint", "label", "learned", "judged_id", "source_key", "rate", "col", "owner"),
 )
 ODD_TEXTS = [
     None, None, "", " ", "\t\n\v\f\r", "one", "ONE", "one two", "one  two\n", "one two three",
