@@ -16,6 +16,7 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ from simtally.llm.arrays import SLICE_BYTES, records
 from simtally.llm.scratch import Scratch
 from simtally.llm.warc_format import labelled_sha1, read_archive, record_bytes, write_archive
 from simtally.operators.joins import look_up
-from simtally.sources.files import Folder, escape_glob, find_files, locate, qualified
-from simtally.sources.task_files import open_location
+from simtally.sources.files import Folder, find_files, locate, qualified
+from simtally.sources.task_files import list_files, open_location
 
 _SUFFIX = ".warc.zst"
+_BYTES_PER_TASK = 128 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -59,10 +61,15 @@ def read_archives(spark: SparkSession, folder: Folder, payloads: bool = True) ->
     are all checked. Damage never stops the job: each damaged range gives a row with its
     ``problem``.
     """
-    reader = spark.read.options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
-    files = reader.load(escape_glob(str(folder)), "binaryFile")
-    return files.select("path").mapInArrow(
-        partial(_read_files, payloads), from_arrow_schema(_RECORD_SCHEMA)
+    uri = qualified(spark, folder)
+    files = list_files(uri).filter(pc.ends_with(pc.field("path"), _SUFFIX))
+    by_size = (pc.sum(files["bytes"]).as_py() or 0) // _BYTES_PER_TASK
+    tasks = max(min(len(files), max(spark.sparkContext.defaultParallelism, by_size)), 1)
+    return (
+        spark.createDataFrame(files)
+        .select(F.concat(F.lit(f"{uri}/"), "path").alias("path"))
+        .repartition(tasks)
+        .mapInArrow(partial(_read_files, payloads), from_arrow_schema(_RECORD_SCHEMA))
     )
 
 

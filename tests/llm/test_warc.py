@@ -76,6 +76,14 @@ def test_repeated_rows_and_no_rows(spark, tmp_path, rows):
     )
 
 
+def test_archives_of_any_name_are_read_and_damage_becomes_a_row(spark, archive, tmp_path):
+    (tmp_path / ".old").mkdir()
+    (tmp_path / ".old/_cut.warc.zst").write_bytes(archive[:-5])
+    (tmp_path / "_half.unfinished").write_bytes(archive)
+    problems = bag(read_archives(spark, tmp_path).select("problem"))
+    assert problems == {(None,): 59, ("the frame is cut off",): 1}
+
+
 def test_a_file_is_a_dictionary_and_then_frames_that_each_decode_alone(archive):
     magic, size = struct.unpack_from("<II", archive)
     dictionary = zstandard.decompress(archive[8 : 8 + size])
