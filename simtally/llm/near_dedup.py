@@ -65,7 +65,7 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     search = _Search(similarity, scratch, suspects, texts)
     components = connected_components(search.links_to_pivots())
     if (missed := search.remaining_links(components)) is not None:
-        components = connected_components(components.unionByName(missed))
+        components = _merged(components, connected_components(missed))
 
     component_id = F.coalesce("root", "node")
     verdicts = look_up(nodes, components, "node", "left").select(
@@ -102,6 +102,12 @@ def _signatures(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> D
     return signatures
 
 
+def _merged(components: DataFrame, joined_roots: DataFrame) -> DataFrame:
+    """The components after some of their roots have been joined in turn."""
+    moved = look_up(components, joined_roots.toDF("root", "new_root"), "root", "left")
+    return joined_roots.union(moved.select("node", F.coalesce("new_root", "root")))
+
+
 def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Join on ``doc_id``. If ``rows`` are few, the other texts are kept out of the shuffle."""
     return rows.join(split_by(texts, rows, "doc_id")[0], "doc_id")
