@@ -1,9 +1,11 @@
 """Operators that prepare text corpora for training language models.
 
 Nothing else in the library imports this package. Unless an operator says otherwise, it takes a
-table of documents with an integer ``doc_id`` that is unique and never null, and a ``text`` that may
-be anything. A null text counts as empty, and an empty table gives an empty result. A *word* is a
-maximal run of characters other than the space and U+0009 to U+000D.
+table of documents with an integer ``doc_id`` that names one text, and a ``text`` that may be
+anything. A null text counts as empty, and an empty table gives an empty result. Rows without an id
+pass through the operators that look at one row at a time, and are left out by those that relate
+rows to each other: the language model, the three deduplications and the archive writer. A *word* is
+a maximal run of characters other than the space and U+0009 to U+000D.
 """
 
 import sys

@@ -46,6 +46,7 @@ def exact_copies(
     ``docs`` are ignored, and a repeated row is counted and returned as often as it occurs.
     """
     scratch = Scratch(docs.sparkSession, "exact-copies")
+    docs = docs.where(F.isnotnull("doc_id"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def fingerprinted(rows: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     The texts are shuffled only if too many ids are dropped to broadcast them, or if rows repeat.
     """
-    rows = F.count("*").alias("rows")
+    docs, rows = docs.where(F.isnotnull("doc_id")), F.count("*").alias("rows")
     unusual = materialize(
         verdicts.groupBy(F.col("doc_id").alias("judged_id"))
         .agg(F.bool_and("kept").alias("kept"), rows)

@@ -74,6 +74,7 @@ def score_texts(
     hashes. Scores do not depend on how ``docs`` is partitioned.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
+    docs = docs.where(F.isnotnull("doc_id"))
     learned = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), learned.alias("learned"), "text")
     blocks = scratch.store(texts.mapInArrow(partial(_make_blocks, model.block_tokens), _BLOCKS))

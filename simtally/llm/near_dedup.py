@@ -54,6 +54,7 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     ``docs`` are ignored, and a repeated row is returned as often as it occurs.
     """
     scratch = Scratch(docs.sparkSession, "near-copies")
+    docs = docs.where(F.isnotnull("doc_id"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     signatures = _signatures(texts, similarity, scratch)
     nodes = scratch.store(signatures.select("doc_id", "n_shingles", "node"))

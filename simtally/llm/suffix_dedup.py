@@ -65,6 +65,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_segments: int = 50
     if min_bytes < 2 * SYMBOL_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * SYMBOL_BYTES}")
     scratch = Scratch(docs.sparkSession, "repeats")
+    docs = docs.where(F.isnotnull("doc_id"))
     data = F.col("text").cast("binary").alias("data")
     texts = docs.select(F.col("doc_id").cast("long").alias("owner"), data)
     division = _Division(min_bytes, max(min_bytes // 4, SYMBOL_BYTES), max_segments)

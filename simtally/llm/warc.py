@@ -95,7 +95,9 @@ def write_archives(
     file_system.mkdirs(location)
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    captures = pages.select("page_id", "url", payload.alias("payload"))
+    captures = pages.where(F.isnotnull("page_id")).select(
+        "page_id", "url", payload.alias("payload")
+    )
     scratch = Scratch(spark, "revisits")
     digests = scratch.store(
         captures.where(F.length("payload") >= min_revisit_bytes).select(
