@@ -130,8 +130,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         )
         result = job(spark, args.tables, options=options, **given)
     else:
-        tables = _open_tables(spark, args)
-        result = job(spark, with_feeds_from_workbooks(tables) if workbooks else tables, **given)
+        source = tables = _open_tables(spark, args)
+        if workbooks:
+            folder = given.get("output") or args.result
+            source = with_feeds_from_workbooks(tables, folder and f"{folder}/ingest")
+        result = job(spark, source, **given)
         if workbooks and not tables.has_opened(WORKBOOKS, OUTLET_WORKBOOKS):
             raise UsageError(f"{args.job} reads no feed, so --workbooks has no effect on it")
     if args.result:

@@ -14,11 +14,19 @@ from simtally.operators.joins import split_by, summed
 from simtally.plans.primary import count_with_master
 from simtally.settings import EU, SECONDARY_MARKETS
 from simtally.sources.batch_tables import BatchTable
-from simtally.sources.files import Folder, materialize, output_folder, replace_table
+from simtally.sources.files import (
+    Folder,
+    materialize,
+    output_folder,
+    read_text,
+    replace_table,
+    write_text,
+)
 from simtally.sources.tables import HISTORIES, MASTERS, Source, Tables
 
 SERIES = ("market", "country")
 
+_BUILT = "_BUILT"
 _STORED_SCHEMA = (
     "sim_no string, activation_date date, country string, is_vcas boolean, activations bigint, "
     "market string, month_start date"
@@ -54,6 +62,11 @@ def activation_facts(tables: Tables) -> DataFrame:
     return facts.withColumn("month_start", month_start("activation_date"))
 
 
+def has_facts(spark: SparkSession, folder: Folder) -> bool:
+    """Whether :func:`history_facts_build` has finished writing to ``folder``."""
+    return read_text(spark, f"{os.fspath(folder)}/facts/{_BUILT}") is not None
+
+
 def fact_changes(spark: SparkSession, folder: Folder) -> BatchTable:
     """The rows that refreshes have added to the facts in ``folder``; negative ones take facts back.
 
@@ -107,7 +120,9 @@ def history_facts_build(
     partitions = ("market", "month_start")
     # Rebalancing gives each month few files, and still splits a month that is very large.
     facts = activation_facts(Tables.open(spark, source)).hint("rebalance", *partitions)
-    stored = replace_table(facts, f"{output_folder(spark, output, 'facts')}/facts", *partitions)
+    path = f"{output_folder(spark, output, 'facts')}/facts"
+    stored = replace_table(facts, path, *partitions)
+    write_text(spark, f"{path}/{_BUILT}", "")
     return stored.groupBy(*partitions, "country", "is_vcas").agg(
         F.sum("activations").alias("activations"), F.count_distinct("sim_no").alias("distinct_sims")
     )

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from simtally.functions.ids import drop_last_char
 from simtally.functions.measures import total
-from simtally.history.facts import activation_facts, fact_changes, history_facts_build, stored_facts
+from simtally.history.facts import (
+    activation_facts,
+    fact_changes,
+    has_facts,
+    history_facts_build,
+    stored_facts,
+)
 from simtally.operators.enrichment import resolve_countries
 from simtally.operators.frames import union_all
 from simtally.operators.joins import split_by
 from simtally.settings import MARKETS, SECONDARY_MARKETS
-from simtally.sources.files import Folder, find_files, output_folder
+from simtally.sources.files import Folder, output_folder
 from simtally.sources.tables import HISTORIES, Source, Tables, table_name
 
 _LOADED_MASTERS = tuple(table_name(market, "master") for market in SECONDARY_MARKETS)
@@ -35,7 +41,7 @@ def history_facts_refresh(
     Returns the facts before and after per market, month and country, and those added and moved.
     """
     tables, folder = Tables.open(spark, source), output_folder(spark, output, "facts")
-    if not find_files(spark, f"{folder}/facts", "_SUCCESS"):
+    if not has_facts(spark, folder):
         history_facts_build(spark, tables, folder)
     if new_rows is None:
         new = Tables(spark, lambda name: tables.raw(name).limit(0))

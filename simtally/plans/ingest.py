@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cache, partial
 from threading import Lock
 
@@ -27,6 +28,7 @@ from simtally.sources.tables import (
 from simtally.sources.upload_folder import UploadFolder
 from simtally.sources.workbooks import Ingested, ingesting, sheet_layouts
 
+_LOG = logging.getLogger(__name__)
 # A landed row's id is its file's number times this, plus its row number in the sheet.
 _ROW_IDS_PER_FILE = 10_000_000
 
@@ -41,10 +43,17 @@ def with_workbook_folder(
     return tables.replacing({WORKBOOKS: files, OUTLET_WORKBOOKS: files})
 
 
-def with_feeds_from_workbooks(tables: Tables) -> Tables:
-    """The same tables, except that the workbooks are landed as the feeds when one is first read."""
+def with_feeds_from_workbooks(tables: Tables, output: Folder | None = None) -> Tables:
+    """The same tables, with the workbooks landed in ``output`` as soon as a feed is asked for."""
     landing = Lock()
-    landed = cache(lambda: land_feeds(tables, output_folder(tables.spark, None, "feeds"))[0])
+
+    @cache
+    def landed() -> dict[str, DataFrame]:
+        folder = output_folder(tables.spark, output, "feeds")
+        feeds, file_log = land_feeds(tables, folder)
+        if rejected := file_log.where(~F.col("accepted")).count():
+            _LOG.warning("%d uploads were rejected; see %s/rejected_files", rejected, folder)
+        return feeds
 
     def feed(name: str) -> DataFrame:
         with landing:

@@ -56,13 +56,15 @@ def test_the_password_comes_from_the_environment(tmp_path, monkeypatch):
     assert cli.read_config(config)[1].options == {"user": "reports", "password": "sesame"}
 
 
-def test_workbooks_serve_as_feeds_or_are_refused(spark, awkward_dir, tmp_path):
+def test_workbooks_serve_as_feeds_or_are_refused(spark, awkward_dir, tmp_path, caplog):
     (tmp_path / "uploads").mkdir()
     (tmp_path / "uploads/a.xlsx").write_bytes(feed_workbook([("1", "2025-03-02"), (None, "x")]))
+    (tmp_path / "uploads/empty.xlsx").touch()
     options = ("--tables", awkward_dir, "--workbooks", tmp_path / "uploads", "--result", tmp_path)
     run(spark, "feed_validation", *options, "--output", tmp_path / "out")
     statuses = spark.read.parquet(str(tmp_path / "feed_validation.parquet")).select("status")
     assert bag(statuses) == bag([("not_in_master",), ("missing_id",)])
+    assert f"1 uploads were rejected; see {tmp_path}/out/ingest/rejected_files" in caplog.text
     with pytest.raises(cli.UsageError, match="reads no feed"):
         run(spark, "unactivated_stock", *options)
     with pytest.raises(SystemExit):
