@@ -12,6 +12,7 @@ from simtally.functions.text import category_or_unknown
 from simtally.operators.enrichment import resolve_countries
 from simtally.operators.joins import split_by, summed
 from simtally.plans.primary import count_with_master
+from simtally.session import together
 from simtally.settings import EU, SECONDARY_MARKETS
 from simtally.sources.batch_tables import BatchTable
 from simtally.sources.files import (
@@ -49,14 +50,14 @@ def activation_facts(tables: Tables) -> DataFrame:
     if tables.facts is not None:
         return tables.facts
     tables.raws([*MASTERS, *HISTORIES])
-    primary = primary_history_pairs(tables).withColumns(
-        {"market": F.lit(EU), "country": category_or_unknown("country")}
+    dated = tables.history(*SECONDARY_MARKETS).where(F.col("activation_date").isNotNull())
+    pairs, resolved = together(
+        tables.spark,
+        lambda: primary_history_pairs(tables),
+        lambda: resolve_countries(dated, tables.master(*SECONDARY_MARKETS), selective=False),
     )
-    secondary = resolve_countries(
-        tables.history(*SECONDARY_MARKETS).where(F.col("activation_date").isNotNull()),
-        tables.master(*SECONDARY_MARKETS),
-        selective=False,
-    ).withColumns({"is_vcas": F.lit(False), "activations": F.lit(1)})
+    primary = pairs.withColumns({"market": F.lit(EU), "country": category_or_unknown("country")})
+    secondary = resolved.withColumns({"is_vcas": F.lit(False), "activations": F.lit(1)})
     columns = ("sim_no", "activation_date", "country", "is_vcas", "activations", "market")
     facts = primary.select(*columns).union(secondary.select(*columns))
     return facts.withColumn("month_start", month_start("activation_date"))

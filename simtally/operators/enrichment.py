@@ -43,16 +43,21 @@ def pair_counts_with(
     thus gives one row per date. Set ``selective`` to false if ``rows`` touch most of ``table``.
     """
     if selective:
-        rows = materialize(summed(rows, counts))
+        counted = materialize(summed(rows, counts))
+        partners = _counted_partners(table, counted)
     else:
-        rows = with_heavy_summed(rows, "sim_no", counts)
-    pairs = rows.join(_counted_partners(table, rows if selective else None), "sim_no", "left")
+        counted, partners = together(
+            rows.sparkSession,
+            lambda: with_heavy_summed(rows, "sim_no", counts),
+            lambda: _counted_partners(table, None),
+        )
+    pairs = counted.join(partners, "sim_no", "left")
     return pairs.withColumns({name: _times_partners(name) for name in counts}).drop("partners")
 
 
 def _counted_partners(table: DataFrame, wanted: DataFrame | None) -> DataFrame:
     """The rows that may have a wanted id, each standing for so many equal ``partners``."""
-    partners = table.withColumn("partners", F.lit(1))
+    partners = table.where(F.isnotnull("sim_no")).withColumn("partners", F.lit(1))
     if wanted is not None and can_narrow(table.sparkSession, wanted_rows := wanted.count()):
         return summed(narrow_to(partners, wanted, wanted_rows), ["partners"])
     return with_heavy_summed(partners, "sim_no", ["partners"])
@@ -103,7 +108,8 @@ def look_up_both_forms(
     partitioned as they need it. Set ``selective`` to false if ``rows`` touch most of ``table``.
     """
     short_id = drop_last_char("sim_no")
-    asked = rows.select(*on).withColumn("sim_no", F.explode(F.array(F.col("sim_no"), short_id)))
+    # Unlike an explode, a union lets the planning job clean only the ids that it samples.
+    asked = rows.select(*on).union(rows.withColumn("sim_no", short_id).select(*on))
     spread = plan_spread(on, asked)
     candidates = narrow_to(table, asked, spread.left_rows) if selective else table
     known = (

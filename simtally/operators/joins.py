@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simtally.operators.frames import union_all
+from simtally.operators.frames import computed_once, union_all
 from simtally.session import shuffle_partitions
 
 _CELL = "join_cell"
@@ -216,7 +216,8 @@ def with_heavy_summed(rows: DataFrame, key: str, counts: Sequence[str]) -> DataF
     spread = frequent_keys(rows, key)
     if not spread.grids:
         return rows
-    return rows.where(~spread.is_heavy()).unionByName(summed(rows.where(spread.is_heavy()), counts))
+    rows, frequent = computed_once(rows, key, F.col(key)), spread.is_heavy()
+    return rows.where(~frequent).unionByName(summed(rows.where(frequent), counts))
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
