@@ -83,7 +83,7 @@ class Spread:
     grid row and is copied across it; each right row falls in one grid column and is copied down
     it. So every pair meets in exactly one cell, and the cell number joins the shuffle key. All
     other keys have the single cell 0. ``multiplies`` says that some heavy key has many right rows.
-    ``left_rows`` is the exact size of the left side that the spread was planned on.
+    ``left_rows`` is the exact size of the left side that the spread was planned on, if counted.
     """
 
     on: Sequence[str]
@@ -159,6 +159,7 @@ def plan_spread(
     left: DataFrame,
     right: DataFrame | None = None,
     task_share: float = 1.0,
+    count_left: bool = True,
 ) -> Spread:
     """Count ``left``, and estimate which keys would fill ``task_share`` of a task in the join.
 
@@ -177,7 +178,7 @@ def plan_spread(
     ]
     # Rows without any column are counted from the files' footers, in the group without a key.
     groups = (
-        union_all([*samples, left.select()])
+        union_all([*samples, left.select()] if count_left else samples)
         .where(key.isNull() | is_left | (key != _NULL_KEY))
         .groupBy(key)
         .agg(
@@ -208,7 +209,7 @@ def summed(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
 
 def frequent_keys(rows: DataFrame, key: str) -> Spread:
     """The keys whose rows are worth adding up before they are shuffled."""
-    return plan_spread([key], rows, task_share=_SUMMED_SHARE)
+    return plan_spread([key], rows, task_share=_SUMMED_SHARE, count_left=False)
 
 
 def with_heavy_summed(rows: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
