@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simtally.llm.arrays import Texts, combine, grams, is_repeated, slices, steps_within
@@ -33,6 +33,7 @@ _SYMBOLS = b"#*$%&|<>"
 # The frame header and the first block header, which say nothing about the text.
 _FRAME_BYTES = 9
 _CLASSES_PER_DOUBLING = 4
+_SCALES = ("text_scale",)
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,9 @@ class QualityRules:
     length. At most ``max_bad_share`` of a text's bytes may lie in chunks outside their band.
 
     A whole text's ratio must also lie within ``typical_range`` times the typical one of its peers,
-    provided that they have ``min_peer_lengths`` different lengths near its own.
+    taken from the nearest length classes that hold ``min_peer_lengths`` different lengths. Peers
+    with fewer in all are compared with the whole corpus. If even that has fewer, the bands move
+    towards the typical range in proportion to the lengths it has.
     """
 
     min_words: int = 50
@@ -88,7 +91,8 @@ def judge_quality(
     length_class = F.floor(_CLASSES_PER_DOUBLING * F.log2("n_bytes"))
     measured = materialize(
         texts.mapInArrow(partial(_measure, rules), _MEASURES)
-        .withColumn("peers", F.xxhash64("peers", length_class))
+        .withColumn("length_class", length_class)
+        .withColumn("peer_class", F.xxhash64("peers", "length_class"))
     )
 
     short = F.col("n_words") < rules.min_words
@@ -101,27 +105,85 @@ def judge_quality(
         .when(F.col("ratio") > F.col("highest_ratio"), "incompressible")
         .when(bad_share > rules.max_bad_share, "bad_chunks")
     )
-    typical = materialize(_typical_ratios(measured.where(reason.isNull()), rules.min_peer_lengths))
-    low, high = (factor * F.col("typical_ratio") for factor in rules.typical_range)
+    text_band = F.col("lowest_ratio"), F.col("highest_ratio")
+    plausible = measured.where(reason.isNull()).withColumns({
+        "text_scale": F.col("ratio") / _middle(text_band),
+    })
+    typical = materialize(_typical_scales(plausible, rules.min_peer_lengths))
+    lowest, highest = _narrowed(text_band, "text_scale", rules)
     return (
-        look_up(measured, typical, "peers", "left")
-        .drop("peers")
-        .withColumn("lowest_ratio", F.greatest("lowest_ratio", low))
-        .withColumn("highest_ratio", F.least("highest_ratio", high))
+        look_up(measured, typical, "peer_class", "left")
+        .withColumns({"lowest_ratio": lowest, "highest_ratio": highest})
+        .drop("peers", "length_class", *typical.columns)
         .withColumns({"base_failed": short | repeats, "kept": reason.isNull(), "reason": reason})
     )
 
 
-def _typical_ratios(plausible: DataFrame, min_lengths: int) -> DataFrame:
-    """Each exact length has one vote, so that a large group of copies cannot set the standard."""
+def _middle(band: tuple[Column, Column]) -> Column:
+    return (band[0] + band[1]) / 2
+
+
+def _narrowed(
+    band: tuple[Column, Column], scale: str, rules: QualityRules
+) -> tuple[Column, Column]:
+    lowest, highest = band
+    low, high = (factor * F.col(scale) * _middle(band) for factor in rules.typical_range)
+    trust = F.least(F.col("votes") / rules.min_peer_lengths, F.lit(1.0))
+    return (
+        F.greatest(lowest, lowest + trust * (low - lowest)),
+        F.least(highest, highest + trust * (high - highest)),
+    )
+
+
+def _typical_scales(plausible: DataFrame, min_votes: int) -> DataFrame:
+    """For every ``peer_class``, its typical scales and the ``votes`` that they rest on.
+
+    A scale is a ratio divided by the middle of its fixed band. That takes out most of the effect of
+    length, so one class can speak for another. Each exact length has one vote, so that a large
+    group of copies cannot set the standard.
+    """
+    # Null stands for the whole corpus; the hash of a text's own peers is never null.
+    classes = (
+        plausible.withColumn("peers", F.explode(F.array("peers", F.lit(None))))
+        .groupBy("peers", "length_class", "n_bytes")
+        .agg(*(F.avg(F.col(name).cast("decimal(9, 6)")).alias(name) for name in _SCALES))
+        .groupBy("peers", "length_class")
+        .agg(F.count("*").alias("votes"), *(F.median(name).alias(name) for name in _SCALES))
+    )
+    pooled = materialize(
+        classes.groupBy("peers").applyInArrow(lambda own: _pool(own, min_votes), classes.schema)
+    )
+    own, overall = pooled.where(F.isnotnull("peers")), pooled.where(F.isnull("peers")).drop("peers")
+    rare = F.col("votes") < min_votes
+    borrowed = own.where(rare).drop("votes", *_SCALES).join(F.broadcast(overall), "length_class")
     return (
-        plausible.groupBy("peers", "n_bytes")
-        .agg(F.avg(F.col("ratio").cast("decimal(9, 6)")).alias("ratio"))
-        .groupBy("peers")
-        .agg(F.when(F.count("*") >= min_lengths, F.median("ratio")).alias("typical_ratio"))
+        own.where(~rare)
+        .unionByName(borrowed)
+        .select(F.xxhash64("peers", "length_class").alias("peer_class"), "votes", *_SCALES)
     )
 
 
+def _pool(classes: pa.Table, min_votes: int) -> pa.Table:
+    """Widen each length class of one group of peers to both sides until it has enough votes."""
+    places, votes = classes["length_class"].to_numpy(), classes["votes"].to_numpy()
+    medians = np.column_stack([classes[name].to_numpy() for name in _SCALES])
+    totals, scales = [], []
+    for place in places:
+        distances = np.abs(places - place)
+        for reach in np.unique(distances):
+            weights = np.minimum(votes, min_votes) * (distances <= reach)
+            if weights.sum() >= min_votes:
+                break
+        totals.append(weights.sum())
+        scales.append(np.median(medians.repeat(weights, axis=0), axis=0))
+    return pa.table({
+        "peers": classes["peers"],
+        "length_class": places,
+        "votes": totals,
+        **dict(zip(_SCALES, np.transpose(scales))),
+    })
+
+
 def _measure(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
     for batch in slices(batches):

@@ -5,6 +5,8 @@ import inspect
 import random
 from collections import Counter
 
+import pytest
+
 from simtally.llm import near_dedup, suffix_dedup
 from simtally.llm.quality_rules import judge_quality
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
@@ -81,6 +83,21 @@ def test_the_band_follows_the_peers_of_a_text_but_not_a_flood_of_copies(spark):
     assert reasons == [None] * 200 + ["repetitive"] * 500 + [None] * 200
 
 
+@pytest.mark.parametrize("common", [40, 1500])
+def test_long_junk_and_junk_of_rare_peers_go_in_a_corpus_of_any_size(spark, common):
+    # Made-up junk that keeps the base rules and the fixed bands: prose with padded words.
+    def padded(seed, length):
+        return prose(seed, length).replace(" ", "### ")
+
+    cases = [(prose(seed, int(100 * 30 ** (seed / common))), "en", None) for seed in range(common)]
+    cases += [(prose(-1, 6000), "en", None), (padded(-2, 6000), "en", "repetitive")]
+    cases += [(prose(-3, 300), "rare", None), (padded(-4, 300), "rare", "repetitive")]
+    cases += [(padded(-5, 200), "alone", "repetitive")]
+    texts, sources, reasons = map(list, zip(*cases))
+    rows = by_id(judge_quality(documents(spark, texts, sources), peers="source"))
+    assert [rows[doc_id].reason for doc_id in range(len(cases))] == reasons
+
+
 def test_repeated_rows_and_no_rows(spark):
     one, again = judge_quality(documents(spark, [(1, prose(3, 80))] * 2).coalesce(1)).collect()
     assert one == again and one.kept
