@@ -4,15 +4,16 @@ Repeated words and lines shrink to almost nothing, and encoded or random data ha
 far prose shrinks depends on its length, so the band of accepted ratios does too. Fixed chunks are
 judged beside the whole text, since a repetitive half and a random half average to a normal ratio.
 
-The fixed bands are wide enough for any script. For whole texts they are narrowed to what is typical
-of the corpus at that length. Texts are read once, and only their measures are ever shuffled.
+The fixed bands are wide enough for any script. For whole texts and for chunks they are narrowed to
+what is typical of the corpus. Texts are read once, and only their measures are ever shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +21,29 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simtally.llm.arrays import Texts, combine, grams, is_repeated, slices, steps_within
+from simtally.llm.arrays import (
+    Texts,
+    combine,
+    grams,
+    is_repeated,
+    lists_of,
+    offsets_of,
+    slices,
+    steps_within,
+)
 from simtally.operators.joins import look_up
 from simtally.sources.files import materialize
 
 _MEASURES = """
     doc_id long, peers long, n_words long, word_chars long, n_symbols long, n_dup_lines long,
     n_repeat_words long, n_bytes long, ratio double, lowest_ratio double, highest_ratio double,
-    repetitive_share double, incompressible_share double
+    chunk_ratios array<float>, lowest_chunk_ratio double, highest_chunk_ratio double
 """
 _SYMBOLS = b"#*$%&|<>"
 # The frame header and the first block header, which say nothing about the text.
 _FRAME_BYTES = 9
 _CLASSES_PER_DOUBLING = 4
-_SCALES = ("text_scale",)
+_SCALES = ("text_scale", "chunk_scale")
 
 
 @dataclass(frozen=True)
@@ -44,10 +54,10 @@ class QualityRules:
     compressed to original size; limits in between are interpolated over the logarithm of the
     length. At most ``max_bad_share`` of a text's bytes may lie in chunks outside their band.
 
-    A whole text's ratio must also lie within ``typical_range`` times the typical one of its peers,
-    taken from the nearest length classes that hold ``min_peer_lengths`` different lengths. Peers
-    with fewer in all are compared with the whole corpus. If even that has fewer, the bands move
-    towards the typical range in proportion to the lengths it has.
+    Both bands are narrowed to ``typical_range`` times the typical ratio of a text's peers, or of
+    their chunks, in the nearest length classes that hold ``min_peer_lengths`` different lengths.
+    Peers with fewer in all are compared with the whole corpus. If even that has fewer, the bands
+    move towards the typical range in proportion to the lengths it has.
     """
 
     min_words: int = 50
@@ -106,19 +116,42 @@ def judge_quality(
         .when(bad_share > rules.max_bad_share, "bad_chunks")
     )
     text_band = F.col("lowest_ratio"), F.col("highest_ratio")
-    plausible = measured.where(reason.isNull()).withColumns({
-        "text_scale": F.col("ratio") / _middle(text_band),
-    })
+    chunk_band = F.col("lowest_chunk_ratio"), F.col("highest_chunk_ratio")
+    middle_chunk = F.get(F.sort_array("chunk_ratios"), (F.size("chunk_ratios") / 2).cast("int"))
+    plausible = (
+        measured.withColumns(_bad_shares(chunk_band, rules.chunk_bytes))
+        .where(reason.isNull())
+        .withColumn("text_scale", F.col("ratio") / _middle(text_band))
+        .withColumn("chunk_scale", middle_chunk / _middle(chunk_band))
+    )
     typical = materialize(_typical_scales(plausible, rules.min_peer_lengths))
     lowest, highest = _narrowed(text_band, "text_scale", rules)
     return (
         look_up(measured, typical, "peer_class", "left")
         .withColumns({"lowest_ratio": lowest, "highest_ratio": highest})
-        .drop("peers", "length_class", *typical.columns)
+        .withColumns(_bad_shares(_narrowed(chunk_band, "chunk_scale", rules), rules.chunk_bytes))
+        .drop("peers", "length_class", "chunk_ratios", *chunk_band, *typical.columns)
         .withColumns({"base_failed": short | repeats, "kept": reason.isNull(), "reason": reason})
     )
 
 
+def _bad_shares(band: tuple[Column, Column], chunk_bytes: int) -> dict[str, Column]:
+    """The shares of a text's bytes that lie in chunks below and above ``band``."""
+
+    def share(is_bad: Callable[[Column], Column]) -> Column:
+        def bad_bytes(ratio: Column, place: Column) -> Column:
+            size = F.least(F.col("n_bytes") - place * chunk_bytes, F.lit(chunk_bytes))
+            return F.when(is_bad(ratio), size).otherwise(0)
+
+        total = F.aggregate(F.transform("chunk_ratios", bad_bytes), F.lit(0.0), add)
+        return total / F.greatest("n_bytes", F.lit(1))
+
+    return {
+        "repetitive_share": share(lambda ratio: ratio < band[0]),
+        "incompressible_share": share(lambda ratio: ratio > band[1]),
+    }
+
+
 def _middle(band: tuple[Column, Column]) -> Column:
     return (band[0] + band[1]) / 2
 
@@ -219,7 +252,7 @@ def _base_counts(texts: Texts) -> dict[str, np.ndarray]:
 
 def _compression(
     texts: Texts, rules: QualityRules, compressor: zstandard.ZstdCompressor
-) -> dict[str, np.ndarray]:
+) -> dict[str, np.ndarray | pa.Array]:
     data, lengths = memoryview(texts.data), texts.lengths
 
     def ratios(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -229,19 +262,19 @@ def _compression(
 
     chunks = -(-lengths // rules.chunk_bytes)
     rows = np.repeat(np.arange(len(texts)), chunks)
-    skipped = steps_within(chunks) * rules.chunk_bytes
-    sizes = np.minimum(lengths[rows] - skipped, rules.chunk_bytes)
-    chunk_ratios, (low, high) = ratios(texts.offsets[rows] + skipped, sizes), rules.band(sizes)
-
-    def share(bad: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, sizes * bad, len(texts)) / np.maximum(lengths, 1)
+    # The last chunk reaches back to its full size, so that one band fits all chunks of a text.
+    sizes = np.minimum(lengths, rules.chunk_bytes)
+    skipped = np.minimum(steps_within(chunks) * rules.chunk_bytes, (lengths - sizes)[rows])
+    chunk_ratios = ratios(texts.offsets[rows] + skipped, sizes[rows])
 
     lowest, highest = rules.band(lengths)
+    lowest_chunk, highest_chunk = rules.band(sizes)
     return {
         "n_bytes": lengths,
         "ratio": ratios(texts.offsets[:-1], lengths),
         "lowest_ratio": lowest,
         "highest_ratio": highest,
-        "repetitive_share": share(chunk_ratios < low),
-        "incompressible_share": share(chunk_ratios > high),
+        "chunk_ratios": lists_of(chunk_ratios.astype(np.float32), offsets_of(chunks)),
+        "lowest_chunk_ratio": lowest_chunk,
+        "highest_chunk_ratio": highest_chunk,
     }

@@ -3,6 +3,7 @@
 import base64
 import inspect
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -98,6 +99,16 @@ def test_long_junk_and_junk_of_rare_peers_go_in_a_corpus_of_any_size(spark, comm
     assert [rows[doc_id].reason for doc_id in range(len(cases))] == reasons
 
 
+def test_chunks_are_held_to_the_typical_ratio_of_their_peers(spark):
+    # Made-up junk: padded words, then random letters. Both halves keep the fixed band of a chunk.
+    letters = "".join(random.Random(0).choices(string.ascii_letters + " " * 12, k=1024))
+    padded = prose(0, 200).replace(" ", "######## ").encode()[:1024].decode(errors="ignore")
+    texts = [padded + letters, *(prose(seed, 200 + seed) for seed in range(1, 60))]
+    rows = by_id(judge_quality(documents(spark, texts)))
+    assert [rows[doc_id].reason for doc_id in range(60)] == ["bad_chunks"] + [None] * 59
+    assert (rows[0].repetitive_share, rows[0].incompressible_share) == (0.5, 0.5)
+
+
 def test_repeated_rows_and_no_rows(spark):
     one, again = judge_quality(documents(spark, [(1, prose(3, 80))] * 2).coalesce(1)).collect()
     assert one == again and one.kept
