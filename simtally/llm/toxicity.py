@@ -27,6 +27,7 @@ from simtally.operators.frames import cached
 
 # The distances of the words in a feature: unigrams, bigrams and skip-grams.
 _PATTERNS = ((0,), (0, 1), (0, 2))
+_COORDINATES_PER_ROW = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -34,12 +35,12 @@ class Training:
     """How a model is fitted.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. The model's
-    coordinates are the ``max_features`` features found in the most toxic examples, and in two at
-    least. Hashes are 64 bits wide, so a long clean text cannot hit a weight by collision.
+    coordinates are all features found in two or more toxic examples; one example is too little to
+    lift a weight over the default L1 penalty. Hashes are 64 bits wide, so a long clean text cannot
+    hit a weight by collision.
     """
 
     max_examples: int = 100_000
-    max_features: int = 1 << 18
     examples_per_shard: int = 10_000
     passes: int = 6
     ftrl: Ftrl = Ftrl()
@@ -81,8 +82,10 @@ def train_toxicity(
     examples = scratch.store(docs.select("doc_id", "text").join(sample, "doc_id"))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     offset = math.log((toxic + 0.5) / (total - toxic + 1))
-    features = _frequent_features(examples.where(F.col("label") == 1), training.max_features)
-    weights = _fit(examples, total, features, offset, training) if len(features) else np.zeros(0)
+    features = _shared_features(examples.where(F.col("label") == 1))
+    weights = np.zeros(0)
+    if len(features):
+        weights = _fit(examples, total, features, offset, training, scratch)
     scratch.release(examples)
     return ToxicityModel(features[weights != 0], weights[weights != 0], offset)
 
@@ -101,21 +104,25 @@ def _sample(labels: DataFrame, limit: int) -> DataFrame:
     return distinct.orderBy(draw).limit(limit)
 
 
-def _frequent_features(examples: DataFrame, limit: int) -> np.ndarray:
-    frequent = (
+def _shared_features(examples: DataFrame) -> np.ndarray:
+    shared = (
         examples.select("text")
         .mapInArrow(_count_features, "feature long, texts long")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"))
         .where(F.col("texts") > 1)
-        .orderBy(F.desc("texts"), "feature")
-        .limit(limit)
+        .select("feature")
     )
-    return frequent.toArrow()["feature"].to_numpy()
+    return np.sort(shared.toArrow()["feature"].to_numpy())
 
 
 def _fit(
-    examples: DataFrame, total: int, features: np.ndarray, offset: float, training: Training
+    examples: DataFrame,
+    total: int,
+    features: np.ndarray,
+    offset: float,
+    training: Training,
+    scratch: Scratch,
 ) -> np.ndarray:
     context = examples.sparkSession.sparkContext
     shards = math.ceil(total / training.examples_per_shard)
@@ -133,17 +140,23 @@ def _fit(
         for _ in range(training.passes):
             start = context.broadcast(sums)
             one_pass = partial(_one_pass, training.ftrl, offset, start)
-            averaged = (
-                encoded.mapInArrow(one_pass, "coordinate long, z float, n float")
-                .groupBy("coordinate")
-                .agg(F.avg("z").alias("z"), F.avg("n").alias("n"))
-                .toArrow()
-            )
+            learned = scratch.store(encoded.mapInArrow(one_pass, "first long, sums binary"))
+            sums = _average(learned, len(features))
             start.destroy()
-            sums[:, averaged["coordinate"].to_numpy()] = averaged["z"], averaged["n"]
+            scratch.release(learned)
     return training.ftrl.weights(*sums)
 
 
+def _average(learned: DataFrame, coordinates: int) -> np.ndarray:
+    """The mean of the shards' sums, which are read one partition at a time."""
+    totals, shards = np.zeros((2, coordinates)), 0
+    for first, sums in learned.toLocalIterator(prefetchPartitions=True):
+        part = np.frombuffer(sums, np.float32).reshape(2, -1)
+        totals[:, first : first + _COORDINATES_PER_ROW] += part
+        shards += first == 0
+    return totals / shards
+
+
 def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, its hashes and their rows. Punctuation is no part of a word."""
     texts = Texts.of(column).lowered()
@@ -192,6 +205,8 @@ def _one_pass(
     for batch in batches:
         coordinates = (listed.values.to_numpy().astype(np.intp) for listed in batch["coordinates"])
         ftrl.learn(z, n, offset, zip(coordinates, batch["label"].to_pylist()))
-    # Single precision adds up exactly in Spark's doubles, in whatever order the shards arrive.
-    sums = {"z": z.astype(np.float32), "n": n.astype(np.float32)}
-    yield pa.record_batch({"coordinate": np.arange(len(z)), **sums})
+    # Single precision adds up exactly in doubles, in whatever order the shards arrive.
+    sums = np.array([z, n], np.float32)
+    for first in range(0, len(z), _COORDINATES_PER_ROW):
+        part = sums[:, first : first + _COORDINATES_PER_ROW]
+        yield pa.record_batch({"first": [first], "sums": [part.tobytes()]})

@@ -87,6 +87,16 @@ def test_whole_texts_are_scored_and_clean_rows_stay_as_they_are(spark, model):
     assert bag(drop_toxic(docs, model)) == bag(docs.where("doc_id >= 0"))
 
 
+def test_a_rare_toxic_word_is_learned_beside_any_number_of_more_frequent_features(spark):
+    filler = " ".join(f"w{number}" for number in range(90_000))
+    toxic = [filler] * 11 + [f"{prose(seed, 10)} zorgul" for seed in range(10)]
+    texts = toxic + [prose(seed, 10) for seed in range(10, 200)]
+    known = labels(spark, [(number, int(number < len(toxic))) for number in range(len(texts))])
+    model = train_toxicity(documents(spark, texts), known)
+    found = scores(model, documents(spark, [prose(200, 10), f"{prose(200, 10)} zorgul"]))
+    assert found[0] < 0.5 <= found[1]
+
+
 def test_the_sample_of_labels_is_bounded(spark, docs):
     all_toxic = labels(spark, [(number, 1) for number in range(LEARNED)])
     model = train_toxicity(docs, all_toxic, Training(max_examples=50, passes=1))
