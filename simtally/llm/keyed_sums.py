@@ -21,9 +21,7 @@ from simtally.llm.arrays import Texts, binaries_of, records, starts_run
 Contribution = Callable[[dict], tuple[np.ndarray, list[np.ndarray]]]
 Derivation = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# A key's high bits choose its shard. Among the keys of one shard, this many low bytes tell it
-# apart.
-_KEY_BYTES = 6
+_KEY_BYTES = 8
 
 
 def pack(values: np.ndarray | list[np.ndarray]) -> bytes:
@@ -90,11 +88,10 @@ class KeyedSums:
             shard = ((keys >> np.uint64(33)).view(np.int64) * self.shards) >> 31
             firsts = np.flatnonzero(starts_run(shard))
             offsets = np.append(firsts, len(keys))
-            low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
             yield pa.record_batch({
                 "shard": shard[firsts],
                 "block": np.full(len(firsts), block["block"]),
-                "keys": binaries_of(low_bytes, offsets * _KEY_BYTES),
+                "keys": binaries_of(keys, offsets),
                 "counts": binaries_of(np.array(counts, self._dtype).T, offsets * len(counts)),
             })
 
@@ -102,7 +99,7 @@ class KeyedSums:
         # The owner must not depend on the order of arrival, which differs when a task is repeated.
         parcels = parcels.sort_by("block")
         sent = Texts.of(parcels["keys"].combine_chunks())
-        keys = sent.eights()[::_KEY_BYTES] & np.uint64((1 << 8 * _KEY_BYTES) - 1)
+        keys = sent.data.view(np.uint64)
         counts = _joined(parcels, "counts", self._dtype).reshape(len(keys), -1)
 
         order = np.argsort(keys)
@@ -115,7 +112,7 @@ class KeyedSums:
 
         # The first sender after a place that the key picks owns it, which spreads the owners
         # evenly.
-        distance = (np.arange(len(keys)) - keys.view(np.int64)) % len(keys)
+        distance = (np.arange(len(keys)) - keys.view(np.int64) % len(keys)) % len(keys)
         owned = distance == np.minimum.reduceat(distance[order], firsts)[rank]
         totals, offsets = sums.astype(self._dtype).take(rank, axis=0), sent.offsets // _KEY_BYTES
         return pa.table({

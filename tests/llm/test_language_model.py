@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from simtally.llm.arrays import mix
-from simtally.llm.keyed_sums import pack, unpack
+from simtally.llm.keyed_sums import KeyedSums, grand_totals, pack, unpack
 from simtally.llm.language_model import PitmanYor, score_texts
 from simtally.llm.seating import Restaurants, gamma, reseed
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, words
@@ -147,3 +147,11 @@ def test_nothing_to_learn_from_and_no_documents(spark):
     (row,) = score_texts(documents(spark, ["some words"]), F.lit(None), model).collect()
     assert row == (0, False, 3, 0, 0, 0.0, 0.0, 1.0)
     assert score_texts(documents(spark, []), model=model).collect() == []
+
+
+def test_keys_that_differ_in_any_one_bit_are_summed_apart(spark):
+    keys = np.array([0, *(1 << bit for bit in range(64))], np.uint64)
+    counts = np.arange(1, len(keys) + 1)
+    sums = KeyedSums(1, 1000).of(spark.range(2).toDF("block"), lambda _: (keys, [counts]))
+    assert [unpack(row.totals).tolist() for row in sums.collect()] == [(2 * counts).tolist()] * 2
+    assert grand_totals(sums, 1) == [2 * counts.sum()]
