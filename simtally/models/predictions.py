@@ -19,8 +19,10 @@ from simtally.sources.tables import Source, Tables
 _PRIOR_CARDS = 30
 
 
-def _cards_to_predict(tables: Tables, answer: Column, label: Column) -> DataFrame:
-    """The EU feed's cards with the evidence about them.
+def _cards_to_predict(
+    tables: Tables, answer: Column, label: Column, about: Column | None = None
+) -> DataFrame:
+    """The EU feed's cards with the evidence about them; see :func:`with_evidence`.
 
     ``answer`` is what one master row says, and ``label`` aggregates the answers of a card.
     """
@@ -30,7 +32,8 @@ def _cards_to_predict(tables: Tables, answer: Column, label: Column) -> DataFram
         tables.feed(EU).select("sim_no", F.lit(True).alias("in_feed")),
     ])
     is_target = (F.count("in_feed") > 0).alias("is_target")
-    return with_evidence(identified(rows).groupBy("sim_no").agg(label.alias("label"), is_target))
+    cards = identified(rows).groupBy("sim_no").agg(label.alias("label"), is_target)
+    return with_evidence(cards, about)
 
 
 def country_imputation(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,10 +61,11 @@ def vcas_scoring(spark: SparkSession, source: Source) -> DataFrame:
     The report counts a card without a sales group as non-VCAS. This shows where that is doubtful.
     """
     answer = F.when(F.col("group_name").isNotNull(), F.col("is_vcas"))
-    return _cards_to_predict(Tables.open(spark, source), answer, F.bool_or("answer")).select(
+    vcas = F.lit(True)
+    return _cards_to_predict(Tables.open(spark, source), answer, F.bool_or("answer"), vcas).select(
         "sim_no",
         F.col("label").alias("known_vcas"),
-        probability_of(F.lit(True), prior=0.5).alias("vcas_probability"),
+        probability_of(vcas, prior=0.5).alias("vcas_probability"),
     )
 
 

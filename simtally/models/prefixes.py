@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simtally.operators.joins import plan_spread
+from simtally.operators.joins import Spread, plan_spread
 from simtally.sources.files import materialize
 
 _PREFIX_LENGTHS = (0, 7, 8, 9, 16)
@@ -36,26 +36,54 @@ def _count_labels(training: DataFrame) -> DataFrame:
     )
 
 
-def with_evidence(cards: DataFrame) -> DataFrame:
+def _with_leaders_counted(asked: DataFrame, model: DataFrame, spread: Spread) -> DataFrame:
+    """Join ``asked`` to the model, ranking only the labels that lead under a card's beginnings.
+
+    A short beginning holds nearly every label there is, so its whole list is not copied to cards.
+    """
+    leaders = model.select("prefix", F.col("ranked")[0]["label"].alias("leader"))
+    entries = model.select("prefix", "cards", F.explode("ranked").alias("entry"))
+    counts = entries.withColumn("leader", F.col("entry.label"))
+    wanted = (
+        spread.join(asked, leaders, "left")
+        .groupBy("sim_no", "label")
+        .agg(F.collect_set("leader").alias("leaders"))
+        .select("sim_no", "label", F.explode_outer("leaders").alias("leader"))
+        .select("*", _prefixes("sim_no"))
+    )
+    ranked = F.sort_array(F.collect_list("entry"), asc=False)
+    return (
+        spread.left(wanted)
+        .join(spread.right(counts), [*spread.join_keys(), "leader"], "left")
+        .repartition("sim_no")
+        .groupBy("sim_no", "label", "prefix")
+        .agg(F.max("cards").alias("cards"), ranked.alias("ranked"))
+    )
+
+
+def with_evidence(cards: DataFrame, about: Column | None = None) -> DataFrame:
     """For ``(sim_no, label, is_target)``: the targets, with the ``evidence`` about each.
 
     Evidence comes only from the labelled cards that are no targets, so a target's own label can
-    serve to test its prediction.
+    serve to test its prediction. It holds the counts of the label ``about``, or else those that
+    :func:`likeliest_label` needs, so its size does not depend on how many labels there are.
     """
     cards = materialize(cards)
     model = _count_labels(cards.where(~F.col("is_target") & F.col("label").isNotNull()))
     asked = cards.where("is_target").select("sim_no", "label", _prefixes("sim_no"))
     level = F.when(F.col("cards") > 0, F.struct(F.length("prefix"), "cards", "ranked"))
-    return (
-        plan_spread(["prefix"], asked)
-        .join(asked, model, "left")
-        .groupBy("sim_no", "label")
-        .agg(F.sort_array(F.collect_list(level)).alias("evidence"))
-    )
+    spread = plan_spread(["prefix"], asked)
+    if about is None:
+        levels = _with_leaders_counted(asked, materialize(model), spread)
+    else:
+        counted = F.filter("ranked", lambda entry: entry["label"] == about)
+        levels = spread.join(asked, model.withColumn("ranked", counted), "left")
+    evidence = F.sort_array(F.collect_list(level))
+    return levels.groupBy("sim_no", "label").agg(evidence.alias("evidence"))
 
 
 def probability_of(label: Column, prior: float = 0.0) -> Column:
-    """The probability of ``label`` given the ``evidence``, or ``prior`` if there is none."""
+    """The probability of ``label`` given ``evidence`` about it, or ``prior`` without any."""
 
     def refine(belief: Column, level: Column) -> Column:
         seen = F.map_from_arrays(level["ranked"]["label"], level["ranked"]["cards"])[label]

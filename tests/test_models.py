@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from simtally import Tables
 from simtally.history.facts import activation_facts, daily_counts
 from simtally.models import predictions, seasonal, volumes
+from simtally.models.prefixes import likeliest_label, probability_of, with_evidence
 from simtally.models.profiles import SHARES, country_profile_clusters, settle_clusters
 from simtally.models.sampling import audit_sample
 from simtally.sources.files import materialize
@@ -120,6 +121,31 @@ def test_a_country_that_is_rare_under_a_prefix_keeps_its_count(spark):
     assert guess[2:] == ("Rare", pytest.approx((3 + 2 * 3 / 25) / 5))
 
 
+def test_the_evidence_about_a_card_does_not_grow_with_the_number_of_labels(spark):
+    rare = [(f"8900000{number}", f"rare {number}", False) for number in range(100, 300)]
+    common = [(f"77{number}", "common", False) for number in range(50)]
+    near = [(f"890000099{number}", "near", False) for number in range(3)]
+    cards = spark.createDataFrame(
+        [*rare, *common, *near, ("8900000999", None, True)],
+        "sim_no string, label string, is_target boolean",
+    )
+
+    def belief(*seen):
+        result = 0
+        for count, among in zip(seen, (253, 203, 3, 3), strict=True):
+            result = (count + 2 * result) / (among + 2)
+        return pytest.approx(result)
+
+    evidence, guess = with_evidence(cards).select("evidence", likeliest_label()).first()
+    assert [len(level.ranked) for level in evidence] == [2, 1, 1, 1]
+    assert guess == (belief(3, 3, 3, 3), "near")
+
+    about = F.lit("rare 100")
+    evidence, chance = with_evidence(cards, about).select("evidence", probability_of(about)).first()
+    assert [len(level.ranked) for level in evidence] == [1, 1, 0, 0]
+    assert chance == belief(1, 1, 0, 0)
+
+
 def test_reactivation_propensity(spark, folder, sample):
     cards = sql_rows(folder, """
         WITH dated AS (
