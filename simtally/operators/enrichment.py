@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from simtally.functions.ids import drop_last_char, is_identified
 from simtally.functions.text import canonical_label, category_or_unknown, has_label
 from simtally.operators.frames import computed_once
-from simtally.operators.joins import can_narrow, narrow_to, plan_spread, summed, with_heavy_summed
+from simtally.operators.joins import can_split, narrow_to, plan_spread, summed, with_heavy_summed
 from simtally.session import together
 from simtally.sources.files import materialize
 
@@ -58,7 +58,7 @@ def pair_counts_with(
 def _counted_partners(table: DataFrame, wanted: DataFrame | None) -> DataFrame:
     """The rows that may have a wanted id, each standing for so many equal ``partners``."""
     partners = table.where(F.isnotnull("sim_no")).withColumn("partners", F.lit(1))
-    if wanted is not None and can_narrow(table.sparkSession, wanted_rows := wanted.count()):
+    if wanted is not None and can_split(table.sparkSession, wanted_rows := wanted.count()):
         return summed(narrow_to(partners, wanted, wanted_rows), ["partners"])
     return with_heavy_summed(partners, "sim_no", ["partners"])
 

@@ -23,7 +23,8 @@ _CELL = "join_cell"
 
 # Each can be changed through the session setting ``spark.simtally.join.<name>``.
 _DEFAULTS = {
-    # The most ids that are broadcast, as 8-byte hashes, to narrow the other side of a join.
+    # The most ids that are broadcast, as 8-byte hashes, to narrow the other side of a join. More
+    # ids are packed into a Bloom filter of at most as many 8-byte words.
     "broadcastIds": 4_000_000,
     # The share of rows looked at to estimate how heavy each key is.
     "sampleFraction": 0.01,
@@ -35,6 +36,11 @@ _MAX_SPLIT_KEYS = 1000
 _CELLS_PER_PARTITION = 4
 # Rows that will only be counted are added up first if their key fills this share of a task.
 _SUMMED_SHARE = 0.01
+# A key sets one bit in each word of one block of a Bloom filter. With the most bits per key, about
+# one unwanted row in 300 passes; with the least, one in six.
+_WORDS_PER_BLOCK = 4
+_BITS_PER_BLOCK = 64 * _WORDS_PER_BLOCK
+_MOST_BITS_PER_KEY, _LEAST_BITS_PER_KEY = 16, 4
 _NULL_KEY = ""
 _LEFT, _RIGHT = 0, 1
 
@@ -48,22 +54,67 @@ def can_narrow(spark: SparkSession, wanted_rows: int) -> bool:
     return wanted_rows <= _setting(spark, "broadcastIds")
 
 
+def _filter_blocks(spark: SparkSession, wanted_rows: int) -> int:
+    """The size of a Bloom filter for so many keys, or 0 if no useful one can be broadcast."""
+    allowed = int(_setting(spark, "broadcastIds")) // _WORDS_PER_BLOCK
+    if wanted_rows * _LEAST_BITS_PER_KEY > allowed * _BITS_PER_BLOCK:
+        return 0
+    return min(allowed, math.ceil(wanted_rows * _MOST_BITS_PER_KEY / _BITS_PER_BLOCK))
+
+
+def can_split(spark: SparkSession, wanted_rows: int) -> bool:
+    """Whether :func:`split_by` can tell so many keys from the rest."""
+    return can_narrow(spark, wanted_rows) or _filter_blocks(spark, wanted_rows) > 0
+
+
 def split_by(
     table: DataFrame, wanted: DataFrame, key: str, wanted_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle: the rows of ``table`` whose key may be in ``wanted``, and the others.
 
-    If ``wanted`` is counted to be small, its hashed keys are broadcast and filter the scan.
-    Otherwise every row is a candidate, and the shuffle that follows does the work. Pass
+    If ``wanted`` is counted to be small, its hashed keys are broadcast and filter the scan. For
+    more keys a Bloom filter does that, which lets a few other rows pass as well. If that is too
+    large too, every row is a candidate, and the shuffle that follows does the work. Pass
     ``wanted_rows`` if they have been counted already.
     """
-    if not can_narrow(table.sparkSession, wanted.count() if wanted_rows is None else wanted_rows):
+    spark = table.sparkSession
+    wanted_rows = wanted.count() if wanted_rows is None else wanted_rows
+    if not can_split(spark, wanted_rows):
         return table, table.where(F.lit(False))
+    if not can_narrow(spark, wanted_rows):
+        return _split_by_filter(table, wanted, key, _filter_blocks(spark, wanted_rows))
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("wanted_hash")))
     same_hash = F.xxhash64(key) == F.col("wanted_hash")
     return table.join(hashes, same_hash, "left_semi"), table.join(hashes, same_hash, "left_anti")
 
 
+def _split_by_filter(
+    table: DataFrame, wanted: DataFrame, key: str, blocks: int
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`split_by` with a Bloom filter, which is a table of one row per block."""
+    hashed, one = F.col("key_hash"), F.lit(1).cast("long")
+    block = F.shiftrightunsigned(hashed, 6 * _WORDS_PER_BLOCK) % blocks
+    bits = {
+        f"wanted_bits_{word}": F.call_function(
+            "shiftleft", one, F.shiftright(hashed, 6 * word).bitwiseAND(63).cast("int")
+        )
+        for word in range(_WORDS_PER_BLOCK)
+    }
+    words = F.broadcast(
+        wanted.select(F.xxhash64(key).alias("key_hash"))
+        .groupBy(block.alias("wanted_block"))
+        .agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items()))
+    )
+    passes = block == F.col("wanted_block")
+    for name, bit in bits.items():
+        passes &= F.col(name).bitwiseAND(bit) != 0
+    rows = computed_once(table, "key_hash", F.xxhash64(key))
+    return (
+        rows.join(words, passes, "left_semi").drop("key_hash"),
+        rows.join(words, passes, "left_anti").drop("key_hash"),
+    )
+
+
 def narrow_to(table: DataFrame, wanted: DataFrame, wanted_rows: int | None = None) -> DataFrame:
     """The rows that may have a wanted id. A month's feed touches only a sliver of a master."""
     return split_by(table, wanted, "sim_no", wanted_rows)[0]

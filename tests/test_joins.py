@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from simtally.operators.enrichment import pair_counts_with
-from simtally.operators.joins import Spread, narrow_to, plan_spread
+from simtally.operators.joins import Spread, narrow_to, plan_spread, split_by
 from tests.support import AS_IF_HUGE, bag, session_conf
 
 ON = ["market", "sim_no"]
@@ -94,6 +94,16 @@ def test_ids_are_broadcast_only_up_to_the_limit(spark):
         assert narrow_to(master, wanted) is master
 
 
+def test_more_ids_than_can_be_broadcast_still_keep_most_other_rows_out(spark):
+    master = spark.range(50_000).selectExpr("nullif(string(id DIV 2), '0') AS sim_no", "id")
+    matching = master.where("id DIV 2 % 25 = 0")
+    with session_conf(spark, {"spark.simtally.join.broadcastIds": "250"}):
+        candidates, others = map(bag, split_by(master, matching, "sim_no"))
+    assert candidates + others == bag(master)
+    assert bag(matching) <= candidates
+    assert candidates.total() < 2000 + 0.01 * 48_000
+
+
 def test_a_heavy_id_is_found_however_well_it_compresses(spark, tmp_path):
     spark.range(1_000_000).select(F.lit("1").alias("sim_no")).write.parquet(str(tmp_path / "ids"))
     assert plan_spread(["sim_no"], spark.read.parquet(str(tmp_path / "ids"))).grids
