@@ -34,18 +34,19 @@ _STORED_SCHEMA = (
 )
 
 
-def primary_history_pairs(tables: Tables) -> DataFrame:
+def primary_history_pairs(tables: Tables, selective: bool = False) -> DataFrame:
     """The dated EU history paired with the master; ``activations`` counts equal pairs."""
     dated = tables.history(EU).where(F.col("activation_date").isNotNull())
     rows = dated.select("sim_no", "activation_date", F.lit(1).alias("activations"))
-    return count_with_master(tables, rows, ("activations",), selective=False)
+    return count_with_master(tables, rows, ("activations",), selective)
 
 
-def activation_facts(tables: Tables) -> DataFrame:
+def activation_facts(tables: Tables, selective: bool = False) -> DataFrame:
     """The facts. A row stands for ``activations`` equal facts, so sum that column to count them.
 
     Each market keeps its own rule: an EU row counts once per master row of its id, a USA or THA
-    row once. Countries are trimmed, and a missing one is ``Unknown``.
+    row once. Countries are trimmed, and a missing one is ``Unknown``. Set ``selective`` if the
+    histories touch only a small part of the masters, whose other rows are then not shuffled.
     """
     if tables.facts is not None:
         return tables.facts
@@ -53,8 +54,8 @@ def activation_facts(tables: Tables) -> DataFrame:
     dated = tables.history(*SECONDARY_MARKETS).where(F.col("activation_date").isNotNull())
     pairs, resolved = together(
         tables.spark,
-        lambda: primary_history_pairs(tables),
-        lambda: resolve_countries(dated, tables.master(*SECONDARY_MARKETS), selective=False),
+        lambda: primary_history_pairs(tables, selective),
+        lambda: resolve_countries(dated, tables.master(*SECONDARY_MARKETS), selective),
     )
     primary = pairs.withColumns({"market": F.lit(EU), "country": category_or_unknown("country")})
     secondary = resolved.withColumns({"is_vcas": F.lit(False), "activations": F.lit(1)})
@@ -77,10 +78,14 @@ def fact_changes(spark: SparkSession, folder: Folder) -> BatchTable:
     return BatchTable(spark, path, f"{_STORED_SCHEMA}, change string")
 
 
+def built_facts(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The facts as :func:`history_facts_build` wrote them to ``folder``."""
+    return spark.read.schema(_STORED_SCHEMA).parquet(f"{os.fspath(folder)}/facts")
+
+
 def stored_facts(spark: SparkSession, folder: Folder) -> DataFrame:
     """The facts that :func:`history_facts_build` wrote to ``folder``, with all later changes."""
-    built = spark.read.schema(_STORED_SCHEMA).parquet(f"{os.fspath(folder)}/facts")
-    log = fact_changes(spark, folder)
+    built, log = built_facts(spark, folder), fact_changes(spark, folder)
     if not log.batches():
         return built
     changes, activations = log.read().drop("change"), F.col("activations")

@@ -9,6 +9,7 @@ from simtally.functions.ids import drop_last_char
 from simtally.functions.measures import total
 from simtally.history.facts import (
     activation_facts,
+    built_facts,
     fact_changes,
     has_facts,
     history_facts_build,
@@ -17,8 +18,9 @@ from simtally.history.facts import (
 from simtally.operators.enrichment import resolve_countries
 from simtally.operators.frames import union_all
 from simtally.operators.joins import split_by
+from simtally.session import in_parallel, together
 from simtally.settings import MARKETS, SECONDARY_MARKETS
-from simtally.sources.files import Folder, output_folder
+from simtally.sources.files import Folder, materialize, output_folder
 from simtally.sources.tables import HISTORIES, Source, Tables, table_name
 
 _LOADED_MASTERS = tuple(table_name(market, "master") for market in SECONDARY_MARKETS)
@@ -46,22 +48,27 @@ def history_facts_refresh(
     if new_rows is None:
         new = Tables(spark, lambda name: tables.raw(name).limit(0))
     else:
-        new = Tables.open(spark, new_rows, tables.settings)
+        new = _read_once(Tables.open(spark, new_rows, tables.settings))
 
     masters = {name: union_all([tables.raw(name), new.raw(name)]) for name in _LOADED_MASTERS}
     booked = tables.replacing(masters | new.raws(HISTORIES)).with_facts(None)
     log, refresh_id = fact_changes(spark, folder), _digest(new)
     if refresh_id not in log.batches():
-        added = activation_facts(booked).withColumn("change", F.lit("added"))
-        moved = _moves(stored_facts(spark, folder), new, booked)
+        added, moved = together(
+            spark,
+            lambda: activation_facts(booked, selective=True).withColumn("change", F.lit("added")),
+            lambda: _moves(stored_facts(spark, folder), new, booked),
+        )
         log.write(added.unionByName(moved).hint("rebalance"), refresh_id)
 
     def changed(kind: str | None) -> Column:
         return total(F.when(F.col("change").eqNullSafe(kind), F.col("activations")))
 
     net_change = sum(map(changed, ("added", "moved_in", "moved_out")))
+    # Facts that were taken back cancel out in the sums, so they need not be matched by id.
+    stored = [built_facts(spark, folder), log.read().drop("change")]
     return (
-        union_all([stored_facts(spark, folder), log.read(refresh_id, refresh_id)])
+        union_all([*stored, log.read(refresh_id, refresh_id)])
         .groupBy("market", "month_start", "country")
         .agg(
             (changed(None) - net_change).alias("facts_before"),
@@ -69,10 +76,19 @@ def history_facts_refresh(
             changed("moved_in").alias("moved_in"),
             (-changed("moved_out")).alias("moved_out"),
             changed(None).alias("facts_after"),
+            F.count("change").alias("changes"),
         )
+        .where((F.col("facts_after") > 0) | (F.col("changes") > 0))
+        .drop("changes")
     )
 
 
+def _read_once(new: Tables) -> Tables:
+    """Store the new rows. Many steps use them, and they may be costly to pick from their source."""
+    raws = new.raws([*HISTORIES, *_LOADED_MASTERS])
+    return new.replacing(dict(zip(raws, in_parallel(new.spark, materialize, raws.values()))))
+
+
 def _digest(new: Tables) -> int:
     """A number that depends on the new rows, but not on their order."""
     rows = union_all([new.history(*MARKETS), new.master(*SECONDARY_MARKETS)])
@@ -82,14 +98,12 @@ def _digest(new: Tables) -> int:
 
 def _moves(facts: DataFrame, new: Tables, current: Tables) -> DataFrame:
     """For each old fact with a new country, a row that takes it back and one that restates it."""
-    loaded = new.master(*SECONDARY_MARKETS).select("sim_no")
-    count = loaded.count()
-    old = facts.where(F.col("market").isin(*SECONDARY_MARKETS))
-    exact, others = split_by(
-        old.withColumn("short_id", drop_last_char("sim_no")), loaded, "sim_no", count
-    )
-    shortened, _ = split_by(others, loaded.toDF("short_id"), "short_id", count)
-    affected = exact.union(shortened).drop("short_id").withColumnRenamed("country", "old_country")
+    loaded, short_id = new.master(*SECONDARY_MARKETS), drop_last_char("sim_no")
+    # Equal ids are equal when shortened too, so one pass finds the facts for both kinds of match.
+    forms = loaded.select(F.explode(F.array("sim_no", short_id)).alias("short_id"))
+    old = facts.where(F.col("market").isin(*SECONDARY_MARKETS)).withColumn("short_id", short_id)
+    touched, _ = split_by(old, forms, "short_id", 2 * loaded.count())
+    affected = materialize(touched.drop("short_id").withColumnRenamed("country", "old_country"))
 
     def side(change: str, country: str, sign: int) -> Column:
         signed = (sign * F.col("activations")).alias("activations")

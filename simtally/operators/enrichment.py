@@ -110,7 +110,7 @@ def look_up_both_forms(
     short_id = drop_last_char("sim_no")
     # Unlike an explode, a union lets the planning job clean only the ids that it samples.
     asked = rows.select(*on).union(rows.withColumn("sim_no", short_id).select(*on))
-    spread = plan_spread(on, asked)
+    spread = plan_spread(on, asked, count_left=selective)
     candidates = narrow_to(table, asked, spread.left_rows) if selective else table
     known = (
         spread.right(candidates.where(F.col("sim_no").isNotNull()))

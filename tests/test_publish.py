@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from datetime import date, datetime
 from itertools import product
 from pathlib import Path
@@ -34,6 +35,7 @@ from tests.support import (
     AS_IF_HUGE,
     assert_matches_definition,
     bag,
+    executed_plans,
     in_order,
     session_conf,
     write_tables,
@@ -266,3 +268,29 @@ def test_refreshed_facts_equal_rebuilt_ones(spark, awkward_dir, tmp_path, monkey
     assert bag((*row[:3], row.facts_after) for row in first if row.facts_after) == bag(
         row[:4] for row in second if row.facts_before
     )
+
+
+def test_a_refresh_searches_the_facts_once_and_shuffles_no_whole_master(spark, tmp_path):
+    day, month = date(2025, 3, 4), date(2025, 3, 1)
+    eu_master, loads = [("91", "Spain", "")], [(1, "71", "Peru"), (2, "715", "Chile")]
+    old = write_tables(
+        tmp_path / "old", eu_master=eu_master, usa_master=loads[:1], usa_history=[("715", day)]
+    )
+    new = write_tables(tmp_path / "new", usa_master=loads[1:], eu_history=[("91", day)])
+    history_facts_build(spark, old, tmp_path)
+    with executed_plans(spark) as plans:
+        changes = bag(history_facts_refresh(spark, old, tmp_path, new))
+    assert changes == bag([
+        ("EU", month, "Spain", 0, 1, 0, 0, 1),
+        ("USA", month, "Peru", 1, 0, 0, 1, 0),
+        ("USA", month, "Chile", 0, 0, 1, 0, 1),
+    ])
+    ids_of_facts = r"Location: .*/facts]\n(?:P.*\n)*ReadSchema: struct<sim_no"
+    assert sum(bool(re.search(ids_of_facts, text)) for text in plans) == 1
+    assert ["LeftSemi" in text for text in plans if "eu_master.parquet" in text] == [True]
+
+    later = write_tables(tmp_path / "later", eu_master=eu_master, usa_master=loads)
+    assert bag(history_facts_refresh(spark, later, tmp_path)) == bag([
+        ("EU", month, "Spain", 1, 0, 0, 0, 1),
+        ("USA", month, "Chile", 1, 0, 0, 0, 1),
+    ])
