@@ -15,6 +15,9 @@ from simtally.settings import EU, MARKETS, SECONDARY_MARKETS
 from simtally.sources.files import Folder, output_folder, replace_table
 from simtally.sources.tables import Source, Tables
 
+# Bits that say where an id was seen: in its market's master, or dated in its history.
+_LISTED, _BOOKED = 1, 2
+
 
 def feed_status(tables: Tables) -> DataFrame:
     """Every feed row with its raw cells and the first problem found, or ``ok``."""
@@ -22,24 +25,28 @@ def feed_status(tables: Tables) -> DataFrame:
     period = find_period(tables.feed(EU))
     dated = F.col("activation_date").isNotNull()
     evidence = union_all([
-        tables.master(*MARKETS).select(*CARD, F.lit(True).alias("listed")),
-        tables.history(*SECONDARY_MARKETS).where(dated).select(*CARD, F.lit(True).alias("booked")),
+        tables.master(*MARKETS).select(*CARD, F.lit(_LISTED).alias("bit")),
+        tables.history(*SECONDARY_MARKETS).where(dated).select(*CARD, F.lit(_BOOKED).alias("bit")),
     ])
-    seen = F.struct(F.max("listed").alias("listed"), F.max("booked").alias("booked"))
+    # Spark would prune a struct differently for each form of id, and then read the tables twice.
+    hits = look_up_both_forms(feeds, evidence, F.bit_or("bit"))
+
+    def seen(hit: str, bit: int) -> Column:
+        return F.col(hit).bitwiseAND(bit).eqNullSafe(bit)
 
     primary = F.col("market") == EU
     this_month = month_start("activation_date") == F.lit(period and period.current_start)
-    listed = F.coalesce("exact_hit.listed", F.when(~primary, F.col("short_hit.listed")))
+    listed = seen("exact_hit", _LISTED) | (~primary & seen("short_hit", _LISTED))
     status = (
         F.when(F.col("sim_no").isNull(), "missing_id")
         .when(F.col("sim_no") == "", "empty_id")
         .when(primary & ~dated, "bad_date")
         .when(primary & ~this_month, "other_month")
-        .when(listed.isNull(), "not_in_master")
-        .when(~primary & F.col("exact_hit.booked").isNull(), "no_history")
+        .when(~listed, "not_in_master")
+        .when(~primary & ~seen("exact_hit", _BOOKED), "no_history")
         .otherwise("ok")
     )
-    return look_up_both_forms(feeds, evidence, seen).select(*feeds.columns, status.alias("status"))
+    return hits.select(*feeds.columns, status.alias("status"))
 
 
 def feed_validation(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:

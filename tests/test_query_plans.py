@@ -11,8 +11,15 @@ from simtally.history.estimates import approx_master_coverage
 from simtally.history.facts import primary_history_pairs
 from simtally.models.sampling import audit_sample
 from simtally.plans import cleaning, primary, secondary
+from simtally.quality.feeds import feed_status, feed_validation
 from simtally.quality.identity import unmatched_id_suggestions
-from tests.support import AS_IF_HUGE, executed_plans, plan_text, session_conf
+from tests.support import (
+    AS_IF_HUGE,
+    assert_matches_definition,
+    executed_plans,
+    plan_text,
+    session_conf,
+)
 
 
 @pytest.fixture
@@ -96,6 +103,22 @@ def test_a_crosstab_shuffles_the_history_once(plan):
     assert sorted("sum#" in columns for columns in of_history) == [False, True]
 
 
+def test_validation_reads_each_master_and_history_once(plan):
+    text = plan(lambda spark, folder: feed_status(Tables.open(spark, folder)))
+    assert (text.count("usa_master.parquet"), text.count("usa_history.parquet")) == (1, 1)
+
+
+def test_validation_filters_masters_and_histories_for_feeds_too_long_to_broadcast(
+    spark, awkward_dir
+):
+    feed_rows = Tables.open(spark, awkward_dir).feed("EU", "USA", "THA").count()
+    conf = {"spark.simtally.join.broadcastIds": str(feed_rows // 2)}
+    with session_conf(spark, conf), executed_plans(spark) as plans:
+        result = feed_validation(spark, awkward_dir)
+    assert_matches_definition(feed_validation, result, awkward_dir)
+    assert {"LeftSemi" in text for text in plans if "usa_history.parquet" in text} == {True}
+
+
 def test_the_sample_is_cut_down_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 25, Partial", plan(audit_sample))
 
