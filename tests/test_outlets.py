@@ -19,7 +19,14 @@ from simtally.sources.tables import FEEDS
 from simtally.streaming.runner import StreamOptions
 from simtally.streaming.uploads import outlet_file_log, stream_outlet_supersession
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_definition, bag, write_file, write_tables
+from tests.support import (
+    assert_matches_definition,
+    bag,
+    executed_plans,
+    session_conf,
+    write_file,
+    write_tables,
+)
 from tests.workbook_files import feed_workbook, uploads
 
 GOOD = feed_workbook([("8901", "2025-03-02"), ("8902", "3/4/2025")], usa=["7001"])
@@ -168,3 +175,18 @@ def test_landed_feeds_serve_the_other_jobs_and_stay_traceable(spark, sent, tmp_p
     assert keys == sorted(set(keys))
     doubtful = spark.read.parquet(str(output / "doubtful_rows")).select(landed.columns)
     assert bag(doubtful) == bag(row for row in rows if row.status != "ok")
+
+
+def test_landing_filters_the_masters_for_uploads_too_long_to_broadcast(spark, tmp_path):
+    ids = [str(number) for number in range(8900, 8940)]
+    source = write_tables(
+        tmp_path,
+        feed_workbooks=uploads(feed_workbook([(sim_no, "2025-03-02") for sim_no in ids])),
+        eu_master=[(str(number), "Peru", "") for number in range(8910, 9900)],
+    )
+    conf = {"spark.simtally.join.broadcastIds": "20"}
+    with session_conf(spark, conf), executed_plans(spark) as plans:
+        landed = workbook_feed_landing(spark, source)
+    statuses = ["not_in_master"] * 10 + ["ok"] * 30
+    assert bag(landed.select("sim_no", "status")) == bag(zip(ids, statuses))
+    assert ["LeftSemi" in text for text in plans if "eu_master.parquet" in text] == [True]
