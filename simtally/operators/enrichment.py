@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from simtally.functions.ids import drop_last_char, is_identified
 from simtally.functions.text import canonical_label, category_or_unknown, has_label
 from simtally.operators.frames import computed_once
-from simtally.operators.joins import can_split, narrow_to, plan_spread, summed, with_heavy_summed
+from simtally.operators.joins import (
+    can_split,
+    in_enough_tasks,
+    narrow_to,
+    plan_spread,
+    summed,
+    with_heavy_summed,
+)
 from simtally.session import together
 from simtally.sources.files import materialize
 
@@ -121,11 +128,12 @@ def look_up_both_forms(
     on_short = ["short_id" if name == "sim_no" else name for name in on]
 
     exact = spread.left(rows).join(known, spread.join_keys(), "left")
-    return (
+    hits = (
         spread.left(exact.withColumn("short_id", short_id), on_short)
         .join(known_short, spread.join_keys(on_short), "left")
         .select(*rows.columns, "exact_hit", "short_hit")
     )
+    return in_enough_tasks(hits, spread.left_rows) if selective else hits
 
 
 def resolve_countries(rows: DataFrame, master: DataFrame, selective: bool = True) -> DataFrame:

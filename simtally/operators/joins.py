@@ -4,7 +4,8 @@ Default and junk ids can hold a third of a table. Adaptive execution does not re
 it cannot split the right side of a left join, nor any join whose other side is an aggregate. So
 :func:`plan_spread` looks for heavy keys, and :class:`Spread` deals their rows over many tasks.
 :func:`narrow_to` keeps the rows of a large table that cannot match out of the shuffle altogether.
-Both only choose a route. The joined rows are the same whichever they take.
+:func:`in_enough_tasks` gives a long lookup more tasks instead of larger ones.
+They only choose a route. The joined rows are the same whichever they take.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from simtally.operators.frames import computed_once, union_all
 from simtally.session import shuffle_partitions
+from simtally.sources.files import materialize_with
 
 _CELL = "join_cell"
 
@@ -30,6 +32,8 @@ _DEFAULTS = {
     "sampleFraction": 0.01,
     # A key is split if it would put more joined rows than this through one task.
     "rowsPerTask": 100_000,
+    # A lookup has a shuffle partition for every so many ids, even if the session has fewer.
+    "idsPerTask": 250_000,
 }
 # Keys beyond the heaviest thousand each hold under 0.1% of the work and are joined unsplit.
 _MAX_SPLIT_KEYS = 1000
@@ -120,6 +124,23 @@ def narrow_to(table: DataFrame, wanted: DataFrame, wanted_rows: int | None = Non
     return split_by(table, wanted, "sim_no", wanted_rows)[0]
 
 
+def in_enough_tasks(found: DataFrame, wanted_rows: int) -> DataFrame:
+    """The result of looking up so many ids, with as many shuffle partitions as they need.
+
+    If the session has too few, ``found`` is computed now with more, and stored. Repartitioning
+    would not do: before an aggregate it sends every row of a heavy id to one task, uncombined.
+    """
+    spark = found.sparkSession
+    tasks = math.ceil(wanted_rows / _setting(spark, "idsPerTask"))
+    if tasks <= shuffle_partitions(spark):
+        return found
+    return materialize_with(found, {
+        "spark.sql.shuffle.partitions": str(tasks),
+        # Spark merges partitions by their compressed size, and ids take far more room in memory.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    })
+
+
 def _key_text(columns: Sequence[str]) -> Column:
     """The join key as one string. Markets, dates and cleaned ids hold no space."""
     parts = (part for name in columns for part in (F.col(name).cast("string"), F.lit(" ")))

@@ -32,6 +32,15 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+def copy_session(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A session with the same settings, except for ``conf``. The original stays as it is."""
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **conf}.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    return own
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

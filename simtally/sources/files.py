@@ -7,9 +7,12 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from simtally.session import copy_session
+
 Folder = str | os.PathLike
 
 
@@ -43,6 +46,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return replace_table(rows, output_folder(rows.sparkSession, None, "step"))
 
 
+def materialize_with(rows: DataFrame, conf: Mapping[str, str]) -> DataFrame:
+    """:func:`materialize` under other settings, unseen by the jobs that share the session."""
+    spark, view = rows.sparkSession, f"step_{uuid.uuid4().hex}"
+    path = output_folder(spark, None, "step")
+    database = spark.conf.get("spark.sql.globalTempDatabase")
+    rows.createGlobalTempView(view)
+    try:
+        replace_table(copy_session(spark, conf).table(f"{database}.{view}"), path)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 class Steps:
     """The intermediate tables of one run of an algorithm, in a new folder of their own.
 

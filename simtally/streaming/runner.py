@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from simtally.operators.frames import union_all
-from simtally.session import shuffle_partitions
+from simtally.session import copy_session, shuffle_partitions
 from simtally.settings import EU, Settings
 from simtally.sources.files import Folder, escape_glob, locate, output_folder
 from simtally.sources.tables import (
@@ -44,12 +44,8 @@ Store = Callable[[DataFrame, int], None]
 
 def _with_few_partitions(spark: SparkSession) -> SparkSession:
     """A copy of the session, from which a stream takes its number of state partitions."""
-    own = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if own.conf.get(key, None) != value:
-            own.conf.set(key, value)
-    own.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), _STATE_PARTITIONS))
-    return own
+    partitions = min(shuffle_partitions(spark), _STATE_PARTITIONS)
+    return copy_session(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from statistics import mean
@@ -190,3 +191,21 @@ def test_landing_filters_the_masters_for_uploads_too_long_to_broadcast(spark, tm
     statuses = ["not_in_master"] * 10 + ["ok"] * 30
     assert bag(landed.select("sim_no", "status")) == bag(zip(ids, statuses))
     assert ["LeftSemi" in text for text in plans if "eu_master.parquet" in text] == [True]
+
+
+@pytest.mark.parametrize("sent_rows, tasks", [(60, 12), (180, 36)])
+def test_longer_uploads_are_judged_by_more_tasks(spark, tmp_path, sent_rows, tasks):
+    ids = [str(8900 + number) for number in range(sent_rows)]
+    source = write_tables(
+        tmp_path,
+        feed_workbooks=uploads(feed_workbook([(sim_no, "2025-03-02") for sim_no in ids])),
+        eu_master=[(str(number), "Peru", "") for number in range(8910, 9900)],
+    )
+    conf = {"spark.simtally.join.idsPerTask": "10"}
+    with session_conf(spark, conf), executed_plans(spark) as plans:
+        landed = workbook_feed_landing(spark, source)
+    statuses = ["not_in_master"] * 10 + ["ok"] * (sent_rows - 10)
+    assert bag(landed.select("sim_no", "status")) == bag(zip(ids, statuses))
+    [lookup] = [text for text in plans if "eu_master.parquet" in text]
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", lookup)) == {str(tasks)}
+    assert "coalesced" not in lookup

@@ -11,7 +11,7 @@ from simtally.history.estimates import approx_master_coverage
 from simtally.history.facts import primary_history_pairs
 from simtally.models.sampling import audit_sample
 from simtally.plans import cleaning, primary, secondary
-from simtally.quality.feeds import feed_status, feed_validation
+from simtally.quality.feeds import feed_status, feed_validation, misfiled_sims
 from simtally.quality.identity import unmatched_id_suggestions
 from tests.support import (
     AS_IF_HUGE,
@@ -119,6 +119,22 @@ def test_validation_filters_masters_and_histories_for_feeds_too_long_to_broadcas
     assert {"LeftSemi" in text for text in plans if "usa_history.parquet" in text} == {True}
 
 
+@pytest.mark.parametrize(
+    "job", [feed_validation, misfiled_sims, secondary.fallback_lookup, secondary.market_detail]
+)
+def test_a_lookup_with_more_tasks_keeps_its_rows_and_the_callers_session(spark, awkward_dir, job):
+    with session_conf(spark, AS_IF_HUGE | {"spark.simtally.join.idsPerTask": "10"}):
+        settings = spark.conf.getAll
+        with executed_plans(spark) as plans:
+            result = job(spark, awkward_dir)
+        assert spark.conf.getAll == settings
+        assert_matches_definition(job, result, awkward_dir)
+    [lookup] = [text for text in plans if "usa_master.parquet" in text]
+    assert min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", lookup))) > 8
+    assert result.sparkSession is spark
+    assert spark.sql("SHOW VIEWS IN global_temp").where("namespace = 'global_temp'").isEmpty()
+
+
 def test_the_sample_is_cut_down_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 25, Partial", plan(audit_sample))
 
