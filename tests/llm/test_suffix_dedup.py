@@ -3,6 +3,7 @@
 import io
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 from os.path import commonprefix
 
@@ -12,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from simtally.llm.collection_bwt import build_index
+from simtally.llm.queries import repeated_passages
 from simtally.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 from tests.support import AS_IF_HUGE, session_conf
@@ -69,6 +71,20 @@ def test_passages_of_400_bytes(spark):
     assert_equals_brute_force(spark, texts, 400)
 
 
+def test_the_audit_measures_passages_in_bytes_not_words(spark, tmp_path):
+    # Made up for the test: 80 words in 399 bytes, and 40 words in 400 bytes.
+    many_words = " ".join(f"a{number:03}" for number in range(80))
+    few_words = " ".join(f"ü{number:07}" for number in range(40)) + "."
+    texts = [f"{mark}{passage}{mark}" for passage in (many_words, few_words) for mark in "xy"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(repeated_passages(spark, tmp_path)) == {
+        0: (0, 401, 0, 0, sha256(texts[0].encode()).hexdigest()),
+        1: (1, 401, 0, 0, sha256(texts[1].encode()).hexdigest()),
+        2: (2, 402, 400, 1, sha256(b"xx").hexdigest()),
+        3: (3, 402, 400, 1, sha256(b"yy").hexdigest()),
+    }
+
+
 @pytest.mark.parametrize("size, max_segments", [(16, 2000), (37, 3)])
 def test_texts_of_two_letters_whose_anchors_are_crowded(spark, size, max_segments):
     rng = random.Random(size)
