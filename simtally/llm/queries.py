@@ -17,7 +17,7 @@ from simtally.llm.near_dedup import near_copies
 from simtally.llm.odd_sketches import Similarity
 from simtally.llm.quality_rules import judge_quality
 from simtally.llm.sentence_pieces import Vocabulary, encode
-from simtally.llm.suffix_dedup import remove_repeats
+from simtally.llm.suffix_dedup import find_word_repeats, remove_repeats
 from simtally.llm.toxicity import train_toxicity
 from simtally.llm.warc import page_id_of, read_archives, write_archives
 from simtally.sources.files import Folder, materialize, output_folder
@@ -42,14 +42,22 @@ def document_perplexities(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: Folder) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and what is left."""
-    return remove_repeats(read_table(spark, folder, "documents"), min_bytes=400).select(
+    """How much of each document lies in 400-byte strings that occur twice, and what is left.
+
+    ``n_passage_words`` counts its words in repeated passages of over 50 words. That includes the
+    passages that stay because they are shorter than 400 bytes or differ in white space.
+    """
+    docs = read_table(spark, folder, "documents")
+    passages = find_word_repeats(docs, min_words=51).groupBy("doc_id")
+    words = passages.agg(F.sum(F.col("end") - F.col("start")).alias("n_passage_words"))
+    cuts = remove_repeats(docs, min_bytes=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return cuts.join(words, "doc_id", "left").fillna(0, "n_passage_words")
 
 
 def near_copy_groups(spark: SparkSession, folder: Folder) -> DataFrame:

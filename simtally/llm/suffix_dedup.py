@@ -11,6 +11,7 @@ machine, so the corpus is divided in a way that keeps equal windows together:
    array column by column (:mod:`simtally.llm.collection_bwt`). The index says which windows repeat.
 
 The segments of an anchor that has too many for a block are divided again, by longer anchors.
+Passages of so many words are found in the same way, in texts with a code of fixed size per word.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from simtally.llm.arrays import (
@@ -48,6 +49,7 @@ from simtally.operators.joins import look_up, plan_spread
 
 _WINDOWS_AT_ONCE = 1 << 16
 _BLOCK_BYTES = 1 << 18
+_CODE_BYTES = 4
 _SEGMENT = ["anchor", "digest"]
 _FOUND = "anchor long, digest long, first long, last long"
 
@@ -68,7 +70,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_segments: int = 50
     docs = docs.where(F.isnotnull("doc_id"))
     data = F.col("text").cast("binary").alias("data")
     texts = docs.select(F.col("doc_id").cast("long").alias("owner"), data)
-    division = _Division(min_bytes, max(min_bytes // 4, SYMBOL_BYTES), max_segments)
+    division = _Division.coarsest(min_bytes, max_segments)
     windows = _repeated_windows(texts.withColumn("copies", F.lit(1)), division, scratch)
     ranges = windows.groupBy("owner").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     return texts.join(ranges, "owner", "left").mapInArrow(
@@ -77,12 +79,66 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_segments: int = 50
     )
 
 
+def find_word_repeats(docs: DataFrame, min_words: int = 51, max_segments: int = 500) -> DataFrame:
+    """One row per maximal run of repeated words: ``doc_id, start, end``, counted in words.
+
+    A word is repeated if it lies in a sequence of ``min_words`` that also starts anywhere else,
+    however few bytes that is and whatever white space divides it. Words are compared by 32-bit
+    hashes, so two sequences that differ in a single word pass for equal once in four billion times.
+    The input and ``max_segments`` are treated as in :func:`remove_repeats`.
+    """
+    if min_words * _CODE_BYTES < 2 * SYMBOL_BYTES:
+        raise ValueError(f"min_words must be at least {2 * SYMBOL_BYTES // _CODE_BYTES}")
+    scratch = Scratch(docs.sparkSession, "word-repeats")
+    texts = scratch.store(
+        docs.where(F.isnotnull("doc_id"))
+        .select(F.col("doc_id").cast("long").alias("owner"), "text")
+        .mapInArrow(_code_words, "owner long, data binary")
+    )
+    division = _Division.coarsest(min_words * _CODE_BYTES, max_segments)
+    windows = _repeated_windows(texts.withColumn("copies", F.lit(1)), division, scratch)
+    scratch.release(texts)
+
+    # Only a window that starts where a code starts is a sequence of words.
+    first, last = F.ceil(F.col("first") / _CODE_BYTES), F.floor(F.col("last") / _CODE_BYTES)
+    ranges = windows.where(first <= last).select(
+        F.col("owner").alias("doc_id"), first.alias("start"), (last + min_words).alias("end")
+    )
+    return _merge_ranges(ranges)
+
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        texts = Texts.of(batch["text"])
+        words = texts.words()
+        codes = texts.hashes(words).astype(f"<u{_CODE_BYTES}")
+        per_text = np.searchsorted(words.starts, texts.offsets)
+        yield pa.record_batch({"owner": batch["owner"], "data": binaries_of(codes, per_text)})
+
+
+def _merge_ranges(ranges: DataFrame) -> DataFrame:
+    """Unite those ranges ``doc_id, start, end`` of a document that overlap or touch."""
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("opens", F.col("start") > reach)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 @dataclass(frozen=True)
 class _Division:
     window_bytes: int
     anchor_bytes: int
     max_segments: int
 
+    @classmethod
+    def coarsest(cls, window_bytes: int, max_segments: int) -> _Division:
+        return cls(window_bytes, max(window_bytes // 4, SYMBOL_BYTES), max_segments)
+
     @property
     def choices(self) -> int:
         """In how many places of a window its anchor can start."""

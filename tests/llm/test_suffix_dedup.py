@@ -14,8 +14,8 @@ from hypothesis import strategies as st
 
 from simtally.llm.collection_bwt import build_index
 from simtally.llm.queries import repeated_passages
-from simtally.llm.suffix_dedup import remove_repeats
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
+from simtally.llm.suffix_dedup import find_word_repeats, remove_repeats
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, words
 from tests.support import AS_IF_HUGE, session_conf
 
 symbols = st.sampled_from([0, 1, 256, 257, 1 << 56, 2**64 - 1])
@@ -78,13 +78,22 @@ def test_the_audit_measures_passages_in_bytes_not_words(spark, tmp_path):
     texts = [f"{mark}{passage}{mark}" for passage in (many_words, few_words) for mark in "xy"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     assert by_id(repeated_passages(spark, tmp_path)) == {
-        0: (0, 401, 0, 0, sha256(texts[0].encode()).hexdigest()),
-        1: (1, 401, 0, 0, sha256(texts[1].encode()).hexdigest()),
-        2: (2, 402, 400, 1, sha256(b"xx").hexdigest()),
-        3: (3, 402, 400, 1, sha256(b"yy").hexdigest()),
+        0: (0, 401, 0, 0, sha256(texts[0].encode()).hexdigest(), 78),
+        1: (1, 401, 0, 0, sha256(texts[1].encode()).hexdigest(), 78),
+        2: (2, 402, 400, 1, sha256(b"xx").hexdigest(), 0),
+        3: (3, 402, 400, 1, sha256(b"yy").hexdigest(), 0),
     }
 
 
+def test_the_audit_reports_passages_of_over_50_words_that_are_too_short_to_cut(spark, tmp_path):
+    # Made up for the test: passages of 51 and of 50 words, each in two layouts.
+    passages = [[f"{letter}{n}" for n in range(size)] for letter, size in (("a", 51), ("b", 50))]
+    texts = [gap.join(passage) for passage in passages for gap in (" ", "\r\n")] + [None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    audit = repeated_passages(spark, tmp_path).select("doc_id", "n_removed", "n_passage_words")
+    assert sorted(audit.collect()) == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+
+
 @pytest.mark.parametrize("size, max_segments", [(16, 2000), (37, 3)])
 def test_texts_of_two_letters_whose_anchors_are_crowded(spark, size, max_segments):
     rng = random.Random(size)
@@ -106,3 +115,52 @@ def test_no_documents(spark):
 def test_windows_shorter_than_two_symbols_are_refused(spark):
     with pytest.raises(ValueError, match="at least 16"):
         remove_repeats(documents(spark, []), 15)
+
+
+def assert_words_equal_brute_force(spark, texts, size, **options):
+    splits = [tuple(words(text)) for text in texts]
+    seen = Counter(own[at : at + size] for own in splits for at in range(len(own) - size + 1))
+    expected = []
+    for doc_id, own in enumerate(splits):
+        repeated = np.zeros(len(own), bool)
+        for at in range(len(own) - size + 1):
+            if seen[own[at : at + size]] > 1:
+                repeated[at : at + size] = True
+        runs = [list(run) for again, run in groupby(range(len(own)), repeated.__getitem__) if again]
+        expected += [(doc_id, run[0], run[-1] + 1) for run in runs]
+    assert sorted(find_word_repeats(documents(spark, texts), size, **options).collect()) == expected
+
+
+def test_passages_of_51_words(spark):
+    passage, long = prose(1, 300).split(), prose(2, 30_000)
+    parts = [(0, 51), (51, 102), (0, 102), *[(110, 160)] * 2, (200, 230), (230, 260), (200, 260)]
+    texts = [
+        *ODD_TEXTS,
+        *(" ".join(passage[start:end]) for start, end in parts),
+        *("\t\n".join(passage[:51]), " ".join(passage[:51]).upper()),
+        *(long, edited(long, 0, 300), long[70_000:71_000]),
+        *(f"{prose(3, 60)} between {prose(3, 60)}", "p " * 51, "q " * 52, "r s " * 400),
+        *[prose(5, 100)] * 30,
+    ]
+    assert_words_equal_brute_force(spark, texts, 51)
+
+
+def test_texts_of_two_words_whose_anchors_are_crowded(spark):
+    rng = random.Random(12)
+    texts = [" ".join(rng.choices(("a", "bü"), k=rng.randrange(60))) for _ in range(60)]
+    with session_conf(spark, AS_IF_HUGE):
+        assert_words_equal_brute_force(spark, texts + texts[:3], 12, max_segments=20)
+
+
+def test_words_repeat_in_a_repeated_row_but_not_in_a_row_without_id(spark):
+    pairs = [(7, prose(6, 60)), (7, prose(6, 60)), (8, prose(7, 60)), (None, prose(7, 60))]
+    assert find_word_repeats(documents(spark, pairs)).collect() == [(7, 0, 60)]
+
+
+def test_no_documents_have_no_repeated_words(spark):
+    assert find_word_repeats(documents(spark, [])).collect() == []
+
+
+def test_passages_of_under_four_words_are_refused(spark):
+    with pytest.raises(ValueError, match="at least 4"):
+        find_word_repeats(documents(spark, []), 3)
